@@ -1,0 +1,59 @@
+"""Compare results as unordered rows, with a tolerance for sums that were added up in another order."""
+
+import math
+from collections.abc import Iterable
+from datetime import datetime
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tickloom.functions.clock import epoch_micros
+from tickloom.schemas import INPUT_TABLES
+from tickloom.sources.tables import table_path
+
+Rows = DataFrame | pa.Table | Iterable[tuple]
+
+
+def rows_of(result: Rows) -> list[tuple]:
+    """Plain tuples in a fixed order, with timestamps as Unix microseconds."""
+    if isinstance(result, DataFrame):
+        result = result.toArrow()
+    if isinstance(result, pa.Table):
+        result = zip(*(column.to_pylist() for column in result.columns))
+    rows = [tuple(epoch_micros(value) if isinstance(value, datetime) else value for value in row) for row in result]
+    return sorted(rows, key=_sort_key)
+
+
+def _sort_key(row: tuple) -> tuple:
+    exact = [(type(value).__name__, value) for value in row if not isinstance(value, float | None)]
+    return exact, [f"{value + 0.0:.9e}" for value in row if isinstance(value, float)]
+
+
+def _same(actual: object, expected: object) -> bool:
+    if isinstance(actual, float) and isinstance(expected, float):
+        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-10) or math.isnan(actual) and math.isnan(expected)
+    return actual == expected
+
+
+def assert_rows(actual: Rows, expected: Rows) -> None:
+    actual, expected = rows_of(actual), rows_of(expected)
+    differing = [(a, e) for a, e in zip(actual, expected) if len(a) != len(e) or not all(map(_same, a, e))]
+    assert not differing, f"{len(differing)} of {len(expected)} rows differ; first (actual, expected): {differing[0]}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """Run DuckDB SQL over the standard tables of a folder."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in INPUT_TABLES:
+            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        return connection.sql(sql).to_arrow_table()
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The same column names, types and rows as the SQL."""
+    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert_rows(actual, expected)
