@@ -1,16 +1,28 @@
 """Keep small daily sketches of the trades, from which longer periods are answered without the trades."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from tickloom.operators.sketches import distinct_sketches, price_sketches
+from tickloom.operators import sketches
 from tickloom.sources.store import Table
 
 
-def store_price_sketches(trades: DataFrame, location: str) -> Table:
-    """Store the input of :func:`~tickloom.operators.sketches.price_quantiles`."""
-    return Table(trades.sparkSession, location).replace(price_sketches(trades))
+def add_price_sketches(trades: DataFrame, load_id: str, location: str) -> Table:
+    """Merge a load of trades into the stored input of :func:`~tickloom.operators.sketches.price_quantiles`."""
+    return _add(sketches.price_sketches(trades), sketches.merged_price_sketches, "trade_day", load_id, location)
+
+
+def add_distinct_sketches(trades: DataFrame, load_id: str, location: str) -> Table:
+    """Merge a load of trades into the stored input of :func:`~tickloom.operators.sketches.distinct_counts`."""
+    return _add(sketches.distinct_sketches(trades), sketches.merged_distinct_sketches, "arrival_day", load_id, location)
 
 
-def store_distinct_sketches(trades: DataFrame, location: str) -> Table:
-    """Store the input of :func:`~tickloom.operators.sketches.distinct_counts`."""
-    return Table(trades.sparkSession, location).replace(distinct_sketches(trades))
+def _add(rows: DataFrame, merge: Callable[..., DataFrame], day: str, load_id: str, location: str) -> Table:
+    """Keep one sketch per symbol and day. A load id is only ever applied once."""
+    table = Table(rows.sparkSession, location)
+    applied = table.marks.get("loads", [])
+    if load_id in applied:
+        return table
+    merged = merge(table.read().unionByName(rows), "symbol", day) if table.version else rows
+    return table.replace(merged, loads=[*applied, load_id])

@@ -10,6 +10,7 @@ is cut into segments that are processed side by side, and only a summary of each
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tickloom.functions.clock import floor_to
-from tickloom.functions.columns import ColumnOrName, as_column
+from tickloom.functions.columns import ColumnOrName, as_column, evaluated_once
 from tickloom.operators.reuse import materialize
 
 SEGMENT_ROWS = "spark.tickloom.segmentRows"
@@ -56,16 +57,17 @@ def with_previous(rows: DataFrame, keys: Sequence[str], position: str, span: int
 
 @dataclass(frozen=True)
 class Fold:
-    """A window function that can be applied to rows and to summaries of whole segments alike."""
+    """A window function in four parts, so that it can be computed a segment at a time."""
 
     value: ColumnOrName
-    over: Callable[[ColumnOrName, WindowSpec], Column]
+    over_rows: Callable[[ColumnOrName, WindowSpec], Column]
     summarize: Callable[[Column], Column]
+    over_summaries: Callable[[ColumnOrName, WindowSpec], Column]
     merge: Callable[[Column, Column], Column]
 
 
-def _so_far(window: WindowSpec, end: int = Window.currentRow) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, end)
+def _up_to(aggregate: Callable[[ColumnOrName], Column], end: int) -> Callable[[ColumnOrName, WindowSpec], Column]:
+    return lambda column, window: aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, end))
 
 
 def _prefer_local(carried: Column, local: Column) -> Column:
@@ -74,52 +76,41 @@ def _prefer_local(carried: Column, local: Column) -> Column:
 
 def running_sum(value: ColumnOrName) -> Fold:
     """The sum of a non-null value up to and including the row."""
-    return Fold(
-        value,
-        over=lambda column, window: F.sum(column).over(_so_far(window)),
-        summarize=lambda position: F.sum(value),
-        merge=lambda carried, local: F.coalesce(carried + local, local),
-    )
+
+    def add(carried: Column, local: Column) -> Column:
+        return F.coalesce(carried + local, local)
+
+    return Fold(value, _up_to(F.sum, 0), lambda _: F.sum(value), _up_to(F.sum, -1), add)
 
 
 def running_max(value: ColumnOrName) -> Fold:
     """The greatest value up to and including the row."""
-    return Fold(
-        value,
-        over=lambda column, window: F.max(column).over(_so_far(window)),
-        summarize=lambda position: F.max(value),
-        merge=F.greatest,
-    )
+    return Fold(value, _up_to(F.max, 0), lambda _: F.max(value), _up_to(F.max, -1), F.greatest)
 
 
 def series_sum(value: ColumnOrName) -> Fold:
     """The sum over the row's whole series."""
-    return Fold(
-        value,
-        over=lambda column, window: F.sum(column).over(_so_far(window, Window.unboundedFollowing)),
-        summarize=lambda position: F.sum(value),
-        merge=F.coalesce,
-    )
+    whole = _up_to(F.sum, Window.unboundedFollowing)
+    return Fold(value, whole, lambda _: F.sum(value), whole, F.coalesce)
 
 
 def previous(value: ColumnOrName) -> Fold:
     """A non-null value as it was in the row just before. Wrap a nullable one in a struct."""
-    return Fold(
-        value,
-        over=lambda column, window: F.lag(column).over(window),
-        summarize=lambda position: F.max_by(value, position),
-        merge=_prefer_local,
-    )
+
+    def one_back(column: ColumnOrName, window: WindowSpec) -> Column:
+        return F.lag(column).over(window)
+
+    return Fold(value, one_back, lambda position: F.max_by(value, position), one_back, _prefer_local)
 
 
 def latest(value: ColumnOrName) -> Fold:
     """The value of the nearest earlier row in which it is not null."""
-    return Fold(
-        value,
-        over=lambda column, window: F.last(column, ignorenulls=True).over(_so_far(window, -1)),
-        summarize=lambda position: F.max_by(value, F.when(as_column(value).isNotNull(), position)),
-        merge=_prefer_local,
-    )
+
+    def summarize(position: Column) -> Column:
+        return F.max_by(value, F.when(as_column(value).isNotNull(), position))
+
+    last_known = _up_to(partial(F.last, ignorenulls=True), -1)
+    return Fold(value, last_known, summarize, last_known, _prefer_local)
 
 
 class Recurrence(Protocol):
@@ -189,7 +180,7 @@ class Series:
 
     def fold(self, **folds: Fold) -> "Series":
         """Add a column for each fold, with the value it would have over the uncut series."""
-        rows = self._rows.withColumns({name: fold.over(fold.value, self._window) for name, fold in folds.items()})
+        rows = self._rows.withColumns({name: fold.over_rows(fold.value, self._window) for name, fold in folds.items()})
         if not self.is_cut:
             return replace(self, _rows=rows)
         position = F.struct(*self.order)
@@ -198,8 +189,8 @@ class Series:
         )
         along = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
         types = {name: rows.schema[name].dataType for name in folds}
-        carried = F.struct(*(fold.over(name, along).cast(types[name]).alias(name) for name, fold in folds.items()))
-        carries = summaries.select(*self._unit, carried.alias("_carried"))
+        carried = (fold.over_summaries(name, along).cast(types[name]).alias(name) for name, fold in folds.items())
+        carries = summaries.select(*self._unit, F.struct(*carried).alias("_carried"))
         merged = {
             name: fold.merge(F.col("_carried")[name], F.col(name)).cast(types[name]) for name, fold in folds.items()
         }
@@ -276,4 +267,4 @@ def _number_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         further = F.col(_SEGMENT) + (1 << bit)
         reached = F.get("_cuts", further - 1) <= F.struct(*order)
         numbered = numbered.withColumn(_SEGMENT, F.when(reached, further).otherwise(F.col(_SEGMENT)))
-    return numbered.drop("_cuts")
+    return numbered.select(*rows.columns, evaluated_once(F.col(_SEGMENT)).alias(_SEGMENT))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.batches import in_chunks
 from tickloom.functions.clock import HOUR, Clock, floor_to, utc_day_of
+from tickloom.functions.columns import ColumnOrName
 from tickloom.operators.cleaning import positive_trades, usable_trades, with_trade_day
 from tickloom.operators.reuse import materialize
 
@@ -30,12 +31,17 @@ def price_sketches(trades: DataFrame) -> DataFrame:
     )
 
 
+def merged_price_sketches(sketches: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """One row of :func:`price_sketches` per key."""
+    return sketches.groupBy(*keys).agg(
+        F.sum("trade_count").alias("trade_count"), F.kll_merge_agg_double("sketch", _PRICE_SKETCH_SIZE).alias("sketch")
+    )
+
+
 def price_quantiles(sketches: DataFrame) -> DataFrame:
     """Price quantiles from :func:`price_sketches`, for each day and for each symbol's whole history (``all``)."""
     daily = sketches.select("symbol", F.col("trade_day").cast("string").alias("period_label"), "trade_count", "sketch")
-    overall = sketches.groupBy("symbol", F.lit("all").alias("period_label")).agg(
-        F.sum("trade_count").alias("trade_count"), F.kll_merge_agg_double("sketch", _PRICE_SKETCH_SIZE).alias("sketch")
-    )
+    overall = merged_price_sketches(sketches, "symbol", F.lit("all").alias("period_label"))
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(_PRICE_QUANTILES.values())))
     columns = (estimates[index].alias(name) for index, name in enumerate(_PRICE_QUANTILES))
     return daily.union(overall).select("symbol", "period_label", "trade_count", *columns)
@@ -76,6 +82,12 @@ def distinct_sketches(trades: DataFrame) -> DataFrame:
     )
 
 
+def merged_distinct_sketches(sketches: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """One row of :func:`distinct_sketches` per key."""
+    unions = (F.hll_union_agg(kind).alias(kind) for kind in ("trades", "prices"))
+    return sketches.groupBy(*keys).agg(F.sum("row_count").alias("row_count"), *unions)
+
+
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Different trades and prices from :func:`distinct_sketches`, on each day and up to it."""
     to_date = Window.partitionBy("symbol").orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, 0)

@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_to, utc_day_of
-from tickloom.functions.columns import first_by
 from tickloom.functions.frames import encode_frame, frame_schema_id
 from tickloom.operators.reuse import materialize
 from tickloom.operators.series import Series, previous, running_max
 from tickloom.operators.spikes import compare_windows, keep_spikes
-from tickloom.operators.wire import POSITION, decode_outputs, decode_trades, is_readable
+from tickloom.operators.wire import POSITION, decode_trades, is_readable, published_windows
 from tickloom.schemas import AGGREGATES_TOPIC, ALERTS_TOPIC, TRADES_TOPIC
 from tickloom.settings import DEFAULT_SCHEMA_IDS, DEFAULT_SPIKES, SchemaIds, SpikeSettings
 from tickloom.sources.registry import Registry, blocking_fields
@@ -96,7 +95,7 @@ def offset_runs(log: DataFrame) -> DataFrame:
 def upgrade_impact(trade_log: DataFrame, registry: Registry) -> DataFrame:
     """For each trade schema as a reader, how many stored records of each writer it could read, and what blocks it.
 
-    Only headers are examined. The counts come back as one row per registered schema at most.
+    Only headers are examined, and schemas are compared once per writer that occurs.
     """
     versions = registry.records(f"{TRADES_TOPIC}-value")
     counts = (
@@ -129,16 +128,13 @@ def alert_discrepancies(
 ) -> DataFrame:
     """Compare published alerts with those that the published aggregates call for.
 
-    The finding is ``missing``, ``unexpected`` or ``different``. Of several records about one window, the one at
-    the lowest position counts.
+    The finding is ``missing``, ``unexpected`` or ``different``; alerts that agree give no row.
     """
-
-    def published(topic: str, column: str, name: str) -> DataFrame:
-        records = decode_outputs(output_log, registry, topic, settings.window_seconds).where(is_readable())
-        return records.groupBy("bucket_ms", "symbol").agg(first_by(column, POSITION).alias(name))
-
-    compared = compare_windows(published(AGGREGATES_TOPIC, "avg_price", "avg_price"))
-    due = keep_spikes(compared, settings.threshold_pct).withColumnRenamed("change_percent", "due_percent")
+    windows, alerts = (
+        published_windows(output_log, registry, topic, settings.window_seconds)
+        for topic in (AGGREGATES_TOPIC, ALERTS_TOPIC)
+    )
+    due = keep_spikes(compare_windows(windows), settings.threshold_pct)
     expected, actual = F.col("due_percent"), F.col("published_percent")
     finding = (
         F.when(actual.isNull(), "missing")
@@ -146,7 +142,8 @@ def alert_discrepancies(
         .when((expected != actual) & (F.isnan(actual) | (F.abs(expected - actual) > tolerance)), "different")
     )
     return (
-        due.join(published(ALERTS_TOPIC, "change_percent", "published_percent"), ["bucket_ms", "symbol"], "full")
+        due.withColumnRenamed("change_percent", "due_percent")
+        .join(alerts.withColumnRenamed("change_percent", "published_percent"), ["bucket_ms", "symbol"], "full")
         .select("symbol", "bucket_ms", finding.alias("finding"), expected, actual)
         .where(F.col("finding").isNotNull())
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_to
+from tickloom.functions.columns import first_by
 from tickloom.functions.frames import decode_frame, encode_frame, frame_schema_id, header_fault
 from tickloom.operators.cleaning import usable_trades
 from tickloom.operators.series import Series, running_sum
@@ -45,6 +46,15 @@ def decode_outputs(
     return records.withColumn("bucket_ms", floor_to(F.unix_millis("emitted_at"), window_millis(window_seconds)))
 
 
+def published_windows(
+    output_log: DataFrame, registry: Registry, topic: str, window_seconds: int = WINDOW_SECONDS
+) -> DataFrame:
+    """One row per symbol and window of an output topic. Of a record sent twice, the lowest position counts."""
+    records = decode_outputs(output_log, registry, topic, window_seconds).where(is_readable())
+    values = (first_by(name, POSITION).alias(name) for name in record_columns(topic) if name != "symbol")
+    return records.groupBy("bucket_ms", "symbol").agg(*values)
+
+
 def _decode(log: DataFrame, registry: Registry, topic: str, subject: str | None) -> DataFrame:
     wanted = {field: kind for field, kind, _ in TOPIC_FIELDS[topic]}
     writers = registry.writers_of(wanted, subject)

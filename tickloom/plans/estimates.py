@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs.summaries import store_distinct_sketches, store_price_sketches
+from tickloom.jobs.summaries import add_distinct_sketches, add_price_sketches
 from tickloom.operators import sketches
 from tickloom.sources.folders import work_folder
 from tickloom.sources.tables import read_table
@@ -10,13 +10,13 @@ from tickloom.sources.tables import read_table
 
 def approx_trade_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a price sketch per symbol and day, and estimate daily and overall quantiles from the stored sketches."""
-    table = store_price_sketches(read_table(spark, data_dir, "trades"), work_folder(spark, "price-sketches"))
+    table = add_price_sketches(read_table(spark, data_dir, "trades"), "all", work_folder(spark, "price-sketches"))
     return sketches.price_quantiles(table.read())
 
 
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sketches per symbol and day, and estimate different trades and prices per day and to date from them."""
-    table = store_distinct_sketches(read_table(spark, data_dir, "trades"), work_folder(spark, "distinct-sketches"))
+    table = add_distinct_sketches(read_table(spark, data_dir, "trades"), "all", work_folder(spark, "distinct-sketches"))
     return sketches.distinct_counts(table.read())
 
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tickloom.plans import clauses as sql
 from tickloom.plans.defaults import DETECTOR_START
-from tickloom.plans.topics import load_registry
 from tickloom.schemas import AGGREGATES_TOPIC, ALERTS_TOPIC, TRADES_TOPIC
 from tickloom.sources.streams import table_source
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import load_registry, read_table
 from tickloom.streaming import alerts, dedup, feed, landing, reaction, silence, ticker, wall_clock, windows
 from tickloom.streaming.job import Locations, StreamJob
 
@@ -31,6 +30,17 @@ def window_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _windows_with_alerts(job.finish())
 
 
+def output_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic in, topics out: the framed aggregate and alert records that the live job publishes for the trades topic."""
+    source, registry = table_source(data_dir, "trade_log"), load_registry(spark, data_dir)
+    job = alerts.publish_outputs(alerts.topic_alerts_job(spark, source, registry, Locations.fresh(spark, "relay")))
+    job.finish()
+    aggregates, raised = (
+        job.read(f"{topic}_records").select(F.lit(topic).alias("topic"), "*") for topic in landing.OUTPUT_TOPICS
+    )
+    return aggregates.union(raised)
+
+
 def feed_to_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live system from raw messages to the alerts of the basket."""
     source, instruments = table_source(data_dir, "feed_messages"), read_table(spark, data_dir, "instruments")

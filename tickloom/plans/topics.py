@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 from tickloom.jobs.exports import export_outputs, export_trades
 from tickloom.jobs.intake import accepted, land_trades
 from tickloom.operators import topic_audit
-from tickloom.operators.wire import POSITION, record_columns
+from tickloom.operators.cleaning import usable_records
+from tickloom.operators.daily import daily_summary
+from tickloom.operators.wire import POSITION, published_windows, record_columns
 from tickloom.plans.defaults import LOAD_DAY_END, LOAD_DAY_START
-from tickloom.schemas import TRADES_TOPIC
+from tickloom.schemas import AGGREGATES_TOPIC, TRADES_TOPIC
 from tickloom.sources.folders import work_folder
-from tickloom.sources.registry import Registry
-from tickloom.sources.tables import read_table
-
-
-def load_registry(spark: SparkSession, data_dir: str) -> Registry:
-    return Registry.load(read_table(spark, data_dir, "wire_schemas"))
+from tickloom.sources.tables import load_registry, read_table
 
 
 def trade_topic_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +46,12 @@ def published_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.alert_discrepancies(read_table(spark, data_dir, "output_log"), load_registry(spark, data_dir))
 
 
+def topic_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report straight from what the aggregates topic still retains, without landing it first."""
+    log, registry = read_table(spark, data_dir, "output_log"), load_registry(spark, data_dir)
+    return daily_summary(usable_records(published_windows(log, registry, AGGREGATES_TOPIC)))
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost and repeated records of all three topics, as runs of consecutive offsets."""
     trades = read_table(spark, data_dir, "trade_log").select(F.lit(TRADES_TOPIC).alias("topic"), *POSITION)

@@ -64,6 +64,12 @@ class Table:
         """Where the current files are, for tools other than this library."""
         return [f"{self.location}/data/{folder}" for folder in self._state["folders"]]
 
+    @property
+    def unused_folders(self) -> list[str]:
+        """What earlier versions and stopped writes left behind. Removing it is up to the table's owner."""
+        current = set(self._state["folders"])
+        return [f"{self.location}/data/{folder}" for folder in self._written("write=*") if folder not in current]
+
     def read(self) -> DataFrame:
         if not self.version:
             raise FileNotFoundError(f"no table has been written at {self.location}")
@@ -89,15 +95,18 @@ class Table:
         kept = [folder for folder in self._state["folders"] if folder.split("/")[1] not in replaced]
         return self._commit(rows, kept, marks)
 
+    def _written(self, write: str) -> list[str]:
+        partitions = (f"{column}=*" for column in self._state["partition_by"])
+        return Folder(self.spark, f"{self.location}/data").find("/".join([write, *partitions]))
+
     def _commit(self, rows: DataFrame, kept: list[str], marks: Mapping[str, Any]) -> "Table":
         file_format, partition_by = self._state["format"], self._state["partition_by"]
         write = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.options(**_FORMAT_OPTIONS[file_format])
         writer.save(f"{self.location}/data/{write}", file_format, partitionBy=partition_by or None)
-        pattern = "/".join([write, *(f"{column}=*" for column in partition_by)])
         state = self._state | {
             "schema": rows.schema.jsonValue(),
-            "folders": kept + Folder(self.spark, f"{self.location}/data").find(pattern),
+            "folders": kept + self._written(write),
             "marks": {**self.marks, **marks},
         }
         if state != self._state:

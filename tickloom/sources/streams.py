@@ -1,6 +1,6 @@
-"""Where streaming jobs read from: a folder that gains files, or a Kafka topic.
+"""Where streaming jobs read from: a folder that gains Parquet or text files, or a Kafka topic.
 
-Both deliver rows in order of arrival, give or take ``disorder_ms``. Windows stay open that much longer.
+All deliver rows in order of arrival, give or take ``disorder_ms``. Windows stay open that much longer.
 """
 
 from collections.abc import Mapping
@@ -26,9 +26,7 @@ class FolderSource:
     disorder_ms: int = 0
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(self.schema)
-        if self.batch_limit:
-            reader = reader.option("maxFilesPerTrigger", self.batch_limit)
+        reader = spark.readStream.schema(self.schema).options(**_limit("maxFilesPerTrigger", self.batch_limit))
         # Spark streams from folders and patterns only, so a single file is named by a pattern that matches just it.
         parent, slash, name = self.location.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}" if Folder(spark, self.location).is_file() else self.location)
@@ -38,6 +36,36 @@ class FolderSource:
         return spark.read.schema(self.schema).parquet(self.location)
 
 
+@dataclass(frozen=True)
+class TextCapture:
+    """Feed messages as a recorder writes them: one JSON text per line, and a new file every few seconds.
+
+    A file's name and the line's number make the message id, and the file's time stands for the time of receipt.
+    """
+
+    location: str
+    connection_id: int = 0
+    batch_limit: int | None = None
+    disorder_ms: int = 0
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        reader = spark.readStream.options(**_limit("maxFilesPerTrigger", self.batch_limit))
+        return self._messages(reader.text(self.location, wholetext=True))
+
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """What has been recorded so far, as a table."""
+        return self._messages(spark.read.text(self.location, wholetext=True))
+
+    def _messages(self, files: DataFrame) -> DataFrame:
+        lines = F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("line", "raw_text")
+        return files.select("_metadata.file_name", "_metadata.file_modification_time", lines).select(
+            F.xxhash64(F.lit(self.connection_id), "file_name", "line").alias("message_id"),
+            F.lit(self.connection_id).cast("long").alias("connection_id"),
+            F.col("file_modification_time").alias("received_at"),
+            "raw_text",
+        )
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic, read at most ``batch_limit`` records at a time. Needs Spark's Kafka connector package."""
@@ -49,10 +77,9 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self._options(subscribe=self.topic, startingOffsets="earliest"))
-        if self.batch_limit:
-            reader = reader.option("maxOffsetsPerTrigger", self.batch_limit)
-        return as_log(reader.load())
+        limit = _limit("maxOffsetsPerTrigger", self.batch_limit)
+        options = self._options(subscribe=self.topic, startingOffsets="earliest", **limit)
+        return as_log(spark.readStream.format("kafka").options(**options).load())
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """What the topic still retains, as a table."""
@@ -66,7 +93,11 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
-Source = FolderSource | KafkaTopic
+Source = FolderSource | TextCapture | KafkaTopic
+
+
+def _limit(option: str, value: int | None) -> dict[str, str]:
+    return {option: str(value)} if value else {}
 
 
 def table_source(data_dir: str, name: str) -> FolderSource:

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import INPUT_TABLES
+from tickloom.sources.registry import Registry
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Parquet data at any location, read with the schema of the named input table."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(location)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table of a folder that holds the standard tables."""
-    return read_input(spark, table_path(data_dir, name), name)
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def load_registry(spark: SparkSession, data_dir: str) -> Registry:
+    """The registered schemas of a folder that holds the standard tables."""
+    return Registry.load(read_table(spark, data_dir, "wire_schemas"))

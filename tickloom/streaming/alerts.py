@@ -139,10 +139,18 @@ def notification_job(
     return job
 
 
-def publish_outputs(job: StreamJob, servers: str, ids: SchemaIds = DEFAULT_SCHEMA_IDS) -> StreamJob:
-    """Let a job also send its aggregates and alerts to the Kafka topics of those names, framed and unkeyed."""
-    for topic, schema_id in ((AGGREGATES_TOPIC, ids.aggregate), (ALERTS_TOPIC, ids.alert)):
-        job.publish(job.follow(topic).select(record_value(topic, schema_id)), KafkaTopic(servers, topic))
+def publish_outputs(job: StreamJob, ids: SchemaIds = DEFAULT_SCHEMA_IDS, kafka_servers: str | None = None) -> StreamJob:
+    """Let a job also publish its aggregates and alerts as framed, unkeyed records.
+
+    They go to the Kafka topics of those names or, without servers, to the tables ``<topic>_records``.
+    """
+    schema_ids = {AGGREGATES_TOPIC: ids.aggregate, ALERTS_TOPIC: ids.alert}
+    framed = {topic: job.follow(topic).select(record_value(topic, schema_ids[topic])) for topic in schema_ids}
+    for topic, records in framed.items():
+        if kafka_servers:
+            job.publish(records, KafkaTopic(kafka_servers, topic))
+        else:
+            job.write(f"{topic}_records", records)
     return job
 
 

@@ -1,7 +1,8 @@
 """A live board of each symbol's last price and its day's range, volume and move.
 
 An upsert appends the symbol's new row with the next ``revision``, and the board is the highest revision of each
-symbol. Appending is what the file sink can do exactly once, so a replayed batch cannot count twice.
+symbol. Appending is what the file sink can do exactly once, so a replayed batch cannot count twice. Running
+:func:`compact_board` now and then keeps reading the board as cheap as reading one day's revisions.
 """
 
 from collections.abc import Iterator
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickloom.functions.batches import in_chunks
-from tickloom.functions.clock import DAY, MINUTE, Clock, floor_div, in_calendar, utc_day
+from tickloom.functions.clock import DAY, MINUTE, Clock, floor_div, in_calendar, utc_day, utc_day_of
 from tickloom.functions.columns import percent_change
 from tickloom.operators.cleaning import TRADE_ORDER, positive_trades
+from tickloom.operators.reuse import materialize
+from tickloom.sources.store import Table
 from tickloom.sources.streams import Source
 from tickloom.streaming.job import Locations, StreamJob
 
@@ -77,16 +80,33 @@ def ticker_job(spark: SparkSession, source: Source, locations: Locations, max_le
             GroupStateTimeout.NoTimeout,
         )
     )
-    job.write(BOARD, revisions, day=utc_day("last_trade_ms"))
+    job.write(BOARD, revisions, day=utc_day_of(F.current_timestamp()))
     return job
 
 
 def read_board(job: StreamJob) -> DataFrame:
     """The current row of every symbol."""
     shown = ["last_trade_ms", "last_price", "open_price", "min_price", "max_price", "total_volume", "trade_count"]
-    current = job.read(BOARD).groupBy("symbol").agg(*(F.max_by(name, "revision").alias(name) for name in shown))
     move = percent_change("open_price", "last_price").alias("move_percent")
-    return current.select("symbol", utc_day("last_trade_ms").alias("trade_day"), *shown, move)
+    return _current_revisions(job).select("symbol", utc_day("last_trade_ms").alias("trade_day"), *shown, move)
+
+
+def compact_board(job: StreamJob) -> None:
+    """Store the current rows, so that readers can skip the revisions of earlier days. The job may keep running."""
+    current = materialize(_current_revisions(job))
+    if last_day := current.agg(F.max("day")).first()[0]:
+        _compacted(job).replace(current, resume_from=last_day.isoformat())
+
+
+def _compacted(job: StreamJob) -> Table:
+    return Table(job.spark, f"{job.locations.output}/compacted_{BOARD}")
+
+
+def _current_revisions(job: StreamJob) -> DataFrame:
+    revisions, compacted = job.table(BOARD).snapshot(job.spark), _compacted(job)
+    if compacted.version:
+        revisions = revisions.where(F.col("day") >= compacted.marks["resume_from"]).unionByName(compacted.read())
+    return revisions.groupBy("symbol").agg(*(F.max_by(name, "revision").alias(name) for name in revisions.columns[1:]))
 
 
 def _tally_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
