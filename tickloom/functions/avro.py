@@ -1,14 +1,13 @@
-"""Avro binary bodies to and from Arrow columns.
+"""Avro binary bodies to Arrow columns.
 
-Spark's Avro module is a separate download, takes one writer schema per call and lets invalid UTF-8 through. These
-helpers take its place inside Arrow UDFs. They work a field at a time on a whole batch, never a row at a time.
+Spark's ``from_avro`` is a separate download, takes one writer schema per call and lets invalid UTF-8 through. This
+helper takes its place inside an Arrow UDF. It reads a field at a time from a whole batch, never a row at a time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 # For each primitive type of a reader, the types of a writer that Avro resolves to it.
 RESOLVES_FROM = {
@@ -27,21 +26,6 @@ _LONGEST_VARINT = 10
 _DEEPEST_NESTING = 200
 
 
-def encode_bodies(columns: Sequence[pa.Array]) -> pa.Array:
-    """The Avro record of each row of string, double and long columns without nulls."""
-    parts = []
-    for column in columns:
-        if pa.types.is_floating(column.type):
-            values = column.to_numpy()
-            canonical = np.where(np.isnan(values), np.nan, values).astype("<f8")
-            parts.append(_binary(np.arange(len(column) + 1) * 8, canonical.view(np.uint8)))
-        elif pa.types.is_integer(column.type):
-            parts.append(_varints(column.to_numpy()))
-        else:
-            parts += [_varints(pc.binary_length(column).to_numpy()), column.cast(pa.large_binary())]
-    return pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
-
-
 def decode_bodies(
     bodies: pa.Array, writer_ids: np.ndarray, writers: Mapping[int, dict], wanted: Mapping[str, str]
 ) -> pa.StructArray:
@@ -62,25 +46,10 @@ def decode_bodies(
                 reader.read(rows, field["type"], wanted[field["name"]], values[field["name"]])
             else:
                 reader.skip(rows, field["type"])
-    arrays = [reader.texts(values[name]) if kind == "string" else pa.array(values[name]) for name, kind in wanted.items()]
+    arrays = [(reader.texts if kind == "string" else pa.array)(values[name]) for name, kind in wanted.items()]
     return pa.StructArray.from_arrays(arrays, list(wanted), mask=pa.array(~reader.intact))
 
 
-def _binary(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
-def _varints(values: np.ndarray) -> pa.Array:
-    signed = values.astype(np.int64)
-    zigzag = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
-    shifts = np.arange(0, int(zigzag.max(initial=1)).bit_length(), 7, dtype=np.uint64)
-    rest = zigzag[:, None] >> shifts
-    used = (rest > 0) | (shifts == 0)
-    digits = rest.astype(np.uint8) & 0x7F | (rest > 0x7F).astype(np.uint8) << 7
-    return _binary(np.append(0, used.sum(axis=1).cumsum()), digits[used])
-
-
 class _BatchReader:
     """One read position per body. Each method advances the given rows together and marks those that fail."""
 
@@ -136,7 +105,8 @@ class _BatchReader:
     def texts(self, spans: np.ndarray) -> pa.Array:
         """The strings at one (start, stop) span per row; empty for rows that failed."""
         spans[~self.intact, 1] = spans[~self.intact, 0]
-        with_gaps = _binary(np.append(0, spans.ravel()), self.data)
+        buffers = [None, pa.py_buffer(np.append(0, spans.ravel())), pa.py_buffer(self.data)]
+        with_gaps = pa.Array.from_buffers(pa.large_binary(), spans.size, buffers)
         return with_gaps.take(np.arange(1, len(with_gaps), 2)).cast(pa.string())
 
     def _skip_blocks(self, rows: np.ndarray, item: list[dict], depth: int) -> None:

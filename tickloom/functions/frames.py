@@ -1,26 +1,27 @@
-"""The framing of topic records: a zero byte, the schema id in four big-endian bytes, then an Avro body."""
+"""The framing of topic records: a zero byte, the schema id in four big-endian bytes, then an Avro body.
 
-from collections.abc import Mapping
+Frames are written, and their headers read, by built-in functions. Only reading a body takes an Arrow UDF, because
+its layout depends on the schema that each record names.
+"""
+
+from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.avro import decode_bodies, encode_bodies
+from tickloom.functions.avro import decode_bodies
 from tickloom.functions.columns import ColumnOrName, as_column
 
 _MAGIC = b"\x00"
 _HEADER_BYTES = 5
 
 
-def encode_frame(schema_id: int, *fields: ColumnOrName) -> Column:
-    """A frame of string, double and long values, none of them null, in the order given."""
-
-    @F.arrow_udf("binary")
-    def avro_body(*columns: pa.Array) -> pa.Array:
-        return encode_bodies(columns)
-
-    return F.concat(F.lit(_MAGIC + schema_id.to_bytes(4, "big")), avro_body(*fields))
+def encode_frame(schema_id: int, fields: Iterable[tuple[str, str]]) -> Column:
+    """A frame of (column, Avro type) fields in the order given; the types are ``string``, ``double`` and ``long``."""
+    encoders = {"string": _avro_string, "double": _avro_double, "long": _avro_long}
+    header = F.lit(_MAGIC + schema_id.to_bytes(4, "big"))
+    return F.concat(header, *(F.expr(encoders[kind](f"CAST(`{column}` AS {kind})")) for column, kind in fields))
 
 
 def header_fault(frame: ColumnOrName) -> Column:
@@ -46,3 +47,30 @@ def decode_frame(frame: ColumnOrName, writers: Mapping[int, dict], wanted: Mappi
 
     # The mark keeps Spark from decoding a second time for a filter on the result.
     return avro_record.asNondeterministic()(F.substr(frame, F.lit(_HEADER_BYTES + 1)), frame_schema_id(frame))
+
+
+def _avro_string(text: str) -> str:
+    """SQL for the length of a text in bytes, followed by its UTF-8."""
+    return f"concat({_avro_long(f'bigint(octet_length({text}))')}, binary({text}))"
+
+
+def _avro_double(number: str) -> str:
+    """SQL for the eight bytes of a double, lowest first. Every NaN becomes the canonical one."""
+    bits = f"bigint(java_method('java.lang.Double', 'doubleToLongBits', {number}))"
+    return f"unhex(lpad(hex(bigint(java_method('java.lang.Long', 'reverseBytes', {bits}))), 16, '0'))"
+
+
+def _avro_long(number: str) -> str:
+    """SQL for a zigzag varint: seven bits to a byte, lowest first, with the top bit set on all bytes but the last."""
+    zigzag = f"(({number} << 1) ^ ({number} >> 63))"
+
+    def digit(index: int) -> str:
+        rest = f"({zigzag} >>> {7 * index})"
+        return f"if({rest} >>> 7 = 0, {rest}, {rest} & 127 | 128)"
+
+    def five_digits(first: int) -> str:
+        packed = " | ".join(f"({digit(first + place)} << {8 * (4 - place)})" for place in range(5))
+        return f"lpad(hex({packed}), 10, '0')"
+
+    shortest = " ".join(f"WHEN {zigzag} >>> {7 * size} = 0 THEN {size}" for size in range(1, 10))
+    return f"substring(unhex({five_digits(0)} || {five_digits(5)}), 1, CASE {shortest} ELSE 10 END)"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import DAY, floor_div, floor_to
 from tickloom.functions.columns import first_by, last_by
 from tickloom.operators.cleaning import TRADE_ORDER, positive_trades, with_trade_day
-from tickloom.operators.series import Series, running_sum, series_sum
+from tickloom.operators.series import Series, running_count, running_sum, series_sum
 from tickloom.operators.windows import price_aggregates
 from tickloom.settings import window_millis
 
@@ -71,7 +71,7 @@ def equal_volume_bars(trades: DataFrame, bars: int = 50) -> DataFrame:
     bar_no = F.call_function("div", (F.col("so_far") - F.col("size")).cast("decimal(34, 8)") * bars, F.col("whole"))
     return (
         Series.of(sized, ["symbol", "trade_day"], TRADE_ORDER)
-        .fold(trade_no=running_sum(F.lit(1)), so_far=running_sum("size"), whole=series_sum("size"))
+        .fold(trade_no=running_count(), so_far=running_sum("size"), whole=series_sum("size"))
         .rows.groupBy("symbol", "trade_day", bar_no.cast("int").alias("bar_no"))
         .agg(
             F.min("trade_ms").alias("window_start"),
@@ -88,7 +88,7 @@ def vwap_to_date(trades: DataFrame) -> DataFrame:
     """Give every trade its number, the volume and the volume-weighted price of its symbol's UTC day so far."""
     dated = positive_trades(trades).withColumn("day_no", floor_div("trade_ms", DAY))
     running = Series.of(dated, ["symbol", "day_no"], TRADE_ORDER).fold(
-        trade_no=running_sum(F.lit(1)),
+        trade_no=running_count(),
         running_volume=running_sum("volume"),
         turnover=running_sum(F.col("price") * F.col("volume")),
     )

@@ -6,22 +6,28 @@ number, and one bad element does not spoil its neighbours. Parsing stays in the
 same functions serve tables and streams.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import evaluated_once, is_finite
 
+# The fields of an element: (JSON key, column, Spark type), and the variant types that each Spark type admits.
+_FIELDS = (("s", "symbol", "string"), ("p", "price", "double"), ("v", "volume", "double"), ("t", "trade_ms", "long"))
+_JSON_TYPES = {"string": ["STRING"], "double": ["DECIMAL", "BIGINT", "DOUBLE"], "long": ["BIGINT"]}
+
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NEGATIVE_ZERO = r'("[pv]"\s*:\s*-0\.0+)(?=[\s,}])'
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``is_object``, ``message_type`` and, for trade messages with a data array, their ``elements``.
+def classify_messages(messages: DataFrame) -> DataFrame:
+    """Add the parsed ``message``, whether it ``is_object`` and, if so, its ``message_type``.
 
-    An element has ``symbol``, ``price``, ``volume`` and ``trade_ms``, each null unless present with the right JSON
-    type, and its ``source``. Bare NaN and Infinity are numbers. Of repeated field names the last counts, which
-    Spark only offers as a session setting; this function turns it on.
+    Bare NaN and Infinity are numbers. Of repeated field names the last counts, which Spark only offers as a session
+    setting; this function turns it on.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("raw_text")
@@ -29,20 +35,22 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     # hash shows whether it was exactly one value.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), _keep_sign_of_zero(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = messages.withColumn("_values", evaluated_once(F.from_json(sealed, "array<variant>", _JSON_OPTIONS)))
-
-    message = F.get("_values", 0)
     is_whole = (F.size("_values") == 2) & (F.try_variant_get(F.get("_values", 1), "$", "long") == seal)
     is_object = F.coalesce(is_whole & text.rlike(r"\A\s*\{") & ~_misspells_infinity(text), F.lit(False))
-    elements = F.transform(F.try_variant_get(message, "$.data", "array<variant>"), _typed_element)
     return (
-        parsed.withColumn("is_object", evaluated_once(is_object))
-        .withColumn("message_type", F.when(F.col("is_object"), F.try_variant_get(message, "$.type", "string")))
-        .withColumn("elements", evaluated_once(F.when(F.col("message_type") == "trade", elements)))
+        messages.withColumn("_values", evaluated_once(F.from_json(sealed, "array<variant>", _JSON_OPTIONS)))
+        .withColumns({"message": F.get("_values", 0), "is_object": evaluated_once(is_object)})
+        .withColumn("message_type", F.when(F.col("is_object"), F.try_variant_get("message", "$.type", "string")))
         .drop("_values")
     )
 
 
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Classify the messages and, for trade messages with a data array, add their ``elements`` as variants."""
+    data = F.when(F.col("message_type") == "trade", F.try_variant_get("message", "$.data", "array<variant>"))
+    return classify_messages(messages).withColumn("elements", evaluated_once(data)).drop("message")
+
+
 def _keep_sign_of_zero(text: Column) -> Column:
     """A variant stores ``-0.0`` as a decimal, which has no negative zero; with an exponent it stays a double."""
     return F.when(text.contains("-0.0"), F.regexp_replace(text, _NEGATIVE_ZERO, "$1e0")).otherwise(text)
@@ -54,19 +62,15 @@ def _misspells_infinity(text: Column) -> Column:
     return (text.contains("-INF") | text.contains("+I")) & outside_strings.rlike(r"-INF|\+I")
 
 
-def _typed_element(element: Column) -> Column:
-    def field(name: str, json_type: str, spark_type: str) -> Column:
-        found = F.schema_of_variant(F.try_variant_get(element, f"$.{name}", "variant"))
-        return F.when(found.rlike(rf"\A(?:{json_type})"), F.try_variant_get(element, f"$.{name}", spark_type))
+def _trade_fields(element: Column) -> dict[str, Column]:
+    """The trade in an element that is known to be complete."""
+    return {column: F.try_variant_get(element, f"$.{key}", kind) for key, column, kind in _FIELDS}
 
-    number = "DECIMAL|BIGINT|DOUBLE"
-    return F.struct(
-        field("s", "STRING", "string").alias("symbol"),
-        field("p", number, "double").alias("price"),
-        field("v", number, "double").alias("volume"),
-        field("t", "BIGINT", "long").alias("trade_ms"),
-        element.alias("source"),
-    )
+
+def _is_well_typed(element: Column, key: str, kind: str) -> Column:
+    """Whether the element has the field in the JSON type that stands for the Spark type."""
+    json_type = F.schema_of_variant(F.try_variant_get(element, f"$.{key}", "variant"))
+    return F.substring_index(json_type, "(", 1).isin(_JSON_TYPES[kind]).eqNullSafe(True)
 
 
 def _message_fault() -> Column:
@@ -85,27 +89,29 @@ def checked_elements(messages: DataFrame) -> DataFrame:
     ``reason`` is null for a good trade. A reject has its own JSON in ``raw_text`` and, if it is an element, the
     first field that fails in ``bad_field``.
     """
-    element = F.col("element")
+    element, fault = F.col("element"), _message_fault()
+    fields = _trade_fields(element)
+    trade = [F.when(_is_well_typed(element, key, kind), fields[column]).alias(column) for key, column, kind in _FIELDS]
     bad_field = (
-        F.when(F.col("position").isNull(), None)
-        .when(element["symbol"].isNull(), "s")
-        .when(~is_finite(element["price"]).eqNullSafe(True), "p")
-        .when(~is_finite(element["volume"]).eqNullSafe(True), "v")
-        .when(element["trade_ms"].isNull(), "t")
+        F.when(F.col("fault").isNotNull(), None)
+        .when(F.col("symbol").isNull(), "s")
+        .when(~is_finite("price").eqNullSafe(True), "p")
+        .when(~is_finite("volume").eqNullSafe(True), "v")
+        .when(F.col("trade_ms").isNull(), "t")
     )
-    fault = _message_fault()
     return (
         parse_messages(messages)
         .withColumns({"fault": fault, "raw_text": F.when(fault.isNotNull(), F.col("raw_text"))})
         .select(*messages.columns, "fault", F.posexplode_outer("elements").alias("position", "element"))
         .where(F.col("position").isNotNull() | F.col("fault").isNotNull())
+        .select("*", F.inline(F.array(F.struct(*trade))))
         .select(
             *_envelope(messages),
             F.coalesce("position", F.lit(-1)).alias("element_no"),
-            *(element[name].alias(name) for name in ("symbol", "price", "volume", "trade_ms")),
+            *fields,
             F.when(bad_field.isNotNull(), "bad_element").otherwise(F.col("fault")).alias("reason"),
             bad_field.alias("bad_field"),
-            F.when(bad_field.isNotNull(), F.to_json(element["source"])).otherwise(F.col("raw_text")).alias("raw_text"),
+            F.when(bad_field.isNotNull(), F.to_json(element)).otherwise(F.col("raw_text")).alias("raw_text"),
         )
     )
 
@@ -120,12 +126,15 @@ def rejects(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).drop("symbol", "price", "volume", "trade_ms")
 
 
-def _first_incomplete() -> Column:
-    """The position of the first element that cannot be encoded as a trade, or null."""
-    incomplete = F.transform(
-        "elements", lambda e: e["symbol"].isNull() | e["price"].isNull() | e["volume"].isNull() | e["trade_ms"].isNull()
-    )
-    return (F.nullif(F.array_position(incomplete, True), F.lit(0)) - 1).cast("int")
+def _with_first_incomplete(messages: DataFrame) -> DataFrame:
+    """Parsed messages with ``stops_at``: the position of the first element that is no whole trade, or null."""
+
+    def is_complete(element: Column) -> Column:
+        return reduce(and_, (_is_well_typed(element, key, kind) for key, _, kind in _FIELDS))
+
+    first = F.array_position(F.transform("elements", is_complete), False).cast("int")
+    found = parse_messages(messages).withColumn("stops_at", evaluated_once(first))
+    return found.withColumn("stops_at", F.nullif("stops_at", F.lit(0)) - 1)
 
 
 def publishable_trades(messages: DataFrame) -> DataFrame:
@@ -133,21 +142,20 @@ def publishable_trades(messages: DataFrame) -> DataFrame:
 
     Consumers of the topic thus get an unbroken beginning of every message. Judging the numbers is left to them.
     """
-    leading = F.slice("elements", 1, F.coalesce(_first_incomplete(), F.size("elements")))
     return (
-        parse_messages(messages)
-        .select(*_envelope(messages), F.posexplode(leading).alias("element_no", "element"))
-        .select(*_envelope(messages), "element_no", "element.*")
-        .drop("source")
+        _with_first_incomplete(messages)
+        .select(*_envelope(messages), "stops_at", F.posexplode("elements").alias("element_no", "element"))
+        .where(F.col("stops_at").isNull() | (F.col("element_no") < F.col("stops_at")))
+        .withColumns(_trade_fields(F.col("element")))
+        .drop("stops_at", "element")
     )
 
 
 def failed_messages(messages: DataFrame) -> DataFrame:
     """The messages that :func:`publishable_trades` drops or cuts short, with the reason and where it stopped."""
-    reason = F.coalesce(_message_fault(), F.when(F.col("element_no").isNotNull(), "bad_element"))
+    reason = F.coalesce(_message_fault(), F.when(F.col("stops_at").isNotNull(), "bad_element"))
     return (
-        parse_messages(messages)
-        .withColumn("element_no", _first_incomplete())
-        .select(*messages.columns, "element_no", reason.alias("reason"))
+        _with_first_incomplete(messages)
+        .select(*messages.columns, F.col("stops_at").alias("element_no"), reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

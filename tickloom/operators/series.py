@@ -8,7 +8,7 @@ is cut into segments that are processed side by side, and only a summary of each
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Protocol
@@ -83,6 +83,11 @@ def running_sum(value: ColumnOrName) -> Fold:
     return Fold(value, _up_to(F.sum, 0), lambda _: F.sum(value), _up_to(F.sum, -1), add)
 
 
+def running_count() -> Fold:
+    """The row's position in its series, from 1."""
+    return running_sum(F.lit(1))
+
+
 def running_max(value: ColumnOrName) -> Fold:
     """The greatest value up to and including the row."""
     return Fold(value, _up_to(F.max, 0), lambda _: F.max(value), _up_to(F.max, -1), F.greatest)
@@ -133,6 +138,7 @@ class Series:
     _rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    _most_cuts: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
@@ -141,8 +147,8 @@ class Series:
         About one row in ``spark.tickloom.segmentRows`` starts a segment, chosen by its hash. The cuts therefore
         follow the density of the data, be it a hot symbol, a hot minute or a hot millisecond.
         """
-        found = _find_cuts(rows, keys, order)
-        return cls(_number_segments(rows, keys, order, *found) if found else rows, tuple(keys), tuple(order))
+        cuts, most = _find_cuts(rows, keys, order)
+        return cls(_number_segments(rows, keys, order, cuts, most) if most else rows, tuple(keys), tuple(order), most)
 
     @property
     def rows(self) -> DataFrame:
@@ -150,7 +156,7 @@ class Series:
 
     @property
     def is_cut(self) -> bool:
-        return _SEGMENT in self._rows.columns
+        return self._most_cuts > 0
 
     @property
     def short_rows(self) -> DataFrame:
@@ -174,15 +180,24 @@ class Series:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._unit).orderBy(*self.order)
 
-    def in_ranges(self) -> "Series":
-        """Give each task neighbouring segments, so that the files it writes follow each other in order."""
-        return replace(self, _rows=self._rows.repartitionByRange(*self.keys, _SEGMENT)) if self.is_cut else self
-
     def fold(self, **folds: Fold) -> "Series":
         """Add a column for each fold, with the value it would have over the uncut series."""
-        rows = self._rows.withColumns({name: fold.over_rows(fold.value, self._window) for name, fold in folds.items()})
+        return replace(self, _rows=self._folded(self._rows, folds))
+
+    def numbered(self, name: str) -> DataFrame:
+        """The rows with their position in the series from 0, in that order within each task and from task to task.
+
+        Files that are written from them therefore follow each other in order, without a global sort.
+        """
+        placed = self._rows.repartitionById(self._most_cuts + 1, _SEGMENT) if self.is_cut else self._rows
+        counted = self._folded(placed, {name: running_count()}).withColumn(name, F.col(name) - 1)
+        return counted.sortWithinPartitions(*self._unit, *self.order).drop(_SEGMENT)
+
+    def _folded(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+        """Fold each segment by itself, then merge in what the summaries of the other segments carry into it."""
+        rows = rows.withColumns({name: fold.over_rows(fold.value, self._window) for name, fold in folds.items()})
         if not self.is_cut:
-            return replace(self, _rows=rows)
+            return rows
         position = F.struct(*self.order)
         summaries = self._segments.groupBy(self._unit).agg(
             *(fold.summarize(position).alias(name) for name, fold in folds.items())
@@ -194,8 +209,7 @@ class Series:
         merged = {
             name: fold.merge(F.col("_carried")[name], F.col(name)).cast(types[name]) for name, fold in folds.items()
         }
-        joined = rows.join(F.broadcast(carries), self._unit, "left")
-        return replace(self, _rows=joined.withColumns(merged).drop("_carried"))
+        return rows.join(F.broadcast(carries), self._unit, "left").withColumns(merged).drop("_carried")
 
     def trailing(self, depth: int, add_columns: Callable[[DataFrame, WindowSpec], DataFrame]) -> "Series":
         """Let a function add window columns that look at most ``depth`` rows back.
@@ -239,8 +253,8 @@ class Series:
         return self._rows.groupBy(unit).cogroup(entries.groupBy(unit)).applyInPandas(run, schema)
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
-    """The sorted positions at which each long series is cut, and a bound on their number per series."""
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame | None, int]:
+    """The sorted positions at which each long series is cut, and a bound on their number per series; 0 for none."""
 
     def one_in(spacing: int) -> Column:
         return F.xxhash64(*keys, *order) < -(2**63) + (2**64 - 1) // spacing
@@ -250,7 +264,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
     lengths = starts.groupBy(*keys).count()
     total, longest = lengths.agg(F.sum("count"), F.max("count")).first()
     if not total or longest < _LEAST_CUTS:
-        return None
+        return None, 0
     while total > _MOST_CUTS:
         spacing *= math.ceil(total / _MOST_CUTS)
         starts = starts.where(one_in(spacing))
@@ -259,7 +273,9 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
     return cuts.where(F.size("_cuts") >= _LEAST_CUTS), min(total, longest)
 
 
-def _number_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most: int) -> DataFrame:
+def _number_segments(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most: int
+) -> DataFrame:
     """Count the cuts at or before each row by binary search. Rows of uncut series get null."""
     numbered = rows.join(F.broadcast(cuts), list(keys), "left")
     numbered = numbered.withColumn(_SEGMENT, F.when(F.col("_cuts").isNotNull(), 0))

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_to, utc_day_of
-from tickloom.functions.frames import encode_frame, frame_schema_id
+from tickloom.functions.frames import frame_schema_id
 from tickloom.operators.reuse import materialize
 from tickloom.operators.series import Series, previous, running_max
 from tickloom.operators.spikes import compare_windows, keep_spikes
-from tickloom.operators.wire import POSITION, decode_trades, is_readable, published_windows
+from tickloom.operators.wire import POSITION, decode_trades, is_readable, published_windows, trade_key
 from tickloom.schemas import AGGREGATES_TOPIC, ALERTS_TOPIC, TRADES_TOPIC
 from tickloom.settings import DEFAULT_SCHEMA_IDS, DEFAULT_SPIKES, SchemaIds, SpikeSettings
 from tickloom.sources.registry import Registry, blocking_fields
@@ -36,7 +36,7 @@ def frame_counts(trade_log: DataFrame, registry: Registry) -> DataFrame:
 
 def partition_keys(trade_log: DataFrame, registry: Registry, ids: SchemaIds = DEFAULT_SCHEMA_IDS) -> DataFrame:
     """Per partition: records whose key is not their symbol, symbols that also went elsewhere, and the top symbol."""
-    key_is_right = F.col("record_key") == encode_frame(ids.trade_key, "symbol")
+    key_is_right = F.col("record_key") == trade_key(ids)
     per_symbol = (
         decode_trades(trade_log, registry)
         .where(is_readable())

@@ -73,12 +73,17 @@ def _decode(log: DataFrame, registry: Registry, topic: str, subject: str | None)
 
 def record_value(topic: str, schema_id: int) -> Column:
     """The framed value of a topic's record, from the columns of the same meaning."""
-    return encode_frame(schema_id, *record_columns(topic)).alias("record_value")
+    return encode_frame(schema_id, [(column, kind) for _, kind, column in TOPIC_FIELDS[topic]]).alias("record_value")
+
+
+def trade_key(ids: SchemaIds = DEFAULT_SCHEMA_IDS) -> Column:
+    """The framed key of a trade. It is the symbol, which keeps a symbol's trades in one partition."""
+    return encode_frame(ids.trade_key, [("symbol", "string")])
 
 
 def trade_record(ids: SchemaIds = DEFAULT_SCHEMA_IDS) -> list[Column]:
-    """The framed key and value of a trade. The key is its symbol, which keeps a symbol's trades in one partition."""
-    return [encode_frame(ids.trade_key, "symbol").alias("record_key"), record_value(TRADES_TOPIC, ids.trade)]
+    """The framed key and value of a trade."""
+    return [trade_key(ids).alias("record_key"), record_value(TRADES_TOPIC, ids.trade)]
 
 
 def trades_as_topic(trades: DataFrame, partitions: int = 8, ids: SchemaIds = DEFAULT_SCHEMA_IDS) -> DataFrame:
@@ -91,9 +96,6 @@ def trades_as_topic(trades: DataFrame, partitions: int = 8, ids: SchemaIds = DEF
     placed = usable_trades(trades).withColumn("partition_id", F.pmod(F.xxhash64("symbol"), F.lit(partitions)))
     return (
         Series.of(placed, ["partition_id"], ["arrived_at", "record_id"])
-        .in_ranges()
-        .fold(number=running_sum(F.lit(1)))
-        .rows.withColumn("log_offset", F.col("number") - 1)
+        .numbered("log_offset")
         .select("record_id", *POSITION, *trade_record(ids), "arrived_at")
-        .sortWithinPartitions(*POSITION)
     )
