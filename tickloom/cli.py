@@ -57,7 +57,7 @@ class Call:
         pace = {key: given[key] for key in ("batch_limit", "disorder_ms") if given.get(key) is not None}
         if given[name].startswith(_KAFKA):
             servers, _, topic = given[name].removeprefix(_KAFKA).partition("/")
-            return KafkaTopic(servers, topic, **pace)
+            return KafkaTopic(servers, topic, name, **pace)
         if given[name].startswith(_TEXT):
             return TextCapture(given[name].removeprefix(_TEXT), **pace)
         return FolderSource(given[name], INPUT_TABLES[name], **pace)
@@ -250,7 +250,7 @@ def start_position(text: str) -> alerts.StartPosition:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    inputs = f"Parquet data; {_KAFKA}SERVERS/TOPIC for a log; {_TEXT}FOLDER for messages recorded one per line"
+    inputs = f"Parquet data; {_KAFKA}SERVERS/TOPIC for a topic; {_TEXT}FOLDER for messages recorded one per line"
     options = {
         **dict.fromkeys(INPUT_TABLES, {"required": True, "metavar": "LOCATION", "help": inputs}),
         "name": {"required": True, "choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},

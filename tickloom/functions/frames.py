@@ -50,8 +50,9 @@ def decode_frame(frame: ColumnOrName, writers: Mapping[int, dict], wanted: Mappi
 
 
 def _avro_string(text: str) -> str:
-    """SQL for the length of a text in bytes, followed by its UTF-8."""
-    return f"concat({_avro_long(f'bigint(octet_length({text}))')}, binary({text}))"
+    """SQL for the length of a text in bytes, followed by its UTF-8. A length under 64 is a single ASCII byte."""
+    size = f"bigint(octet_length({text}))"
+    return f"concat(if({size} < 64, binary(chr({size} << 1)), {_varint(f'({size} << 1)', 5)}), binary({text}))"
 
 
 def _avro_double(number: str) -> str:
@@ -61,16 +62,16 @@ def _avro_double(number: str) -> str:
 
 
 def _avro_long(number: str) -> str:
-    """SQL for a zigzag varint: seven bits to a byte, lowest first, with the top bit set on all bytes but the last."""
+    """SQL for a zigzag varint of up to ten bytes. Times in milliseconds only need the first six."""
     zigzag = f"(({number} << 1) ^ ({number} >> 63))"
+    rest = f"({zigzag} >>> 42)"
+    return f"concat({_varint(zigzag, 6)}, if({rest} = 0, X'', {_varint(rest, 4)}))"
 
-    def digit(index: int) -> str:
-        rest = f"({zigzag} >>> {7 * index})"
-        return f"if({rest} >>> 7 = 0, {rest}, {rest} & 127 | 128)"
 
-    def five_digits(first: int) -> str:
-        packed = " | ".join(f"({digit(first + place)} << {8 * (4 - place)})" for place in range(5))
-        return f"lpad(hex({packed}), 10, '0')"
-
-    shortest = " ".join(f"WHEN {zigzag} >>> {7 * size} = 0 THEN {size}" for size in range(1, 10))
-    return f"substring(unhex({five_digits(0)} || {five_digits(5)}), 1, CASE {shortest} ELSE 10 END)"
+def _varint(unsigned: str, size: int) -> str:
+    """SQL for the first ``size`` bytes of a varint: seven bits each, lowest first, the top bit set if more follow."""
+    rests = [f"({unsigned} >>> {7 * place})" for place in range(size + 1)]
+    digits = [f"({rests[place]} & 127 | if({rests[place + 1]} = 0, 0, 128))" for place in range(size)]
+    packed = " | ".join(f"({digit} << {8 * place})" for place, digit in enumerate(reversed(digits)))
+    unused_bits = " + ".join(f"if({rest} = 0, 8, 0)" for rest in rests[1:size])
+    return f"unhex(hex(({packed}) >>> ({unused_bits})))"

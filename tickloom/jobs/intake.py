@@ -36,7 +36,7 @@ def ingest_feed(messages: DataFrame, location: str) -> Table:
     """Add the trades of new messages by UTC day of receipt; quarantine bad messages and elements with their text."""
     table = Table(messages.sparkSession, location, [_SECTION, "day"])
     fresh = _not_yet_stored(messages.withColumn("day", utc_day_of("received_at")), table, ["message_id"])
-    return table.append(feed.checked_elements(fresh).select("*", section(F.col("reason").isNull())))
+    return table.append(feed.checked_elements(fresh).select("*", section(feed.is_trade())))
 
 
 def quarantine_feed(messages: DataFrame, location: str) -> Table:
@@ -49,9 +49,8 @@ def land_trades(trade_log: DataFrame, registry: Registry, location: str) -> Tabl
     table = Table(trade_log.sparkSession, location, [_SECTION, "day"])
     records = trade_log.select(*POSITION, "record_value", "arrived_at", utc_day_of("arrived_at").alias("day"))
     decoded = decode_trades(_not_yet_stored(records.distinct(), table, POSITION), registry)
-    return table.append(
-        decoded.withColumn("record_value", F.when(~is_readable(), F.col("record_value"))).select("*", section(is_readable()))
-    )
+    kept_bytes = F.when(~is_readable(), F.col("record_value"))
+    return table.append(decoded.withColumn("record_value", kept_bytes).select("*", section(is_readable())))
 
 
 def filter_bad_ticks(trades: DataFrame, location: str, max_deviation_pct: float = 5.0) -> Table:

@@ -29,8 +29,11 @@ def replay_feed(messages: DataFrame, location: str, settings: SpikeSettings = DE
         arrivals = accepted(trades).withColumnRenamed("received_at", "arrived_at")
         return by_day(price_aggregates(arrivals, settings.window_seconds, Clock.ARRIVAL))
 
+    def build_alerts() -> DataFrame:
+        return stored_alerts(windows.read(), settings.threshold_pct)
+
     _stage(windows, [trades.version, settings.window_seconds], build_windows)
-    _stage(alerts, [windows.version, settings.threshold_pct], lambda: stored_alerts(windows.read(), settings.threshold_pct))
+    _stage(alerts, [windows.version, settings.threshold_pct], build_alerts)
     report = report_table(spark, f"{location}/report")
     return _stage(report, [windows.version, alerts.version], lambda: _report(windows.read(), alerts.read()))
 

@@ -47,8 +47,9 @@ def standardized_windows(archive: DataFrame) -> DataFrame:
         "volume": F.log(F.greatest("total_volume", F.lit(1e-12))),
         "trades": F.log("trade_count"),
     }
+    measures = ("avg_price", "min_price", "max_price", "total_volume", "trade_count")
     windows = materialize(
-        symbol_histories(positive_records(archive), "avg_price", "min_price", "max_price", "total_volume", "trade_count")
+        symbol_histories(positive_records(archive), *measures)
         .fold(prev_avg_price=previous(price))
         .rows.select("record_id", "symbol", "bucket_ms", *(features[name].alias(name) for name in FEATURES))
     )

@@ -23,7 +23,9 @@ _TOLERANCE = 1e-7
 _MOST_PASSES = 200
 
 
-def principal_factors(archive: DataFrame, factors: int = 3, min_returns: int = 12, block_cells: int = 1 << 18) -> DataFrame:
+def principal_factors(
+    archive: DataFrame, factors: int = 3, min_returns: int = 12, block_cells: int = 1 << 18
+) -> DataFrame:
     """Each symbol's loading on the leading factors, and the share of all variance that each factor explains.
 
     Absent returns count as zero, and each symbol is centred but not scaled. A block holds about ``block_cells``
@@ -50,7 +52,9 @@ def principal_factors(archive: DataFrame, factors: int = 3, min_returns: int = 1
     return vectors.mapInArrow(loadings, "symbol string, factor_no int, loading double, variance_share double")
 
 
-def _leading_paths(vectors: DataFrame, hours: np.ndarray, factors: int, block_cells: int) -> tuple[np.ndarray, np.ndarray, float]:
+def _leading_paths(
+    vectors: DataFrame, hours: np.ndarray, factors: int, block_cells: int
+) -> tuple[np.ndarray, np.ndarray, float]:
     """The largest eigenvalues of the hours' Gram matrix that are not zero, their eigenvectors, and its trace."""
     basis = images = np.empty((len(hours), 0))
     if not len(hours):

@@ -17,7 +17,7 @@ _REFINEMENTS = 2
 
 
 def garch_fits(archive: DataFrame, min_returns: int = 24) -> DataFrame:
-    """Per symbol whose price moves: the fitted ``alpha`` and ``beta``, their likelihood and the next hour's volatility."""
+    """Per symbol that moves: the fitted ``alpha`` and ``beta``, their likelihood and the next hour's volatility."""
 
     @F.pandas_udf("alpha double, beta double, log_likelihood double, next_vol double")
     def fit(returns: pd.Series) -> pd.DataFrame:

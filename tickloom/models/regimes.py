@@ -7,6 +7,7 @@ counts, and those few sums give the next parameters.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,15 @@ class RegimeModel(Saved):
     transitions: Sequence[Sequence[float]] = ((0.95, 0.05), (0.2, 0.8))
     variances: Sequence[float] = (0.4, 3.4)
 
+    @classmethod
+    def from_counts(cls, starts: np.ndarray, moves: np.ndarray, hours: np.ndarray, squares: np.ndarray) -> Self:
+        """The likeliest model for expected counts per state. One imagined count each keeps all chances above zero."""
+        variances = np.maximum(squares / (hours + 1e-12), _LEAST_VARIANCE)
+        calm_first = np.argsort(variances)
+        starts, moves = starts[calm_first] + 1, moves[np.ix_(calm_first, calm_first)] + 1
+        transitions = moves / moves.sum(axis=1, keepdims=True)
+        return cls((starts / starts.sum()).tolist(), transitions.tolist(), variances[calm_first].tolist())
+
     def weigh(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The chance of turbulence at each return, and the expected counts. All stretches advance in step."""
         lengths, transitions, variances = list_lengths(stretches), np.array(self.transitions), np.array(self.variances)
@@ -76,7 +86,7 @@ def scaled_stretches(archive: DataFrame) -> DataFrame:
 
 
 def train(stretches: DataFrame, tolerance: float = 1e-4, most_passes: int = 50) -> RegimeModel:
-    """Improve the model until a pass gains under ``tolerance`` in log likelihood per return. Pegged symbols stay out."""
+    """Refit until a pass gains under ``tolerance`` in log likelihood per return. Pegged symbols stay out."""
     moving = stretches.where(F.col("scale") > 1e-9).select("returns")
     names = [f"{name}_{index}" for name, size in _COUNTS.items() for index in range(size)]
     model, last_fit = RegimeModel(), -np.inf
@@ -90,11 +100,7 @@ def train(stretches: DataFrame, tolerance: float = 1e-4, most_passes: int = 50)
         if sums[0] is None:
             break
         (fit,), starts, moves, hours, squares = np.split(np.array(sums), np.cumsum(list(_COUNTS.values()))[:-1])
-        # One imagined count for each outcome keeps every chance away from zero.
-        variances, starts, moves = np.maximum(squares / (hours + 1e-12), _LEAST_VARIANCE), starts + 1, moves.reshape(2, 2) + 1
-        order = np.argsort(variances)
-        transitions = (moves / moves.sum(axis=1, keepdims=True))[np.ix_(order, order)]
-        model = RegimeModel((starts / starts.sum())[order].tolist(), transitions.tolist(), variances[order].tolist())
+        model = RegimeModel.from_counts(starts, moves.reshape(2, 2), hours, squares)
         if fit - last_fit < tolerance * hours.sum():
             break
         last_fit = fit
@@ -114,8 +120,12 @@ def label_regimes(archive: DataFrame, location: str) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches, _STRETCHES_AT_ONCE):
             owner = rows.select(["symbol", "scale"]).take(np.repeat(np.arange(len(rows)), list_lengths(rows["hours"])))
-            hourly = [listed_values(rows["hours"]), listed_values(rows["returns"]), model.weigh(rows["returns"])[0].clip(0, 1)]
-            yield pa.record_batch([*owner.columns, *hourly], ["symbol", "scale", "hour_ms", "scaled", "turbulent_chance"])
+            hourly = {
+                "hour_ms": listed_values(rows["hours"]),
+                "scaled": listed_values(rows["returns"]),
+                "turbulent_chance": model.weigh(rows["returns"])[0].clip(0, 1),
+            }
+            yield pa.record_batch({"symbol": owner["symbol"], "scale": owner["scale"], **hourly})
 
     def by_regime(calm: object, turbulent: object) -> Column:
         return F.when(F.col("turbulent_chance") > 0.5, turbulent).otherwise(calm)

@@ -77,14 +77,16 @@ def backtest(archive: DataFrame, location: str, cutoff: datetime, threshold_pct:
     rows = materialize(examples(archive, threshold_pct))
     train(rows.where(F.col("next_bucket_ms") < cutoff_ms)).save(spark, location)
     chance = (1 / (1 + F.exp(-LinearModel.load(spark, location).score()))).alias("spike_chance")
-    scored = rows.where(F.col("bucket_ms") >= cutoff_ms).select("record_id", "symbol", "bucket_ms", "next_spikes", chance)
+    later = rows.where(F.col("bucket_ms") >= cutoff_ms)
+    scored = later.select("record_id", "symbol", "bucket_ms", "next_spikes", chance)
     evaluate(scored).report(spark, location)
     return scored
 
 
 def evaluate(scored: DataFrame) -> Evaluation:
     """How well the chances rank the outcomes, and how their mean compares with the true share."""
-    labelled = scored.select(F.col("next_spikes").cast("double").alias("label"), F.round("spike_chance", 4).alias("chance"))
+    labelled = scored.select(F.col("next_spikes").cast("double"), F.round("spike_chance", 4)).toDF("label", "chance")
     rows, share, mean = labelled.agg(F.count("*"), F.avg("label"), F.avg("chance")).first()
-    area = BinaryClassificationEvaluator(rawPredictionCol="chance").evaluate(labelled) if rows and 0 < share < 1 else None
+    has_both_outcomes = rows and 0 < share < 1
+    area = BinaryClassificationEvaluator(rawPredictionCol="chance").evaluate(labelled) if has_both_outcomes else None
     return Evaluation({"rows": rows, "spike_share": share, "mean_chance": mean, "roc_area": area})

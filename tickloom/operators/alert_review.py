@@ -55,10 +55,13 @@ def follow_through(
     totals = window_totals(trades, settings.window_seconds, Clock.EVENT, close)
     windows = materialize(totals.select(*_WINDOW_KEY, *measures_of_totals(), "close_price"))
     block = floor_to("bucket_ms", reach)
+    touched_blocks = F.explode(F.array(block, F.try_add(block, F.lit(reach))))
     alerts = keep_spikes(compare_windows(windows), settings.threshold_pct).select(
-        *_WINDOW_KEY, "prev_avg_price", "curr_avg_price", F.explode(F.array(block, F.try_add(block, F.lit(reach)))).alias("block")
+        *_WINDOW_KEY, "prev_avg_price", "curr_avg_price", touched_blocks.alias("block")
+    )
+    nearby = windows.select(
+        "symbol", block.alias("block"), F.col("bucket_ms").alias("later_ms"), "trade_count", "close_price"
     )
-    nearby = windows.select("symbol", block.alias("block"), F.col("bucket_ms").alias("later_ms"), "trade_count", "close_price")
 
     def outlook(minutes: int) -> Column:
         within = (F.col("later_ms") - F.col("bucket_ms")).between(1, minutes * MINUTE)
@@ -100,8 +103,8 @@ def largest_trades(trades: DataFrame, settings: SpikeSettings = DEFAULT_SPIKES,
         ranked = largest(candidates.join(F.broadcast(alerts), _WINDOW_KEY))
     else:
         ranked = largest(candidates).join(alerts, _WINDOW_KEY)
-    share = F.when(F.col("total_volume") > 0, F.col("volume") / F.col("total_volume"))
-    return ranked.select("symbol", "bucket_ms", "size_rank", "record_id", "price", "volume", share.alias("volume_share"))
+    share = F.when(F.col("total_volume") > 0, F.col("volume") / F.col("total_volume")).alias("volume_share")
+    return ranked.select("symbol", "bucket_ms", "size_rank", "record_id", "price", "volume", share)
 
 
 def market_wide_periods(

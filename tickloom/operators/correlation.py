@@ -35,16 +35,21 @@ def pair_correlations(archive: DataFrame, min_hours: int = 12, block_symbols: in
         shared, correlation = _correlate(dense_returns(left, hours), dense_returns(right, hours))
         wanted = shared >= min_hours
         i, j = np.nonzero(np.triu(wanted, 1) if tile[0] == tile[1] else wanted)
-        columns = [left["symbol"].take(i), right["symbol"].take(j), shared[i, j], pa.array(correlation[i, j], from_pandas=True)]
-        return pa.table(columns, ["one", "other", "shared_hours", "correlation"])
+        names = left["symbol"].take(i), right["symbol"].take(j)
+        columns = {
+            "symbol_a": pc.min_element_wise(*names),
+            "symbol_b": pc.max_element_wise(*names),
+            "shared_hours": shared[i, j],
+            "correlation": pa.array(correlation[i, j], from_pandas=True),
+        }
+        return pa.table(columns)
 
     return (
         vectors.withColumn("block", F.pmod(F.hash("symbol"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .groupBy("low", "high")
-        .applyInArrow(correlate_tile, "one string, other string, shared_hours bigint, correlation double")
-        .select(F.least("one", "other").alias("symbol_a"), F.greatest("one", "other").alias("symbol_b"), "shared_hours", "correlation")
+        .applyInArrow(correlate_tile, "symbol_a string, symbol_b string, shared_hours bigint, correlation double")
     )
 
 
@@ -62,8 +67,8 @@ def _correlate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
     floor = shared * _FLAT_SPAN**2
     doubtful = (spread_x <= 1e-4 * squares_x + floor) | (spread_y <= 1e-4 * squares_y + floor)
     correlation[doubtful] = np.nan
-    left_moves, right_moves = (np.nanmax(side, axis=1) - np.nanmin(side, axis=1) >= _FLAT_SPAN for side in (left, right))
-    for i, j in np.argwhere(doubtful & np.outer(left_moves, right_moves)):
+    moves = (np.nanmax(side, axis=1) - np.nanmin(side, axis=1) >= _FLAT_SPAN for side in (left, right))
+    for i, j in np.argwhere(doubtful & np.outer(*moves)):
         both = np.stack([left[i], right[j]])[:, in_left[i] * in_right[j] > 0]
         if np.ptp(both, axis=1).min() >= _FLAT_SPAN:
             correlation[i, j] = np.corrcoef(both)[0, 1]

@@ -70,13 +70,14 @@ def intraday_profile(archive: DataFrame) -> DataFrame:
     """How much each symbol trades, and how widely its price ranges, in each UTC hour of the day."""
     range_percent = (F.col("max_price") - F.col("min_price")) / F.col("avg_price") * 100
     sums = [F.sum(name).alias(name) for name in ("trade_count", "total_volume")]
+    mean_range = F.sum("range_sum") / F.sum("records")
     share = F.col("trade_count") / F.sum("trade_count").over(Window.partitionBy("symbol"))
     return (
         each_once(positive_records(archive), *_REPORTED)
         .groupBy("symbol", floor_div("bucket_ms", HOUR).alias("hour_no"))
         .agg(*sums, F.sum(range_percent).alias("range_sum"), F.count("*").alias("records"))
         .groupBy("symbol", F.pmod("hour_no", F.lit(24)).cast("int").alias("utc_hour"))
-        .agg(F.count("*").alias("active_days"), *sums, (F.sum("range_sum") / F.sum("records")).alias("avg_range_percent"))
+        .agg(F.count("*").alias("active_days"), *sums, mean_range.alias("avg_range_percent"))
         .withColumn("trade_share", share)
         .select("symbol", "utc_hour", "active_days", "trade_count", "total_volume", "trade_share", "avg_range_percent")
     )

@@ -1,86 +1,16 @@
-"""Turn the feed's JSON texts into trades.
+"""Turn feed messages into trades, and set aside what is none.
 
-A trade message looks like ``{"type": "trade", "data": [{"s": symbol, "p": price, "v": volume, "t": millis}]}``.
-Texts are parsed into Spark's variant type, which keeps the JSON type of every value: a quoted number is not a
-number, and one bad element does not spoil its neighbours. Parsing stays in the JVM and needs no shuffle, so the
-same functions serve tables and streams.
+There are two policies. Loading keeps every good element of a message. Publishing stops at the first incomplete one.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import evaluated_once, is_finite
-
-# The fields of an element: (JSON key, column, Spark type), and the variant types that each Spark type admits.
-_FIELDS = (("s", "symbol", "string"), ("p", "price", "double"), ("v", "volume", "double"), ("t", "trade_ms", "long"))
-_JSON_TYPES = {"string": ["STRING"], "double": ["DECIMAL", "BIGINT", "DOUBLE"], "long": ["BIGINT"]}
-
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NEGATIVE_ZERO = r'("[pv]"\s*:\s*-0\.0+)(?=[\s,}])'
-
-
-def classify_messages(messages: DataFrame) -> DataFrame:
-    """Add the parsed ``message``, whether it ``is_object`` and, if so, its ``message_type``.
-
-    Bare NaN and Infinity are numbers. Of repeated field names the last counts, which Spark only offers as a session
-    setting; this function turns it on.
-    """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = F.col("raw_text")
-    # Spark stops reading after the first JSON value. Wrapping the text in an array that ends with the text's own
-    # hash shows whether it was exactly one value.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), _keep_sign_of_zero(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    is_whole = (F.size("_values") == 2) & (F.try_variant_get(F.get("_values", 1), "$", "long") == seal)
-    is_object = F.coalesce(is_whole & text.rlike(r"\A\s*\{") & ~_misspells_infinity(text), F.lit(False))
-    return (
-        messages.withColumn("_values", evaluated_once(F.from_json(sealed, "array<variant>", _JSON_OPTIONS)))
-        .withColumns({"message": F.get("_values", 0), "is_object": evaluated_once(is_object)})
-        .withColumn("message_type", F.when(F.col("is_object"), F.try_variant_get("message", "$.type", "string")))
-        .drop("_values")
-    )
-
-
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Classify the messages and, for trade messages with a data array, add their ``elements`` as variants."""
-    data = F.when(F.col("message_type") == "trade", F.try_variant_get("message", "$.data", "array<variant>"))
-    return classify_messages(messages).withColumn("elements", evaluated_once(data)).drop("message")
-
-
-def _keep_sign_of_zero(text: Column) -> Column:
-    """A variant stores ``-0.0`` as a decimal, which has no negative zero; with an exponent it stays a double."""
-    return F.when(text.contains("-0.0"), F.regexp_replace(text, _NEGATIVE_ZERO, "$1e0")).otherwise(text)
-
-
-def _misspells_infinity(text: Column) -> Column:
-    """Spark's parser also takes ``+INF``, ``-INF`` and ``+Infinity`` for numbers; the feed's JSON does not."""
-    outside_strings = F.regexp_replace(text, _JSON_STRING, "")
-    return (text.contains("-INF") | text.contains("+I")) & outside_strings.rlike(r"-INF|\+I")
-
-
-def _trade_fields(element: Column) -> dict[str, Column]:
-    """The trade in an element that is known to be complete."""
-    return {column: F.try_variant_get(element, f"$.{key}", kind) for key, column, kind in _FIELDS}
-
-
-def _is_well_typed(element: Column, key: str, kind: str) -> Column:
-    """Whether the element has the field in the JSON type that stands for the Spark type."""
-    json_type = F.schema_of_variant(F.try_variant_get(element, f"$.{key}", "variant"))
-    return F.substring_index(json_type, "(", 1).isin(_JSON_TYPES[kind]).eqNullSafe(True)
-
-
-def _message_fault() -> Column:
-    """Why a parsed message is unusable as a whole. Pings and other types are not faults."""
-    lacks_data = (F.col("message_type") == "trade") & F.col("elements").isNull()
-    return F.when(~F.col("is_object"), "not_object").when(lacks_data, "no_data")
-
+from tickloom.functions.columns import is_finite
+from tickloom.operators.messages import parse_messages
 
-def _envelope(messages: DataFrame) -> list[str]:
-    return [name for name in messages.columns if name != "raw_text"]
+# The keys of a data element, and the columns of a trade that they become.
+_TRADE_COLUMNS = {"s": "symbol", "p": "price", "v": "volume", "t": "trade_ms"}
 
 
 def checked_elements(messages: DataFrame) -> DataFrame:
@@ -89,73 +19,86 @@ def checked_elements(messages: DataFrame) -> DataFrame:
     ``reason`` is null for a good trade. A reject has its own JSON in ``raw_text`` and, if it is an element, the
     first field that fails in ``bad_field``.
     """
-    element, fault = F.col("element"), _message_fault()
-    fields = _trade_fields(element)
-    trade = [F.when(_is_well_typed(element, key, kind), fields[column]).alias(column) for key, column, kind in _FIELDS]
+    element, fault = F.col("element"), F.col("fault")
     bad_field = (
-        F.when(F.col("fault").isNotNull(), None)
-        .when(F.col("symbol").isNull(), "s")
-        .when(~is_finite("price").eqNullSafe(True), "p")
-        .when(~is_finite("volume").eqNullSafe(True), "v")
-        .when(F.col("trade_ms").isNull(), "t")
+        F.when(fault.isNotNull(), None)
+        .when(element["s"].isNull(), "s")
+        .when(~is_finite(element["p"]).eqNullSafe(True), "p")
+        .when(~is_finite(element["v"]).eqNullSafe(True), "v")
+        .when(element["t"].isNull(), "t")
     )
+    element_text = F.when(bad_field.isNotNull(), _json_text(F.get("originals", "position")))
     return (
         parse_messages(messages)
-        .withColumns({"fault": fault, "raw_text": F.when(fault.isNotNull(), F.col("raw_text"))})
-        .select(*messages.columns, "fault", F.posexplode_outer("elements").alias("position", "element"))
-        .where(F.col("position").isNotNull() | F.col("fault").isNotNull())
-        .select("*", F.inline(F.array(F.struct(*trade))))
+        .withColumn("fault", _message_fault())
+        .select("*", F.posexplode_outer("elements").alias("position", "element"))
+        .where(F.col("position").isNotNull() | fault.isNotNull())
         .select(
             *_envelope(messages),
             F.coalesce("position", F.lit(-1)).alias("element_no"),
-            *fields,
-            F.when(bad_field.isNotNull(), "bad_element").otherwise(F.col("fault")).alias("reason"),
+            *_trade(element),
+            F.when(bad_field.isNotNull(), "bad_element").otherwise(fault).alias("reason"),
             bad_field.alias("bad_field"),
-            F.when(bad_field.isNotNull(), F.to_json(element)).otherwise(F.col("raw_text")).alias("raw_text"),
+            F.when(fault.isNotNull(), F.col("raw_text")).otherwise(element_text).alias("raw_text"),
         )
     )
 
 
-def good_trades(checked: DataFrame) -> DataFrame:
-    """The trades among :func:`checked_elements`."""
-    return checked.where(F.col("reason").isNull()).drop("reason", "bad_field", "raw_text")
+def forwarded_elements(messages: DataFrame) -> DataFrame:
+    """What a publisher makes of each message: its elements before the first incomplete one, whatever their values.
 
+    Consumers of the topic thus get an unbroken beginning of every message, and judging the numbers is left to them.
+    A message that is unusable or cut short also gets one row with its ``raw_text``, the ``reason`` and the
+    ``element_no`` at which it stopped, if any.
+    """
 
-def rejects(checked: DataFrame) -> DataFrame:
-    """The rejected messages and elements among :func:`checked_elements`."""
-    return checked.where(F.col("reason").isNotNull()).drop("symbol", "price", "volume", "trade_ms")
+    def is_incomplete(element: Column) -> Column:
+        return F.greatest(*(element[key].isNull() for key in _TRADE_COLUMNS))
 
+    stops_at = F.array_position(F.array_append(F.transform("elements", is_incomplete), True), True) - 1
+    reason = F.coalesce(_message_fault(), F.when(F.col("element_no") == F.col("stops_at"), "bad_element"))
+    return (
+        parse_messages(messages)
+        .withColumn("stops_at", stops_at)
+        .select("*", F.posexplode_outer("elements").alias("element_no", "element"))
+        .where((F.col("element_no") < F.col("stops_at")) | reason.isNotNull())
+        .select(
+            *_envelope(messages),
+            "element_no",
+            *_trade(F.col("element")),
+            reason.alias("reason"),
+            F.when(reason.isNotNull(), F.col("raw_text")).alias("raw_text"),
+        )
+    )
 
-def _with_first_incomplete(messages: DataFrame) -> DataFrame:
-    """Parsed messages with ``stops_at``: the position of the first element that is no whole trade, or null."""
 
-    def is_complete(element: Column) -> Column:
-        return reduce(and_, (_is_well_typed(element, key, kind) for key, _, kind in _FIELDS))
+def is_trade() -> Column:
+    """Whether a row of :func:`checked_elements` or :func:`forwarded_elements` is a trade and not a reject."""
+    return F.col("reason").isNull()
 
-    first = F.array_position(F.transform("elements", is_complete), False).cast("int")
-    found = parse_messages(messages).withColumn("stops_at", evaluated_once(first))
-    return found.withColumn("stops_at", F.nullif("stops_at", F.lit(0)) - 1)
 
+def good_trades(elements: DataFrame) -> DataFrame:
+    return elements.where(is_trade()).drop("reason", "bad_field", "raw_text")
 
-def publishable_trades(messages: DataFrame) -> DataFrame:
-    """The elements that a publisher forwards: those before the first incomplete one, whatever their values.
 
-    Consumers of the topic thus get an unbroken beginning of every message. Judging the numbers is left to them.
-    """
-    return (
-        _with_first_incomplete(messages)
-        .select(*_envelope(messages), "stops_at", F.posexplode("elements").alias("element_no", "element"))
-        .where(F.col("stops_at").isNull() | (F.col("element_no") < F.col("stops_at")))
-        .withColumns(_trade_fields(F.col("element")))
-        .drop("stops_at", "element")
-    )
+def rejects(elements: DataFrame) -> DataFrame:
+    return elements.where(~is_trade()).drop(*_TRADE_COLUMNS.values())
 
 
-def failed_messages(messages: DataFrame) -> DataFrame:
-    """The messages that :func:`publishable_trades` drops or cuts short, with the reason and where it stopped."""
-    reason = F.coalesce(_message_fault(), F.when(F.col("stops_at").isNotNull(), "bad_element"))
-    return (
-        _with_first_incomplete(messages)
-        .select(*messages.columns, F.col("stops_at").alias("element_no"), reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+def _envelope(messages: DataFrame) -> list[str]:
+    return [name for name in messages.columns if name != "raw_text"]
+
+
+def _trade(element: Column) -> list[Column]:
+    return [element[key].alias(column) for key, column in _TRADE_COLUMNS.items()]
+
+
+def _json_text(variant: Column) -> Column:
+    """The JSON of an object, array or null, and the bare text of other values. Unlike ``to_json`` it is compiled."""
+    return F.coalesce(variant.try_cast("string"), F.lit("null"))
+
+
+def _message_fault() -> Column:
+    """Why a parsed message is unusable as a whole. Pings and other types are not faults."""
+    lacks_data = (F.col("message_type") == "trade") & F.col("elements").isNull()
+    return F.when(~F.col("is_object"), "not_object").when(lacks_data, "no_data")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.feed import checked_elements, classify_messages, good_trades
+from tickloom.operators.feed import checked_elements, good_trades
+from tickloom.operators.messages import parse_messages
 from tickloom.operators.reuse import materialize
 from tickloom.operators.series import Series, previous
 
@@ -17,7 +18,7 @@ def connection_health(messages: DataFrame) -> DataFrame:
     """
     message_type = F.col("message_type")
     kind = F.when(~F.col("is_object"), "malformed").when(message_type.isin("trade", "ping"), message_type)
-    digests = classify_messages(messages).select(
+    digests = parse_messages(messages).select(
         "connection_id",
         "message_id",
         "received_at",

@@ -1,26 +1,69 @@
-"""Exact medians of groups of any size.
+"""Exact median prices of groups of any size.
 
 Spark's ``median`` gathers every distinct value of a group in the memory of one task. Here the group is ranked as a
-:class:`~tickloom.operators.series.Series`, and the median becomes an ordinary sum over its rows.
+:class:`~tickloom.operators.series.Series`, and the median becomes an ordinary sum over its rows. Where only the
+median is wanted, a histogram first narrows down which prices need ranking at all.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.series import Fold, Series, running_sum, series_sum
+from tickloom.operators.reuse import lookup_side, materialize
+from tickloom.operators.series import Series, running_count, running_sum, series_sum
 
+# Bins are about 0.05 % wide. A day's prices fill some hundreds, and all positive doubles fewer than three million.
+_BINS_PER_LOG_UNIT = 2048
 
-def ranked_prices(rows: DataFrame, keys: Sequence[str], *tie_breakers: str, **folds: Fold) -> Series:
-    """Order rows of ``trades`` trades at one ``price``; add ``top_rank``, ``group_trades`` and any further folds."""
-    series = Series.of(rows, keys, ["price", *tie_breakers])
-    return series.fold(top_rank=running_sum("trades"), group_trades=series_sum("trades"), **folds)
 
+def with_median_price(trades: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to every trade the ``median_price`` of its group and the number of ``group_trades``."""
+    ranked = Series.of(trades, keys, ["price", "record_id"]).fold(
+        top_rank=running_count(), group_trades=series_sum(F.lit(1))
+    )
+    return ranked.fold(median_price=series_sum(_median_share(F.lit(1)))).rows.drop("top_rank")
 
-def median_share() -> Column:
-    """What a ranked row adds to its group's median: half its price for each of the two middle ranks it holds."""
+
+def price_histogram(trades: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """The number of ``trades``, with any further aggregates, per group and narrow ``bin`` of positive prices."""
+    return materialize(trades.groupBy(*keys, _price_bin()).agg(F.count("*").alias("trades"), *extra))
+
+
+def median_prices(trades: DataFrame, keys: Sequence[str], histogram: DataFrame) -> DataFrame:
+    """The ``median_price`` of each group. Only the prices in the middle bins of its histogram are shuffled."""
+    group, cell = Window.partitionBy(*keys), [*keys, "bin"]
+    ranks = {"top_rank": F.sum("trades").over(group.orderBy("bin")), "group_trades": F.sum("trades").over(group)}
+    middle_bins = (
+        histogram.withColumns(ranks)
+        .where(_middle_ranks_held(F.col("trades")) > 0)
+        .select(*cell, "group_trades", (F.col("top_rank") - F.col("trades")).alias("below_bin"))
+    )
+    levels = materialize(
+        trades.select(*keys, "price", _price_bin())
+        .join(lookup_side(middle_bins), cell)
+        .groupBy(*middle_bins.columns, "price")
+        .agg(F.count("*").alias("trades"))
+    )
+    return (
+        Series.of(levels, cell, ["price"])
+        .fold(within_bin=running_sum("trades"))
+        .rows.withColumn("top_rank", F.col("below_bin") + F.col("within_bin"))
+        .groupBy(*keys)
+        .agg(F.sum(_median_share(F.col("trades"))).alias("median_price"))
+    )
+
+
+def _price_bin() -> Column:
+    return F.floor(F.log("price") * _BINS_PER_LOG_UNIT).alias("bin")
+
+
+def _middle_ranks_held(trades: Column) -> Column:
+    """How many of the group's two middle ranks fall to a row of so many trades, the last of which has ``top_rank``."""
     top, size = F.col("top_rank"), F.col("group_trades")
     middles = (F.shiftright(size + 1, 1), F.shiftright(size, 1) + 1)
-    held = sum(rank.between(top - F.col("trades") + 1, top).cast("int") for rank in middles)
-    return F.col("price") / 2 * held
+    return sum(rank.between(top - trades + 1, top).cast("int") for rank in middles)
+
+
+def _median_share(trades: Column) -> Column:
+    return F.col("price") / 2 * _middle_ranks_held(trades)

@@ -1,6 +1,7 @@
 """Find bad trades, and prices that bad trades cannot move."""
 
 from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import DAY, HOUR, MINUTE, floor_div, floor_to, utc_day_of
 from tickloom.functions.columns import is_finite, percent_change
 from tickloom.operators.cleaning import usable_trades
-from tickloom.operators.medians import median_share, ranked_prices
+from tickloom.operators.medians import with_median_price
 from tickloom.operators.reuse import materialize
-from tickloom.operators.series import Series, series_sum
+from tickloom.operators.series import Series
 
 # The share of the mean by which a price may always differ from it, so that rounding never clips equal prices.
 _CLIP_SLACK = 1e-9
+_CLIP_COLUMNS = ["trade_count", "kept_count", "rounds", "clipped_mean"]
 
 
 def quality_profile(trades: DataFrame, instruments: DataFrame, clock_slack_ms: int = DAY) -> DataFrame:
@@ -42,7 +44,7 @@ def quality_profile(trades: DataFrame, instruments: DataFrame, clock_slack_ms: i
         trades.groupBy(utc_day_of("arrived_at").alias("arrival_day"), "symbol")
         .agg(
             F.count("*").alias("rows"),
-            *(F.count_if(reduce(lambda a, b: a | b, faults)).alias(name) for name, faults in row_checks.items()),
+            *(F.count_if(reduce(or_, faults)).alias(name) for name, faults in row_checks.items()),
         )
         .join(instruments.select("symbol", F.lit(True).alias("is_listed")), "symbol", "left")
         .withColumn("unlisted_symbol", F.when(is_unlisted, F.col("rows")).otherwise(0))
@@ -57,11 +59,10 @@ def judge_ticks(trades: DataFrame, max_deviation_pct: float = 5.0, min_trades: i
 
     Minutes with fewer than ``min_trades`` trades, or without a positive median, are not judged.
     """
-    rows = usable_trades(trades).withColumns({"minute_ms": floor_to("trade_ms", MINUTE), "trades": F.lit(1)})
-    ranked = ranked_prices(rows, ["minute_ms", "symbol"], "record_id").fold(median_price=series_sum(median_share()))
+    minutes = usable_trades(trades).withColumn("minute_ms", floor_to("trade_ms", MINUTE))
     deviation = F.abs(percent_change("median_price", "price"))
     is_bad = (F.col("group_trades") >= min_trades) & (F.col("median_price") > 0) & (deviation > max_deviation_pct)
-    return ranked.rows.select(
+    return with_median_price(minutes, ["minute_ms", "symbol"]).select(
         *trades.columns, "median_price", deviation.alias("deviation_percent"), is_bad.alias("is_bad_tick")
     )
 
@@ -83,8 +84,7 @@ def clipped_means(trades: DataFrame, sigmas: float = 3.0) -> DataFrame:
     settled = [hours.short_rows.groupBy(keys).agg(clip(F.collect_list("price")).alias("clip")).select(*keys, "clip.*")]
     if hours.is_cut:
         settled += _clip_crowded(hours.long_rows, keys, sigmas)
-    columns = ["symbol", "hour_ms", "trade_count", "kept_count", "rounds", "clipped_mean"]
-    return reduce(DataFrame.union, (part.select(columns) for part in settled))
+    return reduce(DataFrame.union, (part.select("symbol", "hour_ms", *_CLIP_COLUMNS) for part in settled))
 
 
 def _clip_lists(lists: pa.ListArray, sigmas: float) -> pa.StructArray:
@@ -104,7 +104,7 @@ def _clip_lists(lists: pa.ListArray, sigmas: float) -> pa.StructArray:
         passes += active
         stays = active[group] & ~outside
         prices, group = prices[stays], group[stays]
-    return pa.StructArray.from_arrays([total, kept, passes, mean], ["trade_count", "kept_count", "rounds", "clipped_mean"])
+    return pa.StructArray.from_arrays([total, kept, passes, mean], _CLIP_COLUMNS)
 
 
 def _clip_crowded(rows: DataFrame, keys: list[str], sigmas: float) -> list[DataFrame]:

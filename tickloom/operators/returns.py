@@ -113,6 +113,7 @@ def basket_betas(archive: DataFrame, instruments: DataFrame, min_hours: int = 12
         return F.min(name) < F.max(name)
 
     fit = ("log_return", "basket_return")
+    explained = F.try_divide(F.regr_sxy(*fit) ** 2, F.regr_sxx(*fit) * F.regr_syy(*fit))
     return (
         returns.join(basket, "hour_ms")
         .groupBy("symbol")
@@ -120,7 +121,7 @@ def basket_betas(archive: DataFrame, instruments: DataFrame, min_hours: int = 12
             F.count("*").alias("shared_hours"),
             F.regr_intercept(*fit).alias("alpha"),
             F.when(varies("basket_return"), F.regr_slope(*fit)).alias("beta"),
-            F.when(varies("log_return"), F.try_divide(F.regr_sxy(*fit) ** 2, F.regr_sxx(*fit) * F.regr_syy(*fit))).alias("r_squared"),
+            F.when(varies("log_return"), explained).alias("r_squared"),
         )
         .where((F.col("shared_hours") >= min_hours) & F.col("beta").isNotNull())
     )

@@ -62,7 +62,9 @@ def similar_days(archive: DataFrame, top: int = 5, recall: float = 0.97, cell_sh
         own_part = F.pmod(F.xxhash64(*_SHAPE_KEY), f"{own}s").alias(own)
         other_parts = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
         tile = ["cell", "resident_part", "visitor_part"]
-        copies = rows.select(*(F.col(name).alias(name) for name in [*_SHAPE_KEY, "shape", "cell"]), own_part, other_parts)
+        # Fresh aliases let Spark tell apart the two sides, which come from the same rows.
+        carried = (F.col(name).alias(name) for name in [*_SHAPE_KEY, "shape", "cell"])
+        copies = rows.select(*carried, own_part, other_parts)
         return spread(copies, *tile).groupBy(tile)
 
     def match(visitors: pa.Table, residents: pa.Table) -> pa.Table:

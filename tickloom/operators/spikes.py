@@ -72,7 +72,8 @@ def setting_sweep(trades: DataFrame, sizes: Sequence[int], thresholds: Sequence[
     margins = hourly.groupingSets(
         [["window_seconds", "symbol"], ["window_seconds", "hour_ms"]], "window_seconds", "symbol", "hour_ms"
     ).agg(*(F.sum(name).alias(name) for name in ["windows", *levels]))
-    every_size = trades.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(sizes))).alias("window_seconds"))
+    # A length without any window still gets its rows of zeros.
+    every_size = trades.sparkSession.tvf.explode(F.lit(list(sizes))).toDF("window_seconds")
     per_symbol, per_hour = F.col("symbol").isNotNull(), F.col("hour_ms").isNotNull()
 
     def counted(name: str, margin: Column) -> Column:

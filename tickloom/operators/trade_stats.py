@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, MINUTE, floor_div, floor_to
 from tickloom.operators.cleaning import positive_trades, with_trade_day
-from tickloom.operators.medians import median_share, ranked_prices
+from tickloom.operators.medians import median_prices, price_histogram
 from tickloom.operators.reuse import lookup_side
-from tickloom.operators.series import series_sum
 from tickloom.settings import DEFAULT_SPIKES, SpikeSettings
 
 _SYMBOL_DAY = ["symbol", "trade_day"]
@@ -17,28 +16,43 @@ _TWAP_BLOCK = 10 * MINUTE
 def daily_statistics(trades: DataFrame) -> DataFrame:
     """Extremes, mean, exact median, volatility and volume- and time-weighted price per symbol and UTC day.
 
-    Trades are reduced to one row per price for the distribution and to one per millisecond for the time weights.
+    Trades are reduced to a histogram for the distribution and to one row per millisecond for the time weights.
     """
-    dated = with_trade_day(positive_trades(trades))
-    return _price_distribution(dated).join(_time_weighted_price(dated), _SYMBOL_DAY)
+    dated, price = with_trade_day(positive_trades(trades)), F.col("price")
+    histogram = price_histogram(
+        dated,
+        _SYMBOL_DAY,
+        F.min(price).alias("lowest"),
+        F.max(price).alias("highest"),
+        F.avg(price).alias("mean"),
+        F.var_pop(price).alias("variance"),
+        F.sum("volume").alias("volume"),
+        F.sum(price * F.col("volume")).alias("turnover"),
+    )
+    prices = ["min_price", "max_price", "avg_price", "median_price"]
+    return (
+        _moments(histogram)
+        .join(median_prices(dated, _SYMBOL_DAY, histogram), _SYMBOL_DAY)
+        .join(_time_weighted_price(dated), _SYMBOL_DAY)
+        .select(*_SYMBOL_DAY, "trade_count", *prices, "volatility", "vwap", "twap")
+    )
 
 
-def _price_distribution(trades: DataFrame) -> DataFrame:
-    price, count = F.col("price"), F.col("trades")
-    levels = trades.groupBy(*_SYMBOL_DAY, "price").agg(F.count("*").alias("trades"), F.sum("volume").alias("volume"))
-    mean = F.col("price_sum") / F.col("group_trades")
-    squares = F.when(F.min(price) < F.max(price), F.sum((price - mean) * (price - mean) * count)).otherwise(0.0)
+def _moments(histogram: DataFrame) -> DataFrame:
+    """Merge the bins of each day. Its variance is that within the bins plus that between their means."""
+    count, day = F.col("trades"), Window.partitionBy(_SYMBOL_DAY)
+    squares = F.sum((F.col("variance") + (F.col("mean") - F.col("day_mean")) ** 2) * count)
+    varies = F.min("lowest") < F.max("highest")
     return (
-        ranked_prices(levels, _SYMBOL_DAY, price_sum=series_sum(price * count))
-        .rows.groupBy(_SYMBOL_DAY)
+        histogram.withColumn("day_mean", F.sum(F.col("mean") * count).over(day) / F.sum(count).over(day))
+        .groupBy(_SYMBOL_DAY)
         .agg(
             F.sum(count).alias("trade_count"),
-            F.min(price).alias("min_price"),
-            F.max(price).alias("max_price"),
-            F.max(mean).alias("avg_price"),
-            F.sum(median_share()).alias("median_price"),
-            F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias("volatility"),
-            (F.sum(price * F.col("volume")) / F.sum("volume")).alias("vwap"),
+            F.min("lowest").alias("min_price"),
+            F.max("highest").alias("max_price"),
+            F.max("day_mean").alias("avg_price"),
+            F.sqrt(F.try_divide(F.when(varies, squares).otherwise(0.0), F.sum(count) - 1)).alias("volatility"),
+            (F.sum("turnover") / F.sum("volume")).alias("vwap"),
         )
     )
 

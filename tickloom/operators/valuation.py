@@ -90,16 +90,13 @@ def asset_prices(trades: DataFrame, instruments: DataFrame, cash_asset: str) ->
     cash, for all days at once; assets that it never reaches have no price.
     """
     pairs = instruments.where(F.col("base_asset") != F.col("quote_asset")).select("symbol", *_PAIR)
-    directions = [
-        F.struct(F.col(asset).alias("asset"), F.col(other).alias("nearer"), F.lit(asset == "base_asset").alias("is_base"))
-        for asset, other in (_PAIR, reversed(_PAIR))
-    ]
+    directions = F.stack(F.lit(2), *_PAIR, F.lit(True), *reversed(_PAIR), F.lit(False))
     links = materialize(
         with_trade_day(positive_trades(trades))
         .groupBy("trade_day", "symbol")
         .agg(last_by("price", TRADE_ORDER).alias("price"), F.count("*").alias("trades"))
         .join(pairs, "symbol")
-        .select("trade_day", "symbol", "price", "trades", F.inline(F.array(*directions)))
+        .select("trade_day", "symbol", "price", "trades", directions.alias("asset", "nearer", "is_base"))
     )
     node = ["trade_day", "asset"]
     assets = links.select(node).distinct()

@@ -97,7 +97,9 @@ def misplaced_trades(trades: DataFrame, window_seconds: int = WINDOW_SECONDS) ->
     )
 
 
-def roll_up(archive: DataFrame, cutoff_ms: int, old_seconds: int = 3600, new_seconds: int = WINDOW_SECONDS) -> DataFrame:
+def roll_up(
+    archive: DataFrame, cutoff_ms: int, old_seconds: int = 3600, new_seconds: int = WINDOW_SECONDS
+) -> DataFrame:
     """Merge archived records into long windows before the cutoff and into one row per short window from it on."""
     is_old = F.col("bucket_ms") < cutoff_ms
     seconds = F.when(is_old, old_seconds).otherwise(new_seconds)

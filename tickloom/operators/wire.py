@@ -78,12 +78,7 @@ def record_value(topic: str, schema_id: int) -> Column:
 
 def trade_key(ids: SchemaIds = DEFAULT_SCHEMA_IDS) -> Column:
     """The framed key of a trade. It is the symbol, which keeps a symbol's trades in one partition."""
-    return encode_frame(ids.trade_key, [("symbol", "string")])
-
-
-def trade_record(ids: SchemaIds = DEFAULT_SCHEMA_IDS) -> list[Column]:
-    """The framed key and value of a trade."""
-    return [trade_key(ids).alias("record_key"), record_value(TRADES_TOPIC, ids.trade)]
+    return encode_frame(ids.trade_key, [("symbol", "string")]).alias("record_key")
 
 
 def trades_as_topic(trades: DataFrame, partitions: int = 8, ids: SchemaIds = DEFAULT_SCHEMA_IDS) -> DataFrame:
@@ -97,5 +92,5 @@ def trades_as_topic(trades: DataFrame, partitions: int = 8, ids: SchemaIds = DEF
     return (
         Series.of(placed, ["partition_id"], ["arrived_at", "record_id"])
         .numbered("log_offset")
-        .select("record_id", *POSITION, *trade_record(ids), "arrived_at")
+        .select("record_id", *POSITION, trade_key(ids), record_value(TRADES_TOPIC, ids.trade), "arrived_at")
     )

@@ -61,7 +61,8 @@ fed AS (SELECT *, received_at AS arrived_at FROM elements WHERE bad_field IS NUL
 
 def compared_windows(trades: str, millis: str) -> str:
     """``windows`` of 30 seconds, and ``compared``, which adds the previous window and the change from it."""
-    return f"""windows AS (SELECT symbol, {floor_to(millis, 30000)} AS bucket_ms, {MEASURES} FROM {trades} GROUP BY ALL),
+    return f"""windows AS (
+    SELECT symbol, {floor_to(millis, 30000)} AS bucket_ms, {MEASURES} FROM {trades} GROUP BY ALL),
 compared AS (
     SELECT *, {CHANGE_PERCENT} AS change_percent FROM (
         SELECT *, lag(avg_price) OVER w AS prev_avg_price, lag(bucket_ms) OVER w AS prev_bucket_ms

@@ -60,7 +60,8 @@ falls AS (
     SELECT *, max(avg_price) OVER ({sql.HISTORY}) AS peak, (peak - avg_price) / peak * 100 AS fall,
         row_number() OVER ({sql.HISTORY}) AS n
     FROM priced),
-troughs AS (SELECT * FROM falls WHERE fall > 0 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fall DESC, n) = 1)
+troughs AS (
+    SELECT * FROM falls WHERE fall > 0 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fall DESC, n) = 1)
 SELECT s.symbol, coalesce(t.fall, 0) AS drawdown_percent,
     (SELECT min(bucket_ms) FROM falls f WHERE f.symbol = t.symbol AND f.avg_price = t.peak) AS peak_ms,
     t.peak AS peak_price, t.bucket_ms AS trough_ms, t.avg_price AS trough_price,

@@ -20,7 +20,7 @@ def _windows_with_alerts(job: StreamJob) -> DataFrame:
 def feed_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed's trades as framed records keyed by symbol."""
     job = feed.publish_job(spark, table_source(data_dir, "feed_messages"), Locations.fresh(spark, "publisher"))
-    return job.finish().read(TRADES_TOPIC).drop("received_at")
+    return job.finish().read(TRADES_TOPIC).select("message_id", "element_no", "symbol", "record_key", "record_value")
 
 
 def window_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +135,8 @@ FROM usable WHERE trade_ms BETWEEN {sql.ARRIVAL_MS} - 600000 AND {sql.ARRIVAL_MS
 def stream_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second windows of arrival time, one starting every ten seconds."""
     locations = Locations.fresh(spark, "sliding-windows")
-    return windows.sliding_windows_job(spark, table_source(data_dir, "trades"), locations).finish().read(AGGREGATES_TOPIC)
+    job = windows.sliding_windows_job(spark, table_source(data_dir, "trades"), locations)
+    return job.finish().read(AGGREGATES_TOPIC)
 
 
 STREAM_SLIDING_WINDOWS_SQL = f"""

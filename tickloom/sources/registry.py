@@ -40,8 +40,8 @@ class Registry:
         """The record schemas that have every wanted field in a type that can resolve to the wanted one."""
 
         def supplies(schema: dict, name: str, kind: str) -> bool:
-            options = (option for field in schema["fields"] if field["name"] == name for option in _options(field["type"]))
-            return any(option["type"] in RESOLVES_FROM[kind] for option in options)
+            written = (field["type"] for field in schema["fields"] if field["name"] == name)
+            return any(option["type"] in RESOLVES_FROM[kind] for one in written for option in _options(one))
 
         return {
             schema_id: schema

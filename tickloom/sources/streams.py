@@ -3,7 +3,7 @@
 All deliver rows in order of arrival, give or take ``disorder_ms``. Windows stay open that much longer.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,25 +15,35 @@ from tickloom.schemas import INPUT_TABLES
 from tickloom.sources.folders import Folder
 from tickloom.sources.tables import table_path
 
+View = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class FolderSource:
-    """Parquet files, taken oldest first and at most ``batch_limit`` of them in one batch."""
+    """Parquet files, taken oldest first and at most ``batch_limit`` of them in one batch.
+
+    ``view`` narrows the files' rows and columns to those that the source stands for.
+    """
 
     location: str
     schema: str | StructType
     batch_limit: int | None = None
     disorder_ms: int = 0
+    view: View | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(self.schema).options(**_limit("maxFilesPerTrigger", self.batch_limit))
         # Spark streams from folders and patterns only, so a single file is named by a pattern that matches just it.
         parent, slash, name = self.location.rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}" if Folder(spark, self.location).is_file() else self.location)
+        is_file = Folder(spark, self.location).is_file()
+        return self._narrowed(reader.parquet(f"{parent}{slash}{{{name}}}" if is_file else self.location))
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """What the source holds right now, as a table."""
-        return spark.read.schema(self.schema).parquet(self.location)
+        return self._narrowed(spark.read.schema(self.schema).parquet(self.location))
+
+    def _narrowed(self, rows: DataFrame) -> DataFrame:
+        return self.view(rows) if self.view else rows
 
 
 @dataclass(frozen=True)
@@ -68,26 +78,31 @@ class TextCapture:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic, read at most ``batch_limit`` records at a time. Needs Spark's Kafka connector package."""
+    """A Kafka topic, read at most ``batch_limit`` records at a time. Needs Spark's Kafka connector package.
+
+    ``table`` names the standard table whose columns the records get; see :func:`from_kafka`.
+    """
 
     servers: str
     topic: str
+    table: str = "trade_log"
     batch_limit: int | None = None
     disorder_ms: int = 5000
+    starting_offsets: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         limit = _limit("maxOffsetsPerTrigger", self.batch_limit)
-        options = self._options(subscribe=self.topic, startingOffsets="earliest", **limit)
-        return as_log(spark.readStream.format("kafka").options(**options).load())
+        options = self._options(subscribe=self.topic, startingOffsets=self.starting_offsets, **limit)
+        return from_kafka(spark.readStream.format("kafka").options(**options).load(), self.table)
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """What the topic still retains, as a table."""
-        return as_log(spark.read.format("kafka").options(**self._options(subscribe=self.topic)).load())
+        return from_kafka(spark.read.format("kafka").options(**self._options(subscribe=self.topic)).load(), self.table)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer of framed records. Kafka may get a record twice after a failure."""
-        return as_kafka(records).writeStream.format("kafka").options(**self._options(topic=self.topic))
+        return to_kafka(records).writeStream.format("kafka").options(**self._options(topic=self.topic))
 
     def _options(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
@@ -105,20 +120,23 @@ def table_source(data_dir: str, name: str) -> FolderSource:
     return FolderSource(table_path(data_dir, name), INPUT_TABLES[name])
 
 
-def as_log(kafka_rows: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source with the columns of both ``trade_log`` and ``output_log``."""
-    return kafka_rows.select(
-        "topic",
-        F.col("partition").cast("long").alias("partition_id"),
-        F.col("offset").alias("log_offset"),
-        F.col("key").alias("record_key"),
-        F.col("value").alias("record_value"),
-        F.col("timestamp").alias("arrived_at"),
-        F.col("timestamp").alias("emitted_at"),
-    )
+def from_kafka(kafka_rows: DataFrame, table: str) -> DataFrame:
+    """Rows of Spark's Kafka source as those of ``trade_log``, ``output_log`` or ``feed_messages``.
 
-
-def as_kafka(records: DataFrame) -> DataFrame:
+    In a topic of raw messages each partition stands for one connection, and a message's position makes its id.
+    """
+    partition, offset, timestamp = F.col("partition").cast("long"), F.col("offset"), F.col("timestamp")
+    layouts = {
+        "trade_log": [partition, offset, "key", "value", timestamp],
+        "output_log": ["topic", partition, offset, "value", timestamp],
+        "feed_messages": [F.shiftleft(partition, 48) + offset, partition, timestamp, F.col("value").cast("string")],
+    }
+    if table not in layouts:
+        raise ValueError(f"a topic can stand for {', '.join(layouts)}, but not for {table}")
+    return kafka_rows.select(layouts[table]).toDF(*StructType.fromDDL(INPUT_TABLES[table]).names)
+
+
+def to_kafka(records: DataFrame) -> DataFrame:
     """Framed records as Spark's Kafka sink takes them; without a ``record_key`` they go out unkeyed."""
     parts = [part for part in ("key", "value") if f"record_{part}" in records.columns]
     return records.select([F.col(f"record_{part}").alias(part) for part in parts])

@@ -5,6 +5,7 @@ symbol's last average and writes ``alerts``. The keyed state thus sees one row p
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import datetime
 from typing import Literal
 
@@ -70,7 +71,11 @@ def trade_alerts_job(
 
 
 def warm_start_job(
-    spark: SparkSession, source: Source, archive: DataFrame, locations: Locations, settings: SpikeSettings = DEFAULT_SPIKES
+    spark: SparkSession,
+    source: Source,
+    archive: DataFrame,
+    locations: Locations,
+    settings: SpikeSettings = DEFAULT_SPIKES,
 ) -> StreamJob:
     """Like :func:`trade_alerts_job`, but a symbol's first window is compared with its last archived average.
 
@@ -107,7 +112,8 @@ def notification_job(
     """
     job = StreamJob(spark, source, locations)
     write_arrival_windows(job, job.input(), settings.window_seconds)
-    compared = compare_stream(job.follow(AGGREGATES_TOPIC)).join(instruments.select("symbol", "threshold_pct"), "symbol", "left")
+    thresholds = instruments.select("symbol", "threshold_pct")
+    compared = compare_stream(job.follow(AGGREGATES_TOPIC)).join(thresholds, "symbol", "left")
     _write_spikes(job, compared, F.coalesce(F.nanvl("threshold_pct", F.lit(None)), F.lit(settings.threshold_pct)))
 
     def throttle(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -167,7 +173,9 @@ def compare_stream(windows: DataFrame, *kept: str) -> DataFrame:
         averages, buckets = rows["avg_price"].to_numpy(), rows["bucket_ms"].to_numpy()
         average, bucket = state.getOption or (np.nan, buckets[0])
         state.update((float(averages[-1]), int(buckets[-1])))
-        yield rows.assign(prev_avg_price=np.append(average, averages[:-1]), prev_bucket_ms=np.append(bucket, buckets[:-1]))
+        yield rows.assign(
+            prev_avg_price=np.append(average, averages[:-1]), prev_bucket_ms=np.append(bucket, buckets[:-1])
+        )
 
     needed = windows.select("symbol", "bucket_ms", "window_start", "avg_price", *kept)
     remembered = "prev_avg_price double, prev_bucket_ms bigint"
@@ -182,13 +190,16 @@ def _in_window_order(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
 
 
 def _write_spikes(job: StreamJob, compared: DataFrame, threshold_pct: float | Column, *extra: Column) -> None:
-    job.write(ALERTS_TOPIC, keep_spikes(compared, threshold_pct).select(*ALERT_COLUMNS, *extra), day=utc_day("bucket_ms"))
+    alerts = keep_spikes(compared, threshold_pct).select(*ALERT_COLUMNS, *extra)
+    job.write(ALERTS_TOPIC, alerts, day=utc_day("bucket_ms"))
 
 
 def _input_from(job: StreamJob, start: StartPosition) -> DataFrame:
     """The input from a start position on. It is fixed at the first start, so a restart never skips ahead."""
     if not isinstance(start, datetime) and start not in ("earliest", "latest"):
         raise ValueError(f"start at 'earliest', 'latest' or a time, not at {start!r}")
+    if start == "latest" and isinstance(job.source, KafkaTopic):
+        return replace(job.source, starting_offsets=start).stream(job.spark)
     notes = job.notes("start")
     if not notes.find("position.json"):
         if isinstance(start, datetime):

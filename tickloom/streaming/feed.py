@@ -3,12 +3,12 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import utc_day_of
 from tickloom.operators import feed
-from tickloom.operators.cleaning import in_basket
-from tickloom.operators.wire import trade_record
+from tickloom.operators.wire import record_value, trade_key
 from tickloom.schemas import TRADES_TOPIC
 from tickloom.settings import DEFAULT_SCHEMA_IDS, DEFAULT_SPIKES, SchemaIds, SpikeSettings
 from tickloom.sources.streams import KafkaTopic, Source
@@ -30,10 +30,16 @@ def publish_job(
     With ``kafka_servers`` the records are also sent to the Kafka topic of that name.
     """
     job = StreamJob(spark, source, locations)
-    messages, day = job.input(), utc_day_of("received_at")
-    records = feed.publishable_trades(messages).select("message_id", "element_no", "symbol", *trade_record(ids), "received_at")
-    job.write(TRADES_TOPIC, records, day)
-    job.write(ERRORS, feed.failed_messages(messages), day)
+    frames = {"record_key": trade_key(ids), "record_value": record_value(TRADES_TOPIC, ids.trade)}
+    forwarded = feed.forwarded_elements(job.input())
+    framed = forwarded.withColumns({name: F.when(feed.is_trade(), frame) for name, frame in frames.items()})
+    job.write_sections(
+        "published",
+        framed.drop("price", "volume", "trade_ms"),
+        section=F.when(feed.is_trade(), TRADES_TOPIC).otherwise(ERRORS),
+        views={TRADES_TOPIC: feed.good_trades, ERRORS: lambda rows: feed.rejects(rows).drop(*frames)},
+        day=utc_day_of("received_at"),
+    )
     if kafka_servers:
         job.publish(job.follow(TRADES_TOPIC), KafkaTopic(kafka_servers, TRADES_TOPIC))
     return job
@@ -43,8 +49,15 @@ def basket_feed_job(spark: SparkSession, source: Source, instruments: DataFrame,
     """Write the basket's good trades to ``trades``, and bad messages and elements to ``quarantine``."""
     job = StreamJob(spark, source, locations)
     checked = feed.checked_elements(job.input()).withColumnRenamed("received_at", "arrived_at")
-    job.write(TRADES_TOPIC, in_basket(feed.good_trades(checked), instruments), day=utc_day_of("arrived_at"))
-    job.write(QUARANTINE, feed.rejects(checked), day=utc_day_of("arrived_at"))
+    basket = instruments.where("in_basket").select("symbol", "in_basket")
+    wanted = checked.join(basket, "symbol", "left").where(F.col("in_basket") | ~feed.is_trade())
+    job.write_sections(
+        "received",
+        wanted.select(checked.columns),
+        section=F.when(feed.is_trade(), TRADES_TOPIC).otherwise(QUARANTINE),
+        views={TRADES_TOPIC: feed.good_trades, QUARANTINE: feed.rejects},
+        day=utc_day_of("arrived_at"),
+    )
     return job
 
 
@@ -70,7 +83,11 @@ class LiveSystem:
 
 
 def live_system(
-    spark: SparkSession, source: Source, instruments: DataFrame, locations: Locations, settings: SpikeSettings = DEFAULT_SPIKES
+    spark: SparkSession,
+    source: Source,
+    instruments: DataFrame,
+    locations: Locations,
+    settings: SpikeSettings = DEFAULT_SPIKES,
 ) -> LiveSystem:
     """From raw messages to the basket's ``trades``, ``price_aggregates`` and ``alerts``."""
     publisher = basket_feed_job(spark, source, instruments, locations)

@@ -5,23 +5,25 @@ result of another follows that table, so nothing is computed twice and each quer
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.sources.folders import Folder, work_folder
-from tickloom.sources.streams import FolderSource, KafkaTopic, Source
+from tickloom.sources.streams import FolderSource, KafkaTopic, Source, View
 
-# State lives on disk, so a long backlog cannot fill the heap. A session's own choice comes first.
+# State lives on disk, so a long backlog cannot fill the heap. Counting its rows would cost a lookup for every write.
+# A session's own choice comes first.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -78,13 +80,27 @@ class StreamJob:
         ticks = self.spark.readStream.schema("millis bigint").json(stage.ticks.location)
         return ticks.select(F.timestamp_millis("millis").alias("clock"))
 
-    def write(self, name: str, rows: DataFrame, day: Column | None = None) -> None:
-        """Append the rows to the named table, laid out by ``day`` if given."""
-        rows = rows if day is None else rows.withColumn("day", day)
+    def write(self, name: str, rows: DataFrame, **layout: Column) -> None:
+        """Append the rows to the named table, in folders by any partition columns given, such as ``day=...``."""
+        rows = rows.withColumns(layout)
         table = self._tables[name] = FolderSource(f"{self.locations.output}/{name}", rows.schema.toNullable())
         Folder(self.spark, table.location).create()
         writer = rows.writeStream.format("parquet").option("path", table.location)
-        self._add(name, writer if day is None else writer.partitionBy("day"))
+        self._add(name, writer.partitionBy(*layout) if layout else writer)
+
+    def write_sections(
+        self, name: str, rows: DataFrame, section: Column, views: Mapping[str, View], day: Column
+    ) -> None:
+        """Fill several tables in one pass over the input and one commit, as the folders ``<name>/section=<table>``.
+
+        ``section`` names the table of each row, and that table's view picks its columns.
+        """
+
+        def only(table: str, view: View) -> View:
+            return lambda stored: view(stored.where(F.col("section") == table).drop("section"))
+
+        self.write(name, rows, section=section, day=day)
+        self._tables |= {table: replace(self._tables[name], view=only(table, view)) for table, view in views.items()}
 
     def publish(self, records: DataFrame, topic: KafkaTopic) -> None:
         """Send framed records to a Kafka topic."""
@@ -105,7 +121,8 @@ class StreamJob:
 
     def start(self, interval: str = "5 seconds") -> list[StreamingQuery]:
         """Run all queries until they are stopped."""
-        return self._start([writer.trigger(processingTime=interval) for stage in self._stages for writer in stage.writers])
+        writers = (writer for stage in self._stages for writer in stage.writers)
+        return self._start([writer.trigger(processingTime=interval) for writer in writers])
 
     def catch_up(self) -> "StreamJob":
         """Process what has arrived, and stop. Open windows stay open for the next run."""

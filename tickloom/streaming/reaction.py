@@ -39,7 +39,8 @@ def reaction_job(
     write_arrival_windows(job, job.input().join(with_relatives, "symbol", "left_semi"), settings.window_seconds)
 
     compared = compare_stream(job.follow(AGGREGATES_TOPIC), "trade_count", "total_volume")
-    job.write(JUDGED_WINDOWS, compared.withColumn("is_alert", is_spike(settings.threshold_pct)), day=utc_day("bucket_ms"))
+    judged = compared.withColumn("is_alert", is_spike(settings.threshold_pct))
+    job.write(JUDGED_WINDOWS, judged, day=utc_day("bucket_ms"))
 
     windows = job.follow(JUDGED_WINDOWS)
     addressed_alerts = (
@@ -50,10 +51,11 @@ def reaction_job(
         .where(F.col("symbol") != F.col("alerting"))
     )
     events = windows.unionByName(addressed_alerts, allowMissingColumns=True)
+    timed = events.withColumn("clock", F.timestamp_millis("bucket_ms"))
     ticks = job.closing_ticks(settings.window_ms, ahead_ms=horizon_ms)
     opens_span = F.col("bucket_ms") == F.unix_millis("window.start")
     reactions = (
-        in_windows(events.withColumn("clock", F.timestamp_millis("bucket_ms")), ticks, settings.window_ms + horizon_ms, 0, settings.window_ms)
+        in_windows(timed, ticks, settings.window_ms + horizon_ms, wait_ms=0, slide_ms=settings.window_ms)
         .where(opens_span == F.col("alerting").isNotNull())
         .groupBy("window", F.col("symbol").alias("related_symbol"))
         .agg(

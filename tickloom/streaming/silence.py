@@ -80,7 +80,8 @@ def read_silences(job: StreamJob, limit_ms: int = SILENCE_MS) -> DataFrame:
     ended = job.read(NOTICES).where(F.col("notice") == "resumed").withColumnRenamed("noticed_at", "resumed_at")
     activity = job.read(ACTIVITY)
     lasting = activity.groupBy("symbol").agg(F.timestamp_micros(F.max("last_us")).alias("last_seen_at"))
-    gap = F.coalesce(F.unix_micros("resumed_at"), activity.agg(F.max("last_us")).scalar()) - F.unix_micros("last_seen_at")
+    stream_end = activity.agg(F.max("last_us")).scalar()
+    gap = F.coalesce(F.unix_micros("resumed_at"), stream_end) - F.unix_micros("last_seen_at")
     return (
         ended.unionByName(lasting, allowMissingColumns=True)
         .withColumn("gap_us", gap)

@@ -18,7 +18,9 @@ from tickloom.streaming.job import Locations, StreamJob
 NOT_ADMITTED = "not_admitted"
 
 
-def in_windows(rows: DataFrame, ticks: DataFrame, window_ms: int, wait_ms: int, slide_ms: int | None = None) -> DataFrame:
+def in_windows(
+    rows: DataFrame, ticks: DataFrame, window_ms: int, wait_ms: int, slide_ms: int | None = None
+) -> DataFrame:
     """Add the ``window`` of each row's ``clock``. It closes once a row or tick is ``wait_ms`` past its end.
 
     Ticks have null in all other columns. They must be filtered out after the aggregation, or Spark moves the filter
@@ -39,17 +41,24 @@ def aggregate_windows(trades: DataFrame) -> DataFrame:
     )
 
 
-def write_arrival_windows(job: StreamJob, trades: DataFrame, window_seconds: int, slide_seconds: int | None = None) -> None:
+def write_arrival_windows(
+    job: StreamJob, trades: DataFrame, window_seconds: int, slide_seconds: int | None = None
+) -> None:
     """Let the job write the usable trades' windows of arrival time, for which no trade is ever too late."""
     window_ms, wait_ms = window_millis(window_seconds), job.source.disorder_ms
     slide_ms = window_ms if slide_seconds is None else window_millis(slide_seconds)
     ticks = job.closing_ticks(slide_ms, ahead_ms=window_ms - slide_ms + wait_ms)
-    timed = in_windows(usable_trades(trades).withColumn("clock", F.col("arrived_at")), ticks, window_ms, wait_ms, slide_ms)
+    arrivals = usable_trades(trades).withColumn("clock", F.col("arrived_at"))
+    timed = in_windows(arrivals, ticks, window_ms, wait_ms, slide_ms)
     job.write(AGGREGATES_TOPIC, aggregate_windows(timed), day=utc_day("bucket_ms"))
 
 
 def sliding_windows_job(
-    spark: SparkSession, source: Source, locations: Locations, window_seconds: int = WINDOW_SECONDS, slide_seconds: int = 10
+    spark: SparkSession,
+    source: Source,
+    locations: Locations,
+    window_seconds: int = WINDOW_SECONDS,
+    slide_seconds: int = 10,
 ) -> StreamJob:
     """Write overlapping arrival-time windows, one starting every ``slide_seconds``, to ``price_aggregates``."""
     job = StreamJob(spark, source, locations)
@@ -89,5 +98,6 @@ def event_windows_job(
     window_ms, wait_ms = window_millis(window_seconds), max_delay_ms + max_lead_ms + source.disorder_ms
     trades = admitted_trades(job, max_delay_ms, max_lead_ms)
     ticks = job.closing_ticks(window_ms, ahead_ms=max_lead_ms + window_ms + wait_ms)
-    job.write(AGGREGATES_TOPIC, aggregate_windows(in_windows(trades, ticks, window_ms, wait_ms)), day=utc_day("bucket_ms"))
+    timed = in_windows(trades, ticks, window_ms, wait_ms)
+    job.write(AGGREGATES_TOPIC, aggregate_windows(timed), day=utc_day("bucket_ms"))
     return job
