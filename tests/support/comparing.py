@@ -1,14 +1,13 @@
 """Compare results as unordered rows, with a tolerance for sums that were added up in another order."""
 
 import math
+from collections import namedtuple
 from collections.abc import Iterable
-from datetime import datetime
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import epoch_micros
 from tickloom.schemas import INPUT_TABLES
 from tickloom.sources.tables import table_path
 
@@ -16,13 +15,13 @@ Rows = DataFrame | pa.Table | Iterable[tuple]
 
 
 def rows_of(result: Rows) -> list[tuple]:
-    """Plain tuples in a fixed order, with timestamps as Unix microseconds."""
+    """The rows in a fixed order. Those of a table are named tuples, with timestamps as Unix microseconds."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
-        result = zip(*(column.to_pylist() for column in result.columns))
-    rows = [tuple(epoch_micros(value) if isinstance(value, datetime) else value for value in row) for row in result]
-    return sorted(rows, key=_sort_key)
+        columns = (column.cast("int64") if pa.types.is_timestamp(column.type) else column for column in result.columns)
+        result = map(namedtuple("Row", result.column_names, rename=True), *(column.to_pylist() for column in columns))
+    return sorted(result, key=_sort_key)
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -32,7 +31,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-10) or math.isnan(actual) and math.isnan(expected)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-10)
     return actual == expected
 
 
@@ -55,5 +55,6 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the SQL."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_rows(actual, expected)

@@ -29,11 +29,14 @@ _COMMANDS: dict[Callable, Sequence[str]] = {}
 
 @dataclass(frozen=True)
 class Call:
-    """The session and the options of one command, and the things that those options name."""
+    """The options of one command, and the things that those options name."""
 
-    spark: SparkSession
     options: argparse.Namespace
 
+    @property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session()
+
     @property
     def settings(self) -> SpikeSettings:
         return SpikeSettings(self.options.window_seconds, self.options.threshold_pct)
@@ -73,6 +76,13 @@ def command(*options: str) -> Callable[[Callable], Callable]:
     return register
 
 
+@command()
+def queries(call: Call) -> None:
+    """List the ready-made queries and what they answer."""
+    for name, function in named_queries().items():
+        print(f"{name:27}{function.__doc__}")
+
+
 @command("name", "data_dir", "save_to")
 def query(call: Call) -> Table | None:
     """Run a ready-made query over a folder of the standard tables, and show or save its result."""
@@ -291,13 +301,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session()
-    outcome = options.function(Call(spark, options))
+    call = Call(build_parser().parse_args(arguments))
+    outcome = call.options.function(call)
     if isinstance(outcome, Table):
         print(f"{outcome.location} is at version {outcome.version}")
     elif outcome is not None:
-        _run_stream(spark, outcome, options.mode)
+        _run_stream(call.spark, outcome, call.options.mode)
 
 
 def _run_stream(spark: SparkSession, job: StreamJob | feed.LiveSystem, mode: str) -> None:
