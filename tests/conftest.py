@@ -37,8 +37,9 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark: SparkSession) -> Iterator[None]:
+def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small data take the paths of huge data: series are cut into segments and no lookup is broadcast."""
+    monkeypatch.setattr("tickloom.operators.series.shuffle_partitions", lambda _: 10_000)
     limits = {SEGMENT_ROWS: "16", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for key, value in limits.items():
         spark.conf.set(key, value)

@@ -39,6 +39,14 @@ def test_only_long_series_are_cut(cut):
     assert_rows(cut.short_rows.select("key").distinct(), [("short",), ("single",)])
 
 
+def test_series_that_are_small_beside_a_partition_stay_whole(spark, request):
+    spark.conf.set(series.SEGMENT_ROWS, 16)
+    request.addfinalizer(lambda: spark.conf.unset(series.SEGMENT_ROWS))
+    even = spark.range(4000).withColumn("key", F.col("id") % 20)
+    assert not Series.of(even, ["key"], ["id"]).is_cut
+    assert Series.of(even.where("key < 2"), ["key"], ["id"]).is_cut
+
+
 def test_no_window_holds_much_of_a_hot_key_or_a_hot_time(cut):
     sized = cut.trailing(1, lambda rows, window: rows.withColumn("position", F.row_number().over(window)))
     assert sized.rows.agg(F.max("position")).first()[0] < 150

@@ -16,9 +16,9 @@ from tickloom.settings import SpikeSettings
 from tickloom.sources.tables import load_registry, read_table
 from tickloom.streaming import alerts, dedup, feed, landing, reaction, silence, ticker, wall_clock, windows
 from tickloom.streaming.job import Locations
+from tickloom.streaming.state import state_defaults
 
 ARRIVAL_COLUMNS = {"feed_messages": "received_at", "output_log": "emitted_at"}
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @pytest.fixture
@@ -87,9 +87,8 @@ def assert_each_trade_once(clean, data_dir):
 
 def state_rows(spark, locations, table):
     """How many keys the query that writes a table still remembers."""
-    reader = spark.newSession()
-    reader.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    return reader.read.format("statestore").load(f"{locations.checkpoint}/{table}").count()
+    with state_defaults(spark):
+        return spark.read.format("statestore").load(f"{locations.checkpoint}/{table}").count()
 
 
 def test_publisher(spark, sample_dir):
@@ -98,11 +97,10 @@ def test_publisher(spark, sample_dir):
 
 def test_publisher_resumes_and_records_failed_messages(interrupted, odd_dir):
     job = interrupted("feed_messages", feed.publish_job)
-    records = job.read("trades").select("message_id", "element_no", "symbol", "record_key", "record_value")
-    assert_rows(records, published_frames(odd_dir))
+    assert_rows(job.read("trades").drop("arrived_at"), published_frames(odd_dir))
     read = [(row, *plain.read_message(row.raw_text)) for row in stored_rows(odd_dir, "feed_messages")]
     failed = [row for row, fault, elements in read if fault or any(None in fields for fields in elements)]
-    assert_rows(job.read("errors").select(*failed[0]._fields), failed)
+    assert_rows(job.read("errors").drop("element_no", "reason"), failed)
 
 
 def test_detector(spark, sample_dir):
@@ -164,6 +162,25 @@ def test_starting_at_latest_skips_the_backlog_once_only(spark, tmp_path, locatio
     assert_rows(job.read("alerts").select("prev_avg_price", "curr_avg_price"), [(4.0, 8.0)])
 
 
+def test_a_checkpoint_is_not_resumed_with_another_window_length(spark, tmp_path, locations):
+    source = Inbox(tmp_path, "trades").source
+    alerts.trade_alerts_job(spark, source, locations)
+    alerts.trade_alerts_job(spark, source, locations, SpikeSettings(threshold_pct=5.0))
+    with pytest.raises(ValueError, match="window_ms=30000"):
+        alerts.trade_alerts_job(spark, source, locations, SpikeSettings(window_seconds=10))
+
+
+def test_windows_wait_for_the_allowed_disorder_and_more_is_reported(spark, tmp_path, locations):
+    inbox = Inbox(tmp_path, "trades")
+    job = alerts.trade_alerts_job(spark, replace(inbox.source, disorder_ms=MINUTE), locations)
+    inbox.deliver([trade(1, "A", 1.0, MIDNIGHT + MINUTE)])
+    job.catch_up()
+    inbox.deliver([trade(2, "A", 2.0, MIDNIGHT), trade(3, "A", 3.0, MIDNIGHT - HOUR)])
+    with pytest.warns(UserWarning, match="disorder_ms"):
+        job.finish()
+    assert_rows(job.read("alerts").select("prev_avg_price", "curr_avg_price"), [(2.0, 1.0)])
+
+
 def test_warm_start_reads_the_archive_at_the_first_start_only(spark, tmp_path, locations):
     def job(archived_price):
         archive = frame_of(spark, "window_archive", [record(0, symbol, archived_price, 0) for symbol in "AB"])

@@ -48,7 +48,7 @@ def land_trades(trade_log: DataFrame, registry: Registry, location: str) -> Tabl
     """Add the records of the trades topic at positions not yet stored; quarantine unreadable ones with their bytes."""
     table = Table(trade_log.sparkSession, location, [_SECTION, "day"])
     records = trade_log.select(*POSITION, "record_value", "arrived_at", utc_day_of("arrived_at").alias("day"))
-    decoded = decode_trades(_not_yet_stored(records.distinct(), table, POSITION), registry)
+    decoded = decode_trades(_not_yet_stored(records.dropDuplicates(POSITION), table, POSITION), registry)
     kept_bytes = F.when(~is_readable(), F.col("record_value"))
     return table.append(decoded.withColumn("record_value", kept_bytes).select("*", section(is_readable())))
 

@@ -14,7 +14,9 @@ from tickloom.operators.reuse import materialize
 
 FEATURES = ["activity", "range_level", "spread_level"]
 
-_MOST_STARTS = 20
+_MOST_STARTS = 8
+# A clustering is good enough once it leaves at most this share of the variance within the clusters.
+_GOOD_FIT = 0.5
 
 
 @dataclass(frozen=True)
@@ -56,10 +58,10 @@ def symbol_features(archive: DataFrame, min_records: int = 20) -> DataFrame:
 
 
 def train(features: DataFrame, segments: int = 4) -> Segmentation:
-    """K-means run until no symbol changes sides, and started afresh if that leaves a cluster empty."""
+    """K-means run until no symbol changes sides, and started afresh while it leaves a cluster empty or fits poorly."""
     deviations = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES)
-    points, offsets, deviations = features.agg(
-        F.count_distinct(*FEATURES), F.array(*map(F.avg, FEATURES)), F.array(*deviations)
+    symbols, points, offsets, deviations = features.agg(
+        F.count("*"), F.count_distinct(*FEATURES), F.array(*map(F.avg, FEATURES)), F.array(*deviations)
     ).first()
     scales = [1 / deviation if deviation else 0.0 for deviation in deviations]
     scaling = Segmentation([offset or 0.0 for offset in offsets], scales, [[0.0] * len(FEATURES)])
@@ -67,11 +69,14 @@ def train(features: DataFrame, segments: int = 4) -> Segmentation:
     if wanted < 2:
         return scaling
     standardized = features.select(array_to_vector(F.array(*scaling.standardized())).alias("features"))
+    total_variance, attempts = symbols * sum(map(bool, scales)), []
     for seed in range(_MOST_STARTS):
         fit = KMeans(k=wanted, seed=seed, tol=0.0, maxIter=1000).fit(standardized)
-        if sum(size > 0 for size in fit.summary.clusterSizes) == wanted:
+        empty = wanted - sum(size > 0 for size in fit.summary.clusterSizes)
+        attempts.append((empty, fit.summary.trainingCost, sorted(centre.tolist() for centre in fit.clusterCenters())))
+        if not empty and fit.summary.trainingCost <= _GOOD_FIT * total_variance:
             break
-    return replace(scaling, centres=sorted(centre.tolist() for centre in fit.clusterCenters()))
+    return replace(scaling, centres=min(attempts)[-1])
 
 
 def segment_symbols(archive: DataFrame, location: str, segments: int = 4) -> DataFrame:

@@ -21,14 +21,15 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tickloom.functions.clock import floor_to
 from tickloom.functions.columns import ColumnOrName, as_column, evaluated_once
-from tickloom.operators.reuse import materialize
+from tickloom.operators.reuse import materialize, shuffle_partitions
 
 SEGMENT_ROWS = "spark.tickloom.segmentRows"
 _DEFAULT_SEGMENT_ROWS = 1 << 16
 
-# A series with fewer cuts than the least is left whole. Beyond the most, in all series together, segments grow
-# instead; that bounds everything which is broadcast in this module.
-_LEAST_CUTS = 4
+# Cutting costs a second pass, so a series that would fill under half a shuffle partition is left whole. Below the
+# first of these numbers of segments it is always left whole, and from the second on it is always cut.
+_CUT_FROM = (4, 32)
+# Beyond this many cuts in all series together, segments grow instead. That bounds all that this module broadcasts.
 _MOST_CUTS = 1 << 18
 
 _SEGMENT = "_segment"
@@ -261,16 +262,17 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
 
     spacing = int(rows.sparkSession.conf.get(SEGMENT_ROWS, str(_DEFAULT_SEGMENT_ROWS)))
     starts = materialize(rows.select(*keys, *order).where(one_in(spacing)))
-    lengths = starts.groupBy(*keys).count()
-    total, longest = lengths.agg(F.sum("count"), F.max("count")).first()
-    if not total or longest < _LEAST_CUTS:
+    total, longest = starts.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    fewest = int(np.clip(total / shuffle_partitions(rows) / 2, *_CUT_FROM))
+    if longest < fewest:
         return None, 0
     while total > _MOST_CUTS:
-        spacing *= math.ceil(total / _MOST_CUTS)
+        thinning = math.ceil(total / _MOST_CUTS)
+        spacing, fewest = spacing * thinning, math.ceil(fewest / thinning)
         starts = starts.where(one_in(spacing))
         total = starts.count()
     cuts = starts.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-    return cuts.where(F.size("_cuts") >= _LEAST_CUTS), min(total, longest)
+    return cuts.where(F.size("_cuts") >= fewest), min(total, longest)
 
 
 def _number_segments(

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, MINUTE, floor_div, floor_to
+from tickloom.functions.columns import percent_change
 from tickloom.operators.cleaning import positive_trades, with_trade_day
 from tickloom.operators.medians import median_prices, price_histogram
-from tickloom.operators.reuse import lookup_side
+from tickloom.operators.reuse import fits_broadcast, lookup_side, materialize
 from tickloom.settings import DEFAULT_SPIKES, SpikeSettings
 
 _SYMBOL_DAY = ["symbol", "trade_day"]
@@ -89,7 +90,7 @@ def fast_moves(trades: DataFrame, settings: SpikeSettings = DEFAULT_SPIKES) -> D
     aggregates over at most one row per millisecond and cell. Only the milliseconds that hold a spike are joined
     back to their trades.
     """
-    positive = positive_trades(trades)
+    positive = _near_wide_ranges(positive_trades(trades), settings)
     own = F.col("is_own")
     cell = Window.partitionBy("cell", "symbol")
     own_beginning = cell.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
@@ -125,3 +126,25 @@ def fast_moves(trades: DataFrame, settings: SpikeSettings = DEFAULT_SPIKES) -> D
         .withColumn("change_percent", change("price", "price"))
         .where(F.col("change_percent") >= settings.threshold_pct)
     )
+
+
+def _near_wide_ranges(trades: DataFrame, settings: SpikeSettings) -> DataFrame:
+    """Leave out trades that can neither be a fast move nor lie in the lookback of one.
+
+    A fast move needs prices that span the threshold within two neighbouring cells. Few cells do; if too many do to
+    broadcast them, all trades go on.
+    """
+    cell = floor_div("trade_ms", settings.window_ms).alias("cell")
+    extremes = [F.min("lowest").alias("lowest"), F.max("highest").alias("highest")]
+    wide_cells = materialize(
+        trades.groupBy(cell, "symbol")
+        .agg(F.min("price").alias("lowest"), F.max("price").alias("highest"))
+        .withColumn("later_cell", F.explode(F.array("cell", F.col("cell") + 1)))
+        .groupBy("later_cell", "symbol")
+        .agg(*extremes)
+        .where(percent_change("lowest", "highest") >= settings.threshold_pct)
+        .select("symbol", F.explode(F.array(F.col("later_cell") - 1, "later_cell")).alias("cell"))
+    )
+    if not fits_broadcast(wide_cells):
+        return trades
+    return trades.select("*", cell).join(F.broadcast(wide_cells), ["cell", "symbol"], "left_semi").drop("cell")

@@ -71,3 +71,14 @@ compared AS (
 
 EVENT_WINDOWS = f"{USABLE}, {compared_windows('usable', 'trade_ms')}"
 ARRIVAL_WINDOWS = f"{USABLE}, {compared_windows('usable', ARRIVAL_MS)}"
+
+WINDOW_DAYS = f"""days AS (
+    SELECT symbol, {day_of("bucket_ms")} AS trade_day, count(*) AS record_count,
+        sum(c.trade_count)::BIGINT AS trade_count, count(*) FILTER (change_percent >= 2) AS alert_count,
+        sum(c.total_volume) AS total_volume, stddev_samp(c.avg_price) AS volatility,
+        min(c.min_price) AS min_price, max(c.max_price) AS max_price,
+        sum(c.avg_price * c.trade_count) / sum(c.trade_count) AS avg_price,
+        (arg_max(c.avg_price, bucket_ms) - arg_min(c.avg_price, bucket_ms))
+            / nullif(arg_min(c.avg_price, bucket_ms), 0) * 100 AS move_percent
+    FROM compared c GROUP BY 1, 2)"""
+MOVER_RANK = "row_number() OVER (PARTITION BY trade_day ORDER BY abs(move_percent) DESC NULLS LAST, symbol)::INT"

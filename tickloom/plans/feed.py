@@ -73,14 +73,5 @@ def feed_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEED_TO_REPORT_SQL = f"""
-WITH {sql.ELEMENTS}, {sql.compared_windows("fed", sql.ARRIVAL_MS)}, days AS (
-    SELECT symbol, {sql.day_of("bucket_ms")} AS trade_day, sum(c.trade_count)::BIGINT AS trade_count,
-        count(*) FILTER (change_percent >= 2) AS alert_count, stddev_samp(c.avg_price) AS volatility,
-        min(c.min_price) AS min_price, max(c.max_price) AS max_price,
-        sum(c.avg_price * c.trade_count) / sum(c.trade_count) AS avg_price,
-        (arg_max(c.avg_price, bucket_ms) - arg_min(c.avg_price, bucket_ms))
-            / nullif(arg_min(c.avg_price, bucket_ms), 0) * 100 AS move_percent
-    FROM compared c GROUP BY 1, 2)
-SELECT *,
-    row_number() OVER (PARTITION BY trade_day ORDER BY abs(move_percent) DESC NULLS LAST, symbol)::INT AS mover_rank
-FROM days"""
+WITH {sql.ELEMENTS}, {sql.compared_windows("fed", sql.ARRIVAL_MS)}, {sql.WINDOW_DAYS}
+SELECT * EXCLUDE (record_count, total_volume), {sql.MOVER_RANK} AS mover_rank FROM days"""

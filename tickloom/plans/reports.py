@@ -20,7 +20,6 @@ _DAYS = f"""{sql.RECORDS}, days AS (
         (last_price - first_price) / nullif(first_price, 0) * 100 AS move_percent,
         count(*) FILTER (stored_at >= '{ARCHIVE_CUTOFF}') AS new_records
     FROM records r GROUP BY 1, 2)"""
-_MOVER_RANK = "row_number() OVER (PARTITION BY trade_day ORDER BY abs(move_percent) DESC NULLS LAST, symbol)::INT"
 
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_REPORT_SQL = f"""
-WITH {_DAYS} SELECT * EXCLUDE (first_price, last_price, new_records), {_MOVER_RANK} AS mover_rank FROM days"""
+WITH {_DAYS} SELECT * EXCLUDE (first_price, last_price, new_records), {sql.MOVER_RANK} AS mover_rank FROM days"""
 
 
 def daily_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def daily_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_REPORT_REFRESH_SQL = f"""
 WITH {_DAYS}
-SELECT symbol, trade_day, volatility, min_price, max_price, avg_price, move_percent, {_MOVER_RANK} AS mover_rank,
+SELECT symbol, trade_day, volatility, min_price, max_price, avg_price, move_percent, {sql.MOVER_RANK} AS mover_rank,
     CASE new_records WHEN 0 THEN 'kept' WHEN record_count THEN 'inserted' ELSE 'updated' END AS row_state
 FROM days"""
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.jobs.reports import write_daily_report
 from tickloom.plans import clauses as sql
 from tickloom.plans.defaults import DETECTOR_START
-from tickloom.schemas import AGGREGATES_TOPIC, ALERTS_TOPIC, TRADES_TOPIC
-from tickloom.sources.streams import table_source
+from tickloom.schemas import AGGREGATES_TOPIC, ALERTS_TOPIC, TRADE_LOG, TRADES_TOPIC, WINDOW_ARCHIVE
+from tickloom.sources.folders import work_folder
+from tickloom.sources.streams import FolderSource, table_source
 from tickloom.sources.tables import load_registry, read_table
 from tickloom.streaming import alerts, dedup, feed, landing, reaction, silence, ticker, wall_clock, windows
 from tickloom.streaming.job import Locations, StreamJob
@@ -20,7 +22,7 @@ def _windows_with_alerts(job: StreamJob) -> DataFrame:
 def feed_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed's trades as framed records keyed by symbol."""
     job = feed.publish_job(spark, table_source(data_dir, "feed_messages"), Locations.fresh(spark, "publisher"))
-    return job.finish().read(TRADES_TOPIC).select("message_id", "element_no", "symbol", "record_key", "record_value")
+    return job.finish().read(TRADES_TOPIC).drop("arrived_at")
 
 
 def window_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,26 @@ def output_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.union(raised)
 
 
+def streamed_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three stages as deployed: publish the feed as frames, aggregate that topic, and report on the aggregates."""
+    folder = work_folder(spark, "three-stages")
+    publisher = feed.publish_job(spark, table_source(data_dir, "feed_messages"), Locations.under(f"{folder}/feed"))
+    topic = FolderSource(publisher.finish().table(TRADES_TOPIC).location, TRADE_LOG)
+    detector = alerts.topic_alerts_job(spark, topic, load_registry(spark, data_dir), Locations.under(f"{folder}/live"))
+    archive = FolderSource(detector.finish().table(AGGREGATES_TOPIC).location, WINDOW_ARCHIVE)
+    return write_daily_report(archive.snapshot(spark), f"{folder}/report").read()
+
+
+STREAMED_DAILY_REPORT_SQL = f"""
+WITH {sql.ELEMENTS},
+stops AS (
+    SELECT message_id, min(element_no) AS stops_at FROM elements
+    WHERE symbol IS NULL OR price IS NULL OR volume IS NULL OR trade_ms IS NULL GROUP BY ALL),
+published AS (SELECT * FROM fed LEFT JOIN stops USING (message_id) WHERE stops_at IS NULL OR element_no < stops_at),
+{sql.compared_windows("published", sql.ARRIVAL_MS)}, {sql.WINDOW_DAYS}
+SELECT * EXCLUDE (alert_count), {sql.MOVER_RANK} AS mover_rank FROM days"""
+
+
 def feed_to_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live system from raw messages to the alerts of the basket."""
     source, instruments = table_source(data_dir, "feed_messages"), read_table(spark, data_dir, "instruments")

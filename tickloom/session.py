@@ -21,3 +21,8 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     """Get or create the session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("tickloom").config(map={**_DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tickloom.session import is_local
+
 
 class Folder:
     """A location that holds Spark output and small JSON notes about it. Nothing in it is ever overwritten."""
@@ -54,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         location = spark.conf.get("spark.checkpoint.dir", None)
-        if location is None and context.master.partition("[")[0] != "local":
+        if location is None and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(location or tempfile.mkdtemp(prefix="tickloom-"))
     return context.getCheckpointDir()

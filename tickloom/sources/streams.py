@@ -3,47 +3,49 @@
 All deliver rows in order of arrival, give or take ``disorder_ms``. Windows stay open that much longer.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import INPUT_TABLES
 from tickloom.sources.folders import Folder
 from tickloom.sources.tables import table_path
 
-View = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class FolderSource:
     """Parquet files, taken oldest first and at most ``batch_limit`` of them in one batch.
 
-    ``view`` narrows the files' rows and columns to those that the source stands for.
+    A location that ends in ``/section=<name>`` is one of several tables that a stream commits together. It is read
+    through their common folder, whose log tells which files count.
     """
 
     location: str
-    schema: str | StructType
+    schema: str
     batch_limit: int | None = None
     disorder_ms: int = 0
-    view: View | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(self.schema).options(**_limit("maxFilesPerTrigger", self.batch_limit))
+        reader = spark.readStream.options(**_limit("maxFilesPerTrigger", self.batch_limit))
         # Spark streams from folders and patterns only, so a single file is named by a pattern that matches just it.
         parent, slash, name = self.location.rpartition("/")
         is_file = Folder(spark, self.location).is_file()
-        return self._narrowed(reader.parquet(f"{parent}{slash}{{{name}}}" if is_file else self.location))
+        return self._load(reader, f"{parent}{slash}{{{name}}}" if is_file else self.location)
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """What the source holds right now, as a table."""
-        return self._narrowed(spark.read.schema(self.schema).parquet(self.location))
-
-    def _narrowed(self, rows: DataFrame) -> DataFrame:
-        return self.view(rows) if self.view else rows
+        return self._load(spark.read, self.location)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+        common, _, section = location.rstrip("/").partition("/section=")
+        if not section:
+            return reader.schema(self.schema).parquet(location)
+        sections = reader.schema(f"{self.schema}, section string, day date").parquet(common)
+        return sections.where(F.col("section") == section).drop("section")
 
 
 @dataclass(frozen=True)

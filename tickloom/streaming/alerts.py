@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
 from tickloom.functions.clock import MINUTE, epoch_micros, instant, utc_day, utc_day_of
 from tickloom.functions.columns import is_finite, last_by
@@ -26,6 +26,7 @@ from tickloom.sources.registry import Registry
 from tickloom.sources.store import Table
 from tickloom.sources.streams import FolderSource, KafkaTopic, Source
 from tickloom.streaming.job import Locations, StreamJob, latest_arrival
+from tickloom.streaming.state import with_state
 from tickloom.streaming.windows import write_arrival_windows
 
 QUARANTINE = "quarantine"
@@ -91,7 +92,7 @@ def warm_start_job(
             .withColumns({"bucket_ms": F.lit(_ARCHIVE_BUCKET), "window_start": F.lit(_ARCHIVE_BUCKET)})
         )
     write_arrival_windows(job, job.input(), settings.window_seconds)
-    archived = FolderSource(seeds.folders[0], seeds.read().schema).stream(spark)
+    archived = FolderSource(seeds.folders[0], seeds.read().schema.toDDL()).stream(spark)
     compared = compare_stream(job.follow(AGGREGATES_TOPIC).unionByName(archived, allowMissingColumns=True))
     from_archive = (F.col("prev_bucket_ms") == _ARCHIVE_BUCKET).alias("from_archive")
     _write_spikes(job, compared, settings.threshold_pct, from_archive)
@@ -129,17 +130,11 @@ def notification_job(
         if sent:
             yield alerts.iloc[list(sent)].assign(suppressed_before=list(sent.values()))
 
-    notifications = (
-        job.follow(ALERTS_TOPIC)
-        .select("symbol", "bucket_ms", "change_percent")
-        .groupBy("symbol")
-        .applyInPandasWithState(
-            throttle,
-            "symbol string, bucket_ms bigint, change_percent double, suppressed_before bigint",
-            "last_sent_ms bigint, suppressed bigint",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+    notifications = with_state(
+        job.follow(ALERTS_TOPIC).select("symbol", "bucket_ms", "change_percent").groupBy("symbol"),
+        throttle,
+        output="symbol string, bucket_ms bigint, change_percent double, suppressed_before bigint",
+        state="last_sent_ms bigint, suppressed bigint",
     )
     job.write(NOTIFICATIONS, notifications, day=utc_day("bucket_ms"))
     return job
@@ -179,9 +174,7 @@ def compare_stream(windows: DataFrame, *kept: str) -> DataFrame:
 
     needed = windows.select("symbol", "bucket_ms", "window_start", "avg_price", *kept)
     remembered = "prev_avg_price double, prev_bucket_ms bigint"
-    return needed.groupBy("symbol").applyInPandasWithState(
-        attach_previous, f"{needed.schema.toDDL()}, {remembered}", remembered, "append", GroupStateTimeout.NoTimeout
-    )
+    return with_state(needed.groupBy("symbol"), attach_previous, f"{needed.schema.toDDL()}, {remembered}", remembered)
 
 
 def _in_window_order(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -200,12 +193,11 @@ def _input_from(job: StreamJob, start: StartPosition) -> DataFrame:
         raise ValueError(f"start at 'earliest', 'latest' or a time, not at {start!r}")
     if start == "latest" and isinstance(job.source, KafkaTopic):
         return replace(job.source, starting_offsets=start).stream(job.spark)
-    notes = job.notes("start")
-    if not notes.find("position.json"):
+
+    def last_skipped() -> int | None:
         if isinstance(start, datetime):
-            skip_until = epoch_micros(start) - 1
-        else:
-            skip_until = latest_arrival(job.spark, job.source) if start == "latest" else None
-        notes.write_note("position.json", {"skip_until": skip_until})
-    skip_until = notes.read_note("position.json")["skip_until"]
+            return epoch_micros(start) - 1
+        return latest_arrival(job.spark, job.source) if start == "latest" else None
+
+    skip_until = job.remember("skip_until", last_skipped)
     return job.input() if skip_until is None else job.input().where(F.col("arrived_at") > instant(skip_until))

@@ -8,12 +8,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
 from tickloom.functions.batches import in_chunks
 from tickloom.functions.clock import HOUR, MINUTE, floor_div, utc_day
 from tickloom.sources.streams import Source
 from tickloom.streaming.job import Locations, StreamJob
+from tickloom.streaming.state import with_state
 from tickloom.streaming.windows import admitted_trades
 
 CLEAN_TRADES = "clean_trades"
@@ -72,13 +73,9 @@ def first_deliveries(log: DataFrame) -> DataFrame:
         state.update((zlib.compress(np.packbits(seen).tobytes()),))
 
     # Times pass through pandas as numbers, where no time zone can touch them.
-    records = (
-        drop_nearby_copies(log, ["topic", "partition_id", "log_offset"])
-        .withColumns({"emitted_at": F.unix_micros("emitted_at"), "block": floor_div("log_offset", _OFFSET_BLOCK)})
-    )
-    return (
-        records.groupBy("topic", "partition_id", "block")
-        .applyInPandasWithState(unseen, records.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
-        .withColumn("emitted_at", F.timestamp_micros("emitted_at"))
-        .drop("block")
+    records = drop_nearby_copies(log, ["topic", "partition_id", "log_offset"]).withColumns(
+        {"emitted_at": F.unix_micros("emitted_at"), "block": floor_div("log_offset", _OFFSET_BLOCK)}
     )
+    blocks = records.groupBy("topic", "partition_id", "block")
+    firsts = with_state(blocks, unseen, records.schema.toDDL(), "seen binary")
+    return firsts.withColumn("emitted_at", F.timestamp_micros("emitted_at")).drop("block")

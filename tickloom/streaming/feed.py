@@ -27,18 +27,25 @@ def publish_job(
 ) -> StreamJob:
     """Write each trade as a framed record keyed by symbol to ``trades``, and each failed message to ``errors``.
 
-    With ``kafka_servers`` the records are also sent to the Kafka topic of that name.
+    Both are sections of the folder ``published``, and the first serves as the trades topic of a detector. With
+    ``kafka_servers`` the records are also sent to the Kafka topic of that name.
     """
     job = StreamJob(spark, source, locations)
     frames = {"record_key": trade_key(ids), "record_value": record_value(TRADES_TOPIC, ids.trade)}
-    forwarded = feed.forwarded_elements(job.input())
-    framed = forwarded.withColumns({name: F.when(feed.is_trade(), frame) for name, frame in frames.items()})
+    framed = (
+        feed.forwarded_elements(job.input().withColumnRenamed("received_at", "arrived_at"))
+        .withColumns({name: F.when(feed.is_trade(), frame) for name, frame in frames.items()})
+        .drop("price", "volume", "trade_ms")
+    )
     job.write_sections(
         "published",
-        framed.drop("price", "volume", "trade_ms"),
+        framed,
         section=F.when(feed.is_trade(), TRADES_TOPIC).otherwise(ERRORS),
-        views={TRADES_TOPIC: feed.good_trades, ERRORS: lambda rows: feed.rejects(rows).drop(*frames)},
-        day=utc_day_of("received_at"),
+        day=utc_day_of("arrived_at"),
+        columns={
+            TRADES_TOPIC: ["message_id", "element_no", "symbol", *frames, "arrived_at"],
+            ERRORS: ["message_id", "connection_id", "arrived_at", "raw_text", "element_no", "reason"],
+        },
     )
     if kafka_servers:
         job.publish(job.follow(TRADES_TOPIC), KafkaTopic(kafka_servers, TRADES_TOPIC))
@@ -55,8 +62,8 @@ def basket_feed_job(spark: SparkSession, source: Source, instruments: DataFrame,
         "received",
         wanted.select(checked.columns),
         section=F.when(feed.is_trade(), TRADES_TOPIC).otherwise(QUARANTINE),
-        views={TRADES_TOPIC: feed.good_trades, QUARANTINE: feed.rejects},
         day=utc_day_of("arrived_at"),
+        columns={TRADES_TOPIC: feed.good_trades(checked).columns, QUARANTINE: feed.rejects(checked).columns},
     )
     return job
 

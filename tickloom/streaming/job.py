@@ -5,26 +5,18 @@ result of another follows that table, so nothing is computed twice and each quer
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+import warnings
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.sources.folders import Folder, work_folder
-from tickloom.sources.streams import FolderSource, KafkaTopic, Source, View
-
-# State lives on disk, so a long backlog cannot fill the heap. Counting its rows would cost a lookup for every write.
-# A session's own choice comes first.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from tickloom.sources.streams import FolderSource, KafkaTopic, Source
+from tickloom.streaming.state import state_defaults
 
 
 @dataclass(frozen=True)
@@ -70,6 +62,19 @@ class StreamJob:
         folder.create()
         return folder
 
+    def remember(self, name: str, decide: Callable[[], Any]) -> Any:
+        """A plain value that is decided at the job's first start and stays the same at every later one."""
+        notes = self.notes("first-start")
+        if not notes.find(f"{name}.json"):
+            notes.write_note(f"{name}.json", decide())
+        return notes.read_note(f"{name}.json")
+
+    def pin(self, **settings: int) -> None:
+        """Refuse to resume with other values of settings that give the stored state its meaning."""
+        for name, value in settings.items():
+            if (first := self.remember(name, lambda value=value: value)) != value:
+                raise ValueError(f"{self.locations.checkpoint} was started with {name}={first}, not {value}")
+
     def closing_ticks(self, grid_ms: int, ahead_ms: int = 0) -> DataFrame:
         """A stream with one ``clock`` row for each :meth:`finish`, to move a watermark when no data will.
 
@@ -83,24 +88,22 @@ class StreamJob:
     def write(self, name: str, rows: DataFrame, **layout: Column) -> None:
         """Append the rows to the named table, in folders by any partition columns given, such as ``day=...``."""
         rows = rows.withColumns(layout)
-        table = self._tables[name] = FolderSource(f"{self.locations.output}/{name}", rows.schema.toNullable())
+        table = self._tables[name] = FolderSource(f"{self.locations.output}/{name}", rows.schema.toNullable().toDDL())
         Folder(self.spark, table.location).create()
         writer = rows.writeStream.format("parquet").option("path", table.location)
         self._add(name, writer.partitionBy(*layout) if layout else writer)
 
     def write_sections(
-        self, name: str, rows: DataFrame, section: Column, views: Mapping[str, View], day: Column
+        self, name: str, rows: DataFrame, section: Column, day: Column, columns: Mapping[str, Sequence[str]]
     ) -> None:
         """Fill several tables in one pass over the input and one commit, as the folders ``<name>/section=<table>``.
 
-        ``section`` names the table of each row, and that table's view picks its columns.
+        ``section`` names the table of each row, and ``columns`` lists those of each table.
         """
-
-        def only(table: str, view: View) -> View:
-            return lambda stored: view(stored.where(F.col("section") == table).drop("section"))
-
         self.write(name, rows, section=section, day=day)
-        self._tables |= {table: replace(self._tables[name], view=only(table, view)) for table, view in views.items()}
+        for table, names in columns.items():
+            schema = rows.select(*names).schema.toNullable().toDDL()
+            self._tables[table] = FolderSource(f"{self.locations.output}/{name}/section={table}", schema)
 
     def publish(self, records: DataFrame, topic: KafkaTopic) -> None:
         """Send framed records to a Kafka topic."""
@@ -150,7 +153,7 @@ class StreamJob:
 
     def _start(self, writers: list[DataStreamWriter]) -> list[StreamingQuery]:
         queries = []
-        with _state_defaults(self.spark):
+        with state_defaults(self.spark):
             try:
                 for writer in writers:
                     queries.append(writer.start())
@@ -164,6 +167,7 @@ class StreamJob:
         try:
             for query in queries:
                 query.awaitTermination()
+                _warn_of_disorder(query)
         finally:
             stop_all(queries)
 
@@ -173,19 +177,11 @@ def stop_all(queries: list[StreamingQuery]) -> None:
         query.stop()
 
 
+def _warn_of_disorder(query: StreamingQuery) -> None:
+    if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
+        warnings.warn("rows came after their window had closed; allow the source more disorder_ms", stacklevel=2)
+
+
 def latest_arrival(spark: SparkSession, source: Source) -> int | None:
     """The greatest ``arrived_at`` that the source holds, in Unix microseconds."""
     return source.snapshot(spark).agg(F.unix_micros(F.max("arrived_at"))).first()[0]
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the defaults need only last that long."""
-    unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -33,6 +33,7 @@ def reaction_job(
     if horizon_ms <= 0 or horizon_ms % settings.window_ms:
         raise ValueError(f"the horizon must be a positive multiple of {settings.window_ms} ms, got {horizon_ms}")
     job = StreamJob(spark, source, locations)
+    job.pin(horizon_ms=horizon_ms)
     listings = instruments.select("symbol", "base_asset").dropna()
     shared_assets = listings.groupBy("base_asset").count().where(F.col("count") > 1)
     with_relatives = listings.join(shared_assets, "base_asset", "left_semi")

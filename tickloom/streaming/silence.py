@@ -11,6 +11,7 @@ from tickloom.functions.clock import MINUTE, floor_div, utc_day
 from tickloom.operators.cleaning import usable_trades
 from tickloom.sources.streams import Source
 from tickloom.streaming.job import Locations, StreamJob
+from tickloom.streaming.state import with_state
 from tickloom.streaming.windows import in_windows
 
 ACTIVITY = "activity"
@@ -57,18 +58,14 @@ def silence_job(spark: SparkSession, source: Source, locations: Locations, limit
         if notices:
             yield pd.DataFrame(notices, columns=["notice", "last_seen_us", "noticed_us"]).assign(symbol=key[0])
 
-    notices = (
-        job.follow(ACTIVITY)
-        .select("symbol", "first_us", "last_us", F.timestamp_micros("last_us").alias("clock"))
-        .withWatermark("clock", "0 seconds")
-        .groupBy("symbol")
-        .applyInPandasWithState(
-            watch,
-            "symbol string, notice string, last_seen_us bigint, noticed_us bigint",
-            "last_seen_us bigint",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    closed_spans = job.follow(ACTIVITY).select("symbol", "first_us", "last_us")
+    timed = closed_spans.withColumn("clock", F.timestamp_micros("last_us")).withWatermark("clock", "0 seconds")
+    notices = with_state(
+        timed.groupBy("symbol"),
+        watch,
+        output="symbol string, notice string, last_seen_us bigint, noticed_us bigint",
+        state="last_seen_us bigint",
+        timeout=GroupStateTimeout.EventTimeTimeout,
     )
     times = (F.timestamp_micros(f"{name}_us").alias(f"{name}_at") for name in ("last_seen", "noticed"))
     job.write(NOTICES, notices.select("symbol", "notice", *times))

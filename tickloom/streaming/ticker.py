@@ -13,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
 from tickloom.functions.batches import in_chunks
 from tickloom.functions.clock import DAY, MINUTE, Clock, floor_div, in_calendar, utc_day, utc_day_of
@@ -23,6 +23,7 @@ from tickloom.operators.reuse import materialize
 from tickloom.sources.store import Table
 from tickloom.sources.streams import Source
 from tickloom.streaming.job import Locations, StreamJob
+from tickloom.streaming.state import with_state
 
 BOARD = "board"
 
@@ -66,20 +67,14 @@ def ticker_job(spark: SparkSession, source: Source, locations: Locations, max_le
     Tasks tally their trades before the shuffle, so the state of a hot symbol receives a few rows per task.
     """
     job = StreamJob(spark, source, locations)
-    revisions = (
+    tallies = (
         positive_trades(job.input())
         .where(in_calendar("trade_ms") & (F.col("trade_ms") <= Clock.ARRIVAL.millis + max_lead_ms))
         .select("symbol", floor_div("trade_ms", DAY).alias("day_no"), *TRADE_ORDER, "price", "volume")
         .mapInArrow(_tally_chunks, f"symbol string, {_TALLY_SCHEMA}")
-        .groupBy("symbol")
-        .applyInPandasWithState(
-            _revise,
-            f"symbol string, revision bigint, {_TALLY_SCHEMA}",
-            f"revision bigint, {_TALLY_SCHEMA}",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
     )
+    revision = f"revision bigint, {_TALLY_SCHEMA}"
+    revisions = with_state(tallies.groupBy("symbol"), _revise, output=f"symbol string, {revision}", state=revision)
     job.write(BOARD, revisions, day=utc_day_of(F.current_timestamp()))
     return job
 

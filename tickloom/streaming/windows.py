@@ -47,6 +47,7 @@ def write_arrival_windows(
     """Let the job write the usable trades' windows of arrival time, for which no trade is ever too late."""
     window_ms, wait_ms = window_millis(window_seconds), job.source.disorder_ms
     slide_ms = window_ms if slide_seconds is None else window_millis(slide_seconds)
+    job.pin(window_ms=window_ms, slide_ms=slide_ms)
     ticks = job.closing_ticks(slide_ms, ahead_ms=window_ms - slide_ms + wait_ms)
     arrivals = usable_trades(trades).withColumn("clock", F.col("arrived_at"))
     timed = in_windows(arrivals, ticks, window_ms, wait_ms, slide_ms)
@@ -96,6 +97,7 @@ def event_windows_job(
     """Write windows of the trades' own time to ``price_aggregates``, each once no admitted trade can reach it."""
     job = StreamJob(spark, source, locations)
     window_ms, wait_ms = window_millis(window_seconds), max_delay_ms + max_lead_ms + source.disorder_ms
+    job.pin(window_ms=window_ms)
     trades = admitted_trades(job, max_delay_ms, max_lead_ms)
     ticks = job.closing_ticks(window_ms, ahead_ms=max_lead_ms + window_ms + wait_ms)
     timed = in_windows(trades, ticks, window_ms, wait_ms)
