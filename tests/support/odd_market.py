@@ -149,7 +149,8 @@ def _archive(dice: random.Random) -> list[Record]:
         prices = price, price * dice.uniform(0.99, 1), price * dice.uniform(1, 1.01)
         sizes = dice.lognormvariate(0, 1.2), dice.randint(1, 3 + len(symbol))
         stored_at = (bucket + dice.choice([WINDOW] * 20 + [2 * DAY])) * 1000
-        rows.append(Record(dice.getrandbits(62) - 2**61, symbol, bucket, bucket - 9, bucket, *prices, *sizes, stored_at))
+        record_id = dice.getrandbits(62) - 2**61
+        rows.append(Record(record_id, symbol, bucket, bucket - 9, bucket, *prices, *sizes, stored_at))
 
     for hour in range(MIDNIGHT - 12 * DAY, MIDNIGHT - 6 * DAY, HOUR):
         factors = [dice.gauss(0, 0.02), dice.gauss(0, 0.03), 0]

@@ -9,9 +9,9 @@ import pytest
 from tests.support import plain
 from tests.support.comparing import assert_rows
 from tests.support.tables import WINDOW, frame_of, grouped, record, stored_rows, trade
+from tickloom.operators.clipping import clipped_means
 from tickloom.operators.components import component_leaders
-from tickloom.operators.indicators import drift_signals
-from tickloom.operators.quality import clipped_means
+from tickloom.operators.drift import drift_signals
 from tickloom.plans import market, signals
 
 

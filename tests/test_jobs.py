@@ -117,7 +117,8 @@ def test_the_report_is_an_ordered_csv_that_a_rerun_replaces(spark, tmp_path, cap
 
 def test_a_refresh_rewrites_only_days_with_new_records(spark, tmp_path):
     old = [record(1, "A", 1.0, MIDNIGHT - DAY), record(2, "B", 1.0, MIDNIGHT - DAY), record(3, "A", 1.0, MIDNIGHT)]
-    late = [record(at, name, 2.0, MIDNIGHT - WINDOW, stored_at=(MIDNIGHT + DAY) * 1000) for at, name in enumerate("BC", 4)]
+    tomorrow = (MIDNIGHT + DAY) * 1000
+    late = [record(at, name, 2.0, MIDNIGHT - WINDOW, stored_at=tomorrow) for at, name in enumerate("BC", 4)]
     first, second, third = (
         reports.refresh_daily_report(frame_of(spark, "window_archive", rows), str(tmp_path))
         for rows in (old, old + late, old + late)

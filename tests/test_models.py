@@ -126,8 +126,9 @@ def garch(returns, alpha, beta):
 
 
 def test_garch_fits_at_least_as_well_as_a_full_grid(spark, data_dir):
-    series = {symbol: list(hours.values()) for symbol, hours in plain.hourly_returns(data_dir).items()}
-    series = {symbol: values for symbol, values in series.items() if len(values) >= 24 and fmean(np.square(values)) > 1e-18}
+    returns = plain.hourly_returns(data_dir)
+    series = {symbol: list(hours.values()) for symbol, hours in returns.items() if len(hours) >= 24}
+    series = {symbol: values for symbol, values in series.items() if fmean(np.square(values)) > 1e-18}
     grid = np.array([(alpha, beta) for alpha in range(20) for beta in range(20 - alpha)]).T / 20
     rows = rows_of(models.garch_volatility(spark, data_dir))
     assert [row[:2] for row in rows] == sorted((symbol, len(values)) for symbol, values in series.items())

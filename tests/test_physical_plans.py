@@ -30,6 +30,10 @@ def test_alerts_read_the_trades_once(spark, sample_dir, final_plan):
     assert plan.count("FileScan") == 1 and "SinglePartition" not in plan
 
 
+def test_candles_need_no_sort(spark, sample_dir, final_plan):
+    assert "Sort" not in final_plan(prices.ohlc_candles(spark, sample_dir))
+
+
 def test_basket_selection_does_not_shuffle_trades(spark, sample_dir, final_plan):
     assert "hashpartitioning" not in final_plan(prices.basket_trades(spark, sample_dir))
 

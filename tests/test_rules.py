@@ -52,9 +52,8 @@ def test_spike_rule(spark):
 
 
 def test_a_change_that_is_not_a_number_never_alerts(spark):
-    averages = [math.inf, 1.0, math.nan, 2.0]
-    stored = frame_of(spark, "window_archive", [record(0, "A", price, at * WINDOW) for at, price in enumerate(averages)])
-    assert_rows(spikes.window_alerts(stored, 2.0), [])
+    records = [record(0, "A", price, at * WINDOW) for at, price in enumerate([math.inf, 1.0, math.nan, 2.0])]
+    assert_rows(spikes.window_alerts(frame_of(spark, "window_archive", records), 2.0), [])
 
 
 def test_arrival_windows_follow_arrival_even_when_trade_times_run_backwards(spark):
@@ -91,7 +90,7 @@ def test_daily_median_within_one_bin_and_between_two(spark):
     assert_rows(statistics.select("symbol", "median_price", "twap"), expected)
 
 
-@pytest.mark.parametrize("seconds, percent", [(0, 2.0), (-30, 2.0), (1.5, 2.0), (30, math.nan), (30, math.inf), (30, -1)])
+@pytest.mark.parametrize("seconds, percent", [(0, 2), (-30, 2), (1.5, 2), (30, math.nan), (30, math.inf), (30, -1)])
 def test_invalid_settings_are_refused(seconds, percent):
     with pytest.raises(ValueError):
         SpikeSettings(seconds, percent)

@@ -213,8 +213,9 @@ def test_reactions_span_a_restart(spark, interrupted, odd_dir):
 def test_event_windows_count_every_admitted_trade_and_forget_closed_windows(spark, interrupted, odd_dir, locations):
     job = interrupted("trades", windows.event_windows_job)
     assert_matches_sql(job.read("price_aggregates"), streams.STREAM_EVENT_WINDOWS_SQL, odd_dir)
-    set_aside = {row[:1] for row in stored_rows(odd_dir, "trades")} - {row[:1] for row in admitted(odd_dir, 10 * MINUTE)}
-    assert_rows(job.read("not_admitted").select("record_id"), set_aside)
+    counted = {row.record_id for row in admitted(odd_dir, 10 * MINUTE)}
+    set_aside = [row for row in stored_rows(odd_dir, "trades") if row.record_id not in counted]
+    assert_rows(job.read("not_admitted").drop("reason"), set_aside)
     assert state_rows(spark, locations, "price_aggregates") <= 1
 
 

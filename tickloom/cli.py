@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs import aggregates, exports, intake, replay, reports
+from tickloom.jobs import aggregates, exports, intake, replay, reports, summaries
 from tickloom.plans.catalog import named_queries
 from tickloom.schemas import INPUT_TABLES
 from tickloom.session import build_session
@@ -133,6 +133,14 @@ def merge_load(call: Call) -> Table:
     return aggregates.merge_load(call.table("trades"), options.load_id, options.output, options.window_seconds)
 
 
+@command("trades", "load_id", "output")
+def sketch_load(call: Call) -> None:
+    """Merge a load of trades into the daily sketches of prices and of distinct values."""
+    trades, options = call.table("trades"), call.options
+    summaries.add_price_sketches(trades, options.load_id, f"{options.output}/prices")
+    summaries.add_distinct_sketches(trades, options.load_id, f"{options.output}/distinct")
+
+
 @command("window_archive", "output", "cutoff")
 def compact_archive(call: Call) -> Table:
     """Write a copy of the archive with hourly windows before the cutoff."""

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, Clock, floor_to
-from tickloom.functions.columns import last_by
-from tickloom.operators.cleaning import TRADE_ORDER, usable_trades
+from tickloom.operators.cleaning import order_within, usable_trades
 from tickloom.operators.reuse import fits_broadcast, materialize
 from tickloom.operators.series import Series, previous, running_max
 from tickloom.operators.spikes import compare_windows, is_spike, keep_spikes, window_alerts
@@ -51,7 +50,7 @@ def follow_through(
     if any(minutes <= 0 or minutes * MINUTE % settings.window_ms for minutes in horizons):
         raise ValueError(f"horizons {horizons} must be positive multiples of {settings.window_seconds} seconds")
     reach = max(horizons) * MINUTE
-    close = last_by("price", TRADE_ORDER).alias("close_price")
+    close = F.max_by("price", order_within(trades, "trade_ms", settings.window_ms)).alias("close_price")
     totals = window_totals(trades, settings.window_seconds, Clock.EVENT, close)
     windows = materialize(totals.select(*_WINDOW_KEY, *measures_of_totals(), "close_price"))
     block = floor_to("bucket_ms", reach)

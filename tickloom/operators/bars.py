@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, floor_div, floor_to
-from tickloom.functions.columns import first_by, last_by
-from tickloom.operators.cleaning import TRADE_ORDER, positive_trades, with_trade_day
+from tickloom.operators.cleaning import TRADE_ORDER, order_within, positive_trades, with_trade_day
 from tickloom.operators.series import Series, running_count, running_sum, series_sum
 from tickloom.operators.windows import price_aggregates
 from tickloom.settings import window_millis
@@ -15,21 +14,20 @@ _LARGEST_VOLUME = 1e15
 
 def candles(trades: DataFrame, seconds: int = 60) -> DataFrame:
     """Open, high, low, close, volume and volume-weighted price per symbol and span of trade time."""
+    span_ms = window_millis(seconds)
+    order = order_within(trades, "trade_ms", span_ms)
     return (
         positive_trades(trades)
-        .groupBy(floor_to("trade_ms", window_millis(seconds)).alias("bucket_ms"), "symbol")
+        .groupBy("symbol", floor_to("trade_ms", span_ms).alias("bucket_ms"))
         .agg(
-            F.struct(
-                first_by("price", TRADE_ORDER).alias("open_price"),
-                F.max("price").alias("high_price"),
-                F.min("price").alias("low_price"),
-                last_by("price", TRADE_ORDER).alias("close_price"),
-                F.sum("volume").alias("total_volume"),
-                F.count("*").alias("trade_count"),
-                (F.sum(F.col("price") * F.col("volume")) / F.sum("volume")).alias("vwap"),
-            ).alias("candle")
+            F.min_by("price", order).alias("open_price"),
+            F.max("price").alias("high_price"),
+            F.min("price").alias("low_price"),
+            F.max_by("price", order).alias("close_price"),
+            F.sum("volume").alias("total_volume"),
+            F.count("*").alias("trade_count"),
+            (F.sum(F.col("price") * F.col("volume")) / F.sum("volume")).alias("vwap"),
         )
-        .select("symbol", "bucket_ms", "candle.*")
     )
 
 

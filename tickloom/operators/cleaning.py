@@ -1,4 +1,4 @@
-"""Which trades and which archived window records the analytics use.
+"""Which trades and which archived window records the analytics use, and in what order.
 
 Symbols are always compared exactly, and a trade that the feed sent twice counts twice: the feed has no trade id, so
 a copy cannot be told from a second equal trade.
@@ -14,6 +14,21 @@ TRADE_ORDER = ("trade_ms", "record_id")
 RECORD_ORDER = ("bucket_ms", "record_id")
 
 
+def order_within(rows: DataFrame, time: str, span_ms: int) -> Column:
+    """What ``min_by`` and ``max_by`` need to find the first and last row, by time and id, of an epoch-aligned span.
+
+    Spark must sort for an aggregate that keeps a struct, but can hash for one that keeps a number. So time and id
+    are packed into one number whenever the range of the ids, which a pass over that column measures, leaves room.
+    """
+    lowest, highest = rows.agg(F.min("record_id"), F.max("record_id")).first()
+    if lowest is None:
+        return F.col(time)
+    ids = highest - lowest + 1
+    if ids * span_ms >= 2**63:
+        return F.struct(time, "record_id")
+    return F.pmod(time, F.lit(span_ms)) * ids + (F.col("record_id") - lowest)
+
+
 def is_usable_trade() -> Column:
     """Whether a trade is complete and its numbers are finite; null where a number is null."""
     return F.col("symbol").isNotNull() & F.col("trade_ms").isNotNull() & is_finite("price") & is_finite("volume")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, floor_div, utc_day
+from tickloom.functions.clock import DAY, HOUR, floor_div, utc_day
 from tickloom.functions.columns import first_by, last_by, percent_change
-from tickloom.operators.cleaning import RECORD_ORDER, each_once, positive_records, usable_records
+from tickloom.operators.cleaning import RECORD_ORDER, each_once, order_within, positive_records, usable_records
 
 _REPORTED = ("avg_price", "min_price", "max_price", "total_volume", "trade_count")
 
@@ -45,14 +45,11 @@ def _rank_by_move(*within: str) -> Column:
 
 def top_movers(archive: DataFrame, top: int = 5) -> DataFrame:
     """Each day's ``top`` gainers and losers, and for how many days in a row each has been on its list."""
-    move = F.col("move_percent")
+    move, order = F.col("move_percent"), order_within(archive, "bucket_ms", DAY)
     listed = (
         usable_records(archive)
         .groupBy(utc_day("bucket_ms").alias("trade_day"), "symbol")
-        .agg(
-            first_by("avg_price", RECORD_ORDER).alias("first_price"),
-            last_by("avg_price", RECORD_ORDER).alias("last_price"),
-        )
+        .agg(F.min_by("avg_price", order).alias("first_price"), F.max_by("avg_price", order).alias("last_price"))
         .withColumn("move_percent", percent_change("first_price", "last_price"))
         .where(move != 0)
         .withColumn("side", F.when(move > 0, "gainer").otherwise("loser"))

@@ -1,10 +1,5 @@
 """Signals that follow each symbol's archived windows in order, across gaps and days."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,8 +7,9 @@ from tickloom.operators.cleaning import RECORD_ORDER, each_once, positive_record
 from tickloom.operators.reuse import lookup_side
 from tickloom.operators.series import Series, latest, running_max
 
-_IDENTITY = ["record_id", "symbol", "bucket_ms"]
-_IDENTITY_SCHEMA = "record_id bigint, symbol string, bucket_ms bigint"
+# The columns by which a signal names its record.
+IDENTITY = ["record_id", "symbol", "bucket_ms"]
+IDENTITY_SCHEMA = "record_id bigint, symbol string, bucket_ms bigint"
 
 
 def symbol_histories(records: DataFrame, *columns: str) -> Series:
@@ -33,7 +29,7 @@ def volume_surges(archive: DataFrame, lookback: int = 21, min_ratio: float = 5.0
         symbol_histories(usable_records(archive), "total_volume")
         .trailing(lookback, add_recent)
         .rows.where(F.size("recent") == lookback)
-        .select(*_IDENTITY, "total_volume", median.alias("baseline_volume"))
+        .select(*IDENTITY, "total_volume", median.alias("baseline_volume"))
         .withColumn("surge_ratio", F.try_divide("total_volume", F.greatest("baseline_volume", F.lit(0.0))))
         .where(F.col("surge_ratio") >= min_ratio)
     )
@@ -56,7 +52,7 @@ def band_breaks(archive: DataFrame, lookback: int = 20, sigmas: float = 3.0) ->
         .trailing(lookback, add_band)
         .rows.where((F.col("band_size") == lookback) & (F.col("band_stddev") > 1e-6 * F.col("band_mean")))
         .where(F.abs(z_score) > sigmas)
-        .select(*_IDENTITY, "avg_price", "band_mean", "band_stddev", z_score.alias("z_score"))
+        .select(*IDENTITY, "avg_price", "band_mean", "band_stddev", z_score.alias("z_score"))
     )
 
 
@@ -83,7 +79,7 @@ def crossovers(archive: DataFrame, fast: int = 5, slow: int = 20) -> DataFrame:
         .trailing(slow - 1, add_trend)
         .fold(trend_before=latest("trend"))
         .rows.where(F.col("trend") != F.col("trend_before"))
-        .select(*_IDENTITY, "trend", "fast_avg", "slow_avg")
+        .select(*IDENTITY, "trend", "fast_avg", "slow_avg")
     )
 
 
@@ -123,121 +119,3 @@ def worst_drawdowns(archive: DataFrame) -> DataFrame:
             *(F.when(F.min("fall") < 0, value).alias(name) for name, value in details.items()),
         )
     )
-
-
-def smoothed_volatility(archive: DataFrame, decay: float = 0.94) -> DataFrame:
-    """The exponentially weighted price, and volatility of log returns, at every record."""
-    if not 0 < decay < 1:
-        raise ValueError(f"the decay must lie between 0 and 1, got {decay!r}")
-    schema = f"{_IDENTITY_SCHEMA}, smooth_price double, ewma_vol double"
-    return symbol_histories(positive_records(archive), "avg_price").recur(Smoothing(decay), schema)
-
-
-def drift_signals(archive: DataFrame, limit: float = 0.05) -> DataFrame:
-    """A two-sided cumulative-sum test: signal, and start afresh, when log returns add up to ``limit`` either way."""
-    if not limit > 0:
-        raise ValueError(f"the drift limit must be positive, got {limit!r}")
-    schema = f"{_IDENTITY_SCHEMA}, direction string, drift double, records_since bigint"
-    return symbol_histories(positive_records(archive), "avg_price").recur(Drift(limit), schema)
-
-
-@dataclass(frozen=True)
-class Smoothing:
-    """Exponential weighting, whose state is (price, smoothed price, variance), NaN where there is none yet.
-
-    It is linear: a segment leaves what it would leave from zero, plus the decayed state that entered it.
-    """
-
-    decay: float
-
-    def run(self, rows: pd.DataFrame, state: np.ndarray | None) -> pd.DataFrame:
-        smooth, variance = self._paths(rows["avg_price"].to_numpy(), state).T
-        return rows[_IDENTITY].assign(smooth_price=smooth, ewma_vol=np.sqrt(variance))
-
-    def summarize(self, rows: pd.DataFrame) -> np.ndarray:
-        prices = rows["avg_price"].to_numpy()
-        from_zero, from_nothing = self._paths(prices, (prices[0], 0, 0))[-1], self._paths(prices, None)[-1]
-        return np.array([len(prices), prices[0], prices[-1], *from_zero, *from_nothing])
-
-    def advance(self, state: np.ndarray | None, summary: np.ndarray) -> np.ndarray:
-        length, first, last, own_smooth, own_variance, *from_nothing = summary
-        if state is None:
-            return np.array([last, *from_nothing])
-        variance_at_first = self._paths(np.array([first]), state)[0, 1]
-        smooth = own_smooth + state[1] * self.decay**length
-        return np.array([last, smooth, own_variance + variance_at_first * self.decay ** (length - 1)])
-
-    def _paths(self, prices: np.ndarray, state: np.ndarray | tuple | None) -> np.ndarray:
-        price, *start = (np.nan,) * 3 if state is None else state
-        squares = np.log(prices / np.append(price, prices[:-1])) ** 2
-        inputs = pd.DataFrame(np.vstack([start, np.column_stack([prices, squares])]))
-        return inputs.ewm(alpha=1 - self.decay, adjust=False).mean().to_numpy()[1:]
-
-
-@dataclass(frozen=True)
-class Drift:
-    """The cumulative-sum test, whose state is (lowest log price, highest log price, returns) since the last signal.
-
-    The upward sum is the distance from that low and the downward sum the distance from that high. A signal erases
-    the state, so the state that enters a segment only decides where its first signal falls: at one of the new highs
-    or lows before the signal that the segment raises by itself. The summary lists what each of those leads to.
-    """
-
-    limit: float
-
-    _START = (np.inf, -np.inf, -1)
-
-    def run(self, rows: pd.DataFrame, state: np.ndarray | None) -> pd.DataFrame:
-        low, high, returns = self._START if state is None else state
-        signals = list(self._signals(np.log(rows["avg_price"].to_numpy()), 0, low, high))
-        at, drift = np.array([signal[0] for signal in signals], int), np.array([signal[1] for signal in signals])
-        return rows.iloc[at][_IDENTITY].assign(
-            direction=np.where(drift > 0, "up", "down"),
-            drift=np.abs(drift),
-            records_since=np.diff(at, prepend=-1 - int(returns)),
-        )
-
-    def summarize(self, rows: pd.DataFrame) -> np.ndarray:
-        levels = np.log(rows["avg_price"].to_numpy())
-        last_signal_after: dict[int, int] = {}
-
-        def state_left(first_signal: int) -> list[float]:
-            chain = [first_signal]
-            for at, _ in self._signals(levels, first_signal, np.inf, -np.inf):
-                chain.append(last_signal_after.get(at, at))
-                if at in last_signal_after:
-                    break
-            last_signal_after.update(dict.fromkeys(chain, chain[-1]))
-            tail = levels[chain[-1] :]
-            return [tail.min(), tail.max(), len(tail) - 1]
-
-        own, _ = next(self._signals(levels, 0, np.inf, -np.inf), (None, None))
-        before = levels[:own]
-        extremes = np.stack([np.minimum.accumulate(before), np.maximum.accumulate(before)])
-        new_extremes = np.flatnonzero(np.diff(extremes, prepend=np.inf).any(axis=0))
-        otherwise = [0, levels.min(), levels.max(), len(levels)] if own is None else [1, *state_left(own)]
-        return np.ravel([otherwise, *([levels[at], *state_left(at)] for at in new_extremes)])
-
-    def advance(self, state: np.ndarray | None, summary: np.ndarray) -> np.ndarray:
-        low, high, returns = self._START if state is None else state
-        (signals_by_itself, *own_state), *extremes = summary.reshape(-1, 4)
-        for level, *state_left in extremes:
-            if max(level - low, high - level) >= self.limit:
-                return np.array(state_left)
-        if signals_by_itself:
-            return np.array(own_state)
-        return np.array([min(low, own_state[0]), max(high, own_state[1]), returns + own_state[2]])
-
-    def _signals(self, levels: np.ndarray, start: int, low: float, high: float) -> Iterator[tuple[int, float]]:
-        """The position and signed drift of each signal, found by looking ever further ahead."""
-        reach = 64
-        while start < len(levels):
-            ahead = levels[start : start + reach]
-            lows, highs = np.minimum(np.minimum.accumulate(ahead), low), np.maximum(np.maximum.accumulate(ahead), high)
-            up, down = ahead - lows, highs - ahead
-            at = int((np.maximum(up, down) >= self.limit).argmax())
-            if max(up[at], down[at]) >= self.limit:
-                yield start + at, up[at] if up[at] >= self.limit else -down[at]
-                start, low, high, reach = start + at + 1, ahead[at], ahead[at], 64
-            else:
-                start, low, high, reach = start + reach, lows[-1], highs[-1], reach * 2

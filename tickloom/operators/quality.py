@@ -1,23 +1,15 @@
-"""Find bad trades, and prices that bad trades cannot move."""
+"""Find bad trades: rows that fail basic checks, and misprinted prices."""
 
 from functools import reduce
 from operator import or_
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, HOUR, MINUTE, floor_div, floor_to, utc_day_of
+from tickloom.functions.clock import DAY, MINUTE, floor_div, floor_to, utc_day_of
 from tickloom.functions.columns import is_finite, percent_change
 from tickloom.operators.cleaning import usable_trades
 from tickloom.operators.medians import with_median_price
-from tickloom.operators.reuse import materialize
-from tickloom.operators.series import Series
-
-# The share of the mean by which a price may always differ from it, so that rounding never clips equal prices.
-_CLIP_SLACK = 1e-9
-_CLIP_COLUMNS = ["trade_count", "kept_count", "rounds", "clipped_mean"]
 
 
 def quality_profile(trades: DataFrame, instruments: DataFrame, clock_slack_ms: int = DAY) -> DataFrame:
@@ -65,78 +57,3 @@ def judge_ticks(trades: DataFrame, max_deviation_pct: float = 5.0, min_trades: i
     return with_median_price(minutes, ["minute_ms", "symbol"]).select(
         *trades.columns, "median_price", deviation.alias("deviation_percent"), is_bad.alias("is_bad_tick")
     )
-
-
-def clipped_means(trades: DataFrame, sigmas: float = 3.0) -> DataFrame:
-    """Each symbol's hourly mean price after removing, again and again, all prices over ``sigmas`` from the mean.
-
-    An ordinary hour is settled inside one task. An hour too crowded for that is settled by repeated aggregation.
-    """
-    if not sigmas >= 1:
-        raise ValueError(f"clipping at under one standard deviation could remove every price, got {sigmas!r}")
-    keys = ["hour_ms", "symbol"]
-    hours = Series.of(usable_trades(trades).withColumn("hour_ms", floor_to("trade_ms", HOUR)), keys, ["record_id"])
-
-    @F.arrow_udf("trade_count bigint, kept_count bigint, rounds int, clipped_mean double")
-    def clip(prices: pa.Array) -> pa.Array:
-        return _clip_lists(prices, sigmas)
-
-    settled = [hours.short_rows.groupBy(keys).agg(clip(F.collect_list("price")).alias("clip")).select(*keys, "clip.*")]
-    if hours.is_cut:
-        settled += _clip_crowded(hours.long_rows, keys, sigmas)
-    return reduce(DataFrame.union, (part.select("symbol", "hour_ms", *_CLIP_COLUMNS) for part in settled))
-
-
-def _clip_lists(lists: pa.ListArray, sigmas: float) -> pa.StructArray:
-    """Clip a batch of price lists together; a list leaves the loop with the first pass that spares all its prices."""
-    total = lists.value_lengths().to_numpy().astype(np.int64)
-    prices, group = lists.flatten().to_numpy(), np.repeat(np.arange(len(total)), total)
-    kept, passes, mean = total.copy(), np.zeros(len(total), np.int32), np.zeros(len(total))
-    active = np.ones(len(total), bool)
-    while len(prices):
-        mean[active] = (np.bincount(group, prices, len(total)) / kept)[active]
-        distance = np.abs(prices - mean[group])
-        deviation = np.sqrt(np.bincount(group, distance**2, len(total)) / np.maximum(kept - 1, 1))
-        outside = distance > (sigmas * deviation + _CLIP_SLACK * np.abs(mean))[group]
-        removed = np.bincount(group[outside], minlength=len(total))
-        active = removed > 0
-        kept -= removed
-        passes += active
-        stays = active[group] & ~outside
-        prices, group = prices[stays], group[stays]
-    return pa.StructArray.from_arrays([total, kept, passes, mean], _CLIP_COLUMNS)
-
-
-def _clip_crowded(rows: DataFrame, keys: list[str], sigmas: float) -> list[DataFrame]:
-    """Clip by passes over the counts per price, and return the groups that each pass settles.
-
-    What remains of a group is always a price interval, so a pass only hands on one row per group. Those rows are
-    broadcast: only a bounded number of series is ever cut.
-    """
-    levels = materialize(rows.groupBy(*keys, "price").count())
-    price, mean, reach = F.col("price"), F.col("clipped_mean"), F.col("reach")
-    has_outliers = F.greatest(mean - F.col("low"), F.col("high") - mean) > reach
-    remaining, settled = levels.withColumn("trade_count", F.lit(None).cast("long")), []
-    while True:
-        centres = remaining.groupBy(keys).agg((F.sum(price * F.col("count")) / F.sum("count")).alias("clipped_mean"))
-        variance = F.sum((price - mean) ** 2 * F.col("count")) / F.greatest(F.sum("count") - 1, F.lit(1))
-        groups = materialize(
-            remaining.join(F.broadcast(centres), keys)
-            .groupBy(*keys, mean)
-            .agg(
-                F.coalesce(F.max("trade_count"), F.sum("count")).alias("trade_count"),
-                F.sum("count").alias("kept_count"),
-                F.min(price).alias("low"),
-                F.max(price).alias("high"),
-                (sigmas * F.sqrt(variance) + _CLIP_SLACK * F.abs(mean)).alias("reach"),
-            )
-        )
-        settled.append(groups.where(~has_outliers).withColumn("rounds", F.lit(len(settled))))
-        unsettled = groups.where(has_outliers)
-        if unsettled.isEmpty():
-            return settled
-        remaining = (
-            levels.join(F.broadcast(unsettled), keys)
-            .where(price.between(F.col("low"), F.col("high")) & (F.abs(price - mean) <= reach))
-            .select(*levels.columns, "trade_count")
-        )

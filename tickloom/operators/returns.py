@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, MINUTE, floor_div, floor_to, utc_day
-from tickloom.functions.columns import last_by
-from tickloom.operators.cleaning import RECORD_ORDER, in_basket, positive_records
+from tickloom.operators.cleaning import in_basket, order_within, positive_records
 from tickloom.operators.reuse import materialize
 from tickloom.operators.series import Series, running_sum, with_previous
 
@@ -21,7 +20,7 @@ def closes(archive: DataFrame, span_ms: int) -> DataFrame:
     return (
         positive_records(archive)
         .groupBy(floor_to("bucket_ms", span_ms).alias("span_ms"), "symbol")
-        .agg(last_by("avg_price", RECORD_ORDER).alias("close"))
+        .agg(F.max_by("avg_price", order_within(archive, "bucket_ms", span_ms)).alias("close"))
     )
 
 
@@ -82,7 +81,7 @@ def basket_index(archive: DataFrame, instruments: DataFrame, base_level: float =
     A member joins the hour after its first close. One that does not trade in an hour keeps its price, so only the
     closes that exist are needed and no grid of members and hours is built.
     """
-    member_closes = closes(in_basket(archive, instruments), HOUR)
+    member_closes = in_basket(closes(archive, HOUR), instruments)
     hours = materialize(
         with_previous(member_closes, ["symbol"], "span_ms", _HOURLY_BLOCK, last_close="close")
         .groupBy(F.lit("basket").alias("index"), F.col("span_ms").alias("hour_ms"))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, floor_to
-from tickloom.functions.columns import last_by, percent_change
-from tickloom.operators.cleaning import TRADE_ORDER, positive_trades, with_trade_day
+from tickloom.functions.columns import percent_change
+from tickloom.operators.cleaning import order_within, positive_trades, with_trade_day
 from tickloom.operators.reuse import lookup_side, materialize
 from tickloom.operators.series import Series, latest
 from tickloom.settings import WINDOW_SECONDS, window_millis
@@ -21,12 +21,12 @@ _PAIR = ["base_asset", "quote_asset"]
 
 def venue_spreads(trades: DataFrame, instruments: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """The cheapest and dearest venue, by last price, of each pair and window in which several venues traded it."""
-    price = F.col("price")
+    price, window_ms = F.col("price"), window_millis(window_seconds)
     return (
         positive_trades(trades)
         .join(instruments.select("symbol", "venue", *_PAIR).dropna(), "symbol")
-        .groupBy(floor_to("trade_ms", window_millis(window_seconds)).alias("bucket_ms"), *_PAIR, "venue")
-        .agg(last_by("price", TRADE_ORDER).alias("price"))
+        .groupBy(floor_to("trade_ms", window_ms).alias("bucket_ms"), *_PAIR, "venue")
+        .agg(F.max_by(price, order_within(trades, "trade_ms", window_ms)).alias("price"))
         .groupBy("bucket_ms", *_PAIR)
         .agg(
             F.count("*").alias("venue_count"),
@@ -94,7 +94,7 @@ def asset_prices(trades: DataFrame, instruments: DataFrame, cash_asset: str) ->
     links = materialize(
         with_trade_day(positive_trades(trades))
         .groupBy("trade_day", "symbol")
-        .agg(last_by("price", TRADE_ORDER).alias("price"), F.count("*").alias("trades"))
+        .agg(F.max_by("price", order_within(trades, "trade_ms", DAY)).alias("price"), F.count("*").alias("trades"))
         .join(pairs, "symbol")
         .select("trade_day", "symbol", "price", "trades", directions.alias("asset", "nearer", "is_base"))
     )

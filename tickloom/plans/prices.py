@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.intake import filter_bad_ticks, quarantined
-from tickloom.operators import bars, quality, trade_stats
+from tickloom.operators import bars, clipping, lookback, quality
 from tickloom.operators.cleaning import in_basket, usable_trades
 from tickloom.plans import clauses as sql
 from tickloom.sources.folders import work_folder
@@ -58,7 +58,7 @@ QUALIFY count(*) OVER minute >= 5 AND median_price > 0 AND deviation_percent > 5
 
 def clipped_mean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly price per symbol that misprints cannot move."""
-    return quality.clipped_means(read_table(spark, data_dir, "trades"))
+    return clipping.clipped_means(read_table(spark, data_dir, "trades"))
 
 
 CLIPPED_MEAN_PRICES_SQL = f"""
@@ -136,7 +136,7 @@ FROM positive WINDOW day AS (PARTITION BY symbol, {sql.floor_to("trade_ms", 8640
 
 def trade_level_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades at least 2 percent from the low or high of their symbol's preceding 30 seconds."""
-    return trade_stats.fast_moves(read_table(spark, data_dir, "trades"))
+    return lookback.fast_moves(read_table(spark, data_dir, "trades"))
 
 
 TRADE_LEVEL_SPIKES_SQL = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import indicators
+from tickloom.operators import drift, indicators, smoothing
 from tickloom.plans import clauses as sql
 from tickloom.sources.tables import read_table
 
@@ -72,9 +72,9 @@ FROM (SELECT DISTINCT symbol FROM priced) s LEFT JOIN troughs t ON t.symbol = s.
 
 def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exponentially weighted price and volatility at every archived window."""
-    return indicators.smoothed_volatility(read_table(spark, data_dir, "window_archive"))
+    return smoothing.smoothed_volatility(read_table(spark, data_dir, "window_archive"))
 
 
 def cusum_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slow drifts that add up to 5 percent even though no single window spikes."""
-    return indicators.drift_signals(read_table(spark, data_dir, "window_archive"))
+    return drift.drift_signals(read_table(spark, data_dir, "window_archive"))
