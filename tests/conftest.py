@@ -4,9 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support.huge import huge_data_paths
 from tests.support.odd_market import write_odd_market
-from tickloom.operators.reuse import BROADCAST_BYTES
-from tickloom.operators.series import SEGMENT_ROWS
 from tickloom.session import build_session
 
 # The time zone is far from UTC on purpose: no result may depend on it.
@@ -37,15 +36,9 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small data take the paths of huge data: series are cut into segments and no lookup is broadcast."""
-    monkeypatch.setattr("tickloom.operators.series.shuffle_partitions", lambda _: 10_000)
-    limits = {SEGMENT_ROWS: "16", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in limits.items():
-        spark.conf.set(key, value)
-    yield
-    for key in limits:
-        spark.conf.unset(key)
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    with huge_data_paths(spark):
+        yield
 
 
 @pytest.fixture(params=["sample", "odd-as-if-huge"])

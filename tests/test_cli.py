@@ -7,14 +7,98 @@ import pytest
 from tests.support import plain
 from tests.support.comparing import assert_rows
 from tests.support.tables import stored_rows
+from tests.support.wire import frame
 from tickloom import cli
 from tickloom.sources.store import Table
+from tickloom.sources.streams import KafkaTopic
+from tickloom.streaming.feed import LiveSystem
+from tickloom.streaming.job import StreamJob
 
 
 def run(line):
     cli.main(shlex.split(line))
 
 
+def inputs(data_dir, tables):
+    return " ".join(f"--{table.replace('_', '-')} {data_dir}/{table}.parquet" for table in tables.split())
+
+
+def call_of(line):
+    return cli.Call(cli.build_parser().parse_args(shlex.split(line)))
+
+
+def test_queries_are_listed_with_their_purpose(capsys):
+    run("queries")
+    assert "One-minute candles." in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "command, tables",
+    [
+        ("ingest-feed", "feed_messages"),
+        ("land-trades", "trade_log wire_schemas"),
+        ("filter-ticks", "trades"),
+        ("replay-feed", "feed_messages"),
+        ("merge-load --load-id first", "trades"),
+        ("sketch-load --load-id first", "trades"),
+        ("compact-archive --cutoff 2025-03-01", "window_archive"),
+        ("daily-report", "window_archive"),
+        ("refresh-report", "window_archive"),
+        ("export-trades --partitions 3", "trades"),
+        ("export-outputs", "window_archive"),
+    ],
+)
+def test_batch_commands_write_their_tables(spark, odd_dir, tmp_path, command, tables):
+    run(f"{command} {inputs(odd_dir, tables)} --output {tmp_path}")
+    written = [Table(spark, str(versions.parent)) for versions in tmp_path.glob("**/versions")]
+    assert written and not any(table.read().isEmpty() for table in written)
+
+
+def test_a_backfill_takes_the_day_and_the_threshold(spark, odd_dir, tmp_path):
+    run(f"build-alerts {inputs(odd_dir, 'trades')} --output {tmp_path}")
+    run(f"backfill-alerts --output {tmp_path} --day 2025-03-08 --threshold-pct 3")
+    changed = Table(spark, f"{tmp_path}/alerts").read().where("threshold_pct <> 2")
+    assert_rows(changed.selectExpr("string(day)", "threshold_pct").distinct(), [("2025-03-08", 3.0)])
+
+
+@pytest.mark.parametrize(
+    "command, tables",
+    [
+        ("detect-topic --start 2025-03-09T00:00:10", "trade_log wire_schemas"),
+        ("detect-warm", "trades window_archive"),
+        ("detect-on-clock", "trades"),
+        ("live-system", "feed_messages instruments"),
+        ("land-outputs", "output_log wire_schemas"),
+        ("notify", "trades instruments"),
+        ("watch-reactions", "trades instruments"),
+        ("watch-silence", "trades"),
+        ("event-windows", "trades"),
+        ("sliding-windows --slide-seconds 5", "trades"),
+        ("dedup-trades", "trades"),
+        ("ticker-board", "trades"),
+    ],
+)
+def test_stream_commands_build_their_jobs(spark, odd_dir, tmp_path, command, tables):
+    call = call_of(f"{command} {inputs(odd_dir, tables)} --output {tmp_path}/out --checkpoint {tmp_path}/state")
+    assert isinstance(call.options.function(call), StreamJob | LiveSystem)
+
+
+def test_recorded_lines_are_published_with_the_given_schema_ids(spark, tmp_path):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines/first.txt").write_text('{"type":"ping"}\n{"type":"trade","data":[{"s":"A","p":1,"v":2,"t":3}]}')
+    run(
+        f"publish-feed --feed-messages text:{tmp_path}/lines --schema-ids 11 12 13 14 --mode catch-up"
+        f" --output {tmp_path}/out --checkpoint {tmp_path}/state"
+    )
+    records = spark.read.parquet(f"{tmp_path}/out/published").select("record_key", "record_value")
+    assert_rows(records, [(frame(12, "A"), frame(11, "A", 1.0, 2.0, 3))])
+
+
+def test_a_kafka_location_names_servers_and_topic():
+    call = call_of("publish-feed --feed-messages kafka://a:1,b:2/raw --batch-limit 500 --output out --checkpoint state")
+    assert call.source("feed_messages") == KafkaTopic("a:1,b:2", "raw", "feed_messages", batch_limit=500)
+
+
 def test_a_ready_made_query_can_be_saved(spark, odd_dir, tmp_path):
     run(f"query --name price_aggregates --data-dir {odd_dir} --save-to {tmp_path}")
     assert_rows(Table(spark, str(tmp_path)).read(), plain.arrival_windows(stored_rows(odd_dir, "trades")))

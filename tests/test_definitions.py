@@ -1,13 +1,34 @@
 """Every query that has a definition in SQL returns what that SQL says."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from tests.support.comparing import assert_matches_sql
+from tests.support.huge import huge_data_paths
 from tickloom.plans.catalog import definition, named_queries
+from tickloom.streaming.state import state_defaults
 
 DEFINED = [query for query in named_queries().values() if definition(query)]
 
 
+@pytest.fixture(scope="module", params=["sample", "odd-as-if-huge"])
+def comparisons(request, spark):
+    """A small query leaves most cores idle, so those selected for this run are compared side by side."""
+    is_sample = request.param == "sample"
+    data_dir = request.getfixturevalue("sample_dir" if is_sample else "odd_dir")
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), definition(query), data_dir)
+
+    with nullcontext() if is_sample else huge_data_paths(spark), state_defaults(spark), ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", DEFINED)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), definition(query), data_dir)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -91,6 +92,14 @@ def state_rows(spark, locations, table):
         return spark.read.format("statestore").load(f"{locations.checkpoint}/{table}").count()
 
 
+def lose_last_commit(job, table):
+    """Leave a query as if it had been stopped just before it could note its last batch as done."""
+    checkpoint = Path(job.locations.checkpoint, table)
+    last = max(int(file.name) for file in checkpoint.glob("offsets/[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+
+
 def test_publisher(spark, sample_dir):
     assert_rows(streams.feed_publish_stream(spark, sample_dir), published_frames(sample_dir))
 
@@ -235,13 +244,12 @@ def test_dedup_resumes_and_remembers_only_the_last_hour(spark, interrupted, odd_
     assert state_rows(spark, locations, "clean_trades") == sum(time >= max(times) - HOUR - MINUTE for time in times)
 
 
-def test_the_board_survives_compaction_and_a_replayed_batch(interrupted, odd_dir, tmp_path):
-    def lose_last_commit(job):
+def test_the_board_survives_compaction_and_a_replayed_batch(interrupted, odd_dir):
+    def compact_and_crash(job):
         ticker.compact_board(job)
-        for file in (tmp_path / "job/checkpoint/board/commits").glob("*1*"):
-            file.unlink()
+        lose_last_commit(job, "board")
 
-    job = interrupted("trades", ticker.ticker_job, between=lose_last_commit)
+    job = interrupted("trades", ticker.ticker_job, between=compact_and_crash)
     assert_matches_sql(ticker.read_board(job), streams.STREAM_TICKER_UPSERT_SQL, odd_dir)
 
 
@@ -267,5 +275,6 @@ def test_the_wall_clock_closes_windows_without_a_further_trade(spark, tmp_path,
     for prices in ([99.0, 101.0, math.nan], [110.0]):
         inbox.deliver([trade(0, "A", price, 0) for price in prices])
         job = wall_clock.run_until_quiet(wall_clock.wall_clock_job(spark, inbox.source, locations, settings), 1)
+        lose_last_commit(job, "price_aggregates")
     assert_rows(job.read("price_aggregates").select("avg_price", "trade_count"), [(100.0, 2), (110.0, 1)])
     assert_rows(job.read("alerts").select("change_percent"), [(10.0,)])

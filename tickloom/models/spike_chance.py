@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, epoch_micros
+from tickloom.functions.clock import DAY, MINUTE, epoch_micros
 from tickloom.models.saved import Evaluation, LinearModel
 from tickloom.operators.cleaning import positive_records
 from tickloom.operators.indicators import symbol_histories
@@ -17,7 +17,11 @@ from tickloom.operators.reuse import materialize
 from tickloom.operators.spikes import change_percent, is_spike
 from tickloom.settings import THRESHOLD_PCT
 
-FEATURES = ["last_move", "recent_move", "usual_move", "spike_share", "recent_gap", "usual_gap", "range", "trades"]
+FEATURES = [
+    *("last_move", "recent_move", "usual_move", "spike_share"),
+    *("last_gap", "recent_gap", "usual_gap"),
+    *("range", "trades", "day_sine", "day_cosine"),
+]
 
 _RECENT, _USUAL = 5, 40
 
@@ -37,15 +41,19 @@ def examples(archive: DataFrame, threshold_pct: float = THRESHOLD_PCT) -> DataFr
         )
         recent, usual = window.rowsBetween(1 - _RECENT, 0), window.rowsBetween(1 - _USUAL, 0)
         move = F.when(F.col("prev_avg_price").isNotNull(), F.col("move"))
+        time_of_day = F.pmod("bucket_ms", F.lit(DAY)) / DAY * math.tau
         features = {
             "last_move": move,
             "recent_move": F.avg(move).over(recent),
             "usual_move": F.avg(move).over(usual),
             "spike_share": F.sqrt(F.avg(F.col("spiked").cast("double")).over(usual)),
+            "last_gap": F.col("gap"),
             "recent_gap": F.avg("gap").over(recent),
             "usual_gap": F.avg("gap").over(usual),
             "range": F.log(F.least(F.abs(F.col("max_price") - F.col("min_price")) / price, F.lit(1.0)) + 1e-4),
             "trades": F.log("trade_count"),
+            "day_sine": F.sin(time_of_day),
+            "day_cosine": F.cos(time_of_day),
         }
         known = (F.coalesce(features[name], F.lit(0.0)).alias(name) for name in FEATURES)
         described = steps.withColumn("own", F.struct("record_id", "bucket_ms", *known))

@@ -1,15 +1,18 @@
 """Price series cut from single trades: candles, a regular grid, volume bars and the running average price."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, floor_div, floor_to
+from tickloom.functions.clock import DAY, MINUTE, floor_div, floor_to
 from tickloom.operators.cleaning import TRADE_ORDER, order_within, positive_trades, with_trade_day
-from tickloom.operators.series import Series, running_count, running_sum, series_sum
+from tickloom.operators.reuse import lookup_side, materialize
+from tickloom.operators.series import Series, running_count, running_sum
 from tickloom.operators.windows import price_aggregates
 from tickloom.settings import window_millis
 
 _LARGEST_VOLUME = 1e15
+# Four digits short of the widest decimal, so that adding and multiplying sums never rounds them.
+_VOLUME_SUM = "decimal(34, 8)"
 
 
 def candles(trades: DataFrame, seconds: int = 60) -> DataFrame:
@@ -56,29 +59,57 @@ def price_grid(trades: DataFrame, seconds: int = 300) -> DataFrame:
 def equal_volume_bars(trades: DataFrame, bars: int = 50) -> DataFrame:
     """Cut each symbol's UTC day into ``bars`` parts of equal volume. Trades are not split, so some may be empty.
 
+    Most minutes fall into one bar as a whole, so only the trades of minutes in which a bar ends are put in order.
     Volumes are added as decimals of eight places. A trade's bar therefore does not depend on the order of adding.
     """
     if not 0 < bars < 1000:
         raise ValueError(f"a day can have 1 to 999 bars, got {bars}")
+    size, before, keys = F.col("size"), F.col("before"), ["minute", "symbol", "trade_day"]
     sized = (
         with_trade_day(positive_trades(trades))
         .where(F.col("volume") <= _LARGEST_VOLUME)
-        .withColumn("size", F.col("volume").try_cast("decimal(24, 8)"))
-        .where((F.col("volume") > 1e-8) | (F.col("size") > 0))
+        .withColumns({"size": F.col("volume").try_cast("decimal(24, 8)"), "minute": floor_div("trade_ms", MINUTE)})
+        .where((F.col("volume") > 1e-8) | (size > 0))
+        .select(*keys, *TRADE_ORDER, "price", size)
     )
-    bar_no = F.call_function("div", (F.col("so_far") - F.col("size")).cast("decimal(34, 8)") * bars, F.col("whole"))
-    return (
-        Series.of(sized, ["symbol", "trade_day"], TRADE_ORDER)
-        .fold(trade_no=running_count(), so_far=running_sum("size"), whole=series_sum("size"))
-        .rows.groupBy("symbol", "trade_day", bar_no.cast("int").alias("bar_no"))
-        .agg(
-            F.min("trade_ms").alias("window_start"),
-            F.max("trade_ms").alias("window_end"),
-            F.min_by("price", "trade_no").alias("open_price"),
-            F.max_by("price", "trade_no").alias("close_price"),
-            F.sum("size").cast("double").alias("total_volume"),
-            F.count("*").alias("trade_count"),
-        )
+    order = order_within(trades, "trade_ms", MINUTE)
+    measures = [
+        F.min("trade_ms").alias("window_start"),
+        F.max("trade_ms").alias("window_end"),
+        F.min_by("price", order).alias("open_price"),
+        F.max_by("price", order).alias("close_price"),
+        F.sum(size).alias("size"),
+        F.count("*").alias("trade_count"),
+    ]
+
+    def bar_after(volume: Column) -> Column:
+        return F.call_function("div", volume.cast(_VOLUME_SUM) * bars, F.col("whole")).cast("int")
+
+    day = Window.partitionBy("symbol", "trade_day")
+    so_far = F.sum(size).over(day.orderBy("minute")).cast(_VOLUME_SUM)
+    placement = {"before": so_far - size, "whole": F.sum(size).over(day)}
+    minutes = materialize(sized.groupBy(keys).agg(*measures).withColumns(placement))
+    is_split = (F.col("trade_count") > 1) & (bar_after(before) != bar_after(before + size))
+    split_trades = materialize(sized.join(lookup_side(minutes.where(is_split).select(*keys, *placement)), keys))
+    pieces = (
+        Series.of(split_trades, keys, TRADE_ORDER)
+        .fold(within_minute=running_sum(size))
+        .rows.groupBy(*keys, bar_after(before + F.col("within_minute") - size).alias("bar_no"))
+        .agg(*measures)
+    )
+    whole_minutes = minutes.where(~is_split).withColumn("bar_no", bar_after(before)).drop(*placement)
+    return _merge_into_bars(pieces.unionByName(whole_minutes))
+
+
+def _merge_into_bars(pieces: DataFrame) -> DataFrame:
+    """A bar has at most one piece per minute."""
+    return pieces.groupBy("symbol", "trade_day", "bar_no").agg(
+        F.min("window_start").alias("window_start"),
+        F.max("window_end").alias("window_end"),
+        F.min_by("open_price", "minute").alias("open_price"),
+        F.max_by("close_price", "minute").alias("close_price"),
+        F.sum("size").cast("double").alias("total_volume"),
+        F.sum("trade_count").alias("trade_count"),
     )
 
 

@@ -6,14 +6,13 @@ joins through a shuffle whose hot partitions it splits.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, HOUR, floor_to
+from tickloom.functions.clock import DAY, HOUR, MINUTE, floor_div, floor_to, utc_day
 from tickloom.functions.columns import percent_change
-from tickloom.operators.cleaning import order_within, positive_trades, with_trade_day
+from tickloom.operators.cleaning import TRADE_ORDER, order_within, positive_trades, with_trade_day
 from tickloom.operators.reuse import lookup_side, materialize
-from tickloom.operators.series import Series, latest
 from tickloom.settings import WINDOW_SECONDS, window_millis
 
 _PAIR = ["base_asset", "quote_asset"]
@@ -44,37 +43,32 @@ def venue_spreads(trades: DataFrame, instruments: DataFrame, window_seconds: int
 def cash_turnover(trades: DataFrame, instruments: DataFrame, cash_asset: str, max_rate_age_ms: int = HOUR) -> DataFrame:
     """Each symbol's daily turnover in cash, with every trade valued at the last cash price of its quote asset.
 
-    This is an as-of join without the join. Trades are merged per symbol and millisecond; those that set an asset's
-    rate and those that need it are ordered in one series, which carries the latest rate forward. Symbols that
-    neither set nor need a rate are merged per day straight away.
+    This is an as-of join without the join. Trades are merged per symbol and millisecond. Those that set an asset's
+    rate and those that need it then meet minute by minute, together with the rate that the minute opens with.
+    Symbols that neither set nor need a rate are merged per day straight away.
     """
-    in_cash = F.col("quote_asset") == cash_asset
-    quoted_in = instruments.select(F.col("quote_asset").alias("base_asset"), F.lit(True).alias("is_needed")).distinct()
-    rated_asset = F.when(~in_cash, F.col("quote_asset")).when(in_cash & F.col("is_needed"), F.col("base_asset"))
-    roles = instruments.join(quoted_in, "base_asset", "left").select(
-        "symbol", in_cash.alias("in_cash"), rated_asset.alias("asset")
-    )
-    is_timed = F.col("asset").isNotNull()
-    moment = F.when(is_timed, F.col("trade_ms")).otherwise(floor_to("trade_ms", DAY))
-    ticks = materialize(
-        with_trade_day(positive_trades(trades))
-        .join(lookup_side(roles), "symbol", "left")
-        .groupBy("symbol", "trade_day", "asset", "in_cash", moment.alias("trade_ms"))
+    roles = lookup_side(_rate_roles(instruments, cash_asset))
+    listed = with_trade_day(positive_trades(trades)).join(roles, "symbol", "left")
+    moment = F.when(F.col("asset").isNull(), floor_to("trade_ms", DAY)).otherwise(F.col("trade_ms"))
+    ticks = (
+        listed.groupBy("symbol", "asset", "in_cash", moment.alias("trade_ms"))
         .agg(
             F.count("*").alias("trades"),
             F.sum(F.col("price") * F.col("volume")).alias("turnover"),
             F.max_by("price", "record_id").alias("price"),
             F.max("record_id").alias("record_id"),
         )
-        .withColumns({"series": F.coalesce("asset", "symbol"), "needs_rate": is_timed & ~F.col("in_cash")})
+        .withColumn("minute", floor_div("trade_ms", MINUTE))
     )
-    offered = F.when(is_timed & F.col("in_cash"), F.struct("trade_ms", "price"))
-    is_fresh = F.col("needs_rate") & (F.col("rate.trade_ms") >= F.col("trade_ms") - max_rate_age_ms)
-    rate = F.when(F.col("in_cash"), 1.0).when(is_fresh, F.col("rate.price"))
+    openings = _opening_rates(listed, order_within(trades, "trade_ms", MINUTE), max_rate_age_ms)
+    so_far = Window.partitionBy("minute", F.coalesce("asset", "symbol")).orderBy("trade_ms")
+    is_fresh = F.col("asset").isNotNull() & (F.col("latest.trade_ms") >= F.col("trade_ms") - max_rate_age_ms)
+    rate = F.when(F.col("in_cash"), 1.0).when(is_fresh, F.col("latest.price"))
     return (
-        Series.of(ticks, ["series"], ["trade_ms", "needs_rate", "record_id"])
-        .fold(rate=latest(offered))
-        .rows.groupBy("symbol", "trade_day")
+        ticks.unionByName(openings, allowMissingColumns=True)
+        .withColumn("latest", F.max(F.when(_sets_rate(), F.struct(*TRADE_ORDER, "price"))).over(so_far))
+        .where(F.col("symbol").isNotNull())
+        .groupBy("symbol", utc_day("trade_ms").alias("trade_day"))
         .agg(
             F.sum("trades").alias("trade_count"),
             F.sum(F.when(rate.isNull(), F.col("trades")).otherwise(0)).alias("unpriced_trades"),
@@ -83,6 +77,34 @@ def cash_turnover(trades: DataFrame, instruments: DataFrame, cash_asset: str, ma
     )
 
 
+def _rate_roles(instruments: DataFrame, cash_asset: str) -> DataFrame:
+    """Whether each symbol is quoted ``in_cash``, and the ``asset`` whose rate it then sets or otherwise needs."""
+    in_cash = F.col("quote_asset") == cash_asset
+    quoted_in = instruments.select(F.col("quote_asset").alias("base_asset"), F.lit(True).alias("is_needed")).distinct()
+    asset = F.when(~in_cash, F.col("quote_asset")).when(in_cash & F.col("is_needed"), F.col("base_asset"))
+    roles = instruments.join(quoted_in, "base_asset", "left")
+    return roles.select("symbol", in_cash.alias("in_cash"), asset.alias("asset"))
+
+
+def _sets_rate() -> Column:
+    return F.col("in_cash") & F.col("asset").isNotNull()
+
+
+def _opening_rates(listed: DataFrame, order: Column, max_age_ms: int) -> DataFrame:
+    """Each minute's last rate per asset, addressed to the later minutes until it is replaced or too old."""
+    minute = F.col("minute")
+    next_rate = F.lead(minute).over(Window.partitionBy("asset", "trade_day").orderBy(minute))
+    return (
+        listed.where(_sets_rate())
+        .groupBy("asset", "in_cash", "trade_day", floor_div("trade_ms", MINUTE).alias("minute"))
+        .agg(F.max("trade_ms").alias("trade_ms"), F.max_by("price", order).alias("price"))
+        .withColumn("until", F.least(next_rate, floor_div(F.col("trade_ms") + max_age_ms, MINUTE)))
+        .where(F.col("until") > minute)
+        .withColumn("minute", F.explode(F.sequence(minute + 1, "until")))
+        .drop("trade_day", "until")
+    )
+
+
 def asset_prices(trades: DataFrame, instruments: DataFrame, cash_asset: str) -> DataFrame:
     """Each asset's closing price in cash per UTC day, through the shortest chain of pairs traded that day.
 

@@ -1,5 +1,6 @@
 """Aggregates and alerts on the cluster's own clock, for input that carries no trustworthy time."""
 
+import time
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -40,7 +41,8 @@ def run_until_quiet(job: StreamJob, window_seconds: int = WINDOW_SECONDS) -> Str
 
     queries = windows, alerts = job.start("250 milliseconds")
     try:
-        last_busy = 0.0
+        # The first batch may only repeat one that a stop cut short, so the start itself counts as busy.
+        last_busy = time.time() // window_seconds
         while not windows.awaitTermination(0.2):
             batches = windows.recentProgress
             busy = [window_of(batch.timestamp) for batch in batches if batch.sources[0].numInputRows]
