@@ -54,11 +54,14 @@ def test_batch_commands_write_their_tables(spark, odd_dir, tmp_path, command, ta
     assert written and not any(table.read().isEmpty() for table in written)
 
 
-def test_a_backfill_takes_the_day_and_the_threshold(spark, odd_dir, tmp_path):
+def test_a_backfill_takes_the_day_and_the_threshold(spark, odd_dir, tmp_path, capsys):
     run(f"build-alerts {inputs(odd_dir, 'trades')} --output {tmp_path}")
     run(f"backfill-alerts --output {tmp_path} --day 2025-03-08 --threshold-pct 3")
     changed = Table(spark, f"{tmp_path}/alerts").read().where("threshold_pct <> 2")
     assert_rows(changed.selectExpr("string(day)", "threshold_pct").distinct(), [("2025-03-08", 3.0)])
+    run(f"describe-table --output {tmp_path}/alerts")
+    (unused,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("unused"))
+    assert unused.endswith("day=2025-03-08")
 
 
 @pytest.mark.parametrize(

@@ -70,7 +70,7 @@ def test_a_sweep_over_no_trades_still_lists_every_setting(spark):
 def test_movers_tie_by_symbol_and_undefined_moves_rank_last(spark):
     days = {"up": [10.0, 15.0], "down": [10.0, 5.0], "from zero": [0.0, 2.0], "lone": [7.0]}
     records = [record(at, name, price, 0) for name, prices in days.items() for at, price in enumerate(prices)]
-    report = daily.daily_summary(daily.report_records(frame_of(spark, "window_archive", records * 2)))
+    report = daily.archive_summary(frame_of(spark, "window_archive", records * 2))
     assert_rows(
         report.select("symbol", "trade_day", "record_count", "volatility", "move_percent", "mover_rank"),
         [

@@ -256,6 +256,10 @@ def test_the_board_survives_compaction_and_a_replayed_batch(interrupted, odd_dir
 def test_silences_span_a_restart(interrupted, odd_dir):
     job = interrupted("trades", silence.silence_job)
     assert_matches_sql(silence.read_silences(job), streams.STREAM_SILENT_SYMBOLS_SQL, odd_dir)
+    silences = rows_of(silence.read_silences(job))
+    expected = [(row.symbol, "silent", row.last_seen_at, row.last_seen_at + 15 * MINUTE * 1000) for row in silences]
+    expected += [(row.symbol, "resumed", row.last_seen_at, row.resumed_at) for row in silences if row.resumed_at]
+    assert_rows(job.read("notices"), expected)
 
 
 def test_a_silence_is_noticed_before_the_symbol_trades_again(spark, tmp_path, locations):

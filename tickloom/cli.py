@@ -56,6 +56,7 @@ class Call:
         return self.source(name).snapshot(self.spark)
 
     def source(self, name: str) -> Source:
+        """The input that the option of a standard table's name points to."""
         given = vars(self.options)
         pace = {key: given[key] for key in ("batch_limit", "disorder_ms") if given.get(key) is not None}
         if given[name].startswith(_KAFKA):
@@ -90,6 +91,16 @@ def query(call: Call) -> Table | None:
     return Table(call.spark, call.options.save_to).replace(result) if call.options.save_to else result.show(truncate=40)
 
 
+@command("output")
+def describe_table(call: Call) -> Table:
+    """List the folders that make up a batch job's table, and those that it no longer uses."""
+    table = Table(call.spark, call.options.output)
+    for label, folders in (("current", table.folders), ("unused", table.unused_folders)):
+        for folder in folders:
+            print(label, folder)
+    return table
+
+
 @command("feed_messages", "output")
 def ingest_feed(call: Call) -> Table:
     """Load captured messages into the trades table."""
@@ -263,6 +274,12 @@ def ticker_board(call: Call) -> StreamJob:
     return ticker.ticker_job(call.spark, call.source("trades"), call.locations)
 
 
+@command("trades", "output", "checkpoint")
+def compact_board(call: Call) -> None:
+    """Store the live board's current rows, so that reading it stays cheap."""
+    ticker.compact_board(ticker_board(call))
+
+
 def start_position(text: str) -> alerts.StartPosition:
     return text if text in ("earliest", "latest") else datetime.fromisoformat(text)
 

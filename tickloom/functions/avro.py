@@ -37,7 +37,11 @@ def decode_bodies(
     reader = _BatchReader(bodies)
     known = np.isin(writer_ids, list(writers))
     reader.intact &= known
-    blank = {"string": np.column_stack([reader.position] * 2), "double": np.zeros(len(bodies)), "long": reader.end * 0}
+    blank = {
+        "string": np.column_stack([reader.position, reader.position]),
+        "double": np.zeros(len(bodies), np.float64),
+        "long": np.zeros(len(bodies), np.int64),
+    }
     values = {name: blank[kind].copy() for name, kind in wanted.items()}
     for writer_id in np.unique(writer_ids[known]):
         rows = np.flatnonzero(writer_ids == writer_id)
@@ -58,11 +62,12 @@ class _BatchReader:
         _, offsets, data = bodies.buffers()
         bounds = np.frombuffer(offsets, np.int64, len(bodies) + 1, bodies.offset * 8)
         self.data = np.append(np.frombuffer(data, np.uint8), np.zeros(8, np.uint8))
-        self.non_ascii_before = np.append(0, np.cumsum(self.data > 0x7F))
+        self.non_ascii_before = np.cumsum(np.append(False, self.data > 0x7F), dtype=np.uint32)
         self.position, self.end = bounds[:-1].copy(), bounds[1:]
         self.intact = np.ones(len(bodies), bool)
 
     def read(self, rows: np.ndarray, written: dict, wanted: str, into: np.ndarray) -> None:
+        """Store one value per row as the wanted type. A string is stored as its (start, stop) span."""
         kind = written["type"]
         if kind == "union":
             for branch_rows, branch in self._branches(rows, written):
@@ -78,6 +83,7 @@ class _BatchReader:
             into[rows] = self._long(rows)
 
     def skip(self, rows: np.ndarray, written: dict, depth: int = 0) -> None:
+        """Pass one value of any type, checking that it is complete."""
         kind = written["type"]
         rows = rows[self.intact[rows]]
         if not len(rows) or depth > _DEEPEST_NESTING:

@@ -4,13 +4,14 @@ Frames are written, and their headers read, by built-in functions. Only reading
 its layout depends on the schema that each record names.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.functions.avro import decode_bodies
+from tickloom.functions.batches import in_chunks
 from tickloom.functions.columns import ColumnOrName, as_column
 
 _MAGIC = b"\x00"
@@ -42,8 +43,11 @@ def decode_frame(frame: ColumnOrName, writers: Mapping[int, dict], wanted: Mappi
     """A struct of the wanted fields, read by the schema that each frame names; null if that is not possible."""
 
     @F.arrow_udf(", ".join(f"`{name}` {kind}" for name, kind in wanted.items()))
-    def avro_record(bodies: pa.Array, writer_ids: pa.Array) -> pa.Array:
-        return decode_bodies(bodies, writer_ids.fill_null(-1).to_numpy(), writers, wanted)
+    def avro_record(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # One record with a long array holds up all that are read with it, so fewer and larger chunks are faster.
+        for chunk in in_chunks(pa.record_batch(list(batch), ["body", "writer_id"]) for batch in batches):
+            writer_ids = chunk["writer_id"].fill_null(-1).to_numpy()
+            yield decode_bodies(chunk["body"].combine_chunks(), writer_ids, writers, wanted)
 
     # The mark keeps Spark from decoding a second time for a filter on the result.
     return avro_record.asNondeterministic()(F.substr(frame, F.lit(_HEADER_BYTES + 1)), frame_schema_id(frame))

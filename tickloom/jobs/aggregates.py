@@ -31,10 +31,12 @@ def by_day(windows: DataFrame) -> DataFrame:
 
 
 def aggregates_table(spark: SparkSession, location: str) -> Table:
+    """The table of window aggregates under a job's location."""
     return Table(spark, f"{location}/{AGGREGATES_TOPIC}", ["day"])
 
 
 def alerts_table(spark: SparkSession, location: str) -> Table:
+    """The table of alerts under a job's location."""
     return Table(spark, f"{location}/{ALERTS_TOPIC}", ["day"])
 
 

@@ -25,10 +25,12 @@ def section(is_accepted: Column) -> Column:
 
 
 def accepted(table: Table) -> DataFrame:
+    """The good rows of a table that one of these jobs keeps."""
     return table.read().where(F.col(_SECTION) == "accepted").drop(_SECTION)
 
 
 def quarantined(table: Table) -> DataFrame:
+    """The rows that one of these jobs set aside."""
     return table.read().where(F.col(_SECTION) == "quarantine").drop(_SECTION)
 
 

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, day_start, instant, utc_day
 from tickloom.operators.cleaning import usable_records
-from tickloom.operators.daily import daily_summary, report_records
+from tickloom.operators.daily import archive_summary
 from tickloom.operators.reuse import materialize
 from tickloom.sources.store import Table, partition_values
 
 
 def report_table(spark: SparkSession, location: str) -> Table:
+    """A report that is stored as CSV with a header."""
     return Table(spark, location, file_format="csv")
 
 
@@ -20,7 +21,7 @@ def in_report_order(summary: DataFrame) -> DataFrame:
 
 def write_daily_report(archive: DataFrame, location: str) -> Table:
     """Replace the CSV report by that of the archive, and print the latest top movers."""
-    report = in_report_order(daily_summary(report_records(archive)))
+    report = in_report_order(archive_summary(archive))
     table = report_table(archive.sparkSession, location).replace(report)
     print_summary(table)
     return table
@@ -57,7 +58,7 @@ def refresh_daily_report(archive: DataFrame, location: str) -> Table:
     in_range = F.col("bucket_ms").between(day_start(days[0]), day_start(days[-1]) + DAY - 1) if days else F.lit(False)
     reopened = records.where(in_range & F.col("trade_day").isin(days) & (F.unix_micros("stored_at") <= F.lit(until)))
     stored = [F.min("stored_at").alias("first_stored_at"), F.max("stored_at").alias("last_stored_at")]
-    summary = daily_summary(report_records(reopened, "stored_at"), *stored)
+    summary = archive_summary(reopened, *stored, reading=["stored_at"])
     return table.replace_partitions(summary, days, covered_until=until, covered_before=covered)
 
 

@@ -33,6 +33,7 @@ class NormalWindow(Saved):
     whitening: Sequence[Sequence[float]]
 
     def distance(self) -> Column:
+        """The Mahalanobis distance of a row of :func:`standardized_windows` from normal."""
         deviations = [F.col(f"{name}_z") - mean for name, mean in zip(FEATURES, self.means)]
         parts = [sum(deviation * weight for deviation, weight in zip(deviations, row)) for row in self.whitening]
         return F.sqrt(sum(part**2 for part in parts))

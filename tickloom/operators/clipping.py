@@ -1,4 +1,4 @@
-"""Reference prices that misprints cannot move, by iterated sigma clipping."""
+"""Hourly prices that misprints cannot move, by iterated sigma clipping."""
 
 from functools import reduce
 

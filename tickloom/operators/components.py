@@ -25,6 +25,7 @@ def component_leaders(links: DataFrame) -> DataFrame:
 
 
 def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Union-find over a task's edges, a batch at a time. It holds one row per node, however many edges pass."""
     stars = None
     for batch in batches:
         ends, nodes = pd.factorize(pd.concat([stars, batch]).to_numpy().ravel(), sort=True)

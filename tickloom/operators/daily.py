@@ -1,30 +1,30 @@
 """Daily reports over accumulated window aggregates. A window belongs to the UTC date of its bucket."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, floor_div, utc_day
-from tickloom.functions.columns import first_by, last_by, percent_change
-from tickloom.operators.cleaning import RECORD_ORDER, each_once, order_within, positive_records, usable_records
+from tickloom.functions.columns import ColumnOrName, percent_change
+from tickloom.operators.cleaning import each_once, order_within, positive_records, usable_records
 
 _REPORTED = ("avg_price", "min_price", "max_price", "total_volume", "trade_count")
 
 
-def report_records(archive: DataFrame, *columns: str) -> DataFrame:
-    """The archived records that a daily report covers, each once, with any further columns."""
-    return each_once(usable_records(archive), *_REPORTED, *columns)
+def archive_summary(archive: DataFrame, *extra: Column, reading: Sequence[str] = ()) -> DataFrame:
+    """The :func:`daily_summary` of the usable archived records, each once. ``reading`` names what ``extra`` needs."""
+    records = each_once(usable_records(archive), *_REPORTED, *reading)
+    return daily_summary(records, *extra, order=order_within(archive, "bucket_ms", DAY))
 
 
-def daily_summary(windows: DataFrame, *extra: Column) -> DataFrame:
+def daily_summary(windows: DataFrame, *extra: Column, order: ColumnOrName = "bucket_ms") -> DataFrame:
     """Volatility, price statistics and mover rank per symbol and day, with any further aggregates.
 
     ``volatility`` is the sample standard deviation of the window averages. ``avg_price`` weights them by their
     trades, which gives the mean of the trades themselves. ``move_percent`` runs from the day's first average to
     its last, and ``mover_rank`` orders the day's symbols by the size of that move.
-
-    The input is either :func:`report_records` or price aggregates with one row per symbol and bucket.
     """
-    order = [name for name in RECORD_ORDER if name in windows.columns]
     summary = windows.groupBy("symbol", utc_day("bucket_ms").alias("trade_day")).agg(
         F.count("*").alias("record_count"),
         F.sum("trade_count").alias("trade_count"),
@@ -33,7 +33,7 @@ def daily_summary(windows: DataFrame, *extra: Column) -> DataFrame:
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
         (F.sum(F.col("avg_price") * F.col("trade_count")) / F.sum("trade_count")).alias("avg_price"),
-        percent_change(first_by("avg_price", order), last_by("avg_price", order)).alias("move_percent"),
+        percent_change(F.min_by("avg_price", order), F.max_by("avg_price", order)).alias("move_percent"),
         *extra,
     )
     return summary.withColumn("mover_rank", _rank_by_move("trade_day"))

@@ -78,10 +78,12 @@ def is_trade() -> Column:
 
 
 def good_trades(elements: DataFrame) -> DataFrame:
+    """The trades among checked or forwarded elements."""
     return elements.where(is_trade()).drop("reason", "bad_field", "raw_text")
 
 
 def rejects(elements: DataFrame) -> DataFrame:
+    """The rejected messages and elements among checked or forwarded elements."""
     return elements.where(~is_trade()).drop(*_TRADE_COLUMNS.values())
 
 

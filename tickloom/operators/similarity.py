@@ -15,6 +15,7 @@ from tickloom.operators.reuse import materialize, spread
 
 _HOURS = DAY // HOUR
 _SHAPE_KEY = ["symbol", "trade_day"]
+_MATCH_SCHEMA = "symbol string, trade_day date, match_symbol string, match_day date, similarity double"
 _MOST_CELLS = 4096
 _TRIAL_SHAPES = 512
 _SCORES_AT_ONCE = 1 << 20
@@ -57,26 +58,11 @@ def similar_days(archive: DataFrame, top: int = 5, recall: float = 0.97, cell_sh
         F.ceil(F.count("*") / cell_shapes).alias("visitor_parts"),
     )
     visits = visits.join(F.broadcast(tiling), "cell")
-
-    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-        own_part = F.pmod(F.xxhash64(*_SHAPE_KEY), f"{own}s").alias(own)
-        other_parts = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
-        tile = ["cell", "resident_part", "visitor_part"]
-        # Fresh aliases let Spark tell apart the two sides, which come from the same rows.
-        carried = (F.col(name).alias(name) for name in [*_SHAPE_KEY, "shape", "cell"])
-        copies = rows.select(*carried, own_part, other_parts)
-        return spread(copies, *tile).groupBy(tile)
-
-    def match(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        visitor, resident, similarity = _best_matches(_matrix(visitors["shape"]), _matrix(residents["shape"]), top + 1)
-        names = visitors.select(_SHAPE_KEY).take(visitor).columns + residents.select(_SHAPE_KEY).take(resident).columns
-        return pa.table([*names, similarity], [*_SHAPE_KEY, "match_symbol", "match_day", "similarity"])
-
     by_similarity = Window.partitionBy(_SHAPE_KEY).orderBy(F.desc("similarity"), "match_symbol", "match_day")
     return (
-        tiled(visits, "visitor_part", "resident_part")
-        .cogroup(tiled(visits.where(is_resident), "resident_part", "visitor_part"))
-        .applyInArrow(match, "symbol string, trade_day date, match_symbol string, match_day date, similarity double")
+        _tiled(visits, "visitor_part", "resident_part")
+        .cogroup(_tiled(visits.where(is_resident), "resident_part", "visitor_part"))
+        .applyInArrow(lambda visitors, residents: _match_tile(visitors, residents, top + 1), _MATCH_SCHEMA)
         .where((F.col("symbol") != F.col("match_symbol")) | (F.col("trade_day") != F.col("match_day")))
         .withColumn("rank", F.row_number().over(by_similarity))
         .where(F.col("rank") <= top)
@@ -84,6 +70,22 @@ def similar_days(archive: DataFrame, top: int = 5, recall: float = 0.97, cell_sh
     )
 
 
+def _tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+    """Hash each row to one part of its own side of the cell, and copy it to meet every part of the other side."""
+    own_part = F.pmod(F.xxhash64(*_SHAPE_KEY), f"{own}s").alias(own)
+    other_parts = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+    tile = ["cell", "resident_part", "visitor_part"]
+    # Fresh aliases let Spark tell apart the two sides, which come from the same rows.
+    carried = (F.col(name).alias(name) for name in [*_SHAPE_KEY, "shape", "cell"])
+    return spread(rows.select(*carried, own_part, other_parts), *tile).groupBy(tile)
+
+
+def _match_tile(visitors: pa.Table, residents: pa.Table, top: int) -> pa.Table:
+    visitor, resident, similarity = _best_matches(_matrix(visitors["shape"]), _matrix(residents["shape"]), top)
+    names = visitors.select(_SHAPE_KEY).take(visitor).columns + residents.select(_SHAPE_KEY).take(resident).columns
+    return pa.table([*names, similarity], [*_SHAPE_KEY, "match_symbol", "match_day", "similarity"])
+
+
 def _nearest_cells(shapes: DataFrame, cell_count: int, top: int, recall: float) -> Column:
     """For each shape the cells to visit, its own first."""
     drawn = _matrix(shapes.orderBy(F.hash(*_SHAPE_KEY)).limit(cell_count + _TRIAL_SHAPES).toArrow()["shape"])

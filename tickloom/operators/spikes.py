@@ -26,6 +26,7 @@ def change_percent() -> Column:
 
 
 def is_spike(threshold_pct: float | Column) -> Column:
+    """Whether the move reaches the threshold; null where there is none to measure."""
     return change_percent() >= threshold_pct
 
 

@@ -22,6 +22,7 @@ def record_columns(topic: str) -> list[str]:
 
 
 def is_readable() -> Column:
+    """Whether a decoded record has its fields."""
     return F.col("frame_status") == READABLE
 
 

@@ -21,6 +21,7 @@ class Registry:
 
     @classmethod
     def load(cls, wire_schemas: DataFrame) -> "Registry":
+        """Read and parse the registered schemas, whose number is checked."""
         rows = wire_schemas.select("schema_id", "subject", "schema_text").take(_MOST_SCHEMAS + 1)
         if len(rows) > _MOST_SCHEMAS:
             raise ValueError(f"more than {_MOST_SCHEMAS} registered schemas; pass only the subjects in use")

@@ -57,6 +57,7 @@ class Table:
 
     @property
     def marks(self) -> Mapping[str, Any]:
+        """What jobs have noted about their progress, as of this version."""
         return self._state["marks"]
 
     @property
@@ -71,6 +72,7 @@ class Table:
         return [f"{self.location}/data/{folder}" for folder in self._written("write=*") if folder not in current]
 
     def read(self) -> DataFrame:
+        """The rows of this version. Later writes do not change them."""
         if not self.version:
             raise FileNotFoundError(f"no table has been written at {self.location}")
         schema = StructType.fromJson(self._state["schema"])
@@ -87,6 +89,7 @@ class Table:
         return self._commit(rows, [], marks)
 
     def append(self, rows: DataFrame, **marks: Any) -> "Table":
+        """Add the rows to those that the table holds."""
         return self._commit(rows, self._state["folders"], marks)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[Any], **marks: Any) -> "Table":

@@ -41,11 +41,11 @@ class FolderSource:
         return self._load(spark.read, self.location)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-        common, _, section = location.rstrip("/").partition("/section=")
-        if not section:
+        common, _, name = location.rstrip("/").rpartition("/")
+        if not name.startswith("section="):
             return reader.schema(self.schema).parquet(location)
         sections = reader.schema(f"{self.schema}, section string, day date").parquet(common)
-        return sections.where(F.col("section") == section).drop("section")
+        return sections.where(F.col("section") == name.removeprefix("section=")).drop("section")
 
 
 @dataclass(frozen=True)

@@ -28,10 +28,12 @@ class Locations:
 
     @classmethod
     def under(cls, folder: str) -> "Locations":
+        """Tables and progress side by side in one folder."""
         return cls(f"{folder}/tables", f"{folder}/checkpoint")
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "Locations":
+        """New locations in the shared folder, for a run that starts from nothing."""
         return cls.under(work_folder(spark, purpose))
 
 
@@ -54,6 +56,7 @@ class StreamJob:
         self._tables: dict[str, FolderSource] = {}
 
     def input(self) -> DataFrame:
+        """The job's source as a stream."""
         return self.source.stream(self.spark)
 
     def notes(self, name: str) -> Folder:

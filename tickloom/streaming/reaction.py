@@ -44,36 +44,42 @@ def reaction_job(
     job.write(JUDGED_WINDOWS, judged, day=utc_day("bucket_ms"))
 
     windows = job.follow(JUDGED_WINDOWS)
-    addressed_alerts = (
+    events = windows.unionByName(_addressed_alerts(windows, listings), allowMissingColumns=True)
+    spans = in_windows(
+        events.withColumn("clock", F.timestamp_millis("bucket_ms")),
+        job.closing_ticks(settings.window_ms, ahead_ms=horizon_ms),
+        window_ms=settings.window_ms + horizon_ms,
+        wait_ms=0,
+        slide_ms=settings.window_ms,
+    )
+    job.write(REACTIONS, _reactions(spans), day=utc_day("bucket_ms"))
+    return job
+
+
+def _addressed_alerts(windows: DataFrame, listings: DataFrame) -> DataFrame:
+    """One row per alert and other listing of its asset, which is the ``symbol``; the alert's own is ``alerting``."""
+    return (
         windows.where("is_alert")
         .join(listings, "symbol")
         .select("bucket_ms", "base_asset", F.col("symbol").alias("alerting"))
         .join(listings, "base_asset")
         .where(F.col("symbol") != F.col("alerting"))
     )
-    events = windows.unionByName(addressed_alerts, allowMissingColumns=True)
-    timed = events.withColumn("clock", F.timestamp_millis("bucket_ms"))
-    ticks = job.closing_ticks(settings.window_ms, ahead_ms=horizon_ms)
+
+
+def _reactions(spans: DataFrame) -> DataFrame:
+    """A span takes the alerts of its first window and the trading of all its other windows."""
     opens_span = F.col("bucket_ms") == F.unix_millis("window.start")
-    reactions = (
-        in_windows(timed, ticks, settings.window_ms + horizon_ms, wait_ms=0, slide_ms=settings.window_ms)
-        .where(opens_span == F.col("alerting").isNotNull())
+    trading = {
+        "trade_count": F.sum("trade_count"),
+        "total_volume": F.sum("total_volume"),
+        "avg_price": F.sum(F.col("avg_price") * F.col("trade_count")) / F.sum("trade_count"),
+    }
+    return (
+        spans.where(opens_span == F.col("alerting").isNotNull())
         .groupBy("window", F.col("symbol").alias("related_symbol"))
-        .agg(
-            F.collect_list("alerting").alias("alerting"),
-            F.sum("trade_count").alias("trade_count"),
-            F.sum("total_volume").alias("total_volume"),
-            (F.sum(F.col("avg_price") * F.col("trade_count")) / F.sum("trade_count")).alias("avg_price"),
-        )
+        .agg(F.collect_list("alerting").alias("alerting"), *(value.alias(name) for name, value in trading.items()))
         .where(F.col("trade_count") > 0)
-        .select(
-            F.explode("alerting").alias("symbol"),
-            F.unix_millis("window.start").alias("bucket_ms"),
-            "related_symbol",
-            "trade_count",
-            "total_volume",
-            "avg_price",
-        )
+        .withColumn("bucket_ms", F.unix_millis("window.start"))
+        .select(F.explode("alerting").alias("symbol"), "bucket_ms", "related_symbol", *trading)
     )
-    job.write(REACTIONS, reactions, day=utc_day("bucket_ms"))
-    return job

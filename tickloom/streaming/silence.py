@@ -23,65 +23,75 @@ def silence_job(spark: SparkSession, source: Source, locations: Locations, limit
     """Write a ``silent`` notice when a symbol has not traded for over ``limit_ms``, and ``resumed`` when it does.
 
     Trades are first reduced to each symbol's first and last arrival per minute, in ``activity``. Time is that of
-    the stream, so other symbols' trades set off the notice. A silence that begins and ends within one batch gets
-    its ``resumed`` notice only.
+    the stream, so other symbols' trades set off the notice.
     """
     if limit_ms <= 0:
         raise ValueError(f"the limit must be positive, got {limit_ms}")
     job = StreamJob(spark, source, locations)
-    span_ms = min(MINUTE, limit_ms)
+    job.pin(limit_ms=limit_ms)
+    job.write(ACTIVITY, _activity(job, min(MINUTE, limit_ms)), day=utc_day(floor_div("last_us", 1000)))
+    job.write(NOTICES, _notices(job.follow(ACTIVITY), limit_ms * 1000))
+    return job
+
+
+def read_silences(job: StreamJob, limit_ms: int = SILENCE_MS) -> DataFrame:
+    """One row per silence. Those that still last have no ``resumed_at`` and are measured to the latest arrival."""
+    ended = job.read(NOTICES).where(F.col("notice") == "resumed").withColumnRenamed("effective_at", "resumed_at")
+    activity = job.read(ACTIVITY)
+    lasting = activity.groupBy("symbol").agg(F.timestamp_micros(F.max("last_us")).alias("last_seen_at"))
+    stream_end = activity.agg(F.max("last_us")).scalar()
+    gap = F.coalesce(F.unix_micros("resumed_at"), stream_end) - F.unix_micros("last_seen_at")
+    return (
+        ended.unionByName(lasting, allowMissingColumns=True)
+        .withColumn("gap_us", gap)
+        .where(F.col("gap_us") > limit_ms * 1000)
+        .select("symbol", "last_seen_at", "resumed_at", floor_div("gap_us", 1000).alias("silence_ms"))
+    )
+
+
+def _activity(job: StreamJob, span_ms: int) -> DataFrame:
+    """Each symbol's first and last arrival per span. Spans are too short to hide a silence."""
+    wait_ms = job.source.disorder_ms
     arrivals = usable_trades(job.input()).select(
         "symbol", F.col("arrived_at").alias("clock"), F.unix_micros("arrived_at").alias("micros")
     )
-    activity = (
-        in_windows(arrivals, job.closing_ticks(span_ms, source.disorder_ms), span_ms, source.disorder_ms)
+    return (
+        in_windows(arrivals, job.closing_ticks(span_ms, wait_ms), span_ms, wait_ms)
         .groupBy("window", "symbol")
         .agg(F.min("micros").alias("first_us"), F.max("micros").alias("last_us"))
         .where(F.col("last_us").isNotNull())
         .drop("window")
     )
-    job.write(ACTIVITY, activity, day=utc_day(floor_div("last_us", 1000)))
+
+
+def _notices(activity: DataFrame, limit_us: int) -> DataFrame:
+    """A timeout reports a silence that lasts. One that is already over when its batch runs is reported then."""
 
     def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (last_seen,) = state.getOption or (None,)
+        last_seen, is_reported = state.getOption or (None, False)
         notices = []
         if state.hasTimedOut:
-            notices.append(("silent", last_seen, state.getCurrentWatermarkMs() * 1000))
+            notices.append(("silent", last_seen, last_seen + limit_us))
         else:
             spans = (span for batch in batches for span in zip(batch["first_us"].tolist(), batch["last_us"].tolist()))
             for first, last in sorted(spans):
-                if last_seen is not None and first - last_seen > limit_ms * 1000:
+                if last_seen is not None and first - last_seen > limit_us:
+                    if not is_reported:
+                        notices.append(("silent", last_seen, last_seen + limit_us))
                     notices.append(("resumed", last_seen, first))
-                last_seen = last
-            state.update((last_seen,))
-            state.setTimeoutTimestamp(max(last_seen // 1000 + limit_ms, state.getCurrentWatermarkMs()))
+                last_seen, is_reported = last, False
+            state.setTimeoutTimestamp(max((last_seen + limit_us) // 1000, state.getCurrentWatermarkMs()))
+        state.update((last_seen, state.hasTimedOut))
         if notices:
-            yield pd.DataFrame(notices, columns=["notice", "last_seen_us", "noticed_us"]).assign(symbol=key[0])
+            yield pd.DataFrame(notices, columns=["notice", "last_seen_us", "effective_us"]).assign(symbol=key[0])
 
-    closed_spans = job.follow(ACTIVITY).select("symbol", "first_us", "last_us")
-    timed = closed_spans.withColumn("clock", F.timestamp_micros("last_us")).withWatermark("clock", "0 seconds")
+    timed = activity.select("symbol", "first_us", "last_us", F.timestamp_micros("last_us").alias("clock"))
     notices = with_state(
-        timed.groupBy("symbol"),
+        timed.withWatermark("clock", "0 seconds").groupBy("symbol"),
         watch,
-        output="symbol string, notice string, last_seen_us bigint, noticed_us bigint",
-        state="last_seen_us bigint",
+        output="symbol string, notice string, last_seen_us bigint, effective_us bigint",
+        state="last_seen_us bigint, is_reported boolean",
         timeout=GroupStateTimeout.EventTimeTimeout,
     )
-    times = (F.timestamp_micros(f"{name}_us").alias(f"{name}_at") for name in ("last_seen", "noticed"))
-    job.write(NOTICES, notices.select("symbol", "notice", *times))
-    return job
-
-
-def read_silences(job: StreamJob, limit_ms: int = SILENCE_MS) -> DataFrame:
-    """One row per silence. Those that still last have no ``resumed_at`` and are measured to the latest arrival."""
-    ended = job.read(NOTICES).where(F.col("notice") == "resumed").withColumnRenamed("noticed_at", "resumed_at")
-    activity = job.read(ACTIVITY)
-    lasting = activity.groupBy("symbol").agg(F.timestamp_micros(F.max("last_us")).alias("last_seen_at"))
-    stream_end = activity.agg(F.max("last_us")).scalar()
-    gap = F.coalesce(F.unix_micros("resumed_at"), stream_end) - F.unix_micros("last_seen_at")
-    return (
-        ended.unionByName(lasting, allowMissingColumns=True)
-        .withColumn("gap_us", gap)
-        .where(F.col("gap_us") > limit_ms * 1000)
-        .select("symbol", "last_seen_at", "resumed_at", floor_div("gap_us", 1000).alias("silence_ms"))
-    )
+    times = (F.timestamp_micros(f"{name}_us").alias(f"{name}_at") for name in ("last_seen", "effective"))
+    return notices.select("symbol", "notice", *times)

@@ -105,6 +105,7 @@ def _current_revisions(job: StreamJob) -> DataFrame:
 
 
 def _tally_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One :class:`Tally` per symbol and day in each chunk of a task's trades."""
     ends = [(column, end) for end in ("first", "last") for column in (*TRADE_ORDER, "price")]
     measures = [*ends, ("price", "min"), ("price", "max"), ("volume", "sum"), ("price", "count")]
     names = {"symbol": "symbol"} | {f"{column}_{how}": name for (column, how), name in zip(measures, Tally._fields)}
@@ -115,6 +116,7 @@ def _tally_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _revise(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge a symbol's new tallies into its stored one, and emit the next revision if that changes anything."""
     revision, stored = (state.get[0], Tally(*state.get[1:])) if state.exists else (0, None)
     tallies = (Tally(*row[1:]) for batch in batches for row in batch.itertuples(index=False, name=None))
     current = reduce(Tally.merge, tallies, stored or next(tallies))
