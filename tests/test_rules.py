@@ -7,8 +7,8 @@ import pytest
 
 from tests.support.comparing import assert_rows
 from tests.support.tables import WINDOW, frame_of, record, trade
-from tickloom.functions.clock import DAY, Clock
-from tickloom.operators import daily, spikes, trade_stats, windows
+from tickloom.functions.clock import DAY, HOUR, MINUTE, Clock
+from tickloom.operators import bars, daily, lookback, spikes, trade_stats, valuation, windows
 from tickloom.settings import SchemaIds, SpikeSettings
 
 NEW_YEAR = date(1970, 1, 1)
@@ -90,6 +90,35 @@ def test_daily_median_within_one_bin_and_between_two(spark):
     assert_rows(statistics.select("symbol", "median_price", "twap"), expected)
 
 
+@pytest.mark.parametrize("far_id", [9, 2**63 // MINUTE - 8, 2**63 - 1])
+def test_candles_open_and_close_by_time_then_id_however_far_apart_the_ids_are(spark, far_id):
+    times_and_ids = [(-MINUTE, 3), (-MINUTE, 4), (-1, -7), (-1, far_id)]
+    trades = [trade(number, "A", float(price), time) for price, (time, number) in enumerate(times_and_ids, 1)]
+    assert_rows(bars.candles(frame_of(spark, "trades", trades)).select("open_price", "close_price"), [(1.0, 4.0)])
+
+
+def test_a_lookback_includes_its_start_and_excludes_its_own_millisecond(spark):
+    gaps = {"at the start": WINDOW, "before the start": WINDOW + 1, "same millisecond": 0, "just before": 1}
+    trades = [trade(1, name, 100.0, -gap) for name, gap in gaps.items()] + [trade(2, name, 102.0, 0) for name in gaps]
+    moves = lookback.fast_moves(frame_of(spark, "trades", trades))
+    assert_rows(moves.select("symbol", "change_percent"), [("at the start", 2.0), ("just before", 2.0)])
+
+
+def test_volume_bars_add_tenths_exactly(spark):
+    trades = [trade(at, "A", 1.0, at * 20_000, volume=0.1) for at in range(10)]
+    cut = bars.equal_volume_bars(frame_of(spark, "trades", trades), bars=10)
+    assert_rows(cut.select("bar_no", "trade_count"), [(number, 1) for number in range(10)])
+
+
+def test_a_cash_rate_holds_from_its_millisecond_for_one_hour_also_over_midnight(spark):
+    times = {"too early": -2, "same moment": -1, "next day": 0, "last moment": HOUR - 1, "too old": HOUR}
+    listed = [(name, "X", "B", "A", False, None) for name in times] + [("rate", "X", "A", "CASH", False, None)]
+    trades = [trade(0, name, 1.0, DAY + time) for name, time in times.items()]
+    trades += [trade(2, "rate", 7.0, DAY - 1), trade(1, "rate", 5.0, DAY - 1)]
+    valued = valuation.cash_turnover(frame_of(spark, "trades", trades), frame_of(spark, "instruments", listed), "CASH")
+    assert_rows(valued.select("symbol", "cash_turnover"), [*zip(times, [None, 7.0, 7.0, 7.0, None]), ("rate", 12.0)])
+
+
 @pytest.mark.parametrize("seconds, percent", [(0, 2), (-30, 2), (1.5, 2), (30, math.nan), (30, math.inf), (30, -1)])
 def test_invalid_settings_are_refused(seconds, percent):
     with pytest.raises(ValueError):

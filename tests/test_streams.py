@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -282,3 +283,20 @@ def test_the_wall_clock_closes_windows_without_a_further_trade(spark, tmp_path,
         lose_last_commit(job, "price_aggregates")
     assert_rows(job.read("price_aggregates").select("avg_price", "trade_count"), [(100.0, 2), (110.0, 1)])
     assert_rows(job.read("alerts").select("change_percent"), [(10.0,)])
+
+
+def test_a_batch_that_starts_in_one_window_and_is_stamped_in_the_next_is_waited_for():
+    def batch(trades, started, stamped, watermark):
+        started, stamped, watermark = (f"2999-01-01T00:{time}Z" for time in (started, stamped, watermark))
+        clocks = {"max": stamped, "watermark": watermark}
+        return Mock(timestamp=started, eventTime=clocks, sources=[Mock(numInputRows=trades)])
+
+    coming = [
+        batch(5, started="00:29.9", stamped="00:30.1", watermark="00:00"),
+        batch(0, started="00:31", stamped="00:31", watermark="00:30.1"),
+        batch(0, started="01:01", stamped="01:01", watermark="01:00"),
+    ]
+    query = Mock(recentProgress=[])
+    query.awaitTermination.side_effect = lambda _: query.recentProgress.append(coming.pop(0))
+    wall_clock.run_until_quiet(Mock(start=lambda _: [query, Mock()]))
+    assert not coming

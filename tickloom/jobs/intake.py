@@ -43,7 +43,8 @@ def ingest_feed(messages: DataFrame, location: str) -> Table:
 
 def quarantine_feed(messages: DataFrame, location: str) -> Table:
     """Store only what :func:`ingest_feed` would reject, to inspect a capture before it is loaded."""
-    return Table(messages.sparkSession, location).replace(feed.rejects(feed.checked_elements(messages)))
+    rejected = feed.rejects(feed.checked_elements(messages))
+    return Table(messages.sparkSession, location).replace(rejected.hint("rebalance"))
 
 
 def land_trades(trade_log: DataFrame, registry: Registry, location: str) -> Table:

@@ -261,7 +261,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
         return F.xxhash64(*keys, *order) < -(2**63) + (2**64 - 1) // spacing
 
     spacing = int(rows.sparkSession.conf.get(SEGMENT_ROWS, str(_DEFAULT_SEGMENT_ROWS)))
-    starts = materialize(rows.select(*keys, *order).where(one_in(spacing)))
+    starts = materialize(rows.select(*keys, *order).where(one_in(spacing)).hint("rebalance"))
     total, longest = starts.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
     fewest = int(np.clip(total / shuffle_partitions(rows) / 2, *_CUT_FROM))
     if longest < fewest:

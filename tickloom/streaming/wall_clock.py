@@ -45,8 +45,9 @@ def run_until_quiet(job: StreamJob, window_seconds: int = WINDOW_SECONDS) -> Str
         last_busy = time.time() // window_seconds
         while not windows.awaitTermination(0.2):
             batches = windows.recentProgress
-            busy = [window_of(batch.timestamp) for batch in batches if batch.sources[0].numInputRows]
-            last_busy = max([last_busy, *busy])
+            # Trades are stamped a moment after their batch starts, which may already be in the next window.
+            stamps = [batch.eventTime.get("max", batch.timestamp) for batch in batches if batch.sources[0].numInputRows]
+            last_busy = max([last_busy, *map(window_of, stamps)])
             if batches and window_of(batches[-1].eventTime["watermark"]) > last_busy:
                 break
         alerts.processAllAvailable()
