@@ -17,7 +17,8 @@ from tickloom.llm.common.tokenizing import DocumentEncoder, WordMemo, tokenizer_
 from tickloom.llm.common.words import blank_separated_words
 from tickloom.sources.folders import Folder, shared_folder
 
-TRICKY_TEXTS = st.lists(st.none() | st.text("aBs'.,!1é\u0301Σ世 \n\t\x1c\u0085\u00a0\u2003\u3000\x00", max_size=30), max_size=6)
+TRICKY_SIGNS = "aBs'.,!1é\u0301Σ世 \n\t\x1c\u0085\u00a0\u2003\u3000\x00"
+TRICKY_TEXTS = st.lists(st.none() | st.text(TRICKY_SIGNS, max_size=30), max_size=6)
 
 
 @given(TRICKY_TEXTS)

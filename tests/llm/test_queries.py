@@ -27,6 +27,10 @@ def beside(documents: pd.DataFrame, result) -> pd.DataFrame:
     return joined
 
 
+def passes_luhn(digits: str) -> bool:
+    return sum(map(int, digits[1::2] + "".join(str(2 * int(digit)) for digit in digits[::2]))) % 10 == 0
+
+
 def test_toxicity_of_held_out_documents(spark, sample_dir, documents):
     rows = beside(documents, queries.toxicity_scores(spark, sample_dir))
     assert rows.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in rows.doc_id]
@@ -96,7 +100,8 @@ def test_personal_data_is_replaced_and_other_documents_stay(spark, sample_dir, d
     with pytest.warns(UserWarning, match="anyone can reverse"):
         rows = beside(documents, queries.pseudonymised_documents(spark, sample_dir))
     for row in rows.itertuples():
-        private = re.findall(r"\b\d{16}\b|\S+@\S+|\d{3}-\d{4}|\d+(?:\.\d+){3}", row.text)
+        private = re.findall(r"\S+@\S+|\d{3}-\d{4}|\d+(?:\.\d+){3}", row.text)
+        private += filter(passes_luhn, re.findall(r"\b[2-6]\d{15}\b", row.text))
         assert len(private) == row.n_replaced and not any(value in row.text_after for value in private)
         assert private or row.text_after == row.text
     assert rows.n_replaced.any()
