@@ -161,6 +161,24 @@ def test_regimes_recover_planted_turbulence(spark, tmp_path):
     assert turbulent / calm == pytest.approx(16, rel=0.25)
 
 
+def test_a_long_history_is_weighed_as_one_chain(spark, tmp_path):
+    dice, price, records = random.Random(8), 100.0, []
+    for hour in range(3001):
+        price *= dice.lognormvariate(0, 0.03 if hour % 170 < 30 else 0.01)
+        records.append(record(hour, "A", price, MIDNIGHT + hour * HOUR))
+    rows = rows_of(regimes.label_regimes(frame_of(spark, "window_archive", records), str(tmp_path)))
+    model = regimes.RegimeModel.load(spark, str(tmp_path))
+    squares, moves = np.square([row.log_return for row in rows]), np.array(model.transitions)
+    densities = np.exp(-squares[:, None] / squares.mean() / model.variances / 2) / np.sqrt(model.variances)
+    forward, backward = [model.start * densities[0]], [np.ones(2)]
+    for later, earlier in zip(densities[1:], densities[:0:-1]):
+        forward.append(forward[-1] / forward[-1].sum() @ moves * later)
+        backward.append(moves @ (earlier * backward[-1] / backward[-1].sum()))
+    states = np.array(forward) * backward[::-1]
+    assert model.converged
+    assert [row.turbulent_chance for row in rows] == pytest.approx(states[:, 1] / states.sum(axis=1))
+
+
 def test_every_record_gets_a_finite_anomaly_score(spark, data_dir):
     rows = rows_of(models.window_anomaly_scores(spark, data_dir))
     records = [row for history in plain.histories(data_dir).values() for row in history]

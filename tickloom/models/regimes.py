@@ -6,7 +6,7 @@ counts, and those few sums give the next parameters.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -20,20 +20,23 @@ from tickloom.models.saved import Saved
 from tickloom.operators.returns import return_vectors
 from tickloom.operators.reuse import materialize
 
-# Histories are weighed in stretches of this many returns, and so many stretches at a time.
-_STRETCH = 1024
-_STRETCHES_AT_ONCE = 512
+# A history is weighed whole; the calendar bounds it. A task takes as many at a time as make this many returns.
+_RETURNS_AT_ONCE = 1 << 19
 _LEAST_VARIANCE = 1e-3
 _COUNTS = {"fit": 1, "starts": 2, "moves": 4, "hours": 2, "squares": 2}
 
 
 @dataclass(frozen=True)
 class RegimeModel(Saved):
-    """State 0 is calm and state 1 turbulent. ``transitions[i][j]`` is the chance of going from i to j."""
+    """State 0 is calm and state 1 turbulent. ``transitions[i][j]`` is the chance of going from i to j.
+
+    ``converged`` is false if the fit ran out of passes, or had no returns to learn from.
+    """
 
     start: Sequence[float] = (0.8, 0.2)
     transitions: Sequence[Sequence[float]] = ((0.95, 0.05), (0.2, 0.8))
     variances: Sequence[float] = (0.4, 3.4)
+    converged: bool = False
 
     @classmethod
     def from_counts(cls, starts: np.ndarray, moves: np.ndarray, hours: np.ndarray, squares: np.ndarray) -> Self:
@@ -44,12 +47,12 @@ class RegimeModel(Saved):
         transitions = moves / moves.sum(axis=1, keepdims=True)
         return cls((starts / starts.sum()).tolist(), transitions.tolist(), variances[calm_first].tolist())
 
-    def weigh(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The chance of turbulence at each return, and the expected counts. All stretches advance in step."""
-        lengths, transitions, variances = list_lengths(stretches), np.array(self.transitions), np.array(self.variances)
+    def weigh(self, histories: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The chance of turbulence at each return, and the expected counts. All histories advance in step."""
+        lengths, transitions, variances = list_lengths(histories), np.array(self.transitions), np.array(self.variances)
         present = np.arange(lengths.max()) < lengths[:, None]
         squares = np.zeros(present.shape)
-        squares[present] = listed_values(stretches) ** 2
+        squares[present] = listed_values(histories) ** 2
         log_density = (-0.5 * (squares[..., None] / variances + np.log(variances)) * present[..., None]).swapaxes(0, 1)
         peak = log_density.max(axis=2, keepdims=True)
         evidence = np.exp(log_density - peak)
@@ -73,26 +76,30 @@ class RegimeModel(Saved):
         return weights[:, 1], np.concatenate(counts)
 
 
-def scaled_stretches(archive: DataFrame) -> DataFrame:
-    """Each symbol's hourly returns over their root mean square, in time order and cut into stretches."""
+def scaled_histories(archive: DataFrame) -> DataFrame:
+    """Each symbol's hourly returns over their root mean square, in time order."""
     mean_square = F.aggregate("returns", F.lit(0.0), lambda total, value: total + value * value) / F.size("returns")
-    scaled = F.transform(F.slice("returns", "first", _STRETCH), lambda value: value / F.greatest("scale", F.lit(1e-9)))
+    scaled = F.transform("returns", lambda value: value / F.greatest("scale", F.lit(1e-9)))
     return (
         return_vectors(archive, min_returns=1)
         .withColumn("scale", F.sqrt(mean_square))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("returns"), F.lit(_STRETCH))))
-        .select("symbol", "scale", F.slice("hours", "first", _STRETCH).alias("hours"), scaled.alias("returns"))
+        .select("symbol", "scale", "hours", scaled.alias("returns"))
     )
 
 
-def train(stretches: DataFrame, tolerance: float = 1e-4, most_passes: int = 50) -> RegimeModel:
+def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from in_slices([batch], max(1, _RETURNS_AT_ONCE // list_lengths(batch["returns"]).max(initial=1)))
+
+
+def train(histories: DataFrame, tolerance: float = 1e-4, most_passes: int = 50) -> RegimeModel:
     """Refit until a pass gains under ``tolerance`` in log likelihood per return. Pegged symbols stay out."""
-    moving = stretches.where(F.col("scale") > 1e-9).select("returns")
+    moving = histories.where(F.col("scale") > 1e-9).select("returns")
     names = [f"{name}_{index}" for name, size in _COUNTS.items() for index in range(size)]
     model, last_fit = RegimeModel(), -np.inf
 
     def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_slices(batches, _STRETCHES_AT_ONCE):
+        for rows in _bounded(batches):
             yield pa.record_batch(list(model.weigh(rows["returns"])[1][:, None]), names)
 
     for _ in range(most_passes):
@@ -102,7 +109,7 @@ def train(stretches: DataFrame, tolerance: float = 1e-4, most_passes: int = 50)
         (fit,), starts, moves, hours, squares = np.split(np.array(sums), np.cumsum(list(_COUNTS.values()))[:-1])
         model = RegimeModel.from_counts(starts, moves.reshape(2, 2), hours, squares)
         if fit - last_fit < tolerance * hours.sum():
-            break
+            return replace(model, converged=True)
         last_fit = fit
     return model
 
@@ -113,12 +120,12 @@ def label_regimes(archive: DataFrame, location: str) -> DataFrame:
     Labels use the hours after as well as before, so they describe the past and are no forecast. Each row also shows
     the hourly volatility typical of its regime and the chance that the regime lasts into the next hour.
     """
-    stretches = materialize(scaled_stretches(archive))
-    train(stretches).save(archive.sparkSession, location)
+    histories = materialize(scaled_histories(archive))
+    train(histories).save(archive.sparkSession, location)
     model = RegimeModel.load(archive.sparkSession, location)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_slices(batches, _STRETCHES_AT_ONCE):
+        for rows in _bounded(batches):
             owner = rows.select(["symbol", "scale"]).take(np.repeat(np.arange(len(rows)), list_lengths(rows["hours"])))
             hourly = {
                 "hour_ms": listed_values(rows["hours"]),
@@ -130,7 +137,7 @@ def label_regimes(archive: DataFrame, location: str) -> DataFrame:
     def by_regime(calm: object, turbulent: object) -> Column:
         return F.when(F.col("turbulent_chance") > 0.5, turbulent).otherwise(calm)
 
-    return stretches.mapInArrow(
+    return histories.mapInArrow(
         label, "symbol string, scale double, hour_ms bigint, scaled double, turbulent_chance double"
     ).select(
         "symbol",

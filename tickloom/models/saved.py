@@ -28,10 +28,11 @@ class Saved:
 
 @dataclass(frozen=True)
 class LinearModel(Saved):
-    """An intercept and one weight per feature column."""
+    """An intercept and one weight per feature column. ``converged`` is false if the fit ran out of iterations."""
 
     intercept: float
     weights: Mapping[str, float]
+    converged: bool = True
 
     def score(self) -> Column:
         return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))

@@ -21,11 +21,15 @@ _GOOD_FIT = 0.5
 
 @dataclass(frozen=True)
 class Segmentation(Saved):
-    """How features are standardized, and the cluster means in that space."""
+    """How features are standardized, and the cluster means in that space.
+
+    ``converged`` is false if no start filled all clusters with a good fit; the means are then those of the best start.
+    """
 
     offsets: Sequence[float]
     scales: Sequence[float]
     centres: Sequence[Sequence[float]]
+    converged: bool = True
 
     def standardized(self) -> list[Column]:
         return [(F.col(name) - offset) * scale for name, offset, scale in zip(FEATURES, self.offsets, self.scales)]
@@ -75,8 +79,8 @@ def train(features: DataFrame, segments: int = 4) -> Segmentation:
         empty = wanted - sum(size > 0 for size in fit.summary.clusterSizes)
         attempts.append((empty, fit.summary.trainingCost, sorted(centre.tolist() for centre in fit.clusterCenters())))
         if not empty and fit.summary.trainingCost <= _GOOD_FIT * total_variance:
-            break
-    return replace(scaling, centres=min(attempts)[-1])
+            return replace(scaling, centres=attempts[-1][-1])
+    return replace(scaling, centres=min(attempts)[-1], converged=False)
 
 
 def segment_symbols(archive: DataFrame, location: str, segments: int = 4) -> DataFrame:

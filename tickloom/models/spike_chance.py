@@ -24,6 +24,7 @@ FEATURES = [
 ]
 
 _RECENT, _USUAL = 5, 40
+_MOST_ITERATIONS = 100
 
 
 def examples(archive: DataFrame, threshold_pct: float = THRESHOLD_PCT) -> DataFrame:
@@ -75,8 +76,9 @@ def train(rows: DataFrame) -> LinearModel:
         return LinearModel(math.log((spikes + 1) / (calms + 1)), {})
     labelled = rows.withColumn("label", F.col("next_spikes").cast("double"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
-    fit = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(vectors)
-    return LinearModel(fit.intercept, dict(zip(FEATURES, fit.coefficients.toArray().tolist())))
+    fit = LogisticRegression(regParam=1e-4, maxIter=_MOST_ITERATIONS, tol=1e-4).fit(vectors)
+    weights = dict(zip(FEATURES, fit.coefficients.toArray().tolist()))
+    return LinearModel(fit.intercept, weights, converged=fit.summary.totalIterations < _MOST_ITERATIONS)
 
 
 def backtest(archive: DataFrame, location: str, cutoff: datetime, threshold_pct: float = THRESHOLD_PCT) -> DataFrame:

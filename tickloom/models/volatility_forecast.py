@@ -6,8 +6,7 @@ heterogeneous autoregression (2009). Volatility is the log of the day's coeffici
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +17,9 @@ from tickloom.operators.reuse import materialize
 
 FEATURES = ["previous_log_vol", "week_log_vol", "past_log_vol"]
 
+# The pull towards the plain mean of the features is about as strong as this many days.
+_PRIOR_DAYS = 10.0
+
 
 def daily_features(archive: DataFrame, min_records: int = 5) -> DataFrame:
     """``log_vol`` of each symbol's days with enough records and some movement, and features from earlier days only."""
@@ -39,12 +41,14 @@ def daily_features(archive: DataFrame, min_records: int = 5) -> DataFrame:
 
 
 def train(days: DataFrame) -> LinearModel:
-    """A ridge regression; with too few days to learn from, the plain mean of the features."""
-    if days.count() < 10 * len(FEATURES):
-        return LinearModel(0.0, dict.fromkeys(FEATURES, 1 / len(FEATURES)))
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(days)
-    fit = LinearRegression(labelCol="log_vol", regParam=0.02, solver="normal").fit(vectors)
-    return LinearModel(fit.intercept, dict(zip(FEATURES, fit.coefficients.toArray().tolist())))
+    """A ridge regression that shrinks towards the plain mean of the features, the more so the fewer days there are."""
+    terms = [F.lit(1.0), *map(F.col, FEATURES)]
+    sums = days.agg(*(F.sum(one * other) for one in terms for other in [*terms, F.col("log_vol")])).first()
+    moments = np.reshape([total or 0.0 for total in sums], (len(terms), -1))
+    prior = np.array([0.0] + [1 / len(FEATURES)] * len(FEATURES))
+    fitted = np.linalg.solve(moments[:, :-1] + _PRIOR_DAYS * np.eye(len(terms)), moments[:, -1] + _PRIOR_DAYS * prior)
+    intercept, *weights = fitted.tolist()
+    return LinearModel(intercept, dict(zip(FEATURES, weights)))
 
 
 def backtest(archive: DataFrame, location: str, first_test_day: date) -> DataFrame:

@@ -32,7 +32,7 @@ def pair_correlations(archive: DataFrame, min_hours: int = 12, block_symbols: in
     def correlate_tile(tile: tuple, rows: pa.Table) -> pa.Table:
         left, right = (rows.filter(pc.equal(rows["block"], block)) for block in tile)
         hours = np.unique(listed_values(rows["hours"]))
-        shared, correlation = _correlate(dense_returns(left, hours), dense_returns(right, hours))
+        shared, correlation = _correlate(dense_returns(left, hours), dense_returns(right, hours), min_hours)
         wanted = shared >= min_hours
         i, j = np.nonzero(np.triu(wanted, 1) if tile[0] == tile[1] else wanted)
         names = left["symbol"].take(i), right["symbol"].take(j)
@@ -53,7 +53,7 @@ def pair_correlations(archive: DataFrame, min_hours: int = 12, block_symbols: in
     )
 
 
-def _correlate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _correlate(left: np.ndarray, right: np.ndarray, min_hours: int) -> tuple[np.ndarray, np.ndarray]:
     """Shared columns, and the correlation over them, of each left row with each right row. NaN is an absent value."""
     in_left, in_right = (~np.isnan(side) * 1.0 for side in (left, right))
     x, y = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in (left, right))
@@ -68,7 +68,7 @@ def _correlate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
     doubtful = (spread_x <= 1e-4 * squares_x + floor) | (spread_y <= 1e-4 * squares_y + floor)
     correlation[doubtful] = np.nan
     moves = (np.nanmax(side, axis=1) - np.nanmin(side, axis=1) >= _FLAT_SPAN for side in (left, right))
-    for i, j in np.argwhere(doubtful & np.outer(*moves)):
+    for i, j in np.argwhere(doubtful & (shared >= min_hours) & np.outer(*moves)):
         both = np.stack([left[i], right[j]])[:, in_left[i] * in_right[j] > 0]
         if np.ptp(both, axis=1).min() >= _FLAT_SPAN:
             correlation[i, j] = np.corrcoef(both)[0, 1]

@@ -16,7 +16,6 @@ from tickloom.operators.reuse import materialize, spread
 _HOURS = DAY // HOUR
 _SHAPE_KEY = ["symbol", "trade_day"]
 _MATCH_SCHEMA = "symbol string, trade_day date, match_symbol string, match_day date, similarity double"
-_MOST_CELLS = 4096
 _TRIAL_SHAPES = 512
 _SCORES_AT_ONCE = 1 << 20
 
@@ -46,11 +45,10 @@ def similar_days(archive: DataFrame, top: int = 5, recall: float = 0.97, cell_sh
     Every shape lives in the cell of its nearest pivot and visits only the nearest few cells. How many is measured:
     trial shapes are searched exactly, and enough cells are visited to find ``recall`` of their true matches.
     A crowded cell is split into tiles of about ``cell_shapes`` residents and visitors each. Similarities are exact.
+    The method is the same at every size. The number of cells grows with the square root of the number of shapes.
     """
     shapes = materialize(day_shapes(archive))
-    count = shapes.count()
-    cell_count = min(count // cell_shapes, math.isqrt(count), _MOST_CELLS)
-    cells = _nearest_cells(shapes, cell_count, top, recall) if cell_count > top + 1 else F.lit([0])
+    cells = _nearest_cells(shapes, math.isqrt(shapes.count()) // 2 + 1, top, recall)
     visits = shapes.select("*", F.posexplode(cells).alias("nearness", "cell"))
     is_resident = F.col("nearness") == 0
     tiling = visits.groupBy("cell").agg(
@@ -110,7 +108,7 @@ def _nearest_cells(shapes: DataFrame, cell_count: int, top: int, recall: float)
         .agg(F.percentile_approx("nearness", recall))
         .first()[0]
     )
-    visited = min(len(pivots), max(farthest, top) + 1)
+    visited = min(len(pivots), max(farthest or 0, top) + 1)
 
     @F.arrow_udf("array<int>")
     def nearest_cells(shape: pa.Array) -> pa.Array:
