@@ -86,10 +86,12 @@ def test_numbered_rows_come_out_in_order(cut):
         assert numbered == sorted(numbered, key=lambda row: (row.time, row.id))
 
 
-def test_too_many_cuts_are_thinned_without_losing_rows(rows, as_if_huge, monkeypatch):
-    monkeypatch.setattr(series, "_MOST_CUTS", 12)
+@pytest.mark.parametrize("most_cuts", [0, 12])
+def test_segments_stay_small_when_their_cuts_are_too_many_to_broadcast(rows, as_if_huge, monkeypatch, most_cuts):
+    monkeypatch.setattr(series, "_MOST_CUTS", most_cuts)
     thinned = Series.of(rows, ["key"], ["time", "id"])
-    assert thinned.is_cut
+    sized = thinned.trailing(1, lambda rows, window: rows.withColumn("position", F.row_number().over(window)))
+    assert sized.rows.agg(F.max("position")).first()[0] < 150
     summed = rows_of(thinned.fold(sum=series.running_sum("value")).rows.where("key = 'hot'"))
     assert len(summed) == 900
     assert [row.sum for row in summed] == list(accumulate(row.value for row in summed))

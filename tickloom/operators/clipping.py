@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, floor_to
 from tickloom.operators.cleaning import usable_trades
-from tickloom.operators.reuse import materialize
+from tickloom.operators.reuse import fits_broadcast, materialize
 from tickloom.operators.series import Series
 
 # The share of the mean by which a price may always differ from it, so that rounding never clips equal prices.
@@ -61,9 +61,10 @@ def _clip_crowded(rows: DataFrame, keys: list[str], sigmas: float) -> list[DataF
     """Clip by passes over the counts per price, and return the groups that each pass settles.
 
     What remains of a group is always a price interval, so a pass only hands on one row per group. Those rows are
-    broadcast: only a bounded number of series is ever cut.
+    broadcast if the groups have been measured to be few enough.
     """
     levels = materialize(rows.groupBy(*keys, "price").count())
+    per_group = F.broadcast if fits_broadcast(levels.dropDuplicates(keys)) else lambda groups: groups
     price, mean, reach = F.col("price"), F.col("clipped_mean"), F.col("reach")
     has_outliers = F.greatest(mean - F.col("low"), F.col("high") - mean) > reach
     remaining, settled = levels.withColumn("trade_count", F.lit(None).cast("long")), []
@@ -71,7 +72,7 @@ def _clip_crowded(rows: DataFrame, keys: list[str], sigmas: float) -> list[DataF
         centres = remaining.groupBy(keys).agg((F.sum(price * F.col("count")) / F.sum("count")).alias("clipped_mean"))
         variance = F.sum((price - mean) ** 2 * F.col("count")) / F.greatest(F.sum("count") - 1, F.lit(1))
         groups = materialize(
-            remaining.join(F.broadcast(centres), keys)
+            remaining.join(per_group(centres), keys)
             .groupBy(*keys, mean)
             .agg(
                 F.coalesce(F.max("trade_count"), F.sum("count")).alias("trade_count"),
@@ -86,7 +87,7 @@ def _clip_crowded(rows: DataFrame, keys: list[str], sigmas: float) -> list[DataF
         if unsettled.isEmpty():
             return settled
         remaining = (
-            levels.join(F.broadcast(unsettled), keys)
+            levels.join(per_group(unsettled), keys)
             .where(price.between(F.col("low"), F.col("high")) & (F.abs(price - mean) <= reach))
             .select(*levels.columns, "trade_count")
         )

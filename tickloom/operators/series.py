@@ -7,7 +7,6 @@ is cut into segments that are processed side by side, and only a summary of each
 * :class:`Series` is for rows of any density, and finds its cuts in the data.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -29,7 +28,7 @@ _DEFAULT_SEGMENT_ROWS = 1 << 16
 # Cutting costs a second pass, so a series that would fill under half a shuffle partition is left whole. Below the
 # first of these numbers of segments it is always left whole, and from the second on it is always cut.
 _CUT_FROM = (4, 32)
-# Beyond this many cuts in all series together, segments grow instead. That bounds all that this module broadcasts.
+# Up to this many cuts in all series together are broadcast. More of them reach their rows through a shuffle.
 _MOST_CUTS = 1 << 18
 
 _SEGMENT = "_segment"
@@ -140,16 +139,33 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     _most_cuts: int = 0
+    _few_cuts: bool = True
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], most_rows: int | None = None) -> "Series":
         """Cut the series of ``rows``. Keys and order are never null, and together they identify a row.
 
         About one row in ``spark.tickloom.segmentRows`` starts a segment, chosen by its hash. The cuts therefore
-        follow the density of the data, be it a hot symbol, a hot minute or a hot millisecond.
+        follow the density of the data, be it a hot symbol, a hot minute or a hot millisecond. A caller who knows
+        the ``most_rows`` of any series can spare the search for cuts where there will be none.
         """
-        cuts, most = _find_cuts(rows, keys, order)
-        return cls(_number_segments(rows, keys, order, cuts, most) if most else rows, tuple(keys), tuple(order), most)
+        spacing = int(rows.sparkSession.conf.get(SEGMENT_ROWS, str(_DEFAULT_SEGMENT_ROWS)))
+        whole = cls(rows, tuple(keys), tuple(order))
+        if most_rows is not None and most_rows < _CUT_FROM[0] * spacing:
+            return whole
+        starts = materialize(rows.select(*keys, *order).where(_one_in(spacing, keys, order)).hint("rebalance"))
+        counts = starts.groupBy(*keys).count()
+        total, longest = counts.agg(F.sum("count"), F.max("count")).fillna(0).first()
+        fewest = int(np.clip(total / shuffle_partitions(rows) / 2, *_CUT_FROM))
+        if longest < fewest:
+            return whole
+        if total <= _MOST_CUTS:
+            cuts = _listed(starts, keys, order).where(F.size("_cuts") >= fewest)
+            numbered = _count_cuts(rows.join(F.broadcast(cuts), list(keys), "left"), rows.columns, order, longest)
+        else:
+            long_starts = starts.join(counts.where(F.col("count") >= fewest), list(keys), "left_semi")
+            numbered = _number_in_two_steps(rows, keys, order, materialize(long_starts), spacing)
+        return replace(whole, _rows=numbered, _most_cuts=longest, _few_cuts=total <= _MOST_CUTS)
 
     @property
     def rows(self) -> DataFrame:
@@ -210,7 +226,8 @@ class Series:
         merged = {
             name: fold.merge(F.col("_carried")[name], F.col(name)).cast(types[name]) for name, fold in folds.items()
         }
-        return rows.join(F.broadcast(carries), self._unit, "left").withColumns(merged).drop("_carried")
+        carries = F.broadcast(carries) if self._few_cuts else carries
+        return rows.join(carries, self._unit, "left").withColumns(merged).drop("_carried")
 
     def trailing(self, depth: int, add_columns: Callable[[DataFrame, WindowSpec], DataFrame]) -> "Series":
         """Let a function add window columns that look at most ``depth`` rows back.
@@ -254,35 +271,43 @@ class Series:
         return self._rows.groupBy(unit).cogroup(entries.groupBy(unit)).applyInPandas(run, schema)
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame | None, int]:
-    """The sorted positions at which each long series is cut, and a bound on their number per series; 0 for none."""
+def _one_in(spacing: int, keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.xxhash64(*keys, *order) < -(2**63) + (2**64 - 1) // spacing
 
-    def one_in(spacing: int) -> Column:
-        return F.xxhash64(*keys, *order) < -(2**63) + (2**64 - 1) // spacing
 
-    spacing = int(rows.sparkSession.conf.get(SEGMENT_ROWS, str(_DEFAULT_SEGMENT_ROWS)))
-    starts = materialize(rows.select(*keys, *order).where(one_in(spacing)).hint("rebalance"))
-    total, longest = starts.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
-    fewest = int(np.clip(total / shuffle_partitions(rows) / 2, *_CUT_FROM))
-    if longest < fewest:
-        return None, 0
-    while total > _MOST_CUTS:
-        thinning = math.ceil(total / _MOST_CUTS)
-        spacing, fewest = spacing * thinning, math.ceil(fewest / thinning)
-        starts = starts.where(one_in(spacing))
-        total = starts.count()
-    cuts = starts.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-    return cuts.where(F.size("_cuts") >= fewest), min(total, longest)
+def _listed(starts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return starts.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
 
 
-def _number_segments(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most: int
-) -> DataFrame:
-    """Count the cuts at or before each row by binary search. Rows of uncut series get null."""
-    numbered = rows.join(F.broadcast(cuts), list(keys), "left")
-    numbered = numbered.withColumn(_SEGMENT, F.when(F.col("_cuts").isNotNull(), 0))
+def _count_cuts(with_cuts: DataFrame, kept: Sequence[str], order: Sequence[str], most: int) -> DataFrame:
+    """Count the ``_cuts`` at or before each row by binary search. Rows without any get null."""
+    numbered = with_cuts.withColumn(_SEGMENT, F.when(F.col("_cuts").isNotNull(), 0))
     for bit in reversed(range(most.bit_length())):
         further = F.col(_SEGMENT) + (1 << bit)
         reached = F.get("_cuts", further - 1) <= F.struct(*order)
         numbered = numbered.withColumn(_SEGMENT, F.when(reached, further).otherwise(F.col(_SEGMENT)))
-    return numbered.select(*rows.columns, evaluated_once(F.col(_SEGMENT)).alias(_SEGMENT))
+    return numbered.select(*kept, evaluated_once(F.col(_SEGMENT)).alias(_SEGMENT))
+
+
+def _number_in_two_steps(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], starts: DataFrame, spacing: int
+) -> DataFrame:
+    """As many cuts as may be broadcast divide the series into stretches. Each stretch is then joined to its own."""
+    coarse = starts
+    while coarse.count() > _MOST_CUTS:
+        spacing *= 2
+        coarse = starts.where(_one_in(spacing, keys, order))
+
+    def in_stretches(table: DataFrame) -> DataFrame:
+        with_cuts = table.join(F.broadcast(_listed(coarse, keys, order)), list(keys), "left")
+        counted = _count_cuts(with_cuts, table.columns, order, _MOST_CUTS).withColumnRenamed(_SEGMENT, "_coarse")
+        return counted.withColumn("_stretch", F.coalesce("_coarse", F.lit(0)))
+
+    stretch, size = [*keys, "_stretch"], F.size("_cuts")
+    before = F.sum(size).over(Window.partitionBy(*keys).orderBy("_stretch")) - size
+    fine = materialize(_listed(in_stretches(starts), stretch, order).withColumn("_before", before.cast("int")))
+    most = fine.agg(F.max(size)).first()[0]
+    kept = [*rows.columns, "_coarse", "_before"]
+    counted = _count_cuts(in_stretches(rows).join(fine, stretch, "left"), kept, order, most)
+    # Only a series' first stretch can lack cuts of its own, and its coarse number is then the right one: 0.
+    return counted.select(*rows.columns, F.coalesce(F.col("_before") + F.col(_SEGMENT), "_coarse").alias(_SEGMENT))
