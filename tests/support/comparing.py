@@ -55,6 +55,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the SQL."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    assert expected.num_rows, "two empty results prove nothing"
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_rows(actual, expected)

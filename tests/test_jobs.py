@@ -11,7 +11,7 @@ import pytest
 from tests.support.comparing import assert_rows
 from tests.support.tables import MIDNIGHT, WINDOW, frame_of, record, trade
 from tests.support.wire import frame
-from tickloom.functions.clock import DAY, HOUR, utc
+from tickloom.functions.clock import DAY, HOUR, day_start, utc
 from tickloom.jobs import aggregates, exports, intake, replay, reports
 from tickloom.settings import SpikeSettings
 from tickloom.sources.store import Table
@@ -72,6 +72,13 @@ def test_backfill_replaces_one_day_also_by_no_alerts(spark, tmp_path):
     assert aggregates.backfill_alerts(spark, str(tmp_path), TODAY, 50.0).folders == others
 
 
+def test_any_day_of_the_calendar_can_be_backfilled(spark, tmp_path):
+    day = date(1999, 1, 1)
+    trades = [trade(at, "A", price, day_start(day) + at * WINDOW) for at, price in enumerate([100.0, 101.5])]
+    aggregates.build_alerts(frame_of(spark, "trades", trades), str(tmp_path))
+    assert_rows(aggregates.backfill_alerts(spark, str(tmp_path), day, 1.0).read().select("day"), [(day,)])
+
+
 def test_late_trades_are_merged_once_into_their_own_day(spark, tmp_path):
     def merge(load_id, *trades, **settings):
         return aggregates.merge_load(frame_of(spark, "trades", trades), load_id, str(tmp_path), **settings)
@@ -113,6 +120,7 @@ def test_the_report_is_an_ordered_csv_that_a_rerun_replaces(spark, tmp_path, cap
         (str(TODAY), "2", "CALM"),
     ]
     assert "WILD" in capsys.readouterr().out
+    assert spark.read.schema("symbol string").csv(f"{tmp_path}/data").where("symbol = 'OLD'").isEmpty()
 
 
 def test_a_refresh_rewrites_only_days_with_new_records(spark, tmp_path):
@@ -131,6 +139,17 @@ def test_a_refresh_rewrites_only_days_with_new_records(spark, tmp_path):
     )
 
 
+def test_a_refresh_takes_in_a_record_at_its_mark_and_refuses_one_without_a_time(spark, tmp_path):
+    def refresh(*rows):
+        return reports.refresh_daily_report(frame_of(spark, "window_archive", rows), str(tmp_path))
+
+    first, second = record(1, "A", 1.0, MIDNIGHT), record(2, "B", 1.0, MIDNIGHT)
+    refresh(first)
+    assert_rows(refresh(first, second).read().select("symbol"), [("A",), ("B",)])
+    with pytest.raises(ValueError, match="no stored_at"):
+        refresh(first, second._replace(stored_at=None))
+
+
 def test_a_refresh_can_start_from_an_empty_archive(spark, tmp_path):
     for rows in ([], [record(1, "A", 1.0, MIDNIGHT)]):
         table = reports.refresh_daily_report(frame_of(spark, "window_archive", rows), str(tmp_path))

@@ -18,6 +18,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_LEAST = -(2**63)
 
 
 class Clock(Enum):
@@ -32,13 +33,14 @@ class Clock(Enum):
 
 
 def floor_to(value: ColumnOrName, span: int | Column) -> Column:
-    """The greatest multiple of ``span`` that does not exceed the value."""
-    return as_column(value) - F.pmod(value, F.lit(span))
+    """The greatest multiple of ``span`` that does not exceed the value, or else the least 64-bit number."""
+    value, excess = as_column(value), F.pmod(value, F.lit(span))
+    return F.when(value < _LEAST + excess, _LEAST).otherwise(value - excess)
 
 
 def floor_div(value: ColumnOrName, span: int) -> Column:
     """The number of the span that holds the value."""
-    return F.call_function("div", floor_to(value, span), F.lit(span))
+    return F.call_function("div", as_column(value), F.lit(span)) - (as_column(value) % span < 0).cast("int")
 
 
 def utc_day(millis: ColumnOrName) -> Column:
@@ -66,6 +68,11 @@ def day_start(day: date) -> int:
     return (day - _EPOCH.date()).days * DAY
 
 
+def date_literal(day: date) -> Column:
+    """A date of any year; ``lit`` fails for those before 1000."""
+    return utc_day(F.lit(day_start(day)))
+
+
 def epoch_micros(moment: datetime) -> int:
     """A moment in Unix microseconds. One without a time zone is taken as UTC."""
     return (moment.replace(tzinfo=moment.tzinfo or timezone.utc) - _EPOCH) // timedelta(microseconds=1)

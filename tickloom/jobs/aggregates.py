@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import Clock, day_start, epoch_micros, utc_day
+from tickloom.functions.clock import Clock, date_literal, day_start, epoch_micros, utc_day
 from tickloom.operators.cleaning import is_usable_record
 from tickloom.operators.reuse import materialize
 from tickloom.operators.spikes import window_alerts
@@ -14,14 +14,10 @@ from tickloom.schemas import AGGREGATES_TOPIC, ALERTS_TOPIC
 from tickloom.settings import DEFAULT_SPIKES, WINDOW_SECONDS, SpikeSettings
 from tickloom.sources.store import Table, partition_values
 
-# Trade times outside these days come from broken clocks. They share the folder of the nearer one, and do not each
-# make their own.
-_PLAUSIBLE_DAYS = (date(2000, 1, 1), date(2100, 1, 1))
-
 
 def with_day(windows: DataFrame) -> DataFrame:
-    """Add ``day``, the UTC date under which a window is stored."""
-    first, last = (F.lit(day_start(day)) for day in _PLAUSIBLE_DAYS)
+    """Add ``day``, the window's UTC date. Times outside the years 1 to 9999 have none and go with the nearest."""
+    first, last = (F.lit(day_start(day)) for day in (date.min, date.max))
     return windows.withColumn("day", utc_day(F.least(F.greatest("bucket_ms", first), last)))
 
 
@@ -61,11 +57,11 @@ def backfill_alerts(spark: SparkSession, location: str, day: date, threshold_pct
     settings = SpikeSettings(threshold_pct=threshold_pct)
     windows = aggregates_table(spark, location).read()
     carried_in = (
-        windows.where(F.col("day") < day)
+        windows.where(F.col("day") < date_literal(day))
         .groupBy("symbol")
         .agg(F.max("bucket_ms").alias("bucket_ms"), F.max_by("avg_price", "bucket_ms").alias("avg_price"))
     )
-    redone = windows.where(F.col("day") == day).unionByName(carried_in, allowMissingColumns=True)
+    redone = windows.where(F.col("day") == date_literal(day)).unionByName(carried_in, allowMissingColumns=True)
     return alerts_table(spark, location).replace_partitions(stored_alerts(redone, settings.threshold_pct), [day])
 
 
@@ -89,7 +85,7 @@ def merge_load(trades: DataFrame, load_id: str, location: str, window_seconds: i
     days = partition_values(totals, "day")
     merged = (
         table.read()
-        .where(F.col("day").isin(days))
+        .where(F.col("day").isin(*map(date_literal, days)))
         .unionByName(totals)
         .groupBy("bucket_ms", "symbol")
         .agg(*merged_totals(), F.sum("load_count").cast("int").alias("load_count"))

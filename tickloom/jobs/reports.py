@@ -42,24 +42,36 @@ def print_summary(report: Table, top: int = 3, days: int = 7) -> None:
 def refresh_daily_report(archive: DataFrame, location: str) -> Table:
     """Redo the days of a stored report that have gained records since the last refresh.
 
-    The table is marked with the latest ``stored_at`` that it covers. A late record reopens its own day, whose
-    ranking is then redone as a whole; other days are neither read nor written.
+    The table is marked with the latest ``stored_at`` that it covers and the number of rows stored at that very time,
+    since more of those may yet appear. A late record reopens its own day, whose ranking is then redone as a whole;
+    other days are neither read nor written. A record without ``stored_at`` is refused.
     """
     table = Table(archive.sparkSession, location, ["trade_day"])
     records = usable_records(archive).withColumn("trade_day", utc_day("bucket_ms"))
-    covered = table.marks.get("covered_until")
-    new = records if covered is None else records.where(F.col("stored_at") > instant(covered))
-    new_days = materialize(new.groupBy("trade_day").agg(F.max(F.unix_micros("stored_at")).alias("until")))
-    days = partition_values(new_days, "trade_day")
+    covered, stored_at, stored_us = table.marks.get("covered_until"), F.col("stored_at"), F.unix_micros("stored_at")
+    recent = records if covered is None else records.where(stored_at.isNull() | (stored_at >= instant(covered)))
+    by_day = materialize(
+        recent.groupBy("trade_day").agg(
+            F.max(stored_us).alias("until"),
+            F.count_if(stored_us == F.lit(covered)).alias("at_mark"),
+            F.count_if(stored_at.isNull()).alias("unstamped"),
+        )
+    )
+    until, at_mark, unstamped = by_day.agg(F.max("until"), F.sum("at_mark"), F.sum("unstamped")).first()
+    if unstamped:
+        raise ValueError(f"{unstamped} records have no stored_at, so it cannot be told whether they are new")
+    is_mark_complete = covered is not None and at_mark == table.marks.get("rows_at_mark")
+    days = partition_values(by_day.where(F.col("until") > covered) if is_mark_complete else by_day, "trade_day")
     if table.version and not days:
         return table
-    until = new_days.agg(F.max("until")).first()[0]
+    rows_at_mark = records.where(stored_at == instant(until)).count() if days else 0
     # The range lets the scan skip files; the list then picks the days within it.
     in_range = F.col("bucket_ms").between(day_start(days[0]), day_start(days[-1]) + DAY - 1) if days else F.lit(False)
-    reopened = records.where(in_range & F.col("trade_day").isin(days) & (F.unix_micros("stored_at") <= F.lit(until)))
+    reopened = records.where(in_range & F.col("trade_day").isin(days) & (stored_us <= F.lit(until)))
     stored = [F.min("stored_at").alias("first_stored_at"), F.max("stored_at").alias("last_stored_at")]
     summary = archive_summary(reopened, *stored, reading=["stored_at"])
-    return table.replace_partitions(summary, days, covered_until=until, covered_before=covered)
+    marks = {"covered_until": until, "covered_before": covered, "rows_at_mark": rows_at_mark}
+    return table.replace_partitions(summary, days, **marks)
 
 
 def report_changes(table: Table, since_micros: int | None = None) -> DataFrame:

@@ -68,8 +68,8 @@ class Table:
     @property
     def unused_folders(self) -> list[str]:
         """What earlier versions and stopped writes left behind. Removing it is up to the table's owner."""
-        current = set(self._state["folders"])
-        return [f"{self.location}/data/{folder}" for folder in self._written("write=*") if folder not in current]
+        current, written = set(self._state["folders"]), self._written(f"{self._prefix}*")
+        return [f"{self.location}/data/{folder}" for folder in written if folder not in current]
 
     def read(self) -> DataFrame:
         """The rows of this version. Later writes do not change them."""
@@ -98,13 +98,18 @@ class Table:
         kept = [folder for folder in self._state["folders"] if folder.split("/")[1] not in replaced]
         return self._commit(rows, kept, marks)
 
+    @property
+    def _prefix(self) -> str:
+        """Reports go to plain readers, which would merge all runs if their folders were named like partitions."""
+        return "run-" if self._state["format"] == "csv" else "write="
+
     def _written(self, write: str) -> list[str]:
         partitions = (f"{column}=*" for column in self._state["partition_by"])
         return Folder(self.spark, f"{self.location}/data").find("/".join([write, *partitions]))
 
     def _commit(self, rows: DataFrame, kept: list[str], marks: Mapping[str, Any]) -> "Table":
         file_format, partition_by = self._state["format"], self._state["partition_by"]
-        write = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        write = f"{self._prefix}v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.options(**_FORMAT_OPTIONS[file_format])
         writer.save(f"{self.location}/data/{write}", file_format, partitionBy=partition_by or None)
         state = self._state | {
