@@ -37,6 +37,7 @@ def test_queries_are_listed_with_their_purpose(capsys):
     [
         ("ingest-feed", "feed_messages"),
         ("land-trades", "trade_log wire_schemas"),
+        ("migrate-trades --version-no 2", "trade_log wire_schemas"),
         ("filter-ticks", "trades"),
         ("replay-feed", "feed_messages"),
         ("merge-load --load-id first", "trades"),
@@ -93,7 +94,7 @@ def test_recorded_lines_are_published_with_the_given_schema_ids(spark, tmp_path)
         f"publish-feed --feed-messages text:{tmp_path}/lines --schema-ids 11 12 13 14 --mode catch-up"
         f" --output {tmp_path}/out --checkpoint {tmp_path}/state"
     )
-    records = spark.read.parquet(f"{tmp_path}/out/published").select("record_key", "record_value")
+    records = spark.read.parquet(f"{tmp_path}/out/trades").select("record_key", "record_value")
     assert_rows(records, [(frame(12, "A"), frame(11, "A", 1.0, 2.0, 3))])
 
 
@@ -102,6 +103,13 @@ def test_a_kafka_location_names_servers_and_topic():
     assert call.source("feed_messages") == KafkaTopic("a:1,b:2", "raw", "feed_messages", batch_limit=500)
 
 
+def test_kafka_servers_come_from_the_environment_and_options_are_passed_on(monkeypatch):
+    monkeypatch.setenv("KAFKA_BOOTSTRAP_SERVERS", "c:3")
+    call = call_of("publish-feed --feed-messages kafka:///in --kafka-option a=b --publish-to --output o --checkpoint s")
+    assert call.source("feed_messages") == KafkaTopic("c:3", "in", "feed_messages", options={"a": "b"})
+    assert call.kafka_target == KafkaTopic("c:3", "trades", options={"a": "b"})
+
+
 def test_a_ready_made_query_can_be_saved(spark, odd_dir, tmp_path):
     run(f"query --name price_aggregates --data-dir {odd_dir} --save-to {tmp_path}")
     assert_rows(Table(spark, str(tmp_path)).read(), plain.arrival_windows(stored_rows(odd_dir, "trades")))

@@ -38,7 +38,7 @@ def test_encoding_is_exact_and_decodes_to_the_same_trades(spark, registry):
     texts = ["", "\x00", "a" * 63, "a" * 64, "\u00e9" * 32, "\U0001d54f", "b" * 8191, "b" * 8192]
     trades = [(dice.choice(texts), dice.choice(doubles), dice.choice(doubles), millis) for millis in longs]
     rows = frame_of(spark, "symbol string, price double, volume double, trade_ms bigint", trades).repartition(2)
-    records = rows.select(trade_key(SchemaIds(trade_key=2**32 - 1)), record_value("trades", 1))
+    records = rows.select(trade_key(SchemaIds(trade_key=2**32 - 1)), record_value("trades"))
     assert_rows(records, [(frame(2**32 - 1, row[0]), frame(1, *row)) for row in trades])
     assert_rows(decode_trades(records, registry).select(rows.columns), trades)
 

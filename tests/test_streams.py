@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however the input is batched and however often they are stopped."""
 
 import math
+import time
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
@@ -9,15 +10,25 @@ import pytest
 
 from tests.support import plain
 from tests.support.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.support.odd_market import HOT
 from tests.support.tables import MIDNIGHT, WINDOW, Inbox, frame_of, grouped, record, stored_rows, trade
 from tests.support.wire import FrameReader, frame
 from tickloom.functions.clock import HOUR, MINUTE
+from tickloom.jobs.exports import export_trades
+from tickloom.jobs.intake import accepted, land_trades
+from tickloom.jobs.reports import refresh_daily_report
+from tickloom.operators.daily import archive_summary
+from tickloom.operators.topic_audit import alert_discrepancies, offset_runs
+from tickloom.operators.wire import POSITION
 from tickloom.plans import streams
 from tickloom.plans.feed import FEED_REJECTS_SQL
+from tickloom.schemas import TRADE_LOG, WINDOW_ARCHIVE
 from tickloom.settings import SpikeSettings
+from tickloom.sources.streams import FolderSource
 from tickloom.sources.tables import load_registry, read_table
 from tickloom.streaming import alerts, dedup, feed, landing, reaction, silence, ticker, wall_clock, windows
-from tickloom.streaming.job import Locations
+from tickloom.streaming.job import Locations, run_live
+from tickloom.streaming.relay import BATCH_ROWS, Relay
 from tickloom.streaming.state import state_defaults
 
 ARRIVAL_COLUMNS = {"feed_messages": "received_at", "output_log": "emitted_at"}
@@ -30,15 +41,15 @@ def locations(tmp_path):
 
 @pytest.fixture
 def interrupted(spark, odd_dir, tmp_path, locations):
-    """Run a job over a table of the odd market in three batches, with a restart in the middle of its hot window."""
+    """Run a job over an odd table from files that overlap in time, with a restart in its hot window."""
 
     def run(table, build_job, *arguments, between=lambda job: None):
         arrival = ARRIVAL_COLUMNS.get(table, "arrived_at")
         rows = sorted(stored_rows(odd_dir, table), key=lambda row: getattr(row, arrival))
         stop = 3 + sum(getattr(row, arrival) < MIDNIGHT * 1000 + 7000 for row in rows)
         inbox = Inbox(tmp_path, table, batch_limit=1)
-        inbox.deliver(rows[: stop // 3])
-        inbox.deliver(rows[stop // 3 : stop])
+        inbox.deliver(rows[:stop:2])
+        inbox.deliver(rows[1:stop:2])
         between(build_job(spark, inbox.source, *arguments, locations).catch_up())
         inbox.deliver(rows[stop:])
         return build_job(spark, replace(inbox.source, batch_limit=None), *arguments, locations).finish()
@@ -87,10 +98,17 @@ def assert_each_trade_once(clean, data_dir):
     assert all(row.record_id in [copy.record_id for copy in copies[row[:4]]] for row in rows)
 
 
-def state_rows(spark, locations, table):
+def assert_gapless_in_order(topic):
+    records = sorted(rows_of(topic), key=lambda row: (row.arrived_at, row.message_id, row.element_no))
+    assert len({(row.symbol, row.partition_id) for row in records}) == len({row.symbol for row in records})
+    for rows in grouped(records, lambda row: row.partition_id).values():
+        assert [row.log_offset for row in rows] == list(range(len(rows)))
+
+
+def state_rows(spark, locations, table, **options):
     """How many keys the query that writes a table still remembers."""
     with state_defaults(spark):
-        return spark.read.format("statestore").load(f"{locations.checkpoint}/{table}").count()
+        return spark.read.format("statestore").load(f"{locations.checkpoint}/{table}", **options).count()
 
 
 def lose_last_commit(job, table):
@@ -107,12 +125,22 @@ def test_publisher(spark, sample_dir):
 
 def test_publisher_resumes_and_records_failed_messages(interrupted, odd_dir):
     job = interrupted("feed_messages", feed.publish_job)
-    assert_rows(job.read("trades").drop("arrived_at"), published_frames(odd_dir))
+    assert_rows(job.read("trades").drop(*POSITION, "arrived_at"), published_frames(odd_dir))
+    assert_gapless_in_order(job.read("trades"))
     read = [(row, *plain.read_message(row.raw_text)) for row in stored_rows(odd_dir, "feed_messages")]
     failed = [row for row, fault, elements in read if fault or any(None in fields for fields in elements)]
     assert_rows(job.read("errors").drop("element_no", "reason"), failed)
 
 
+def test_the_basket_topic_can_be_landed_whole(spark, sample_dir, tmp_path):
+    basket = {row.symbol for row in stored_rows(sample_dir, "instruments") if row.in_basket}
+    topic = streams.basket_topic_stream(spark, sample_dir)
+    expected = [row for row in published_frames(sample_dir) if row[2] in basket]
+    assert_rows(topic.drop(*POSITION, "arrived_at"), expected)
+    assert_gapless_in_order(topic)
+    assert accepted(land_trades(topic, load_registry(spark, sample_dir), str(tmp_path))).count() == len(expected) > 0
+
+
 def test_detector(spark, sample_dir):
     expected = plain.arrival_windows(plain.logged_trades(sample_dir))
     raised = {row[:2]: (row.prev_avg_price, row.change_percent) for row in plain.alerts(expected)}
@@ -120,19 +148,36 @@ def test_detector(spark, sample_dir):
     assert_rows(streams.window_alert_stream(spark, sample_dir), expected)
 
 
-def test_detector_keeps_open_windows_and_previous_averages(spark, interrupted, odd_dir):
+def test_detector_keeps_open_windows_and_previous_averages(spark, interrupted, odd_dir, tmp_path):
     job = interrupted("trade_log", alerts.topic_alerts_job, load_registry(spark, odd_dir))
     trades = plain.usable(plain.logged_trades(odd_dir))
     assert_rows(job.read("price_aggregates"), plain.arrival_windows(trades))
     assert_rows(job.read("alerts"), plain.alerts(plain.arrival_windows(trades)))
     assert job.read("quarantine").count() == len(stored_rows(odd_dir, "trade_log")) - len(trades)
+    archive = FolderSource(job.table("price_aggregates").location, WINDOW_ARCHIVE).snapshot(spark)
+    report = archive_summary(archive)
+    assert_rows(refresh_daily_report(archive, f"{tmp_path}/report").read().select(report.columns), report)
+
+
+@pytest.mark.parametrize("batch_limit", [1, 2, None])
+def test_a_partitioned_topic_gives_the_same_windows_under_any_batching(spark, odd_dir, locations, batch_limit):
+    exported = export_trades(read_table(spark, odd_dir, "trades"), f"{locations.output}/exported")
+    topic = FolderSource(str(Path(exported.folders[0]).parent), TRADE_LOG, batch_limit)
+    job = alerts.topic_alerts_job(spark, topic, load_registry(spark, odd_dir), locations).finish()
+    expected = plain.arrival_windows(stored_rows(odd_dir, "trades"))
+    assert_rows(job.read("price_aggregates"), expected)
+    assert_rows(job.read("alerts"), plain.alerts(expected))
+    readers = [log for log in Path(locations.checkpoint).glob("*/sources/*/0") if "exported" in log.read_text()]
+    assert len(readers) == 1
 
 
 def test_detector_publishes_its_results_as_frames(spark, odd_dir):
     closed = plain.arrival_windows(plain.logged_trades(odd_dir))
     expected = [("price_aggregates", 3, row) for row in closed] + [("alerts", 4, row) for row in plain.alerts(closed)]
-    reader, records = FrameReader(odd_dir), rows_of(streams.output_publish_stream(spark, odd_dir))
-    read = [(topic, *reader.read(value, topic)) for topic, value in records]
+    reader, log = FrameReader(odd_dir), streams.output_publish_stream(spark, odd_dir)
+    assert alert_discrepancies(log, load_registry(spark, odd_dir)).isEmpty()
+    assert {(row.first_offset, *row[-2:]) for row in rows_of(offset_runs(log))} == {(0, 0, None)}
+    read = [(row.topic, *reader.read(row.record_value, row.topic)) for row in rows_of(log)]
     assert_rows(
         [(topic, schema_id, *fields) for topic, _, schema_id, fields in read],
         [(topic, schema_id, row.symbol, *row[2:]) for topic, schema_id, row in expected],
@@ -180,15 +225,37 @@ def test_a_checkpoint_is_not_resumed_with_another_window_length(spark, tmp_path,
         alerts.trade_alerts_job(spark, source, locations, SpikeSettings(window_seconds=10))
 
 
-def test_windows_wait_for_the_allowed_disorder_and_more_is_reported(spark, tmp_path, locations):
+def test_windows_wait_for_the_allowed_disorder_and_later_rows_join_an_open_one(spark, tmp_path, locations):
     inbox = Inbox(tmp_path, "trades")
     job = alerts.trade_alerts_job(spark, replace(inbox.source, disorder_ms=MINUTE), locations)
     inbox.deliver([trade(1, "A", 1.0, MIDNIGHT + MINUTE)])
     job.catch_up()
     inbox.deliver([trade(2, "A", 2.0, MIDNIGHT), trade(3, "A", 3.0, MIDNIGHT - HOUR)])
-    with pytest.warns(UserWarning, match="disorder_ms"):
-        job.finish()
-    assert_rows(job.read("alerts").select("prev_avg_price", "curr_avg_price"), [(2.0, 1.0)])
+    closed = job.finish().read("price_aggregates").select("bucket_ms", "window_start", "avg_price")
+    assert_rows(closed, [(MIDNIGHT, MIDNIGHT - HOUR, 2.5), (MIDNIGHT + MINUTE, MIDNIGHT + MINUTE, 1.0)])
+
+
+def test_live_basket_messages_raise_an_alert_without_a_later_trade(spark, odd_dir, tmp_path, locations):
+    def message(number, symbol, price, millis):
+        """A made-up feed message with one trade."""
+        return number, 0, millis * 1000, f'{{"type":"trade","data":[{{"s":"{symbol}","p":{price},"v":1,"t":1}}]}}'
+
+    def has_alerted():
+        assert time.monotonic() < deadline
+        if straggler and not detector.read("price_aggregates").isEmpty():
+            inbox.deliver([straggler.pop()])
+        return not detector.read("alerts").isEmpty()
+
+    inbox, registry = Inbox(tmp_path, "feed_messages"), load_registry(spark, odd_dir)
+    basket = read_table(spark, odd_dir, "instruments")
+    publisher = feed.publish_job(spark, inbox.source, Locations.under(f"{tmp_path}/feed"), registry, instruments=basket)
+    topic = FolderSource(publisher.table("trades").location, TRADE_LOG)
+    detector = alerts.topic_alerts_job(spark, topic, registry, locations, SpikeSettings(window_seconds=1))
+    inbox.deliver([message(1, HOT, 100, MIDNIGHT), message(2, "UNLISTED", 1, MIDNIGHT)])
+    straggler, deadline = [message(3, HOT, 110, MIDNIGHT - 2000)], time.monotonic() + 180
+    run_live(publisher, detector, pause_seconds=0, until=has_alerted)
+    assert_rows(detector.read("alerts").select("symbol", "bucket_ms", "change_percent"), [(HOT, MIDNIGHT + 1000, 10.0)])
+    assert detector.read("price_aggregates").count() == 2
 
 
 def test_warm_start_reads_the_archive_at_the_first_start_only(spark, tmp_path, locations):
@@ -229,6 +296,15 @@ def test_event_windows_count_every_admitted_trade_and_forget_closed_windows(spar
     assert state_rows(spark, locations, "price_aggregates") <= 1
 
 
+def test_a_trade_for_a_window_that_a_finish_has_closed_is_set_aside(spark, tmp_path, locations):
+    inbox = Inbox(tmp_path, "trades")
+    for trades in ([MIDNIGHT], [MIDNIGHT + 61_000, MIDNIGHT + HOUR]):
+        inbox.deliver([trade(millis, "A", 1.0, millis) for millis in trades])
+        job = windows.event_windows_job(spark, inbox.source, locations).finish()
+    assert_rows(job.read("price_aggregates").select("bucket_ms"), [(MIDNIGHT,), (MIDNIGHT + HOUR,)])
+    assert_rows(job.read("not_admitted").select("trade_ms", "reason"), [(MIDNIGHT + 61_000, "too_late")])
+
+
 def test_sliding_windows_resume(interrupted, odd_dir):
     job = interrupted("trades", windows.sliding_windows_job)
     assert_matches_sql(job.read("price_aggregates"), streams.STREAM_SLIDING_WINDOWS_SQL, odd_dir)
@@ -245,6 +321,24 @@ def test_dedup_resumes_and_remembers_only_the_last_hour(spark, interrupted, odd_
     assert state_rows(spark, locations, "clean_trades") == sum(time >= max(times) - HOUR - MINUTE for time in times)
 
 
+def test_a_backlog_passes_in_bounded_batches_also_after_a_stop(spark, tmp_path, locations, monkeypatch, request):
+    def stop_at_second_slice(relay, name):
+        if name.endswith("1"):
+            raise InterruptedError
+        hand_on(relay, name)
+
+    spark.conf.set(BATCH_ROWS, 250)
+    request.addfinalizer(lambda: spark.conf.unset(BATCH_ROWS))
+    inbox, hand_on = Inbox(tmp_path, "trades"), Relay.hand_on
+    inbox.deliver([trade(number, "A", 1.0, MIDNIGHT + number * 7919 % 1000 * MINUTE) for number in range(1000)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Relay, "hand_on", stop_at_second_slice)
+        dedup.trade_dedup_job(spark, inbox.source, locations).finish()
+    assert dedup.trade_dedup_job(spark, inbox.source, locations).finish().read("clean_trades").count() == 1000
+    batches = Path(locations.checkpoint, "clean_trades/commits").glob("[0-9]*")
+    assert max(state_rows(spark, locations, "clean_trades", batchId=batch.name) for batch in batches) < 400
+
+
 def test_the_board_survives_compaction_and_a_replayed_batch(interrupted, odd_dir):
     def compact_and_crash(job):
         ticker.compact_board(job)
@@ -285,6 +379,12 @@ def test_the_wall_clock_closes_windows_without_a_further_trade(spark, tmp_path,
     assert_rows(job.read("alerts").select("change_percent"), [(10.0,)])
 
 
+def test_stored_trades_fill_two_windows_of_the_clock_and_raise_alerts(spark, odd_dir):
+    rows = rows_of(streams.stream_wall_clock_windows(spark, odd_dir, SpikeSettings(window_seconds=1)))
+    assert len({row.bucket_ms for row in rows}) == 2 and any(row.change_percent for row in rows)
+    assert sum(row.trade_count for row in rows) == len(plain.usable(stored_rows(odd_dir, "trades")))
+
+
 def test_a_batch_that_starts_in_one_window_and_is_stamped_in_the_next_is_waited_for():
     def batch(trades, started, stamped, watermark):
         started, stamped, watermark = (f"2999-01-01T00:{time}Z" for time in (started, stamped, watermark))

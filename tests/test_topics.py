@@ -89,7 +89,10 @@ def test_daily_report_from_the_topic(spark, data_dir):
         sizes = len(rows), sum(counts), sum(volumes), stdev(averages) if len(rows) > 1 else None
         move = (averages[-1] - averages[0]) / averages[0] * 100 if averages[0] else None
         expected.append((*key, *sizes, min(lows), max(highs), fmean(averages, counts), move))
-    assert_rows(topics.topic_daily_report(spark, data_dir).drop("mover_rank"), expected)
+    expected.sort(key=lambda row: (row[-1] is None, -abs(row[-1] or 0), row[0]))
+    days = grouped(expected, lambda row: row[1]).values()
+    ranked = [(*row, rank) for rows in days for rank, row in enumerate(rows, start=1)]
+    assert_rows(topics.topic_daily_report(spark, data_dir), ranked)
 
 
 def test_trade_export_numbers_each_partition_in_arrival_order(spark, data_dir):

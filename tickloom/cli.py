@@ -8,21 +8,23 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs import aggregates, exports, intake, replay, reports, summaries
+from tickloom.jobs import aggregates, exports, intake, migration, replay, reports, summaries
+from tickloom.operators.wire import Framing
 from tickloom.plans.catalog import named_queries
-from tickloom.schemas import INPUT_TABLES
+from tickloom.schemas import INPUT_TABLES, TRADES_TOPIC
 from tickloom.session import build_session
 from tickloom.settings import DEFAULT_SCHEMA_IDS, THRESHOLD_PCT, WINDOW_SECONDS, SchemaIds, SpikeSettings
 from tickloom.sources.registry import Registry
 from tickloom.sources.store import Table
 from tickloom.sources.streams import FolderSource, KafkaTopic, Source, TextCapture
 from tickloom.streaming import alerts, dedup, feed, landing, reaction, silence, ticker, wall_clock, windows
-from tickloom.streaming.job import Locations, StreamJob, stop_all
+from tickloom.streaming.job import Locations, StreamJob, run_live
 
 _KAFKA = "kafka://"
 _TEXT = "text:"
 _SPIKES = ("window_seconds", "threshold_pct")
-_STREAM = ("output", "checkpoint", "mode", "batch_limit", "disorder_ms")
+_STREAM = ("output", "checkpoint", "mode", "batch_limit", "disorder_ms", "kafka_option")
+_FRAMING = ("registry", "schema_ids")
 
 _COMMANDS: dict[Callable, Sequence[str]] = {}
 
@@ -42,9 +44,20 @@ class Call:
         return SpikeSettings(self.options.window_seconds, self.options.threshold_pct)
 
     @property
-    def ids(self) -> SchemaIds:
+    def framing(self) -> Framing:
+        if self.options.registry:
+            return Registry.load(self.table("wire_schemas", "registry"))
         return SchemaIds(*self.options.schema_ids)
 
+    @property
+    def kafka_options(self) -> dict[str, str]:
+        return dict(option.split("=", 1) for option in vars(self.options).get("kafka_option") or ())
+
+    @property
+    def kafka_target(self) -> KafkaTopic | None:
+        servers = self.options.publish_to
+        return KafkaTopic(servers, TRADES_TOPIC, options=self.kafka_options) if servers else None
+
     @property
     def locations(self) -> Locations:
         return Locations(self.options.output, self.options.checkpoint)
@@ -52,19 +65,24 @@ class Call:
     def registry(self) -> Registry:
         return Registry.load(self.table("wire_schemas"))
 
-    def table(self, name: str) -> DataFrame:
-        return self.source(name).snapshot(self.spark)
+    def table(self, name: str, option: str | None = None) -> DataFrame:
+        return self.source(name, option).snapshot(self.spark)
 
-    def source(self, name: str) -> Source:
-        """The input that the option of a standard table's name points to."""
+    def source(self, name: str, option: str | None = None) -> Source:
+        """The input in the form of a standard table that an option points to, by default that of the table's name."""
         given = vars(self.options)
+        location = given[option or name]
         pace = {key: given[key] for key in ("batch_limit", "disorder_ms") if given.get(key) is not None}
-        if given[name].startswith(_KAFKA):
-            servers, _, topic = given[name].removeprefix(_KAFKA).partition("/")
-            return KafkaTopic(servers, topic, name, **pace)
-        if given[name].startswith(_TEXT):
-            return TextCapture(given[name].removeprefix(_TEXT), **pace)
-        return FolderSource(given[name], INPUT_TABLES[name], **pace)
+        if location.startswith(_KAFKA):
+            servers, _, topic = location.removeprefix(_KAFKA).partition("/")
+            return KafkaTopic(servers or _default_servers(), topic, name, options=self.kafka_options, **pace)
+        if location.startswith(_TEXT):
+            return TextCapture(location.removeprefix(_TEXT), **pace)
+        return FolderSource(location, INPUT_TABLES[name], **pace)
+
+
+def _default_servers() -> str:
+    return os.environ.get("KAFKA_BOOTSTRAP_SERVERS", "localhost:9092")
 
 
 def command(*options: str) -> Callable[[Callable], Callable]:
@@ -170,30 +188,39 @@ def refresh_report(call: Call) -> Table:
     return reports.refresh_daily_report(call.table("window_archive"), call.options.output)
 
 
-@command("trades", "output", "partitions", "schema_ids")
+@command("trade_log", "wire_schemas", "output", "version_no")
+def migrate_trades(call: Call) -> Table:
+    """Rewrite the trades topic in one registered schema version."""
+    options = call.options
+    return migration.migrate_trades(call.table("trade_log"), call.registry(), options.version_no, options.output)
+
+
+@command("trades", "output", "partitions", *_FRAMING)
 def export_trades(call: Call) -> Table:
     """Republish stored trades as a framed topic."""
-    return exports.export_trades(call.table("trades"), call.options.output, call.options.partitions, call.ids)
+    return exports.export_trades(call.table("trades"), call.options.output, call.options.partitions, call.framing)
 
 
-@command("window_archive", "output", "threshold_pct", "schema_ids")
+@command("window_archive", "output", "threshold_pct", *_FRAMING)
 def export_outputs(call: Call) -> None:
     """Republish archived aggregates and their alerts as framed topics."""
-    exports.export_outputs(call.table("window_archive"), call.options.output, call.options.threshold_pct, call.ids)
+    exports.export_outputs(call.table("window_archive"), call.options.output, call.options.threshold_pct, call.framing)
 
 
-@command("feed_messages", *_STREAM, "schema_ids", "publish_to")
+@command("feed_messages", *_STREAM, *_FRAMING, "basket", "partitions", "publish_to")
 def publish_feed(call: Call) -> StreamJob:
     """Stream raw messages into framed trade records."""
-    return feed.publish_job(call.spark, call.source("feed_messages"), call.locations, call.ids, call.options.publish_to)
+    source, partitions = call.source("feed_messages"), call.options.partitions
+    basket = call.table("instruments", "basket") if call.options.basket else None
+    return feed.publish_job(call.spark, source, call.locations, call.framing, call.kafka_target, basket, partitions)
 
 
-@command("trade_log", "wire_schemas", *_STREAM, *_SPIKES, "start", "schema_ids", "publish_to")
+@command("trade_log", "wire_schemas", *_STREAM, *_SPIKES, "start", "publish_to")
 def detect_topic(call: Call) -> StreamJob:
-    """Stream framed trade records into aggregates and alerts."""
+    """Stream framed trade records into aggregates and alerts, as tables and as framed topics."""
     source, options = call.source("trade_log"), call.options
     job = alerts.topic_alerts_job(call.spark, source, call.registry(), call.locations, call.settings, options.start)
-    return alerts.publish_outputs(job, call.ids, options.publish_to) if options.publish_to else job
+    return alerts.publish_outputs(job, call.registry(), call.kafka_target, options.window_seconds)
 
 
 @command("trades", *_STREAM, *_SPIKES, "start")
@@ -297,7 +324,7 @@ def build_parser() -> argparse.ArgumentParser:
             "choices": ("live", "catch-up", "finish"),
             "help": "keep running (default), stop when up to date, or also close the last windows",
         },
-        "batch_limit": {"type": int, "help": "the most files or Kafka records in one batch"},
+        "batch_limit": {"type": int, "help": "the most files or Kafka records taken from the source at once"},
         "disorder_ms": {"type": int, "help": "how far out of arrival order the source may deliver"},
         "start": {"type": start_position, "default": "earliest", "help": "earliest, latest or a time in ISO format"},
         "window_seconds": {"type": int, "default": os.environ.get("WINDOW_SECONDS", WINDOW_SECONDS)},
@@ -309,8 +336,18 @@ def build_parser() -> argparse.ArgumentParser:
             "nargs": 4,
             "default": astuple(DEFAULT_SCHEMA_IDS),
             "metavar": ("TRADE", "KEY", "AGGREGATE", "ALERT"),
+            "help": "without --registry: the ids under which the standard layouts are registered",
+        },
+        "registry": {"metavar": "LOCATION", "help": "take schema ids and layouts from this table of wire schemas"},
+        "basket": {"metavar": "LOCATION", "help": "publish only the basket of this table of instruments"},
+        "version_no": {"required": True, "type": int, "help": "the registered version of the trade schema"},
+        "publish_to": {
+            "metavar": "SERVERS",
+            "nargs": "?",
+            "const": _default_servers(),
+            "help": "also send the framed records to Kafka, by default at KAFKA_BOOTSTRAP_SERVERS",
         },
-        "publish_to": {"metavar": "SERVERS", "help": "also send the framed records to these Kafka servers"},
+        "kafka_option": {"action": "append", "metavar": "KEY=VALUE", "help": "an option of Spark's Kafka connector"},
         "day": {"required": True, "type": date.fromisoformat},
         "cutoff": {"required": True, "type": datetime.fromisoformat},
         "load_id": {"required": True, "help": "a name for this load; one that was merged before is skipped"},
@@ -331,17 +368,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if isinstance(outcome, Table):
         print(f"{outcome.location} is at version {outcome.version}")
     elif outcome is not None:
-        _run_stream(call.spark, outcome, call.options.mode)
+        _run_stream(outcome, call.options.mode)
 
 
-def _run_stream(spark: SparkSession, job: StreamJob | feed.LiveSystem, mode: str) -> None:
+def _run_stream(job: StreamJob | feed.LiveSystem, mode: str) -> None:
     if mode == "catch-up":
         job.catch_up()
     elif mode == "finish":
         job.finish()
+    elif isinstance(job, feed.LiveSystem):
+        run_live(job.publisher, job.detector)
     else:
-        queries = job.start()
-        try:
-            spark.streams.awaitAnyTermination()
-        finally:
-            stop_all(queries)
+        run_live(job)

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # For each primitive type of a reader, the types of a writer that Avro resolves to it.
 RESOLVES_FROM = {
@@ -32,7 +33,7 @@ def decode_bodies(
     """The wanted fields, by name, of bodies that were written with different record schemas.
 
     A row is null if its writer is not among ``writers``, or its body is incomplete or holds invalid UTF-8.
-    Bytes after the record are ignored.
+    One that is nested too deeply to be read has null in every field. Bytes after the record are ignored.
     """
     reader = _BatchReader(bodies)
     known = np.isin(writer_ids, list(writers))
@@ -51,7 +52,8 @@ def decode_bodies(
             else:
                 reader.skip(rows, field["type"])
     arrays = [(reader.texts if kind == "string" else pa.array)(values[name]) for name, kind in wanted.items()]
-    return pa.StructArray.from_arrays(arrays, list(wanted), mask=pa.array(~reader.intact))
+    arrays = [pc.if_else(reader.too_deep, None, array) for array in arrays]
+    return pa.StructArray.from_arrays(arrays, list(wanted), mask=pa.array(~reader.intact & ~reader.too_deep))
 
 
 class _BatchReader:
@@ -64,7 +66,7 @@ class _BatchReader:
         self.data = np.append(np.frombuffer(data, np.uint8), np.zeros(8, np.uint8))
         self.non_ascii_before = np.cumsum(np.append(False, self.data > 0x7F), dtype=np.uint32)
         self.position, self.end = bounds[:-1].copy(), bounds[1:]
-        self.intact = np.ones(len(bodies), bool)
+        self.intact, self.too_deep = np.ones(len(bodies), bool), np.zeros(len(bodies), bool)
 
     def read(self, rows: np.ndarray, written: dict, wanted: str, into: np.ndarray) -> None:
         """Store one value per row as the wanted type. A string is stored as its (start, stop) span."""
@@ -87,7 +89,7 @@ class _BatchReader:
         kind = written["type"]
         rows = rows[self.intact[rows]]
         if not len(rows) or depth > _DEEPEST_NESTING:
-            self.intact[rows] = False
+            self.intact[rows], self.too_deep[rows] = False, True
         elif kind in _WIDTHS or kind == "fixed":
             self._advance(rows, written["size"] if kind == "fixed" else _WIDTHS[kind])
         elif kind in ("int", "long"):

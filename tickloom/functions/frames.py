@@ -4,6 +4,7 @@ Frames are written, and their headers read, by built-in functions. Only reading
 its layout depends on the schema that each record names.
 """
 
+import sys
 from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
@@ -15,21 +16,29 @@ from tickloom.functions.batches import in_chunks
 from tickloom.functions.columns import ColumnOrName, as_column
 
 _MAGIC = b"\x00"
-_HEADER_BYTES = 5
+HEADER_BYTES = 5
 
 
-def encode_frame(schema_id: int, fields: Iterable[tuple[str, str]]) -> Column:
-    """A frame of (column, Avro type) fields in the order given; the types are ``string``, ``double`` and ``long``."""
+def frame_header(schema_id: int) -> bytes:
+    return _MAGIC + schema_id.to_bytes(4, "big")
+
+
+def encode_frame(schema_id: int, parts: Iterable[tuple[str, str] | bytes]) -> Column:
+    """A frame of fixed bytes and (column, Avro type) fields; the types are ``string``, ``double`` and ``long``."""
     encoders = {"string": _avro_string, "double": _avro_double, "long": _avro_long}
-    header = F.lit(_MAGIC + schema_id.to_bytes(4, "big"))
-    return F.concat(header, *(F.expr(encoders[kind](f"CAST(`{column}` AS {kind})")) for column, kind in fields))
+
+    def field(column: str, kind: str) -> Column:
+        return F.expr(encoders[kind](f"CAST(`{column}` AS {kind})"))
+
+    body = (F.lit(part) if isinstance(part, bytes) else field(*part) for part in parts)
+    return F.concat(F.lit(frame_header(schema_id)), *body)
 
 
 def header_fault(frame: ColumnOrName) -> Column:
     """``missing``, ``short`` or ``bad_magic``; null for a sound header."""
     return (
         F.when(as_column(frame).isNull(), "missing")
-        .when(F.length(frame) < _HEADER_BYTES, "short")
+        .when(F.length(frame) < HEADER_BYTES, "short")
         .when(F.substring(frame, 1, 1) != F.lit(_MAGIC), "bad_magic")
     )
 
@@ -50,7 +59,7 @@ def decode_frame(frame: ColumnOrName, writers: Mapping[int, dict], wanted: Mappi
             yield decode_bodies(chunk["body"].combine_chunks(), writer_ids, writers, wanted)
 
     # The mark keeps Spark from decoding a second time for a filter on the result.
-    return avro_record.asNondeterministic()(F.substr(frame, F.lit(_HEADER_BYTES + 1)), frame_schema_id(frame))
+    return avro_record.asNondeterministic()(F.substr(frame, F.lit(HEADER_BYTES + 1)), frame_schema_id(frame))
 
 
 def _avro_string(text: str) -> str:
@@ -60,9 +69,21 @@ def _avro_string(text: str) -> str:
 
 
 def _avro_double(number: str) -> str:
-    """SQL for the eight bytes of a double, lowest first. Every NaN becomes the canonical one."""
-    bits = f"bigint(java_method('java.lang.Double', 'doubleToLongBits', {number}))"
-    return f"unhex(lpad(hex(bigint(java_method('java.lang.Long', 'reverseBytes', {bits}))), 16, '0'))"
+    """SQL for the eight bytes of a double, lowest first. Every NaN becomes the canonical one.
+
+    Spark has no function for the bits, so they are worked out by exact arithmetic. The logarithm may give an exponent
+    that is one too low, which shows as a significand with one bit too many. Infinity follows the greatest double.
+    """
+    size = f"least(abs({number}), {sys.float_info.max!r})"
+    exponent = f"greatest(floor(log2({size}) - 1e-9), -1022)"
+    significand = f"bigint({size} / pow(2, {exponent}) * {1 << 52}D)"
+    finite = f"(({exponent} + 1022) << 52) + least({significand}, ({significand} >> 1) + {1 << 52})"
+    beyond = f"int(abs({number}) > {sys.float_info.max!r}) + if(isnan({number}), {1 << 51}, 0)"
+    sign = f"bigint({number} < 0 OR {number} = 0 AND pow({number}, -1) < 0) << 63"
+    bits = f"(({finite} + {beyond}) | ({sign}))"
+    # Reversing the hexadecimal digits also swaps the halves of each byte, so those are swapped beforehand.
+    halves = 0x0F0F0F0F0F0F0F0F
+    return f"unhex(reverse(lpad(hex((({bits} & {halves}) << 4) | (({bits} >>> 4) & {halves})), 16, '0')))"
 
 
 def _avro_long(number: str) -> str:

@@ -5,19 +5,21 @@ from pyspark.sql import DataFrame
 from tickloom.operators.cleaning import each_once, usable_records
 from tickloom.operators.spikes import compare_records, keep_spikes
 from tickloom.operators.windows import MEASURES
-from tickloom.operators.wire import record_value, trades_as_topic
+from tickloom.operators.wire import Framing, record_value, trades_as_topic
 from tickloom.schemas import AGGREGATES_TOPIC, ALERTS_TOPIC
-from tickloom.settings import DEFAULT_SCHEMA_IDS, THRESHOLD_PCT, SchemaIds
+from tickloom.settings import DEFAULT_SCHEMA_IDS, THRESHOLD_PCT
 from tickloom.sources.store import Table
 
 
-def export_trades(trades: DataFrame, location: str, partitions: int = 8, ids: SchemaIds = DEFAULT_SCHEMA_IDS) -> Table:
+def export_trades(
+    trades: DataFrame, location: str, partitions: int = 8, framing: Framing = DEFAULT_SCHEMA_IDS
+) -> Table:
     """Write keyed trade records with one folder per topic partition, whose files follow each other in offset order."""
-    return Table(trades.sparkSession, location, ["partition_id"]).replace(trades_as_topic(trades, partitions, ids))
+    return Table(trades.sparkSession, location, ["partition_id"]).replace(trades_as_topic(trades, partitions, framing))
 
 
 def export_outputs(
-    archive: DataFrame, location: str, threshold_pct: float = THRESHOLD_PCT, ids: SchemaIds = DEFAULT_SCHEMA_IDS
+    archive: DataFrame, location: str, threshold_pct: float = THRESHOLD_PCT, framing: Framing = DEFAULT_SCHEMA_IDS
 ) -> dict[str, Table]:
     """Write the archived aggregates and the alerts between them as unkeyed records, one table per topic."""
     records = usable_records(archive)
@@ -25,7 +27,7 @@ def export_outputs(
     alerts = keep_spikes(compare_records(each_once(records, "window_start", "avg_price")), threshold_pct)
     return {
         topic: Table(archive.sparkSession, f"{location}/{topic}").replace(
-            rows.select("record_id", record_value(topic, schema_id))
+            rows.select("record_id", record_value(topic, framing))
         )
-        for topic, schema_id, rows in ((AGGREGATES_TOPIC, ids.aggregate, aggregates), (ALERTS_TOPIC, ids.alert, alerts))
+        for topic, rows in ((AGGREGATES_TOPIC, aggregates), (ALERTS_TOPIC, alerts))
     }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import utc_day_of
 from tickloom.operators import feed
 from tickloom.operators.quality import judge_ticks
-from tickloom.operators.wire import POSITION, decode_trades, is_readable
+from tickloom.operators.wire import POSITION, decode_trades, is_readable, positioned
 from tickloom.sources.registry import Registry
 from tickloom.sources.store import Table, partition_values
 
@@ -50,7 +50,8 @@ def quarantine_feed(messages: DataFrame, location: str) -> Table:
 def land_trades(trade_log: DataFrame, registry: Registry, location: str) -> Table:
     """Add the records of the trades topic at positions not yet stored; quarantine unreadable ones with their bytes."""
     table = Table(trade_log.sparkSession, location, [_SECTION, "day"])
-    records = trade_log.select(*POSITION, "record_value", "arrived_at", utc_day_of("arrived_at").alias("day"))
+    day = utc_day_of("arrived_at").alias("day")
+    records = positioned(trade_log).select(*POSITION, "record_value", "arrived_at", day)
     decoded = decode_trades(_not_yet_stored(records.dropDuplicates(POSITION), table, POSITION), registry)
     kept_bytes = F.when(~is_readable(), F.col("record_value"))
     return table.append(decoded.withColumn("record_value", kept_bytes).select("*", section(is_readable())))

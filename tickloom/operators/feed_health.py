@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import DAY, floor_div, utc_day_of
 from tickloom.operators.feed import checked_elements, good_trades
 from tickloom.operators.messages import parse_messages
 from tickloom.operators.reuse import materialize
-from tickloom.operators.series import Series, previous
+from tickloom.operators.series import Series, previous, running_sum
+from tickloom.sources.store import partition_values
 
 _MESSAGE_KINDS = ("trade", "ping", "other", "malformed")
+_DAY_US = 1000 * DAY
 
 
 def connection_health(messages: DataFrame) -> DataFrame:
@@ -54,3 +57,48 @@ def subscription_coverage(messages: DataFrame, subscriptions: DataFrame) -> Data
         .fillna(0, ["request_count", "trade_count"])
         .withColumn("coverage", coverage.otherwise("served"))
     )
+
+
+def uptime(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """For each subscribed symbol and UTC day with messages, how long no, one or several connections covered it.
+
+    A connection covers a symbol from its first request for it until its last message. Each day's beginnings and ends
+    of coverage are swept in time order, so connections are never paired with each other.
+    """
+    received = utc_day_of("received_at").alias("capture_day")
+    heard = materialize(messages.groupBy("connection_id", received).agg(F.max("received_at").alias("last_at")))
+    days = F.lit(partition_values(heard, "capture_day")).cast("array<date>")
+    start, end, midnight = F.col("start_us"), F.col("end_us"), F.col("day_no") * _DAY_US
+    edges = F.stack(F.lit(2), F.greatest(start, midnight), F.lit(1), F.least(end, midnight + _DAY_US), F.lit(-1))
+    covering = (
+        subscriptions.groupBy("connection_id", "symbol")
+        .agg(F.unix_micros(F.min("sent_at")).alias("start_us"))
+        .join(heard.groupBy("connection_id").agg(F.unix_micros(F.max("last_at")).alias("end_us")), "connection_id")
+        .where(start < end)
+        .withColumn("day_no", F.explode(F.sequence(floor_div(start, _DAY_US), floor_div(end - 1, _DAY_US))))
+        .withColumn("capture_day", F.date_from_unix_date(F.col("day_no").cast("int")))
+        .where(F.array_contains(days, F.col("capture_day")))
+        .select("*", edges.alias("micros", "change"))
+        .select("symbol", "capture_day", (F.col("micros") - midnight).alias("at_us"), "change")
+    )
+    symbol_days = subscriptions.select("symbol").distinct().withColumn("capture_day", F.explode(days))
+    moments = materialize(
+        covering.union(symbol_days.select("*", F.explode(F.lit([0, _DAY_US])), F.lit(0)))
+        .groupBy("symbol", "capture_day", "at_us")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("opened"))
+    )
+    # Each moment ends a stretch in which the number of connections was constant.
+    connections, stretch = F.col("after") - F.col("change"), F.col("at_us") - F.col("since_us")
+    gap = F.when(connections == 0, stretch)
+    return (
+        Series.of(moments, ["symbol", "capture_day"], ["at_us"])
+        .fold(after=running_sum("change"), since_us=previous("at_us"))
+        .rows.groupBy("symbol", "capture_day")
+        .agg(
+            F.sum("opened").alias("connection_count"),
+            F.sum(F.when(connections >= 1, stretch).otherwise(0)).alias("covered_us"),
+            F.sum(F.when(connections >= 2, stretch).otherwise(0)).alias("overlap_us"),
+            F.count(gap).alias("gap_count"),
+            F.coalesce(F.max(gap), F.lit(0)).alias("longest_gap_us"),
+        )
+    )

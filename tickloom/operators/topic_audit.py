@@ -4,12 +4,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import floor_to, utc_day_of
+from tickloom.functions.clock import HOUR, floor_to, utc_day_of
 from tickloom.functions.frames import frame_schema_id
 from tickloom.operators.reuse import materialize
-from tickloom.operators.series import Series, previous, running_max
+from tickloom.operators.series import Series, previous, running_max, running_sum
 from tickloom.operators.spikes import compare_windows, keep_spikes
-from tickloom.operators.wire import POSITION, decode_trades, is_readable, published_windows, trade_key
+from tickloom.operators.wire import POSITION, decode_trades, is_readable, positioned, published_windows, trade_key
 from tickloom.schemas import AGGREGATES_TOPIC, ALERTS_TOPIC, TRADES_TOPIC
 from tickloom.settings import DEFAULT_SCHEMA_IDS, DEFAULT_SPIKES, SchemaIds, SpikeSettings
 from tickloom.sources.registry import Registry, blocking_fields
@@ -20,7 +20,7 @@ _OFFSET_BLOCK = 1 << 16
 def frame_counts(trade_log: DataFrame, registry: Registry) -> DataFrame:
     """Records and bytes per day of arrival, schema and frame status. A faulty header has schema -1."""
     return (
-        decode_trades(trade_log, registry)
+        decode_trades(positioned(trade_log), registry)
         .select(
             *POSITION,
             utc_day_of("arrived_at").alias("arrival_day"),
@@ -38,7 +38,7 @@ def partition_keys(trade_log: DataFrame, registry: Registry, ids: SchemaIds = DE
     """Per partition: records whose key is not their symbol, symbols that also went elsewhere, and the top symbol."""
     key_is_right = F.col("record_key") == trade_key(ids)
     per_symbol = (
-        decode_trades(trade_log, registry)
+        decode_trades(positioned(trade_log), registry)
         .where(is_readable())
         .select(*POSITION, "symbol", key_is_right.alias("key_is_right"))
         .distinct()
@@ -92,6 +92,41 @@ def offset_runs(log: DataFrame) -> DataFrame:
     )
 
 
+def retention_headroom(records: DataFrame, retention_ms: int = 2 * HOUR, limit_bytes: int = 256 << 20) -> DataFrame:
+    """Per topic, partition and UTC day, the most bytes written within one retention time, and the room left then.
+
+    Records have a ``topic``, a position, a time ``at`` and a ``size``. Each adds its size when it comes and takes it
+    away when it expires, so the load is a running sum, which many tasks share however busy the partition is.
+    """
+    partition, micros, size = ["partition_id", "topic"], F.unix_micros("at"), F.col("size")
+    comes_and_goes = F.stack(F.lit(2), micros, size, F.lit(1), micros + 1000 * retention_ms, -size, F.lit(0))
+    changes = materialize(
+        positioned(records)
+        .distinct()
+        .select(*partition, comes_and_goes.alias("micros", "change", "records"))
+        .groupBy(*partition, "micros")
+        .agg(
+            F.sum("change").alias("change"),
+            F.sum("records").alias("records"),
+            F.sum(F.col("change") * F.col("records")).alias("bytes"),
+        )
+    )
+    at = F.timestamp_micros("micros")
+    return (
+        Series.of(changes, partition, ["micros"])
+        .fold(load=running_sum("change"))
+        .rows.where(F.col("records") > 0)
+        .groupBy("topic", "partition_id", utc_day_of(at).alias("log_day"))
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.sum("bytes").alias("byte_count"),
+            F.max("load").alias("peak_bytes"),
+            F.min_by(at, F.struct(-F.col("load"), "micros")).alias("peak_at"),
+            (limit_bytes - F.max("load")).alias("headroom_bytes"),
+        )
+    )
+
+
 def upgrade_impact(trade_log: DataFrame, registry: Registry) -> DataFrame:
     """For each trade schema as a reader, how many stored records of each writer it could read, and what blocks it.
 
@@ -99,7 +134,8 @@ def upgrade_impact(trade_log: DataFrame, registry: Registry) -> DataFrame:
     """
     versions = registry.records(f"{TRADES_TOPIC}-value")
     counts = (
-        trade_log.select(*POSITION, frame_schema_id("record_value").alias("writer_id"))
+        positioned(trade_log)
+        .select(*POSITION, frame_schema_id("record_value").alias("writer_id"))
         .where(F.col("writer_id").isin(list(versions)))
         .distinct()
         .groupBy("writer_id")

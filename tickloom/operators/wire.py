@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import floor_to
 from tickloom.functions.columns import first_by
 from tickloom.functions.frames import decode_frame, encode_frame, frame_schema_id, header_fault
+from tickloom.functions.resolution import encoded_default, varint
 from tickloom.operators.cleaning import usable_trades
 from tickloom.operators.series import Series
 from tickloom.schemas import TOPIC_FIELDS, TRADES_TOPIC
@@ -15,6 +16,22 @@ from tickloom.sources.registry import Registry
 READABLE = "ok"
 POSITION = ("partition_id", "log_offset")
 
+# What publishers write by: the registered schemas with their own layouts, or bare ids for the standard layouts.
+Framing = Registry | SchemaIds
+
+
+def positioned(log: DataFrame) -> DataFrame:
+    """The log, failing on a record without a position. Such records would all pass for copies of one."""
+    failure = F.raise_error("every record of a topic needs a partition_id and a log_offset")
+    return log.withColumns({name: F.coalesce(name, failure) for name in POSITION})
+
+
+def partition_of(key: str, partitions: int) -> Column:
+    """The partition of a topic that a key belongs to."""
+    if partitions < 1:
+        raise ValueError(f"a topic needs at least one partition, got {partitions}")
+    return F.pmod(F.xxhash64(key), F.lit(partitions)).alias("partition_id")
+
 
 def record_columns(topic: str) -> list[str]:
     """The columns that a topic's record carries."""
@@ -31,7 +48,7 @@ def decode_trades(trade_log: DataFrame, registry: Registry) -> DataFrame:
 
     Fields are matched by name in the schema that wrote each record, so a newly registered version is read without
     a change of code. The status is the first of ``missing``, ``short``, ``bad_magic``, ``unknown_schema``,
-    ``incompatible`` and ``bad_body`` that applies, or ``ok``; only then is the trade filled in.
+    ``incompatible``, ``too_deep`` and ``bad_body`` that applies, or ``ok``; only then is the trade filled in.
     """
     return _decode(trade_log, registry, TRADES_TOPIC, subject=None)
 
@@ -61,7 +78,8 @@ def _decode(log: DataFrame, registry: Registry, topic: str, subject: str | None)
     writers = registry.writers_of(wanted, subject)
     schema_id, record = F.col("schema_id"), F.col("_record")
     status = (
-        F.when(record.isNotNull(), READABLE)
+        F.when(record["symbol"].isNotNull(), READABLE)
+        .when(record.isNotNull(), "too_deep")
         .when(schema_id.isNull(), header_fault("record_value"))
         .when(schema_id.isin(list(writers)), "bad_body")
         .when(schema_id.isin(list(registry.schemas)), "incompatible")
@@ -72,26 +90,46 @@ def _decode(log: DataFrame, registry: Registry, topic: str, subject: str | None)
     return log.withColumns(decoded).select(*log.columns, schema_id, status.alias("frame_status"), *fields)
 
 
-def record_value(topic: str, schema_id: int) -> Column:
-    """The framed value of a topic's record, from the columns of the same meaning."""
-    return encode_frame(schema_id, [(column, kind) for _, kind, column in TOPIC_FIELDS[topic]]).alias("record_value")
-
+def record_value(topic: str, framing: Framing = DEFAULT_SCHEMA_IDS) -> Column:
+    """The framed value of a topic's record, from the columns of the same meaning.
 
-def trade_key(ids: SchemaIds = DEFAULT_SCHEMA_IDS) -> Column:
+    A registered schema may order the fields as it likes, make them optional and add others that have defaults. One
+    that lacks a field of the record, or gives it another type, is refused.
+    """
+    known = {field: (column, kind) for field, kind, column in TOPIC_FIELDS[topic]}
+    if isinstance(framing, SchemaIds):
+        return encode_frame(framing.of_topic(topic), known.values()).alias("record_value")
+    schema_id, parts = framing.first_version(f"{topic}-value"), []
+    for field in framing.schemas[schema_id].get("fields", ()):
+        kinds = [option["type"] for option in field["type"].get("branches", [field["type"]])]
+        column, kind = known.pop(field["name"], (None, None))
+        if kind in kinds:
+            parts += [varint(kinds.index(kind))] * ("branches" in field["type"]) + [(column, kind)]
+        elif column is None and "default" in field:
+            parts.append(encoded_default(field["type"], field["default"]))
+        else:
+            raise ValueError(f"a record of {topic} cannot fill the field {field['name']} of schema {schema_id}")
+    if known:
+        raise ValueError(f"schema {schema_id} has no field for {', '.join(known)}")
+    return encode_frame(schema_id, parts).alias("record_value")
+
+
+def trade_key(framing: Framing = DEFAULT_SCHEMA_IDS) -> Column:
     """The framed key of a trade. It is the symbol, which keeps a symbol's trades in one partition."""
-    return encode_frame(ids.trade_key, [("symbol", "string")]).alias("record_key")
+    schema_id = framing.trade_key if isinstance(framing, SchemaIds) else framing.first_version(f"{TRADES_TOPIC}-key")
+    if isinstance(framing, Registry) and framing.schemas[schema_id]["type"] != "string":
+        raise ValueError(f"the key of a trade is a string, but schema {schema_id} is none")
+    return encode_frame(schema_id, [("symbol", "string")]).alias("record_key")
 
 
-def trades_as_topic(trades: DataFrame, partitions: int = 8, ids: SchemaIds = DEFAULT_SCHEMA_IDS) -> DataFrame:
+def trades_as_topic(trades: DataFrame, partitions: int = 8, framing: Framing = DEFAULT_SCHEMA_IDS) -> DataFrame:
     """Lay stored trades out as a topic: partitioned by symbol, with gapless offsets in order of arrival.
 
     A topic has few partitions, so each is numbered by many tasks at once. The rows come out in offset order.
     """
-    if partitions < 1:
-        raise ValueError(f"a topic needs at least one partition, got {partitions}")
-    placed = usable_trades(trades).withColumn("partition_id", F.pmod(F.xxhash64("symbol"), F.lit(partitions)))
+    placed = usable_trades(trades).withColumn("partition_id", partition_of("symbol", partitions))
     return (
         Series.of(placed, ["partition_id"], ["arrived_at", "record_id"])
         .numbered("log_offset")
-        .select("record_id", *POSITION, trade_key(ids), record_value(TRADES_TOPIC, ids.trade), "arrived_at")
+        .select("record_id", *POSITION, trade_key(framing), record_value(TRADES_TOPIC, framing), "arrived_at")
     )

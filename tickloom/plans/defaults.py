@@ -13,3 +13,6 @@ LOAD_DAY_END = utc(2025, 3, 10)
 
 # When a detector joins a topic that is already running.
 DETECTOR_START = utc(2025, 3, 9, 0, 0, 10)
+
+# The schema version to which the trades topic is migrated.
+TRADE_VERSION = 3

@@ -67,6 +67,32 @@ SELECT connection_id, symbol, coalesce(requests, 0) AS request_count, coalesce(n
 FROM asked FULL JOIN got USING (connection_id, symbol)"""
 
 
+def feed_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day every symbol had a live subscription, and how much of it more than one."""
+    return feed_health.uptime(*(read_table(spark, data_dir, name) for name in ("feed_messages", "subscriptions")))
+
+
+FEED_UPTIME_SQL = f"""
+WITH days AS (SELECT DISTINCT {sql.floor_to("epoch_us(received_at)", 86400000000)} AS midnight FROM feed_messages),
+grid AS (SELECT DISTINCT symbol, midnight FROM subscriptions, days),
+asked AS (SELECT connection_id, symbol, epoch_us(min(sent_at)) AS a FROM subscriptions GROUP BY ALL),
+heard AS (SELECT connection_id, epoch_us(max(received_at)) AS b FROM feed_messages GROUP BY ALL),
+spans AS (
+    SELECT symbol, midnight, greatest(a, midnight) AS opens, least(b, midnight + 86400000000) AS closes
+    FROM asked JOIN heard USING (connection_id) JOIN grid USING (symbol) WHERE opens < closes),
+moments AS (
+    SELECT symbol, midnight, unnest([opens, closes]) AS t FROM spans
+    UNION SELECT symbol, midnight, unnest([midnight, midnight + 86400000000]) FROM grid),
+stretches AS (
+    SELECT symbol, midnight, lead(t) OVER (PARTITION BY symbol, midnight ORDER BY t) - t AS us,
+        count(*) FILTER (opens <= t AND t < closes) AS live, count(*) FILTER (opens = t) AS opened
+    FROM moments LEFT JOIN spans USING (symbol, midnight) GROUP BY symbol, midnight, t)
+SELECT symbol, {sql.day_of("(midnight // 1000)")} AS capture_day, sum(opened)::BIGINT AS connection_count,
+    sum(if(live >= 1, us, 0))::BIGINT AS covered_us, sum(if(live >= 2, us, 0))::BIGINT AS overlap_us,
+    count(us) FILTER (live = 0) AS gap_count, coalesce(max(us) FILTER (live = 0), 0) AS longest_gap_us
+FROM stretches GROUP BY symbol, midnight"""
+
+
 def feed_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the messages through trades, aggregates and alerts, and return the daily report."""
     return replay_feed(read_table(spark, data_dir, "feed_messages"), work_folder(spark, "feed-replay")).read()

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.jobs.reports import write_daily_report
+from tickloom.operators.wire import POSITION
 from tickloom.plans import clauses as sql
 from tickloom.plans.defaults import DETECTOR_START
 from tickloom.schemas import AGGREGATES_TOPIC, ALERTS_TOPIC, TRADE_LOG, TRADES_TOPIC, WINDOW_ARCHIVE
+from tickloom.settings import DEFAULT_SPIKES, SpikeSettings
 from tickloom.sources.folders import work_folder
 from tickloom.sources.streams import FolderSource, table_source
 from tickloom.sources.tables import load_registry, read_table
@@ -22,7 +24,14 @@ def _windows_with_alerts(job: StreamJob) -> DataFrame:
 def feed_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed's trades as framed records keyed by symbol."""
     job = feed.publish_job(spark, table_source(data_dir, "feed_messages"), Locations.fresh(spark, "publisher"))
-    return job.finish().read(TRADES_TOPIC).drop("arrived_at")
+    return job.finish().read(TRADES_TOPIC).drop(*POSITION, "arrived_at")
+
+
+def basket_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the basket's trades as a partitioned log with registered schemas and stable offsets."""
+    source, locations = table_source(data_dir, "feed_messages"), Locations.fresh(spark, "basket-topic")
+    registry, instruments = load_registry(spark, data_dir), read_table(spark, data_dir, "instruments")
+    return feed.publish_job(spark, source, locations, registry, instruments=instruments).finish().read(TRADES_TOPIC)
 
 
 def window_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +44,8 @@ def window_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def output_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic in, topics out: the framed aggregate and alert records that the live job publishes for the trades topic."""
     source, registry = table_source(data_dir, "trade_log"), load_registry(spark, data_dir)
-    job = alerts.publish_outputs(alerts.topic_alerts_job(spark, source, registry, Locations.fresh(spark, "relay")))
-    job.finish()
-    aggregates, raised = (
-        job.read(f"{topic}_records").select(F.lit(topic).alias("topic"), "*") for topic in landing.OUTPUT_TOPICS
-    )
-    return aggregates.union(raised)
+    job = alerts.topic_alerts_job(spark, source, registry, Locations.fresh(spark, "topic-to-topics"))
+    return alerts.publish_outputs(job, registry).finish().read(alerts.OUTPUT_LOG)
 
 
 def streamed_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +210,9 @@ WITH {sql.USABLE}, gaps AS (
 SELECT symbol, last_seen_at, resumed_at, gap // 1000 AS silence_ms FROM gaps WHERE gap > 900000000"""
 
 
-def stream_wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows and alerts on the cluster's clock. It waits, up to 30 seconds, for the clock to close the last window."""
-    job = wall_clock.wall_clock_job(spark, table_source(data_dir, "trades"), Locations.fresh(spark, "wall-clock"))
-    return _windows_with_alerts(wall_clock.run_until_quiet(job))
+def stream_wall_clock_windows(
+    spark: SparkSession, data_dir: str, settings: SpikeSettings = DEFAULT_SPIKES
+) -> DataFrame:
+    """The trades played into two windows of the cluster's clock, with their alerts. It takes up to a minute."""
+    trades, locations = read_table(spark, data_dir, "trades"), Locations.fresh(spark, "wall-clock")
+    return _windows_with_alerts(wall_clock.rehearse_on_clock(trades, locations, settings))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs.exports import export_outputs, export_trades
 from tickloom.jobs.intake import accepted, land_trades
+from tickloom.jobs.migration import migrate_trades
 from tickloom.operators import topic_audit
 from tickloom.operators.cleaning import usable_records
 from tickloom.operators.daily import daily_summary
 from tickloom.operators.wire import POSITION, published_windows, record_columns
-from tickloom.plans.defaults import LOAD_DAY_END, LOAD_DAY_START
+from tickloom.plans.defaults import LOAD_DAY_END, LOAD_DAY_START, TRADE_VERSION
 from tickloom.schemas import AGGREGATES_TOPIC, TRADES_TOPIC
 from tickloom.sources.folders import work_folder
 from tickloom.sources.tables import load_registry, read_table
@@ -74,6 +75,36 @@ SELECT *,
 FROM runs"""
 
 
+def topic_retention_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the busiest two hours of each partition and day fit the partition's 256 MB."""
+    key_size, value_size = (F.coalesce(F.length(f"record_{part}"), F.lit(0)) for part in ("key", "value"))
+    trades, outputs = (read_table(spark, data_dir, name) for name in ("trade_log", "output_log"))
+    records = trades.select(F.lit(TRADES_TOPIC), *POSITION, "arrived_at", key_size + value_size)
+    records = records.union(outputs.select("topic", *POSITION, "emitted_at", value_size))
+    return topic_audit.retention_headroom(records.toDF("topic", *POSITION, "at", "size"))
+
+
+TOPIC_RETENTION_HEADROOM_SQL = """
+WITH records AS (
+    SELECT topic, partition_id, log_offset, emitted_at AS t, coalesce(octet_length(record_value), 0) AS size
+    FROM output_log
+    UNION SELECT 'trades', partition_id, log_offset, arrived_at,
+        coalesce(octet_length(record_key), 0) + coalesce(octet_length(record_value), 0) FROM trade_log),
+loads AS (
+    SELECT *, t::DATE AS log_day, sum(size) OVER (
+        PARTITION BY topic, partition_id ORDER BY epoch_us(t) RANGE 7199999999 PRECEDING)::BIGINT AS held
+    FROM records)
+SELECT topic, partition_id, log_day, count(*) AS record_count, sum(size)::BIGINT AS byte_count, max(held) AS peak_bytes,
+    first(t ORDER BY held DESC, t) AS peak_at, 268435456 - max(held) AS headroom_bytes
+FROM loads GROUP BY ALL"""
+
+
+def trade_topic_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the trades topic in one schema version, and return the new topic's records."""
+    log, registry = read_table(spark, data_dir, "trade_log"), load_registry(spark, data_dir)
+    return accepted(migrate_trades(log, registry, TRADE_VERSION, work_folder(spark, "migrated-topic"))).drop("reason")
+
+
 def trade_topic_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the stored trades as a topic of eight partitions, and return its records."""
     table = export_trades(read_table(spark, data_dir, "trades"), work_folder(spark, "trades-topic"))

@@ -3,6 +3,8 @@
 import math
 from dataclasses import astuple, dataclass
 
+from tickloom.schemas import AGGREGATES_TOPIC, ALERTS_TOPIC, TRADES_TOPIC
+
 WINDOW_SECONDS = 30
 THRESHOLD_PCT = 2.0
 
@@ -33,7 +35,7 @@ class SpikeSettings:
 
 @dataclass(frozen=True)
 class SchemaIds:
-    """The registry ids that published frames carry."""
+    """The ids under which the standard layouts of ``schemas.py`` are registered."""
 
     trade: int = 1
     trade_key: int = 2
@@ -44,6 +46,9 @@ class SchemaIds:
         if not all(0 <= schema_id < 2**32 for schema_id in astuple(self)):
             raise ValueError(f"a schema id must fit four unsigned bytes, got {self}")
 
+    def of_topic(self, topic: str) -> int:
+        return {TRADES_TOPIC: self.trade, AGGREGATES_TOPIC: self.aggregate, ALERTS_TOPIC: self.alert}[topic]
+
 
 DEFAULT_SPIKES = SpikeSettings()
 DEFAULT_SCHEMA_IDS = SchemaIds()

@@ -31,6 +31,12 @@ class Folder:
         matches = self._files.globStatus(self._path(self.location, pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def move(self, old: str, new: str) -> None:
+        """Rename something inside this folder to a name that is still free."""
+        source, target = self._path(self.location, old), self._path(self.location, new)
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"cannot rename {old} to {new} in {self.location}")
+
     def read_note(self, name: str) -> Any:
         stream = self._files.open(self._path(self.location, name))
         try:

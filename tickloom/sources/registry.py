@@ -14,21 +14,35 @@ _MOST_SCHEMAS = 10_000
 
 @dataclass(frozen=True)
 class Registry:
-    """Parsed schemas and their subjects by id. It is configuration, and travels to the tasks that decode."""
+    """Parsed schemas, their subjects and versions by id. It is configuration, and travels to the tasks that decode."""
 
     schemas: Mapping[int, dict]
     subjects: Mapping[int, str]
+    version_numbers: Mapping[int, int]
 
     @classmethod
     def load(cls, wire_schemas: DataFrame) -> "Registry":
         """Read and parse the registered schemas, whose number is checked."""
-        rows = wire_schemas.select("schema_id", "subject", "schema_text").take(_MOST_SCHEMAS + 1)
+        rows = wire_schemas.select("schema_id", "subject", "version_no", "schema_text").take(_MOST_SCHEMAS + 1)
         if len(rows) > _MOST_SCHEMAS:
             raise ValueError(f"more than {_MOST_SCHEMAS} registered schemas; pass only the subjects in use")
         return cls(
-            {row.schema_id: parse_schema(row.schema_text) for row in rows}, {row.schema_id: row.subject for row in rows}
+            {row.schema_id: parse_schema(row.schema_text) for row in rows},
+            {row.schema_id: row.subject for row in rows},
+            {row.schema_id: row.version_no for row in rows},
         )
 
+    def versions(self, subject: str) -> dict[int, int]:
+        """The schema id of each version of a subject; of several, the least."""
+        ids = sorted((schema_id for schema_id, name in self.subjects.items() if name == subject), reverse=True)
+        return {self.version_numbers[schema_id]: schema_id for schema_id in ids}
+
+    def first_version(self, subject: str) -> int:
+        """The id of the schema that publishers write: the oldest, which the readers of all later ones can read."""
+        if not (versions := self.versions(subject)):
+            raise ValueError(f"no schema is registered under {subject}")
+        return versions[min(versions)]
+
     def records(self, subject: str | None = None) -> dict[int, dict]:
         """The record schemas of one subject, or of all."""
         return {

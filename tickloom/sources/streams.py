@@ -1,10 +1,12 @@
 """Where streaming jobs read from: a folder that gains Parquet or text files, or a Kafka topic.
 
-All deliver rows in order of arrival, give or take ``disorder_ms``. Windows stay open that much longer.
+What a source holds may lie in any order. Rows that it gains later should be no older than those before, give or take
+``disorder_ms``; windows stay open that much longer. Still older rows count as arriving when the job gets them.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +23,17 @@ class FolderSource:
     """Parquet files, taken oldest first and at most ``batch_limit`` of them in one batch.
 
     A location that ends in ``/section=<name>`` is one of several tables that a stream commits together. It is read
-    through their common folder, whose log tells which files count.
+    through their common folder, whose log tells which files count. ``sliced`` allows for folders ``slice=<name>``.
     """
 
     location: str
     schema: str
     batch_limit: int | None = None
     disorder_ms: int = 0
+    sliced: bool = True
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.options(**_limit("maxFilesPerTrigger", self.batch_limit))
+        reader = _file_reader(spark, self.batch_limit)
         # Spark streams from folders and patterns only, so a single file is named by a pattern that matches just it.
         parent, slash, name = self.location.rpartition("/")
         is_file = Folder(spark, self.location).is_file()
@@ -40,10 +43,16 @@ class FolderSource:
         """What the source holds right now, as a table."""
         return self._load(spark.read, self.location)
 
+    def files(self, spark: SparkSession) -> list[str]:
+        """The paths of the files that the source holds right now."""
+        name = self.location.rstrip("/").rpartition("/")[2]
+        paths = map(unquote, self.snapshot(spark).inputFiles())
+        return [path for path in paths if not name.startswith("section=") or f"/{name}/" in path]
+
     def _load(self, reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
         common, _, name = location.rstrip("/").rpartition("/")
         if not name.startswith("section="):
-            return reader.schema(self.schema).parquet(location)
+            return reader.schema(self.schema + ", slice string" * self.sliced).parquet(location).drop("slice")
         sections = reader.schema(f"{self.schema}, section string, day date").parquet(common)
         return sections.where(F.col("section") == name.removeprefix("section=")).drop("section")
 
@@ -61,8 +70,7 @@ class TextCapture:
     disorder_ms: int = 0
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.options(**_limit("maxFilesPerTrigger", self.batch_limit))
-        return self._messages(reader.text(self.location, wholetext=True))
+        return self._messages(_file_reader(spark, self.batch_limit).text(self.location, wholetext=True))
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """What has been recorded so far, as a table."""
@@ -117,8 +125,13 @@ def _limit(option: str, value: int | None) -> dict[str, str]:
     return {option: str(value)} if value else {}
 
 
+def _file_reader(spark: SparkSession, batch_limit: int | None) -> DataStreamReader:
+    # By default Spark passes over a new file that is dated a week before the newest one.
+    return spark.readStream.options(maxFileAge="36500d", **_limit("maxFilesPerTrigger", batch_limit))
+
+
 def table_source(data_dir: str, name: str) -> FolderSource:
-    """One of the standard tables as a stream. All that it holds is the backlog of the first batch."""
+    """One of the standard tables as a stream, with all that it holds as the backlog."""
     return FolderSource(table_path(data_dir, name), INPUT_TABLES[name])
 
 

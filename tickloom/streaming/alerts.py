@@ -19,9 +19,9 @@ from tickloom.functions.clock import MINUTE, epoch_micros, instant, utc_day, utc
 from tickloom.functions.columns import is_finite, last_by
 from tickloom.operators.cleaning import RECORD_ORDER, is_usable_trade
 from tickloom.operators.spikes import ALERT_COLUMNS, keep_spikes
-from tickloom.operators.wire import POSITION, decode_trades, is_readable, record_value
-from tickloom.schemas import AGGREGATES_TOPIC, ALERTS_TOPIC
-from tickloom.settings import DEFAULT_SCHEMA_IDS, DEFAULT_SPIKES, SchemaIds, SpikeSettings
+from tickloom.operators.wire import POSITION, Framing, decode_trades, is_readable, record_columns, record_value
+from tickloom.schemas import AGGREGATES_TOPIC, ALERTS_TOPIC, TRADES_TOPIC
+from tickloom.settings import DEFAULT_SCHEMA_IDS, DEFAULT_SPIKES, WINDOW_SECONDS, SpikeSettings, window_millis
 from tickloom.sources.registry import Registry
 from tickloom.sources.store import Table
 from tickloom.sources.streams import FolderSource, KafkaTopic, Source
@@ -31,6 +31,7 @@ from tickloom.streaming.windows import write_arrival_windows
 
 QUARANTINE = "quarantine"
 NOTIFICATIONS = "notifications"
+OUTPUT_LOG = "output_log"
 
 StartPosition = Literal["earliest", "latest"] | datetime
 
@@ -50,9 +51,16 @@ def topic_alerts_job(
     job = StreamJob(spark, source, locations)
     decoded = decode_trades(_input_from(job, start), registry)
     reason = F.when(~is_readable(), F.col("frame_status")).when(~is_usable_trade(), "not_finite")
-    unusable = decoded.select(*POSITION, "record_value", "arrived_at", reason.alias("reason"))
-    job.write(QUARANTINE, unusable.where(F.col("reason").isNotNull()), day=utc_day_of("arrived_at"))
-    write_arrival_windows(job, decoded, settings.window_seconds)
+    trade, source_columns = [*record_columns(TRADES_TOPIC), "arrived_at"], [*POSITION, "record_value"]
+    evidence = (F.when(reason.isNotNull(), F.col(name)).alias(name) for name in source_columns)
+    job.write_sections(
+        "decoded",
+        decoded.select(*trade, *evidence, reason.alias("reason")),
+        section=F.when(F.col("reason").isNull(), "usable").otherwise(QUARANTINE),
+        day=utc_day_of("arrived_at"),
+        columns={"usable": trade, QUARANTINE: [*source_columns, "arrived_at", "reason"]},
+    )
+    write_arrival_windows(job, job.in_arrival_order("usable"), settings.window_seconds)
     write_alerts(job, settings.threshold_pct)
     return job
 
@@ -66,7 +74,7 @@ def trade_alerts_job(
 ) -> StreamJob:
     """From decoded trades to ``price_aggregates`` and ``alerts``."""
     job = StreamJob(spark, source, locations)
-    write_arrival_windows(job, _input_from(job, start), settings.window_seconds)
+    write_arrival_windows(job, job.ordered_input(_input_from(job, start)), settings.window_seconds)
     write_alerts(job, settings.threshold_pct)
     return job
 
@@ -91,7 +99,7 @@ def warm_start_job(
             .agg(last_by("avg_price", RECORD_ORDER).alias("avg_price"))
             .withColumns({"bucket_ms": F.lit(_ARCHIVE_BUCKET), "window_start": F.lit(_ARCHIVE_BUCKET)})
         )
-    write_arrival_windows(job, job.input(), settings.window_seconds)
+    write_arrival_windows(job, job.ordered_input(), settings.window_seconds)
     archived = FolderSource(seeds.folders[0], seeds.read().schema.toDDL()).stream(spark)
     compared = compare_stream(job.follow(AGGREGATES_TOPIC).unionByName(archived, allowMissingColumns=True))
     from_archive = (F.col("prev_bucket_ms") == _ARCHIVE_BUCKET).alias("from_archive")
@@ -112,7 +120,7 @@ def notification_job(
     A notification says in ``suppressed_before`` how many alerts were held back since the last one.
     """
     job = StreamJob(spark, source, locations)
-    write_arrival_windows(job, job.input(), settings.window_seconds)
+    write_arrival_windows(job, job.ordered_input(), settings.window_seconds)
     thresholds = instruments.select("symbol", "threshold_pct")
     compared = compare_stream(job.follow(AGGREGATES_TOPIC)).join(thresholds, "symbol", "left")
     _write_spikes(job, compared, F.coalesce(F.nanvl("threshold_pct", F.lit(None)), F.lit(settings.threshold_pct)))
@@ -140,18 +148,32 @@ def notification_job(
     return job
 
 
-def publish_outputs(job: StreamJob, ids: SchemaIds = DEFAULT_SCHEMA_IDS, kafka_servers: str | None = None) -> StreamJob:
-    """Let a job also publish its aggregates and alerts as framed, unkeyed records.
+def publish_outputs(
+    job: StreamJob,
+    framing: Framing = DEFAULT_SCHEMA_IDS,
+    kafka: KafkaTopic | None = None,
+    window_seconds: int = WINDOW_SECONDS,
+    partitions: int = 8,
+) -> StreamJob:
+    """Let a job also publish its aggregates and alerts as framed, unkeyed records, in the form of ``output_log``.
 
-    They go to the Kafka topics of those names or, without servers, to the tables ``<topic>_records``.
+    A record is emitted at the last millisecond of its window. With ``kafka`` the records are also sent to the topics
+    of their names on those servers.
     """
-    schema_ids = {AGGREGATES_TOPIC: ids.aggregate, ALERTS_TOPIC: ids.alert}
-    framed = {topic: job.follow(topic).select(record_value(topic, schema_ids[topic])) for topic in schema_ids}
-    for topic, records in framed.items():
-        if kafka_servers:
-            job.publish(records, KafkaTopic(kafka_servers, topic))
-        else:
-            job.write(f"{topic}_records", records)
+    emitted_at = F.timestamp_millis(F.col("bucket_ms") + window_millis(window_seconds) - 1).alias("emitted_at")
+    partition = F.pmod(F.xxhash64("symbol", "bucket_ms"), F.lit(partitions)).alias("partition_id")
+    framed = {
+        topic: job.follow(topic).select(
+            F.lit(topic).alias("topic"), partition, "symbol", record_value(topic, framing), emitted_at
+        )
+        for topic in (AGGREGATES_TOPIC, ALERTS_TOPIC)
+    }
+    job.write("framed_outputs", DataFrame.union(*framed.values()))
+    for topic, records in framed.items() if kafka else ():
+        job.publish(records, replace(kafka, topic=topic))
+    columns = ["topic", *POSITION, "record_value", "emitted_at"]
+    order = ["emitted_at", "symbol"]
+    job.write_log(OUTPUT_LOG, "framed_outputs", ["topic", "partition_id"], order, lambda rows: rows.select(columns))
     return job
 
 
@@ -178,7 +200,7 @@ def compare_stream(windows: DataFrame, *kept: str) -> DataFrame:
 
 
 def _in_window_order(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """One symbol's windows of one batch, of which there is one per window length that the batch spans."""
+    """One symbol's windows of one bounded batch, of which there is one per window length that the batch spans."""
     return pd.concat(batches).sort_values("bucket_ms")
 
 

@@ -4,13 +4,12 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import utc_day_of
 from tickloom.operators import feed
-from tickloom.operators.wire import record_value, trade_key
+from tickloom.operators.wire import POSITION, Framing, partition_of, record_columns, record_value, trade_key
 from tickloom.schemas import TRADES_TOPIC
-from tickloom.settings import DEFAULT_SCHEMA_IDS, DEFAULT_SPIKES, SchemaIds, SpikeSettings
+from tickloom.settings import DEFAULT_SCHEMA_IDS, DEFAULT_SPIKES, SpikeSettings
 from tickloom.sources.streams import KafkaTopic, Source
 from tickloom.streaming.alerts import QUARANTINE, trade_alerts_job
 from tickloom.streaming.job import Locations, StreamJob
@@ -22,33 +21,38 @@ def publish_job(
     spark: SparkSession,
     source: Source,
     locations: Locations,
-    ids: SchemaIds = DEFAULT_SCHEMA_IDS,
-    kafka_servers: str | None = None,
+    framing: Framing = DEFAULT_SCHEMA_IDS,
+    kafka: KafkaTopic | None = None,
+    instruments: DataFrame | None = None,
+    partitions: int = 8,
 ) -> StreamJob:
-    """Write each trade as a framed record keyed by symbol to ``trades``, and each failed message to ``errors``.
+    """Append each trade as a framed record to the topic ``trades``, and write each failed message to ``errors``.
 
-    Both are sections of the folder ``published``, and the first serves as the trades topic of a detector. With
-    ``kafka_servers`` the records are also sent to the Kafka topic of that name.
+    The topic is a folder in the form of ``trade_log``. A symbol's records share a partition, whose offsets run on
+    without gaps in order of receipt and never change. With ``instruments`` only the basket is published, and with
+    ``kafka`` the records are also sent to that topic.
     """
+    frames = trade_key(framing), record_value(TRADES_TOPIC, framing)
     job = StreamJob(spark, source, locations)
-    frames = {"record_key": trade_key(ids), "record_value": record_value(TRADES_TOPIC, ids.trade)}
-    framed = (
-        feed.forwarded_elements(job.input().withColumnRenamed("received_at", "arrived_at"))
-        .withColumns({name: F.when(feed.is_trade(), frame) for name, frame in frames.items()})
-        .drop("price", "volume", "trade_ms")
-    )
+    elements = feed.forwarded_elements(job.input().withColumnRenamed("received_at", "arrived_at"))
+    wanted = elements if instruments is None else _subscribed(elements, instruments)
+    placed = wanted.select("*", partition_of("symbol", partitions))
+    job.pin(partitions=partitions)
+    order = ["arrived_at", "message_id", "element_no"]
     job.write_sections(
-        "published",
-        framed,
-        section=F.when(feed.is_trade(), TRADES_TOPIC).otherwise(ERRORS),
+        "parsed",
+        placed,
+        section=F.when(feed.is_trade(), "forwarded").otherwise(ERRORS),
         day=utc_day_of("arrived_at"),
         columns={
-            TRADES_TOPIC: ["message_id", "element_no", "symbol", *frames, "arrived_at"],
+            "forwarded": ["partition_id", *order, *record_columns(TRADES_TOPIC)],
             ERRORS: ["message_id", "connection_id", "arrived_at", "raw_text", "element_no", "reason"],
         },
     )
-    if kafka_servers:
-        job.publish(job.follow(TRADES_TOPIC), KafkaTopic(kafka_servers, TRADES_TOPIC))
+    record = ["message_id", "element_no", "symbol", *POSITION, *frames, "arrived_at"]
+    job.write_log(TRADES_TOPIC, "forwarded", ["partition_id"], order, lambda rows: rows.select(record))
+    if kafka:
+        job.publish(job.follow(TRADES_TOPIC), kafka)
     return job
 
 
@@ -56,11 +60,9 @@ def basket_feed_job(spark: SparkSession, source: Source, instruments: DataFrame,
     """Write the basket's good trades to ``trades``, and bad messages and elements to ``quarantine``."""
     job = StreamJob(spark, source, locations)
     checked = feed.checked_elements(job.input()).withColumnRenamed("received_at", "arrived_at")
-    basket = instruments.where("in_basket").select("symbol", "in_basket")
-    wanted = checked.join(basket, "symbol", "left").where(F.col("in_basket") | ~feed.is_trade())
     job.write_sections(
         "received",
-        wanted.select(checked.columns),
+        _subscribed(checked, instruments),
         section=F.when(feed.is_trade(), TRADES_TOPIC).otherwise(QUARANTINE),
         day=utc_day_of("arrived_at"),
         columns={TRADES_TOPIC: feed.good_trades(checked).columns, QUARANTINE: feed.rejects(checked).columns},
@@ -68,6 +70,12 @@ def basket_feed_job(spark: SparkSession, source: Source, instruments: DataFrame,
     return job
 
 
+def _subscribed(elements: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The trades of the basket, and all rejects."""
+    basket = instruments.where("in_basket").select("symbol", "in_basket")
+    return elements.join(basket, "symbol", "left").where(F.col("in_basket") | ~feed.is_trade()).select(elements.columns)
+
+
 @dataclass(frozen=True)
 class LiveSystem:
     """The feed job and the alert job. They share only the ``trades`` folder, so either can run without the other."""
@@ -75,9 +83,6 @@ class LiveSystem:
     publisher: StreamJob
     detector: StreamJob
 
-    def start(self, interval: str = "5 seconds") -> list[StreamingQuery]:
-        return self.publisher.start(interval) + self.detector.start(interval)
-
     def catch_up(self) -> "LiveSystem":
         self.publisher.catch_up()
         self.detector.catch_up()

@@ -2,11 +2,14 @@
 
 Every table is written by Spark's file sink, whose log makes a replayed batch count once. A query that needs the
 result of another follows that table, so nothing is computed twice and each query resumes on its own.
+
+No query with a watermark reads the source itself. A first query stores all that the source holds, and a
+:mod:`~tickloom.streaming.relay` hands that on in bounded batches in order of arrival, so the watermark drops nothing.
 """
 
-import uuid
-import warnings
-from collections.abc import Callable, Mapping, Sequence
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -16,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.sources.folders import Folder, work_folder
 from tickloom.sources.streams import FolderSource, KafkaTopic, Source
+from tickloom.streaming.relay import Arrange, Relay, as_log, by_arrival
 from tickloom.streaming.state import state_defaults
 
 
@@ -37,10 +41,11 @@ class Locations:
         return cls.under(work_folder(spark, purpose))
 
 
-@dataclass
+@dataclass(eq=False)
 class _Stage:
-    """Queries that do not depend on each other."""
+    """Queries that do not depend on each other, and the relay that feeds them, if any."""
 
+    relay: Relay | None = None
     writers: list[DataStreamWriter] = field(default_factory=list)
     ticks: Folder | None = None
     grid_ms: int = 1
@@ -48,17 +53,29 @@ class _Stage:
 
 
 class StreamJob:
-    """Declare tables with :meth:`write`, then :meth:`start`, :meth:`catch_up` or :meth:`finish`."""
+    """Declare tables with :meth:`write`, then :meth:`catch_up`, :meth:`finish` or :func:`run_live`."""
 
     def __init__(self, spark: SparkSession, source: Source, locations: Locations) -> None:
         self.spark, self.source, self.locations = spark, source, locations
         self._stages = [_Stage()]
         self._tables: dict[str, FolderSource] = {}
+        self._arrivals: Relay | None = None
 
     def input(self) -> DataFrame:
         """The job's source as a stream."""
         return self.source.stream(self.spark)
 
+    def ordered_input(self, rows: DataFrame | None = None) -> DataFrame:
+        """The input, or rows made from it, stored as ``arrivals`` and then :meth:`in_arrival_order`."""
+        self.write("arrivals", self.input() if rows is None else rows)
+        return self.in_arrival_order("arrivals")
+
+    def in_arrival_order(self, name: str) -> DataFrame:
+        """One of this job's tables as a stream of bounded batches, none of which is behind the watermark."""
+        queue = FolderSource(f"{self.locations.checkpoint}/ordered-{name}", self._tables[name].schema)
+        self._arrivals = self._relay(name, by_arrival(self.source.disorder_ms), queue)
+        return queue.stream(self.spark)
+
     def notes(self, name: str) -> Folder:
         """A folder for what the job must remember across restarts besides the state of its queries."""
         folder = Folder(self.spark, f"{self.locations.checkpoint}/notes/{name}")
@@ -79,7 +96,7 @@ class StreamJob:
                 raise ValueError(f"{self.locations.checkpoint} was started with {name}={first}, not {value}")
 
     def closing_ticks(self, grid_ms: int, ahead_ms: int = 0) -> DataFrame:
-        """A stream with one ``clock`` row for each :meth:`finish`, to move a watermark when no data will.
+        """A stream with one ``clock`` row for each finish or long pause, to move a watermark when no data will.
 
         The row lies ``ahead_ms`` beyond the end of the window of ``grid_ms`` that holds the last arrival.
         """
@@ -91,7 +108,8 @@ class StreamJob:
     def write(self, name: str, rows: DataFrame, **layout: Column) -> None:
         """Append the rows to the named table, in folders by any partition columns given, such as ``day=...``."""
         rows = rows.withColumns(layout)
-        table = self._tables[name] = FolderSource(f"{self.locations.output}/{name}", rows.schema.toNullable().toDDL())
+        schema = rows.schema.toNullable().toDDL()
+        table = self._tables[name] = FolderSource(f"{self.locations.output}/{name}", schema, sliced=False)
         Folder(self.spark, table.location).create()
         writer = rows.writeStream.format("parquet").option("path", table.location)
         self._add(name, writer.partitionBy(*layout) if layout else writer)
@@ -108,6 +126,19 @@ class StreamJob:
             schema = rows.select(*names).schema.toNullable().toDDL()
             self._tables[table] = FolderSource(f"{self.locations.output}/{name}/section={table}", schema)
 
+    def write_log(
+        self,
+        name: str,
+        table: str,
+        partition: Sequence[str],
+        order: Sequence[str],
+        shape: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Append the rows of one of this job's tables to a topic, as ``shape`` makes them once they have offsets."""
+        records = shape(self.spark.createDataFrame([], f"{self._tables[table].schema}, log_offset bigint"))
+        self._tables[name] = FolderSource(f"{self.locations.output}/{name}", records.schema.toNullable().toDDL())
+        self._relay(table, as_log(partition, order, shape), self._tables[name])
+
     def publish(self, records: DataFrame, topic: KafkaTopic) -> None:
         """Send framed records to a Kafka topic."""
         self._add(f"kafka-{topic.topic}", topic.writer(records))
@@ -123,34 +154,84 @@ class StreamJob:
 
     def read(self, name: str) -> DataFrame:
         """The rows committed to a table so far."""
-        return self._tables[name].snapshot(self.spark).drop("day")
+        return self._tables[name].snapshot(self.spark).drop("day", "stored_at")
 
     def start(self, interval: str = "5 seconds") -> list[StreamingQuery]:
-        """Run all queries until they are stopped."""
+        """Start all queries of a job that needs no relay, and leave them running."""
+        if any(stage.relay for stage in self._stages):
+            raise RuntimeError("this job orders its rows between its queries; run it with run_live")
         writers = (writer for stage in self._stages for writer in stage.writers)
         return self._start([writer.trigger(processingTime=interval) for writer in writers])
 
     def catch_up(self) -> "StreamJob":
         """Process what has arrived, and stop. Open windows stay open for the next run."""
-        for stage in self._stages:
-            self._drain(stage)
+        self._advance(self._stages, self._drain, closes=lambda stage: False)
         return self
 
     def finish(self) -> "StreamJob":
         """Process what has arrived, close the last windows and stop. Only for a source that has fallen still.
 
-        The job can be started again for whatever arrives after those windows.
+        The job can be started again. Rows that belong to the closed windows then count as arriving after them.
         """
-        if self.source.batch_limit:
-            self.catch_up()
-        latest = latest_arrival(self.spark, self.source) if any(stage.ticks for stage in self._stages) else None
-        for stage in self._stages:
-            if stage.ticks and latest is not None:
-                window_end = (latest // 1000 // stage.grid_ms + 1) * stage.grid_ms
-                stage.ticks.write_note(f"{uuid.uuid4().hex}.json", {"millis": window_end + stage.ahead_ms})
-            self._drain(stage)
+        self._advance(self._stages, self._drain, closes=lambda stage: True)
         return self
 
+    @contextmanager
+    def running(self) -> Iterator[Callable[[], None]]:
+        """Keep the job's queries running. Each call of the function given takes in what has arrived since the last.
+
+        The queries before the first relay have no state. They run once for each call, which is how the relay knows
+        that it has all that the source held. Windows close by themselves once the feed has been still for long enough.
+        """
+        fed = next((number for number, stage in enumerate(self._stages) if stage.relay), 0)
+        with ExitStack() as stack:
+            queries = {}
+            for stage in self._stages[fed:]:
+                queries[stage] = self._start([writer.trigger(processingTime="1 second") for writer in stage.writers])
+                stack.callback(stop_all, queries[stage])
+
+            def settle(stage: _Stage) -> None:
+                if stage not in queries:
+                    self._drain(stage)
+                for query in queries.get(stage, ()):
+                    if not query.isActive:
+                        raise query.exception() or RuntimeError("a query of the job has been stopped")
+                    if fed:
+                        query.processAllAvailable()
+
+            def has_paused(stage: _Stage) -> bool:
+                return self._arrivals.idle_ms > stage.grid_ms + stage.ahead_ms + self.source.disorder_ms
+
+            yield lambda: self._advance(self._stages, settle, has_paused)
+
+    def _advance(
+        self, stages: list[_Stage], settle: Callable[[_Stage], None], closes: Callable[[_Stage], bool]
+    ) -> None:
+        """Take each slice of a relay through all later stages before the next one is handed on."""
+        for number, stage in enumerate(stages):
+            for count, waiting in enumerate(stage.relay.take_turn() if stage.relay else ()):
+                if count:
+                    settle(stage)
+                    self._advance(stages[number + 1 :], settle, lambda _: False)
+                stage.relay.hand_on(waiting)
+            if stage.ticks and "latest_us" in self._arrivals.marks and closes(stage):
+                self._tick(stage)
+            settle(stage)
+
+    def _tick(self, stage: _Stage) -> None:
+        marks = self._arrivals.marks
+        millis = (marks["latest_us"] // 1000 // stage.grid_ms + 1) * stage.grid_ms + stage.ahead_ms
+        if stage.ticks.find(f"{millis}.json"):
+            return
+        if stage.relay is self._arrivals:
+            stage.relay.mark(closed_us=max(marks["closed_us"], 1000 * (millis - self.source.disorder_ms)))
+        stage.ticks.write_note(f"{millis}.json", {"millis": millis})
+
+    def _relay(self, table: str, arrange: Arrange, target: FolderSource) -> Relay:
+        relay = Relay(self._tables[table], arrange, self.notes(f"relay-{table}"), Folder(self.spark, target.location))
+        self._stages.append(_Stage(relay))
+        return relay
+
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         self._stages[-1].writers.append(writer.option("checkpointLocation", f"{self.locations.checkpoint}/{name}"))
 
@@ -170,7 +251,6 @@ class StreamJob:
         try:
             for query in queries:
                 query.awaitTermination()
-                _warn_of_disorder(query)
         finally:
             stop_all(queries)
 
@@ -180,9 +260,14 @@ def stop_all(queries: list[StreamingQuery]) -> None:
         query.stop()
 
 
-def _warn_of_disorder(query: StreamingQuery) -> None:
-    if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
-        warnings.warn("rows came after their window had closed; allow the source more disorder_ms", stacklevel=2)
+def run_live(*jobs: StreamJob, pause_seconds: float = 2.0, until: Callable[[], bool] = lambda: False) -> None:
+    """Keep jobs up to date with their sources, in the order given, until one fails or ``until`` says so."""
+    with ExitStack() as stack:
+        steps = [stack.enter_context(job.running()) for job in jobs]
+        while not until():
+            for step in steps:
+                step()
+            time.sleep(pause_seconds)
 
 
 def latest_arrival(spark: SparkSession, source: Source) -> int | None:

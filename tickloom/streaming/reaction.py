@@ -37,7 +37,8 @@ def reaction_job(
     listings = instruments.select("symbol", "base_asset").dropna()
     shared_assets = listings.groupBy("base_asset").count().where(F.col("count") > 1)
     with_relatives = listings.join(shared_assets, "base_asset", "left_semi")
-    write_arrival_windows(job, job.input().join(with_relatives, "symbol", "left_semi"), settings.window_seconds)
+    trades = job.ordered_input(job.input().join(with_relatives, "symbol", "left_semi"))
+    write_arrival_windows(job, trades, settings.window_seconds)
 
     compared = compare_stream(job.follow(AGGREGATES_TOPIC), "trade_count", "total_volume")
     judged = compared.withColumn("is_alert", is_spike(settings.threshold_pct))

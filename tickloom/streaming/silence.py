@@ -52,7 +52,7 @@ def read_silences(job: StreamJob, limit_ms: int = SILENCE_MS) -> DataFrame:
 def _activity(job: StreamJob, span_ms: int) -> DataFrame:
     """Each symbol's first and last arrival per span. Spans are too short to hide a silence."""
     wait_ms = job.source.disorder_ms
-    arrivals = usable_trades(job.input()).select(
+    arrivals = job.ordered_input(usable_trades(job.input()).select("symbol", "arrived_at")).select(
         "symbol", F.col("arrived_at").alias("clock"), F.unix_micros("arrived_at").alias("micros")
     )
     return (

@@ -3,17 +3,17 @@
 import time
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import utc_day
 from tickloom.operators.cleaning import usable_trades
-from tickloom.schemas import AGGREGATES_TOPIC
+from tickloom.schemas import TRADES
 from tickloom.settings import DEFAULT_SPIKES, WINDOW_SECONDS, SpikeSettings
-from tickloom.sources.streams import Source
+from tickloom.sources.folders import Folder
+from tickloom.sources.streams import FolderSource, Source
 from tickloom.streaming.alerts import write_alerts
 from tickloom.streaming.job import Locations, StreamJob, stop_all
-from tickloom.streaming.windows import aggregate_windows, in_windows
+from tickloom.streaming.windows import in_windows, write_windows
 
 
 def wall_clock_job(
@@ -28,11 +28,24 @@ def wall_clock_job(
     now = F.current_timestamp().alias("clock")
     heartbeat = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load().select(now)
     timed = in_windows(usable_trades(job.input()).select("*", now), heartbeat, settings.window_ms, wait_ms=0)
-    job.write(AGGREGATES_TOPIC, aggregate_windows(timed), day=utc_day("bucket_ms"))
+    write_windows(job, timed)
     write_alerts(job, settings.threshold_pct)
     return job
 
 
+def rehearse_on_clock(trades: DataFrame, locations: Locations, settings: SpikeSettings = DEFAULT_SPIKES) -> StreamJob:
+    """Play stored trades to a :func:`wall_clock_job`: the earlier half in one window, the later half in the next."""
+    feed = Folder(trades.sparkSession, f"{locations.checkpoint}/played")
+    feed.create()
+    job = wall_clock_job(trades.sparkSession, FolderSource(feed.location, TRADES), locations, settings)
+    arrival = F.unix_micros("arrived_at")
+    middle = trades.agg(F.percentile_approx(arrival, 0.5)).first()[0]
+    for in_half in () if middle is None else (arrival <= middle, arrival > middle):
+        trades.where(in_half).write.mode("append").parquet(feed.location)
+        run_until_quiet(job, settings.window_seconds)
+    return job
+
+
 def run_until_quiet(job: StreamJob, window_seconds: int = WINDOW_SECONDS) -> StreamJob:
     """Run a :func:`wall_clock_job` until the clock has closed the window of the last trade, then stop it."""
 

@@ -31,27 +31,27 @@ def in_windows(
     return timed.withColumn("window", window)
 
 
-def aggregate_windows(trades: DataFrame) -> DataFrame:
-    """The price aggregates of trades that are :func:`in_windows`."""
-    return (
+def write_windows(job: StreamJob, trades: DataFrame) -> None:
+    """Let the job write the price aggregates of trades that are :func:`in_windows`, with the time of their storing."""
+    windows = (
         trades.groupBy("window", "symbol")
         .agg(*trade_totals())
         .where(F.col("trade_count") > 0)
         .select("symbol", F.unix_millis("window.start").alias("bucket_ms"), *measures_of_totals())
     )
+    job.write(AGGREGATES_TOPIC, windows.withColumn("stored_at", F.current_timestamp()), day=utc_day("bucket_ms"))
 
 
 def write_arrival_windows(
     job: StreamJob, trades: DataFrame, window_seconds: int, slide_seconds: int | None = None
 ) -> None:
-    """Let the job write the usable trades' windows of arrival time, for which no trade is ever too late."""
+    """Let the job write the arrival-time windows of the usable trades, which must come in order of arrival."""
     window_ms, wait_ms = window_millis(window_seconds), job.source.disorder_ms
     slide_ms = window_ms if slide_seconds is None else window_millis(slide_seconds)
     job.pin(window_ms=window_ms, slide_ms=slide_ms)
     ticks = job.closing_ticks(slide_ms, ahead_ms=window_ms - slide_ms + wait_ms)
     arrivals = usable_trades(trades).withColumn("clock", F.col("arrived_at"))
-    timed = in_windows(arrivals, ticks, window_ms, wait_ms, slide_ms)
-    job.write(AGGREGATES_TOPIC, aggregate_windows(timed), day=utc_day("bucket_ms"))
+    write_windows(job, in_windows(arrivals, ticks, window_ms, wait_ms, slide_ms))
 
 
 def sliding_windows_job(
@@ -63,7 +63,7 @@ def sliding_windows_job(
 ) -> StreamJob:
     """Write overlapping arrival-time windows, one starting every ``slide_seconds``, to ``price_aggregates``."""
     job = StreamJob(spark, source, locations)
-    write_arrival_windows(job, job.input(), window_seconds, slide_seconds)
+    write_arrival_windows(job, job.ordered_input(), window_seconds, slide_seconds)
     return job
 
 
@@ -81,7 +81,7 @@ def admitted_trades(job: StreamJob, max_delay_ms: int, max_lead_ms: int) -> Data
         .when(F.col("trade_ms") < Clock.ARRIVAL.millis - max_delay_ms, "too_late")
         .when(F.col("trade_ms") > Clock.ARRIVAL.millis + max_lead_ms, "future_dated")
     )
-    trades = job.input()
+    trades = job.ordered_input()
     job.write(NOT_ADMITTED, trades.withColumn("reason", reason).where(reason.isNotNull()), day=utc_day_of("arrived_at"))
     return trades.where(reason.isNull()).withColumn("clock", F.timestamp_millis("trade_ms"))
 
@@ -100,6 +100,5 @@ def event_windows_job(
     job.pin(window_ms=window_ms)
     trades = admitted_trades(job, max_delay_ms, max_lead_ms)
     ticks = job.closing_ticks(window_ms, ahead_ms=max_lead_ms + window_ms + wait_ms)
-    timed = in_windows(trades, ticks, window_ms, wait_ms)
-    job.write(AGGREGATES_TOPIC, aggregate_windows(timed), day=utc_day("bucket_ms"))
+    write_windows(job, in_windows(trades, ticks, window_ms, wait_ms))
     return job
