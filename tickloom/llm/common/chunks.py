@@ -15,6 +15,9 @@ _ROW_BYTES = 32
 
 def sized_chunks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows so that each chunk ends with the row that brings ``column`` to ``size`` bytes."""
+    # Workers are reused, and their allocators would keep the peak of the hungriest task so far.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     held, room = [], size
     for batch in batches:
         ends = np.append(0, np.cumsum(np.asarray(pc.binary_length(batch[column]).fill_null(0), np.int64) + _ROW_BYTES))
