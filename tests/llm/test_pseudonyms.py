@@ -1,12 +1,15 @@
 """The key and all personal data here are made up for the tests."""
 
 import datetime
+import ipaddress
 import re
+import sys
 from collections import Counter
 
 import pytest
 
 from tests.llm.corpora import odd_rows, prose, texts_table
+from tickloom.llm.alphabets import alphabet_of, folded
 from tickloom.llm.feistel import Permutation
 from tickloom.llm.pseudonyms import pseudonymise, restore, rewrite_text
 
@@ -17,6 +20,9 @@ VALUES = [
     "3782 822463 10005",
     "DE89 3704 0044 0532 0130 00",
     "GB82WEST12345698765432",
+    "NO93 8601 1117 947",
+    "SC18 SSCB 1101 0000 0000 0000 1497 USD",
+    "2001:db8::8A2E:370:7334",
     "078-05-1120",
     "192.0.2.17",
     "2024-02-29",
@@ -64,6 +70,48 @@ def test_equal_values_stay_linked_across_formats():
     assert (hidden("25.12.2020"), hidden("12/25/2020")) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
 
 
+def test_dates_in_words_become_the_same_day_as_in_numbers():
+    for day in (datetime.date(1984, 1, 1) + datetime.timedelta(11 * step) for step in range(40)):
+        other = datetime.date.fromisoformat(hidden(day.isoformat()))
+        assert hidden(f"{day:%B} {day.day}, {day.year}") == f"{other:%B} {other.day}, {other.year}"
+    for spelled in ("5 March 1984", "March 5th, 1984", "5. März 1984", "5 mars 1984", "5 de marzo de 1984"):
+        numeric = "1984-03-05"
+        for _ in range(60):
+            assert rewrite_text(hidden(spelled), Permutation(KEY, -1)) == (spelled, 1)
+            spelled, numeric = hidden(spelled), hidden(numeric)
+            assert re.findall("[0-9]+", spelled) == [numeric[8:].lstrip("0"), numeric[:4]]
+
+
+def test_both_spellings_of_a_long_address_stay_one_address():
+    address = ipaddress.IPv6Address("2001:db8::8a2e:370:7334")
+    assert ipaddress.IPv6Address(hidden(address.exploded)) == ipaddress.IPv6Address(hidden(str(address))) != address
+
+
+@pytest.mark.parametrize("address", ["Иван.Петров@почта.рф", "山田太郎@例え.jp", "ΝΙΚΟΣ@δοκιμή.gr", "Éè.ßü@äö.de"])
+def test_addresses_in_any_script_are_hidden_in_that_script(address):
+    pseudonym = hidden(address)
+    assert all(old != new for old, new in zip(address.split("@"), pseudonym.split("@")))
+    assert [(new.isascii(), new.isupper()) for new in pseudonym] == [(old.isascii(), old.isupper()) for old in address]
+    assert rewrite_text(pseudonym, Permutation(KEY, -1)) == (address, 1)
+
+
+def test_prose_without_blanks_is_not_taken_for_a_part_of_the_mailbox():
+    for address in ("ann@example.org", "1234567@example.org"):
+        assert hidden(f"请联系{address}谢谢") == f"请联系{hidden(address)}谢谢"
+
+
+def test_every_letter_and_digit_has_an_alphabet_that_can_keep_its_case():
+    for sign in filter(str.isalnum, map(chr, range(sys.maxunicode + 1))):
+        alphabet = alphabet_of(folded(sign))
+        assert folded(sign) in alphabet
+        assert folded(sign) == sign or all(folded(other.upper()) == other != other.upper() for other in alphabet)
+
+
+def test_a_number_after_an_iban_is_not_taken_for_its_last_group():
+    account = "AT61 1904 3002 3457 3201"
+    assert hidden(f"{account} 2024") == f"{hidden(account)} 2024" != f"{account} 2024"
+
+
 def test_values_side_by_side_are_each_replaced():
     for value in ("4111111111111111", "+1 (414) 555-0134", "192.0.2.17"):
         assert hidden(f"{value} 4111111111111111") == f"{hidden(value)} {hidden('4111111111111111')}"
@@ -78,6 +126,8 @@ def test_values_side_by_side_are_each_replaced():
         "000-12-3456 666-12-3456",
         "256.1.1.1 1.2.3.4.5 version 4.0.",
         "2023-02-29 1850-01-01 13/13/2020",
+        "February 30, 2020, 31. April 2020, 5 mars 1850, in May 2020",
+        "2020:12:25 2001:db8::1::2 values[2000::2]",
         "meet @ 10, +5 degrees, 123-456-7890",
     ],
 )

@@ -1,21 +1,24 @@
 """Replace personal data by keyed pseudonyms of the same format.
 
-Card numbers, IBANs, social security numbers, phone numbers, IPv4 addresses, dates and e-mail addresses are found by
+Card numbers, IBANs, social security numbers, phone numbers, IP addresses, dates and e-mail addresses are found by
 their shape, validated, and permuted among the valid values of that shape. The pseudonym depends only on the key and
 the value, not on its separators or its document. Equal values therefore stay linked, and different ones stay apart,
 without any table of values and without a shuffle. Whoever has the key can restore them.
 """
 
 import datetime
+import functools
+import ipaddress
 import re
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tickloom.llm.alphabets import alphabet_of, folded
 from tickloom.llm.common.chunks import map_column
 from tickloom.llm.feistel import Permutation
 
@@ -24,20 +27,60 @@ _DAYS = range(datetime.date(1900, 1, 1).toordinal(), datetime.date(2100, 1, 1).t
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serials that a social security number may have.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
+# The countries whose IBANs have each number of characters.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# The months of each language, and the ways in which it writes a date around one of them.
+_MONTHS = {
+    "en": "January February March April May June July August September October November December".split(),
+    "de": "Januar Februar März April Mai Juni Juli August September Oktober November Dezember".split(),
+    "es": "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split(),
+    "fr": "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split(),
+}
+_SPELLED_LAYOUTS = {
+    "en": r"(?:MONTH \d\d?(?:st|nd|rd|th)?,?|\d\d?(?:st|nd|rd|th)? MONTH) \d{4}",
+    "de": r"\d\d?\. MONTH \d{4}",
+    "es": r"\d\d? de MONTH de \d{4}",
+    "fr": r"\d\d? MONTH \d{4}",
+}
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+_LETTER_OR_DIGIT = r"[^\W_]"
+# Thai, Lao, Chinese, Japanese or Korean prose that runs straight into an ASCII mailbox.
+_PROSE_BEFORE_MAILBOX = re.compile(
+    r"(?:.*[\u0e00-\u0eff\u3000-\u9fff\uac00-\ud7ff](?=[!-~]*[A-Za-z][!-~]*$|[0-9]{5,}$))?"
+)
 
 
 def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
     """Rewrite each whole ``text`` and add ``n_replaced``, the number of values that were replaced in it.
 
     Everything else in a text stays, also a number that fails its check. A pseudonym is as long as its value, except
-    that a date's day or month of one digit may become two. Null and empty texts stay as they are. Every row gives one
+    in a date's month name and its numbers of one digit. Null and empty texts stay as they are. Every row gives one
     row, and repeated rows give equal ones. A column ``n_replaced`` is replaced; the others pass through.
     """
     return _rewrite(documents, Permutation(key))
 
 
 def restore(documents: DataFrame, key: bytes) -> DataFrame:
-    """Undo :func:`pseudonymise` with the same key. A day or month of one digit may come back with a leading zero."""
+    """Undo :func:`pseudonymise` with the same key. A day or month under ten may gain or lose a leading zero."""
     return _rewrite(documents, Permutation(key, step=-1))
 
 
@@ -74,20 +117,23 @@ def _refill(value: str, slot: str, contents: Iterable) -> str:
     return re.sub(slot, lambda match: str(next(remaining)).zfill(len(match[0])), value)
 
 
-def _letters_and_digits(value: str, permute: Permutation, tweak: str) -> str:
-    """Permute the ASCII letters and digits, each within its kind. Case is kept and makes no difference."""
-    signs = re.findall("[0-9A-Za-z]", value)
-    alphabets = [string.digits if sign.isdigit() else string.ascii_lowercase for sign in signs]
-    permuted = permute.fields([sign.lower() for sign in signs], alphabets, tweak)
-    return _refill(value, "[0-9A-Za-z]", (new.upper() if old.isupper() else new for old, new in zip(signs, permuted)))
+def _letters_and_digits(
+    value: str, permute: Permutation, tweak: str, slot: str = _LETTER_OR_DIGIT, among: Callable = alphabet_of
+) -> str:
+    """Permute the signs that match ``slot``, each ``among`` those of its kind. Case is kept and makes no difference."""
+    signs = re.findall(slot, value)
+    small = [folded(sign) for sign in signs]
+    permuted = permute.fields(small, [among(sign) for sign in small], tweak)
+    return _refill(value, slot, (new if old == folded(old) else new.upper() for old, new in zip(signs, permuted)))
 
 
 def _email(value: str, permute: Permutation) -> str:
     """The last label stays, and all addresses at one domain get the same other domain."""
     name, domain = value.split("@")
     labels, suffix = domain.rsplit(".", 1)
-    name = _letters_and_digits(name, permute, "mailbox")
-    return f"{name}@{_letters_and_digits(labels, permute, 'domain')}.{suffix}"
+    prose = _PROSE_BEFORE_MAILBOX.match(name)[0]
+    name = _letters_and_digits(name.removeprefix(prose), permute, "mailbox")
+    return f"{prose}{name}@{_letters_and_digits(labels, permute, 'domain')}.{suffix}"
 
 
 def _iban(value: str, permute: Permutation) -> str | None:
@@ -125,6 +171,17 @@ def _ip_address(value: str, permute: Permutation) -> str | None:
     return _numbers(value, [_OCTETS_BY_LENGTH[len(octet)] for octet in value.split(".")], permute, "address")
 
 
+def _ipv6_address(value: str, permute: Permutation) -> str | None:
+    """The first group and all zeros stay, so the short and the full spelling of an address remain the same address."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    return value[:4] + _letters_and_digits(
+        value[4:], permute, "long address", "[1-9A-Fa-f]", lambda sign: "123456789" if sign.isdigit() else "abcdef"
+    )
+
+
 def _numbers(value: str, alphabets: Iterable, permute: Permutation, tweak: str) -> str | None:
     numbers = [int(digits) for digits in re.findall("[0-9]+", value)]
     if not all(number in alphabet for number, alphabet in zip(numbers, alphabets)):
@@ -155,26 +212,62 @@ def _date(value: str, permute: Permutation) -> str | None:
     late_day_first = not year_first and "/" in value and numbers[0] > 12
     month_first = "/" in value and not late_day_first
     layout = ("year month day" if year_first else "month day year" if month_first else "day month year").split()
-    try:
-        date = datetime.date(**dict(zip(layout, numbers)))
-    except ValueError:
-        return None
-    if date.toordinal() not in _DAYS:
-        return None
-    while True:
-        date = datetime.date.fromordinal(*permute.fields([date.toordinal()], [_DAYS], "date"))
+    for date in _following_dates(permute, **dict(zip(layout, numbers))):
         if not late_day_first or date.day > 12:
             return _refill(value, "[0-9]+", (getattr(date, part) for part in layout))
+    return None
+
+
+def _spelled_date(months: list[str], value: str, permute: Permutation) -> str | None:
+    """A date with its month in words becomes the same day as it does in numbers."""
+    day, year = re.findall("[0-9]+", value)
+    month = next(name for name in value.split() if name in months)
+    date = next(_following_dates(permute, int(year), months.index(month) + 1, int(day)), None)
+    if date is None:
+        return None
+    numbers = iter([f"{date.day:02d}" if day[0] == "0" else date.day, date.year])
+    value = re.sub("[0-9]+", lambda _: str(next(numbers)), value.replace(month, months[date.month - 1]))
+    return re.sub("(?<=[0-9])[a-z]{2}", _ORDINAL_ENDINGS.get(date.day, "th"), value)
+
+
+def _following_dates(permute: Permutation, year: int, month: int, day: int) -> Iterator[datetime.date]:
+    """A day's pseudonym, the pseudonym of that and so on. There is none for a day that the domain does not have."""
+    try:
+        ordinal = datetime.date(year, month, day).toordinal()
+    except ValueError:
+        return
+    while ordinal in _DAYS:
+        (ordinal,) = permute.fields([ordinal], [_DAYS], "date")
+        yield datetime.date.fromordinal(ordinal)
+
+
+def _iban_pattern() -> str:
+    """Where the country's length is known, it tells the last group of an IBAN from a word or number after it."""
+    grouped = (
+        rf"(?:{'|'.join(countries.split())})\d\d(?: [A-Z0-9]{{4}}){{{(length - 5) // 4}}}"
+        rf" [A-Z0-9]{{{(length - 1) % 4 + 1}}}"
+        for length, countries in _IBAN_LENGTHS.items()
+    )
+    any_country = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d[A-Z0-9]{0,2})?)"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(grouped)}|{any_country})"
+
+
+def _spelled_date_kind(language: str) -> tuple[str, Callable[[str, Permutation], str | None]]:
+    months = _MONTHS[language]
+    pattern = _SPELLED_LAYOUTS[language].replace("MONTH", f"(?:{'|'.join(months)})")
+    return pattern + _AFTER, functools.partial(_spelled_date, months)
 
 
 # A number must not be part of a longer word, of a decimal fraction or of a dotted version.
 _BEFORE, _AFTER = r"(?<![0-9A-Za-z])(?<!\d\.)", r"(?![0-9A-Za-z]|\.\d)"
 _NUMBER_KINDS = {
-    "iban": (r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d[A-Z0-9]{0,2})?)" + _AFTER, _iban),
+    "iban": (_iban_pattern() + _AFTER, _iban),
     "card": (r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})" + _AFTER, _card),
     "ssn": (r"\d{3}-\d\d-\d{4}" + _AFTER, _social_security_number),
     "ip_address": (r"\d{1,3}(?:\.\d{1,3}){3}" + _AFTER, _ip_address),
+    "ipv6_address": (r"[23][0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!::?[0-9A-Fa-f])" + _AFTER, _ipv6_address),
     "date": (rf"(?:\d{{4}}(?:-\d\d-|/\d\d/)\d\d|\d\d?(?:\.\d\d?\.|/\d\d?/)\d{{4}})(?:(?=T\d)|{_AFTER})", _date),
+    **{f"date_in_{language}": _spelled_date_kind(language) for language in _MONTHS},
     "north_american_phone": (
         r"(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?"
         r"|(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])[2-9]\d\d[.-])\d{4}" + _AFTER,
@@ -182,7 +275,7 @@ _NUMBER_KINDS = {
     ),
     "international_phone": (r"\+[2-9](?:[ ()-]{0,2}\d){7,14}" + _AFTER, _international_phone),
 }
-_EMAIL = r"(?u:(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[\w-]{1,63}+\.){1,8}[A-Za-z]{2,24})"
+_EMAIL = r"(?u:(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[\w-]{1,63}+\.){1,8}(?:[A-Za-z]{2,24}|[а-я]{2,24}))"
 _KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {"email": (_EMAIL, _email), **_NUMBER_KINDS}
 _ANY_NUMBER = "|".join(f"(?P<{name}>{pattern})" for name, (pattern, _) in _NUMBER_KINDS.items())
 _CANDIDATE = re.compile(f"(?P<email>{_EMAIL})|(?=[0-9A-Z+(]){_BEFORE}(?:{_ANY_NUMBER})", re.ASCII)
