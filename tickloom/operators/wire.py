@@ -1,5 +1,7 @@
 """Typed rows to and from the framed records of the three topics. Decoding and encoding need no shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +63,27 @@ def decode_outputs(
     They do not name their window, so ``bucket_ms`` is taken from the time at which they were emitted.
     """
     records = _decode(output_log.where(F.col("topic") == topic), registry, topic, subject=f"{topic}-value")
-    return records.withColumn("bucket_ms", floor_to(F.unix_millis("emitted_at"), window_millis(window_seconds)))
+    return records.withColumn("bucket_ms", emitting_bucket(window_seconds))
+
+
+def decode_by_topic(output_log: DataFrame, registry: Registry, topics: Sequence[str]) -> DataFrame:
+    """Decode a log of several topics in one pass. Adds ``frame_status`` and a struct named after each topic.
+
+    Only the struct of a record's own topic is filled in. A record of none of them has the status ``unknown_topic``.
+    """
+    rows = output_log.withColumn("frame_status", F.lit("unknown_topic"))
+    for topic in topics:
+        own_value = F.when(F.col("topic") == topic, F.col("record_value")).alias("record_value")
+        decoded = _decode(rows.select(F.struct("*").alias("row"), own_value), registry, topic, f"{topic}-value")
+        status = F.when(F.col("row.topic") == topic, F.col("frame_status")).otherwise(F.col("row.frame_status"))
+        passed = (F.col("row")[name].alias(name) for name in rows.columns if name != "frame_status")
+        rows = decoded.select(*passed, F.struct(*record_columns(topic)).alias(topic), status.alias("frame_status"))
+    return rows
+
+
+def emitting_bucket(window_seconds: int) -> Column:
+    """The start of the window at whose end a record was emitted."""
+    return floor_to(F.unix_millis("emitted_at"), window_millis(window_seconds))
 
 
 def published_windows(

@@ -1,12 +1,10 @@
 """Copy the short-lived output topics into durable tables, so that daily reports see whole days."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_day, utc_day_of
-from tickloom.operators.wire import POSITION, decode_outputs, is_readable, record_columns
+from tickloom.operators.wire import POSITION, decode_by_topic, emitting_bucket, is_readable
 from tickloom.schemas import AGGREGATES_TOPIC, ALERTS_TOPIC
 from tickloom.settings import WINDOW_SECONDS
 from tickloom.sources.registry import Registry
@@ -22,17 +20,15 @@ OUTPUT_TOPICS = (AGGREGATES_TOPIC, ALERTS_TOPIC)
 def output_landing_job(
     spark: SparkSession, source: Source, registry: Registry, locations: Locations, window_seconds: int = WINDOW_SECONDS
 ) -> StreamJob:
-    """Keep every record once in ``records``, and decode it into its topic's table or, failing that, ``quarantine``."""
+    """Keep and decode every record once in ``records``, and pass it on to its topic's table or to ``quarantine``."""
     job = StreamJob(spark, source, locations)
     raw = ["topic", *POSITION, "record_value", "emitted_at"]
-    job.write(RECORDS, first_deliveries(job.input().select(raw)))
+    job.write(RECORDS, decode_by_topic(first_deliveries(job.input().select(raw)), registry, OUTPUT_TOPICS))
 
-    records = job.follow(RECORDS)
-    unreadable = [records.where(~F.col("topic").isin(*OUTPUT_TOPICS)).withColumn("reason", F.lit("unknown_topic"))]
+    records, bucket = job.follow(RECORDS), emitting_bucket(window_seconds).alias("bucket_ms")
     for topic in OUTPUT_TOPICS:
-        decoded = decode_outputs(records, registry, topic, window_seconds)
-        typed = decoded.where(is_readable()).select(*POSITION, "bucket_ms", *record_columns(topic))
+        typed = records.where(is_readable() & (F.col("topic") == topic)).select(*POSITION, bucket, f"{topic}.*")
         job.write(topic, typed, day=utc_day("bucket_ms"))
-        unreadable.append(decoded.where(~is_readable()).select(*raw, "frame_status"))
-    job.write(QUARANTINE, reduce(DataFrame.union, unreadable), day=utc_day_of("emitted_at"))
+    unreadable = records.where(~is_readable()).select(*raw, F.col("frame_status").alias("reason"))
+    job.write(QUARANTINE, unreadable, day=utc_day_of("emitted_at"))
     return job
