@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plain
 from tests.support.comparing import rows_of
-from tests.support.tables import grouped, stored_rows
+from tests.support.tables import frame_of, grouped, stored_rows, trade
 from tickloom.functions.clock import DAY, HOUR
 from tickloom.jobs.summaries import add_distinct_sketches, add_price_sketches
 from tickloom.operators import sketches
@@ -78,6 +78,15 @@ def test_sketches_of_many_values_merge_across_loads_and_a_repeated_load_is_skipp
         assert_quantiles(row[3:], [number % 150_000 for number in range(200_000)], (0.05, 0.5, 0.95), 0.01)
 
 
+def test_a_load_rewrites_only_the_sketches_of_its_days(spark, tmp_path):
+    loads = {"first": [0, DAY, DAY], "second": [DAY, 2 * DAY], "empty": []}
+    for name, times in loads.items():
+        trades = frame_of(spark, "trades", [trade(0, "A", 1.0, time) for time in times])
+        table = add_price_sketches(trades, name, str(tmp_path))
+    assert table.changed_since(1, "trade_day") == {"1970-01-02", "1970-01-03"}
+    assert [row.trade_count for row in rows_of(table.read().orderBy("trade_day"))] == [1, 3, 1]
+
+
 def test_frequent_sizes(spark, data_dir):
     by_symbol = grouped(plain.positive(stored_rows(data_dir, "trades")), lambda row: row.symbol)
     counts = Counter((row.symbol, row.volume) for rows in by_symbol.values() if len(rows) >= 100 for row in rows)

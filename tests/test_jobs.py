@@ -171,6 +171,21 @@ def test_a_replay_continues_after_a_stop_and_redoes_only_what_new_settings_touch
     assert aggregates.aggregates_table(spark, str(tmp_path)).version == 1
 
 
+def test_a_late_message_redoes_its_day_and_the_alerts_after_it(spark, tmp_path):
+    def replayed(rows):
+        report = replay.replay_feed(frame_of(spark, "feed_messages", rows), str(tmp_path)).read()
+        windows = aggregates.aggregates_table(spark, str(tmp_path))
+        return report, {*windows.folders, *aggregates.alerts_table(spark, str(tmp_path)).folders}
+
+    prices = {-DAY: 50, WINDOW - DAY: 100, 0: 100, 2 * DAY: 110}
+    messages = [message(number, price, MIDNIGHT + at) for number, (at, price) in enumerate(prices.items())]
+    _, before = replayed(messages)
+    report, after = replayed([messages[0], message(9, 110, MIDNIGHT + WINDOW)])
+    assert_rows(report.select("min_price", "trade_count", "alert_count"), [(50.0, 2, 1), (100.0, 2, 1), (110.0, 1, 0)])
+    untouched = sorted((Path(folder).parts[-4], Path(folder).name) for folder in before & after)
+    assert untouched == [("alerts", "day=2025-03-08"), *(("price_aggregates", f"day=2025-03-{n:02d}") for n in (8, 11))]
+
+
 def test_exported_files_follow_each_other_in_offset_order(spark, odd_dir, as_if_huge, tmp_path):
     table = exports.export_trades(read_table(spark, odd_dir, "trades"), str(tmp_path), partitions=2)
     assert partitions(table) == ["partition_id=0", "partition_id=1"]

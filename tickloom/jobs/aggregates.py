@@ -55,14 +55,19 @@ def backfill_alerts(spark: SparkSession, location: str, day: date, threshold_pct
     It works from the stored aggregates, not from trades; earlier days contribute one last window per symbol.
     """
     settings = SpikeSettings(threshold_pct=threshold_pct)
-    windows = aggregates_table(spark, location).read()
+    windows = aggregates_table(spark, location).read().where(F.col("day") <= date_literal(day))
+    return alerts_table(spark, location).replace_partitions(alerts_from(windows, day, settings.threshold_pct), [day])
+
+
+def alerts_from(windows: DataFrame, first_day: date, threshold_pct: float) -> DataFrame:
+    """The :func:`stored_alerts` of stored windows from one UTC day on."""
+    is_earlier = F.col("day") < date_literal(first_day)
     carried_in = (
-        windows.where(F.col("day") < date_literal(day))
+        windows.where(is_earlier)
         .groupBy("symbol")
         .agg(F.max("bucket_ms").alias("bucket_ms"), F.max_by("avg_price", "bucket_ms").alias("avg_price"))
     )
-    redone = windows.where(F.col("day") == date_literal(day)).unionByName(carried_in, allowMissingColumns=True)
-    return alerts_table(spark, location).replace_partitions(stored_alerts(redone, settings.threshold_pct), [day])
+    return stored_alerts(windows.where(~is_earlier).unionByName(carried_in, allowMissingColumns=True), threshold_pct)
 
 
 def merge_load(trades: DataFrame, load_id: str, location: str, window_seconds: int = WINDOW_SECONDS) -> Table:

@@ -1,12 +1,12 @@
 """Replay a capture of the feed through every stage: trades, aggregates, alerts and the daily report."""
 
-from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import Clock, utc_day
-from tickloom.jobs.aggregates import aggregates_table, alerts_table, by_day, stored_alerts
+from tickloom.functions.clock import Clock, date_literal, utc_day
+from tickloom.jobs.aggregates import aggregates_table, alerts_from, alerts_table, by_day, stored_alerts
 from tickloom.jobs.intake import accepted, ingest_feed
 from tickloom.jobs.reports import in_report_order, report_table
 from tickloom.operators.daily import daily_summary
@@ -19,27 +19,48 @@ def replay_feed(messages: DataFrame, location: str, settings: SpikeSettings = DE
     """Bring the tables under ``location`` up to date with the messages, and return the CSV report.
 
     Each stage reads the table of the one before and notes what it was built from. A run that follows a stop, or a
-    change of settings, redoes only the stages whose inputs differ.
+    change of settings, redoes only the stages whose inputs differ. New messages redo the aggregates of their own days,
+    and the alerts from the first of those days on, since a window is compared with the one before however old it is.
     """
     spark = messages.sparkSession
     trades = ingest_feed(messages, f"{location}/trades")
-    windows, alerts = aggregates_table(spark, location), alerts_table(spark, location)
+    windows = _update_windows(aggregates_table(spark, location), trades, settings.window_seconds)
+    alerts = _update_alerts(alerts_table(spark, location), windows, settings.threshold_pct)
+    report, inputs = report_table(spark, f"{location}/report"), [windows.version, alerts.version]
+    if report.marks.get("built_from") == inputs:
+        return report
+    return report.replace(_report(windows.read(), alerts.read()), built_from=inputs)
 
-    def build_windows() -> DataFrame:
-        arrivals = accepted(trades).withColumnRenamed("received_at", "arrived_at")
-        return by_day(price_aggregates(arrivals, settings.window_seconds, Clock.ARRIVAL))
 
-    def build_alerts() -> DataFrame:
-        return stored_alerts(windows.read(), settings.threshold_pct)
+def _update_windows(windows: Table, trades: Table, window_seconds: int) -> Table:
+    def windows_of(rows: DataFrame) -> DataFrame:
+        arrivals = rows.withColumnRenamed("received_at", "arrived_at")
+        return by_day(price_aggregates(arrivals, window_seconds, Clock.ARRIVAL))
 
-    _stage(windows, [trades.version, settings.window_seconds], build_windows)
-    _stage(alerts, [windows.version, settings.threshold_pct], build_alerts)
-    report = report_table(spark, f"{location}/report")
-    return _stage(report, [windows.version, alerts.version], lambda: _report(windows.read(), alerts.read()))
+    days, inputs = _stale_days(windows, trades, window_seconds), [trades.version, window_seconds]
+    if days is None:
+        return windows.replace(windows_of(accepted(trades)), built_from=inputs)
+    if not days:
+        return windows
+    touched = accepted(trades).where(F.col("day").isin(*map(date_literal, days)))
+    return windows.replace_partitions(windows_of(touched), days, built_from=inputs)
 
 
-def _stage(table: Table, inputs: list, build: Callable[[], DataFrame]) -> Table:
-    return table if table.marks.get("built_from") == inputs else table.replace(build(), built_from=inputs)
+def _update_alerts(alerts: Table, windows: Table, threshold_pct: float) -> Table:
+    days, inputs = _stale_days(alerts, windows, threshold_pct), [windows.version, threshold_pct]
+    if days is None:
+        return alerts.replace(stored_alerts(windows.read(), threshold_pct), built_from=inputs)
+    if not days:
+        return alerts
+    outdated = [day for day in map(date.fromisoformat, alerts.changed_since(0, "day")) if day >= days[0]]
+    return alerts.replace_partitions(alerts_from(windows.read(), days[0], threshold_pct), outdated, built_from=inputs)
+
+
+def _stale_days(table: Table, source: Table, setting: float) -> list[date] | None:
+    """In order, the days on which the source has changed since the table was built; None if all must be redone."""
+    version, built_with = table.marks.get("built_from", (0, None))
+    days = source.changed_since(version, "day")
+    return None if built_with != setting or None in days else sorted(map(date.fromisoformat, days))
 
 
 def _report(windows: DataFrame, alerts: DataFrame) -> DataFrame:

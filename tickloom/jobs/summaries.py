@@ -3,9 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tickloom.functions.clock import date_literal
 from tickloom.operators import sketches
-from tickloom.sources.store import Table
+from tickloom.operators.reuse import materialize
+from tickloom.sources.store import Table, partition_values
 
 
 def add_price_sketches(trades: DataFrame, load_id: str, location: str) -> Table:
@@ -19,10 +22,15 @@ def add_distinct_sketches(trades: DataFrame, load_id: str, location: str) -> Tab
 
 
 def _add(rows: DataFrame, merge: Callable[..., DataFrame], day: str, load_id: str, location: str) -> Table:
-    """Keep one sketch per symbol and day. A load id is only ever applied once."""
-    table = Table(rows.sparkSession, location)
+    """Keep one sketch per symbol and day, and rewrite only the load's days. A load id is only ever applied once."""
+    table = Table(rows.sparkSession, location, [day])
     applied = table.marks.get("loads", [])
     if load_id in applied:
         return table
-    merged = merge(table.read().unionByName(rows), "symbol", day) if table.version else rows
-    return table.replace(merged, loads=[*applied, load_id])
+    if not table.version:
+        return table.replace(rows.hint("rebalance", day), loads=[load_id])
+    rows = materialize(rows)
+    days = partition_values(rows, day)
+    is_touched = F.col(day).isin([date_literal(each) for each in days if each]) | F.col(day).isNull() & (None in days)
+    merged = merge(table.read().where(is_touched).unionByName(rows), "symbol", day)
+    return table.replace_partitions(merged.hint("rebalance", day), days, loads=[*applied, load_id])

@@ -14,6 +14,7 @@ loads it has applied, so data and progress cannot disagree. A table has one writ
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from tickloom.sources.folders import Folder
 
 _MOST_PARTITIONS = 100_000
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Standard CSV quoting, with padding and line breaks inside values left as they are.
 _FORMAT_OPTIONS = {
@@ -71,6 +73,13 @@ class Table:
         current, written = set(self._state["folders"]), self._written(f"{self._prefix}*")
         return [f"{self.location}/data/{folder}" for folder in written if folder not in current]
 
+    def changed_since(self, version: int, column: str) -> set[str | None]:
+        """The values of a partition column, as text, whose files are not those of an earlier version."""
+        before = self._versions.read_note(f"{version:08d}.json")["folders"] if version else []
+        place = 1 + self._state["partition_by"].index(column)
+        values = {folder.split("/")[place].partition("=")[2] for folder in set(before) ^ set(self._state["folders"])}
+        return {None if value == _NULL_PARTITION else unquote(value) for value in values}
+
     def read(self) -> DataFrame:
         """The rows of this version. Later writes do not change them."""
         if not self.version:
@@ -94,7 +103,8 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[Any], **marks: Any) -> "Table":
         """Swap the given values of the first partition column for the rows, also where there are no new rows."""
-        replaced = {f"{self._state['partition_by'][0]}={value}" for value in values}
+        column = self._state["partition_by"][0]
+        replaced = {f"{column}={_NULL_PARTITION if value is None else value}" for value in values}
         kept = [folder for folder in self._state["folders"] if folder.split("/")[1] not in replaced]
         return self._commit(rows, kept, marks)
 
