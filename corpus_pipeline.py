@@ -55,11 +55,19 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group linked by a similarity of 0.8 over five-word shingles.
 
-    Texts without words link with nothing and stay. Of repeated rows, one stays.
+    Texts without words link with nothing and stay. Of repeated rows, one stays. Those are thinned out before they
+    are shuffled by their key, so that a flood of one row never meets in one task.
     """
     keyed = _with_row_key(docs)
-    firsts = near_duplicate_groups(keyed, carry=("row_key",)).where("is_first").select("row_key")
-    return keyed.join(firsts, "row_key", "semi").dropDuplicates(["row_key"]).select(DOCUMENT_COLUMNS)
+    groups = near_duplicate_groups(keyed, carry=("row_key",))
+    counts = groups.groupBy("row_key").agg(F.count("*").alias("present"), F.count_if("is_first").alias("staying"))
+    surplus = stored(counts.where(F.col("present") > F.col("staying")), "surplus-rows")
+    kept = keyed.join(lookup_side(surplus.select("row_key")), "row_key", "anti")
+    repeated = surplus.where(F.col("staying") > 0).select("row_key")
+    if not repeated.isEmpty():
+        copies = stored(keyed.join(lookup_side(repeated), "row_key", "semi"), "repeated-rows")
+        kept = kept.unionByName(copies.dropDuplicates(["row_key"]))
+    return kept.select(DOCUMENT_COLUMNS)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

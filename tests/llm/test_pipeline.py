@@ -49,6 +49,13 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert packed == ids["pii"] == ids["near_duplicates"]
 
 
+def test_one_row_stays_of_a_flood_of_repeated_ones(spark, as_if_huge, tmp_path):
+    staying = [(n, prose(n, 40), "en", "site", 0) for n in range(20)] + [(None, prose(77, 40), None, None, None)]
+    rows = staying + [staying[3], staying[-1], (90, *staying[4][1:])] * 200
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCUMENTS), str(tmp_path))
+    assert Counter(map(tuple, kept.collect())) == Counter(staying)
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
