@@ -1,5 +1,6 @@
 """Run column-wise Python over whole texts, a bounded number of bytes at a time."""
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
@@ -13,11 +14,22 @@ from pyspark.sql.types import StructType
 _ROW_BYTES = 32
 
 
-def sized_chunks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows so that each chunk ends with the row that brings ``column`` to ``size`` bytes."""
-    # Workers are reused, and their allocators would keep the peak of the hungriest task so far.
+def release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and even an idle one would keep the peak of its hungriest task."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
+
+
+def sized_slices(values: pa.Array, size: int) -> list[pa.Array]:
+    """Texts in order, as at least one slice of about ``size`` bytes. Nothing is copied."""
+    ends = np.cumsum(np.asarray(pc.binary_length(values).fill_null(0), np.int64) + _ROW_BYTES)
+    bounds = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(values)]
+    return [values[start:stop] for start, stop in itertools.pairwise(bounds)]
+
+
+def sized_chunks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows so that each chunk ends with the row that brings ``column`` to ``size`` bytes."""
+    release_memory()
     held, room = [], size
     for batch in batches:
         ends = np.append(0, np.cumsum(np.asarray(pc.binary_length(batch[column]).fill_null(0), np.int64) + _ROW_BYTES))
@@ -28,10 +40,18 @@ def sized_chunks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> I
             room -= ends[stop] - ends[start]
             start = stop
             if room <= 0:
-                yield pa.concat_batches(held)
-                held, room = [], size
+                yield _taken(held)
+                room = size
     if held:
-        yield pa.concat_batches(held)
+        yield _taken(held)
+    release_memory()
+
+
+def _taken(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Join the slices and empty their list, so that the batches behind them are freed before the chunk is worked on."""
+    chunk = pa.concat_batches(held)
+    held.clear()
+    return chunk
 
 
 def map_column(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.llm.common.chunks import sized_chunks
+from tickloom.llm.common.chunks import release_memory, sized_chunks
 from tickloom.llm.common.runs import equal_runs, run_starts, run_sums
 from tickloom.llm.common.scratch import write_table
 
@@ -94,7 +94,7 @@ class Blocks:
         def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, documents in zip(batch["block"], batch["documents"]):
-                    made = work(_open_block(documents, hidden))
+                    made = _settled(work(_open_block(documents, hidden)))
                     yield made.append_column("block", pa.repeat(block, len(made)))
 
         return self.rows.mapInArrow(each_block, f"{schema}, block bigint")
@@ -115,7 +115,7 @@ class Blocks:
                 Reply(_unpack(parcels.filter(pc.equal(parcels["lookup"], number))["values"], dtype)[0])
                 for number, dtype in enumerate(dtypes)
             ]
-            return pa.table(work(_open_block(block["documents"][0], hidden), replied))
+            return pa.table(_settled(work(_open_block(block["documents"][0], hidden), replied)))
 
         by_block = functools.reduce(DataFrame.union, replies).groupBy("block")
         return self.rows.groupBy("block").cogroup(by_block).applyInArrow(finish, schema)
@@ -169,12 +169,18 @@ def write_sums(
     """Add up the values of each key, pass each shard's keys and sums through ``refine``, and store the shards."""
 
     def add_up(shard: pa.Table) -> pa.Table:
-        return pa.table(as_parcels(*refine(*sum_by_key(*open_parcels(shard, dtype))), shards))
+        return pa.table(_settled(as_parcels(*refine(*sum_by_key(*open_parcels(shard, dtype))), shards)))
 
     sums = parcels.select("shard", "keys", "values").groupBy("shard").applyInArrow(add_up, PARCELS)
     return write_table(sums, location, bucket_by="shard")
 
 
+def _settled(result: pa.RecordBatch) -> pa.RecordBatch:
+    """The result of a block or shard, once the memory that it took to work it out has been handed back."""
+    release_memory()
+    return result
+
+
 def _open_block(documents: pa.BinaryScalar, hidden: str | None) -> pa.RecordBatch:
     rows = pa.ipc.open_stream(documents.as_buffer()).read_next_batch()
     return rows.filter(pc.invert(rows[hidden])) if hidden else rows

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tickloom.functions.vectors import as_lists
-from tickloom.llm.common.chunks import PerWorker
+from tickloom.llm.common.chunks import PerWorker, release_memory
 from tickloom.llm.common.runs import as_binary, from_binary, run_starts
 
 CHUNK_BYTES = 6 << 20
@@ -47,6 +47,7 @@ class WordMemo:
         """The ids of all texts, and their number in each."""
         words, text_ends = _cut_into_words(texts)
         coded = words.dictionary_encode()
+        release_memory()
         slots = self._remember(coded.dictionary)
         distinct_ids = self._ids.take(slots)
         if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.batches import in_slices
 from tickloom.functions.vectors import as_lists
+from tickloom.llm.common.chunks import sized_slices
 from tickloom.llm.common.runs import equal_runs, run_owners, run_places, run_starts, run_sums
 from tickloom.llm.common.scratch import Scratch, stored
 from tickloom.llm.common.sharded import PARCELS, Blocks, Reply, ShardedTable, as_parcels, write_sums
@@ -36,6 +37,7 @@ from tickloom.operators.reuse import spread
 _PROFILE = "n_shingles bigint, print_a bigint, print_b bigint, shingles array<bigint>, frequencies array<bigint>"
 _FINGERPRINT = ["print_a", "print_b"]
 _SETS_AT_ONCE = 256
+_BYTES_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -164,7 +166,15 @@ class _Index:
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the distinct shingles of each text, and their number."""
+    """The sorted hashes of the distinct shingles of each text, and their number.
+
+    Hashing needs many times the memory of its text, so it takes a small slice of the texts at a time.
+    """
+    shingles, sizes = zip(*(_slice_sets(part, shingle_words) for part in sized_slices(texts, _BYTES_AT_ONCE)))
+    return np.concatenate(shingles), np.concatenate(sizes)
+
+
+def _slice_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     words = blank_separated_words(texts)
     hashes, ends = words.hashes(), np.cumsum(words.per_text)
     # Texts are padded with the hash 0, so that one shorter than a shingle ends in words that do not exist.
