@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, plain_words, prose, texts_table
 from tickloom.llm.common import tokenizing
-from tickloom.llm.common.chunks import map_column, sized_chunks
+from tickloom.llm.common.chunks import map_column, sized_chunks, sized_slices
 from tickloom.llm.common.ordering import laid_end_to_end
 from tickloom.llm.common.scratch import Scratch
 from tickloom.llm.common.tokenizing import DocumentEncoder, WordMemo, tokenizer_file
@@ -66,6 +66,25 @@ def test_chunks_are_bounded_and_lose_no_row():
     assert all(chunk["text"].nbytes < 1200 and len(chunk) < 40 for chunk in chunks)
 
 
+@given(st.lists(st.none() | st.text("ab", max_size=300)), st.integers(1, 500))
+def test_slices_hold_every_text_in_order(texts, size):
+    slices = [part.to_pylist() for part in sized_slices(pa.array(texts, pa.string()), size)]
+    assert slices and sum(slices, []) == texts
+    assert all(sum(len(text or "") for text in part[1:]) <= size for part in slices)
+
+
+def test_a_write_sends_python_small_batches_and_leaves_the_session_as_it_was(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, texts = spark.conf.get(setting), spark.range(0, 2000, 1, 1).select(F.rpad("id", 10_000, "x"))
+    with Scratch(spark) as scratch:
+        largest, total = scratch.store(texts.mapInArrow(sizes, "size bigint")).agg(F.max("size"), F.sum("size")).first()
+    assert largest < 3_000_000 and total > 20_000_000
+    assert spark.conf.get(setting) == before
+
+
 def test_other_columns_pass_through_whatever_their_names(spark):
     rows = texts_table(spark, [(1, "abc")], "0", "a.b", "SIZE")
     result = map_column(rows, "text", lambda texts: [np.array([3])], "size bigint")

@@ -12,7 +12,12 @@ from tickloom.operators.reuse import shuffle_partitions
 from tickloom.sources.folders import work_folder
 
 _MOST_BUCKETS = 100_000
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # Shuffle files are freed when the write ends, rather than at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts on its way to Python lies in several buffers outside the heap, and in the worker again.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+}
 
 # A row may hold megabytes, so the writer checks its buffers from the first row on and keeps row groups small.
 _PARQUET = {
@@ -27,7 +32,7 @@ def write_table(rows: DataFrame, location: str, bucket_by: str | None = None) ->
     """Write the rows to a new folder and read them back. Grouping them by ``bucket_by`` then needs no shuffle."""
     spark = rows.sparkSession
     writer = rows.write.format("parquet").options(**_PARQUET)
-    with _shuffles_released(spark):
+    with _write_settings(spark):
         if bucket_by is None:
             writer.save(location)
             return spark.read.schema(rows.schema).parquet(location)
@@ -67,11 +72,13 @@ class Scratch:
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free the shuffle files of a write when it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    """Bound the disk and memory of one write, and leave the session's values as they were."""
+    before = {key: spark.conf.get(key) for key in _WHILE_WRITING}
+    for key, value in _WHILE_WRITING.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
