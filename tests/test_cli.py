@@ -98,6 +98,18 @@ def test_recorded_lines_are_published_with_the_given_schema_ids(spark, tmp_path)
     assert_rows(records, [(frame(12, "A"), frame(11, "A", 1.0, 2.0, 3))])
 
 
+def test_recorded_trades_get_their_offsets_in_the_order_of_their_lines(spark, tmp_path):
+    lines = [f'{{"type":"trade","data":[{{"s":"A","p":1,"v":2,"t":{number}}}]}}' for number in range(20)]
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines/first.txt").write_text("\n".join(lines))
+    run(
+        f"publish-feed --feed-messages text:{tmp_path}/lines --schema-ids 11 12 13 14 --mode catch-up"
+        f" --output {tmp_path}/out --checkpoint {tmp_path}/state"
+    )
+    records = spark.read.parquet(f"{tmp_path}/out/trades").select("log_offset", "record_value")
+    assert_rows(records, [(number, frame(11, "A", 1.0, 2.0, number)) for number in range(20)])
+
+
 def test_a_kafka_location_names_servers_and_topic():
     call = call_of("publish-feed --feed-messages kafka://a:1,b:2/raw --batch-limit 500 --output out --checkpoint state")
     assert call.source("feed_messages") == KafkaTopic("a:1,b:2", "raw", "feed_messages", batch_limit=500)

@@ -81,6 +81,23 @@ def test_recorded_lines_become_messages_with_lasting_ids(spark, tmp_path):
     assert set(before) < set(after) and len({row.message_id for row in after}) == 4
 
 
+def test_a_large_capture_is_read_in_splits_and_keeps_its_order(spark, tmp_path):
+    lines = ["" if number < 300 or number % 7 == 0 else f'{{"n":{number}}}' for number in range(600)]
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines/large.txt").write_text("\n".join(lines))
+    capture, splitting = TextCapture(f"{tmp_path}/lines"), spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    splitting.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    assert splitting.read.text(capture.location).select("_metadata.file_block_start").distinct().count() > 10
+    assert set(rows_of(capture.snapshot(splitting))) == set(rows_of(capture.snapshot(spark)))
+
+    writer = capture.stream(splitting).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    for messages in (capture.snapshot(splitting), spark.read.parquet(f"{tmp_path}/out")):
+        by_id = {row.message_id: row.raw_text for row in rows_of(messages)}
+        assert [by_id[message_id] for message_id in sorted(by_id)] == lines
+
+
 @pytest.mark.parametrize(
     "table, expected",
     [

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.schemas import INPUT_TABLES
 from tickloom.sources.folders import Folder
+from tickloom.sources.lines import placed_lines
 from tickloom.sources.tables import table_path
 
 
@@ -61,7 +62,8 @@ class FolderSource:
 class TextCapture:
     """Feed messages as a recorder writes them: one JSON text per line, and a new file every few seconds.
 
-    A file's name and the line's number make the message id, and the file's time stands for the time of receipt.
+    Files of any size are read by line. A file's name and the line's place make the message id, which rises from line
+    to line, and the file's time stands for the time of receipt.
     """
 
     location: str
@@ -70,19 +72,19 @@ class TextCapture:
     disorder_ms: int = 0
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._messages(_file_reader(spark, self.batch_limit).text(self.location, wholetext=True))
+        return self._messages(_file_reader(spark, self.batch_limit).text(self.location, lineSep="\n"))
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """What has been recorded so far, as a table."""
-        return self._messages(spark.read.text(self.location, wholetext=True))
+        return self._messages(spark.read.text(self.location, lineSep="\n"))
 
-    def _messages(self, files: DataFrame) -> DataFrame:
-        lines = F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("line", "raw_text")
-        return files.select("_metadata.file_name", "_metadata.file_modification_time", lines).select(
-            F.xxhash64(F.lit(self.connection_id), "file_name", "line").alias("message_id"),
+    def _messages(self, text: DataFrame) -> DataFrame:
+        first_id = F.shiftright(F.xxhash64(F.lit(self.connection_id), "file_name"), 1)
+        return placed_lines(text).select(
+            (first_id + F.col("place")).alias("message_id"),
             F.lit(self.connection_id).cast("long").alias("connection_id"),
-            F.col("file_modification_time").alias("received_at"),
-            "raw_text",
+            F.col("modified_at").alias("received_at"),
+            F.regexp_replace("value", r"\r\z", "").alias("raw_text"),
         )
 
 
