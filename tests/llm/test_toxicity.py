@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import odd_rows, prose, texts_table, with_insults
 from tickloom.llm import convolution
 from tickloom.llm.convolution import Network, table_rows
-from tickloom.llm.toxicity import ToxicityModel, calibrate_thresholds
+from tickloom.llm.toxicity import ToxicityModel, _training_texts, calibrate_thresholds
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -88,5 +88,13 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     assert dict(calibrate_thresholds(scored).collect()) == {"low": 0.25, "high": 97 / 128, "usual": 0.5, "rare": 0.5}
 
 
+def test_each_label_fills_half_of_the_sample_bytes_in_order_of_the_draws(spark):
+    clean = [("too long " * 9, 0, -5), ("a b c", 0, 2), ("a b c", 0, 3), ("d", 0, 1), ("e ff", 0, 4), ("g", 0, 5)]
+    toxic = [("h i j k", 1, 0), ("l m n o p", 1, 6)]
+    texts, labels = _training_texts(spark.createDataFrame(toxic + clean, "text string, label int, draw bigint"), 20)
+    expected = [table_rows(pa.array([text]))[0].tolist() for text in ("d", "a b c", "e ff", "h i j k")]
+    assert [text.tolist() for text in texts] == expected and labels.tolist() == [0, 0, 0, 1]
+
+
 def test_without_labels_nothing_is_toxic(spark, documents):
     assert ToxicityModel.train(documents, spark.createDataFrame([], LABELS)).judge(documents).where("toxic").isEmpty()

@@ -3,11 +3,13 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.common.chunks import PerWorker, map_column, sized_chunks
 from tickloom.llm.common.sampling import binary_labels, labelled_sample
+from tickloom.llm.common.scratch import Scratch
 from tickloom.llm.convolution import Network, fit_network, table_rows
 from tickloom.operators.reuse import lookup_side
 
@@ -77,19 +79,32 @@ def calibrate_thresholds(scored: DataFrame) -> DataFrame:
 
 
 def _training_texts(sample: DataFrame, most_bytes: int) -> tuple[list[np.ndarray], np.ndarray]:
-    distinct = sample.groupBy("text").agg(F.max("label").alias("label"), F.min("draw").alias("draw"))
-    so_far = Window.partitionBy("label").orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
-    size = F.octet_length("text")
-    sized = distinct.where(size <= most_bytes // 2).withColumn("bytes", F.sum(size).over(so_far))
-    taken = sized.where(F.col("bytes") <= most_bytes // 2)
-    table = taken.select(F.make_valid_utf8("text").alias("text"), "label", "bytes").toArrow()
+    with Scratch(sample.sparkSession) as scratch:
+        distinct = scratch.store(sample.groupBy("text").agg(F.max("label").alias("label"), F.min("draw").alias("draw")))
+        taken = distinct.where(_drawn_first(distinct, most_bytes // 2))
+        table = taken.withColumn("text", F.make_valid_utf8("text")).toArrow()
     texts = []
     for chunk in sized_chunks(table.to_batches(), "text", 1 << 20):
         rows, lengths = table_rows(chunk["text"])
         texts += np.split(rows, np.cumsum(lengths)[:-1])
-    labels = np.asarray(table["label"])
-    order = np.lexsort((np.asarray(table["bytes"]), labels))
-    return [texts[text] for text in order], labels[order]
+    order = np.asarray(pc.sort_indices(table, [(name, "ascending") for name in ("label", "draw", "text")]))
+    return [texts[text] for text in order], np.asarray(table["label"])[order]
+
+
+def _drawn_first(sample: DataFrame, label_bytes: int) -> Column:
+    """Whether a text is among the first draws that fit the bytes of its label. One that cannot fit alone is skipped.
+
+    Only one size for each draw of the bounded sample is fetched, so the texts of a label never meet in one task.
+    """
+    sizes = sample.groupBy("label", "draw").agg(F.sum(F.octet_length("text")).alias("size")).toArrow().sort_by("draw")
+    labels, draws, size = map(np.asarray, sizes.columns)
+    fits, is_first = size <= label_bytes, F.lit(False)
+    for label in (0, 1):
+        own = fits & (labels == label)
+        if len(taken := draws[own][np.cumsum(size[own]) <= label_bytes]):
+            skipped = F.col("draw").isin(draws[~fits & (labels == label)].tolist())
+            is_first |= (F.col("label") == label) & (F.col("draw") <= int(taken[-1])) & ~skipped
+    return is_first
 
 
 def _with_scores(rows: DataFrame, network: PerWorker, keep_text: bool) -> DataFrame:
