@@ -1,5 +1,6 @@
 """Remove repeats from streams while keeping little state."""
 
+import math
 import zlib
 from collections.abc import Iterator, Sequence
 
@@ -12,8 +13,10 @@ from pyspark.sql.streaming.state import GroupState
 
 from tickloom.functions.batches import in_chunks
 from tickloom.functions.clock import HOUR, MINUTE, floor_div, utc_day
+from tickloom.operators.reuse import shuffle_partitions
 from tickloom.sources.streams import Source
 from tickloom.streaming.job import Locations, StreamJob
+from tickloom.streaming.relay import SPAN, TASK_ROWS, batch_rows
 from tickloom.streaming.state import with_state
 from tickloom.streaming.windows import admitted_trades
 
@@ -28,16 +31,24 @@ def trade_dedup_job(
     """Write each admitted trade to ``clean_trades`` as soon as its first copy arrives.
 
     Copies have the same symbol, price, volume and trade time. A trade is forgotten when a copy would be too late.
+    One whose copies can all arrive only within its own batch would be forgotten as soon as that ends. Its copies are
+    removed in the batch, and only the trades near either end of a batch pay for a place in the state store.
     """
     job = StreamJob(spark, source, locations)
-    identity = ["clock", "symbol", "price", "volume"]
+    values = ["symbol", "price", "volume"]
     # Adding zero turns -0.0 into 0.0, so that numbers compare by value.
     by_value = {name: F.col(name) + 0.0 for name in ("price", "volume")}
     trades = admitted_trades(job, max_delay_ms, max_lead_ms).withColumns(by_value)
     # Spark drops a row that lies exactly on the watermark, hence one millisecond more.
-    memory = f"{max_delay_ms + max_lead_ms + source.disorder_ms + 1} milliseconds"
-    clean = drop_nearby_copies(trades, identity).withWatermark("clock", memory).dropDuplicates(identity)
-    job.write(CLEAN_TRADES, clean.drop("clock"), day=utc_day("trade_ms"))
+    memory_ms = max_delay_ms + max_lead_ms + source.disorder_ms + 1
+    # The test is on ``clock`` so that Spark leaves it behind the watermark, which all trades must move.
+    millis, (after_ms, before_ms) = F.unix_millis("clock"), (floor_div(name, 1000) for name in SPAN)
+    is_enclosed = ((millis - max_lead_ms > after_ms) & (millis + memory_ms < before_ms)).eqNullSafe(True)
+    enclosed = trades.where(is_enclosed).drop("clock", *SPAN)
+    near_ends = trades.withWatermark("clock", f"{memory_ms} milliseconds").where(~is_enclosed).drop(*SPAN)
+    remembered = drop_nearby_copies(near_ends, ["clock", *values]).dropDuplicates(["clock", *values])
+    clean = remembered.drop("clock").unionByName(drop_copies_in_batch(enclosed, ["trade_ms", *values]))
+    job.write(CLEAN_TRADES, clean, day=utc_day("trade_ms"))
     return job
 
 
@@ -49,13 +60,30 @@ def drop_nearby_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
 
     def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            numbered = chunk.select(identity).append_column("row", pa.array(np.arange(len(chunk))))
-            firsts = numbered.group_by(identity, use_threads=False).aggregate([("row", "min")])
-            yield from chunk.take(firsts["row_min"]).to_batches()
+            yield from _first_copies(chunk, identity)
 
     return rows.mapInArrow(first_copies, rows.schema)
 
 
+def drop_copies_in_batch(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Drop all copies within each bounded batch of an ordered stream, without state. A task holds its share of one."""
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if share := list(batches):
+            yield from _first_copies(pa.Table.from_batches(share), identity)
+
+    tasks = max(shuffle_partitions(rows), math.ceil(batch_rows(rows) / TASK_ROWS))
+    return drop_nearby_copies(rows, identity).repartition(tasks, *identity).mapInArrow(first_copies, rows.schema)
+
+
+def _first_copies(rows: pa.Table, identity: Sequence[str]) -> list[pa.RecordBatch]:
+    numbered = rows.select(identity).append_column("row", pa.array(np.arange(len(rows))))
+    firsts = numbered.group_by(identity, use_threads=False).aggregate([("row", "min")])
+    is_first = np.zeros(len(rows), bool)
+    is_first[firsts["row_min"].to_numpy()] = True
+    return rows.filter(is_first).to_batches()
+
+
 def first_deliveries(log: DataFrame) -> DataFrame:
     """The first delivery of each position of a topic, however much later and in whatever order it is repeated.
 

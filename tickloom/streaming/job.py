@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.sources.folders import Folder, work_folder
 from tickloom.sources.streams import FolderSource, KafkaTopic, Source
-from tickloom.streaming.relay import Arrange, Relay, as_log, by_arrival
+from tickloom.streaming.relay import SPAN, Arrange, Relay, as_log, by_arrival
 from tickloom.streaming.state import state_defaults
 
 
@@ -65,15 +65,19 @@ class StreamJob:
         """The job's source as a stream."""
         return self.source.stream(self.spark)
 
-    def ordered_input(self, rows: DataFrame | None = None) -> DataFrame:
+    def ordered_input(self, rows: DataFrame | None = None, clock: Column | None = None) -> DataFrame:
         """The input, or rows made from it, stored as ``arrivals`` and then :meth:`in_arrival_order`."""
         self.write("arrivals", self.input() if rows is None else rows)
-        return self.in_arrival_order("arrivals")
+        return self.in_arrival_order("arrivals", clock)
 
-    def in_arrival_order(self, name: str) -> DataFrame:
-        """One of this job's tables as a stream of bounded batches, none of which is behind the watermark."""
-        queue = FolderSource(f"{self.locations.checkpoint}/ordered-{name}", self._tables[name].schema)
-        self._arrivals = self._relay(name, by_arrival(self.source.disorder_ms), queue)
+    def in_arrival_order(self, name: str, clock: Column | None = None) -> DataFrame:
+        """One of this job's tables as a stream of bounded batches, none of which is behind the watermark.
+
+        Given that watermark's ``clock``, a row has a ``SPAN``: whatever arrives within it is in the row's own batch.
+        """
+        schema = self._tables[name].schema + "".join(f", {column} bigint" for column in SPAN if clock is not None)
+        queue = FolderSource(f"{self.locations.checkpoint}/ordered-{name}", schema)
+        self._arrivals = self._relay(name, by_arrival(self.source.disorder_ms, clock), queue)
         return queue.stream(self.spark)
 
     def notes(self, name: str) -> Folder:
@@ -235,9 +239,9 @@ class StreamJob:
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         self._stages[-1].writers.append(writer.option("checkpointLocation", f"{self.locations.checkpoint}/{name}"))
 
-    def _start(self, writers: list[DataStreamWriter]) -> list[StreamingQuery]:
+    def _start(self, writers: list[DataStreamWriter], short_lived: bool = False) -> list[StreamingQuery]:
         queries = []
-        with state_defaults(self.spark):
+        with state_defaults(self.spark, short_lived):
             try:
                 for writer in writers:
                     queries.append(writer.start())
@@ -247,7 +251,7 @@ class StreamJob:
         return queries
 
     def _drain(self, stage: _Stage) -> None:
-        queries = self._start([writer.trigger(availableNow=True) for writer in stage.writers])
+        queries = self._start([writer.trigger(availableNow=True) for writer in stage.writers], short_lived=True)
         try:
             for query in queries:
                 query.awaitTermination()

@@ -11,17 +11,22 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import floor_div, instant
+from tickloom.functions.clock import instant
 from tickloom.operators.reuse import shuffle_partitions
 from tickloom.operators.series import Series
 from tickloom.sources.folders import Folder
 from tickloom.sources.streams import FolderSource
 
 BATCH_ROWS = "spark.tickloom.batchRows"
-_DEFAULT_ROWS_PER_PARTITION = 1 << 14
+# Every batch restarts each query and runs a task per state partition, so it must hold enough rows to be worth that.
+TASK_ROWS = 1 << 20
+# A slice holds every row that ever arrives strictly between these two times, in Unix microseconds.
+SPAN = ("whole_after_us", "whole_before_us")
+# Small row groups let all cores share a slice, however few files it has.
+_ROW_GROUP_BYTES = 4 << 20
 _MOST_TOPIC_PARTITIONS = 10_000
 
 Marks = Mapping[str, Any]
@@ -52,8 +57,9 @@ class Relay:
         if files := sorted(set(self._source.files(spark)) - self._taken):
             rows, marks = self._arrange(spark.read.schema(self._source.schema).parquet(*files), self.marks)
             draft = f"{self._turns:010d}-{uuid.uuid4().hex[:12]}"
-            sliced = rows.withColumn("slice", F.format_string(f"{self._turns:010d}-%08d", "slice"))
-            sliced.write.partitionBy("slice").parquet(f"{self._target.location}/_drafts/{draft}")
+            label = F.concat(F.lit(f"{self._turns:010d}-"), F.lpad(F.col("slice").cast("string"), 8, "0"))
+            writer = rows.withColumn("slice", label).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.partitionBy("slice").parquet(f"{self._target.location}/_drafts/{draft}")
             self._record({"files": files, "drafts": [draft], "marks": marks})
             self._last_input = time.monotonic()
         waiting = {draft: self._target.find(f"_drafts/{draft}/slice=*") for draft in self._drafts}
@@ -78,31 +84,65 @@ class Relay:
         self.marks = {**self.marks, **note["marks"]}
 
 
-def by_arrival(disorder_ms: int) -> Arrange:
-    """Slices of about ``spark.tickloom.batchRows`` rows in order of ``arrived_at``, however the files overlap.
+def batch_rows(rows: DataFrame) -> int:
+    """About how many of the rows make one slice."""
+    return int(rows.sparkSession.conf.get(BATCH_ROWS, str(shuffle_partitions(rows) * TASK_ROWS)))
+
+
+def by_arrival(disorder_ms: int, clock: Column | None = None) -> Arrange:
+    """Slices of about :func:`batch_rows` rows in order of ``arrived_at``, however the files overlap.
 
     ``closed_us`` marks how far the windows behind the relay may have closed. A row that comes in a later turn with an
     earlier time has in truth arrived only now. It gets that mark as its time, and so counts in an open window.
+
+    Given the ``clock`` that moves the reader's watermark, rows get their slice's ``SPAN``, never ahead of that clock.
     """
 
     def arrange(rows: DataFrame, marks: Marks) -> tuple[DataFrame, Marks]:
-        closed_us, files_per_slice = marks.get("closed_us", 0), shuffle_partitions(rows)
+        closed_us, passed_us = marks.get("closed_us", 0), marks.get("latest_us", -(2**63))
         rows = rows.withColumn("arrived_at", F.greatest("arrived_at", instant(closed_us)))
-        count, latest_us = rows.agg(F.count("*"), F.unix_micros(F.max("arrived_at"))).first()
-        most_rows = int(rows.sparkSession.conf.get(BATCH_ROWS, str(files_per_slice * _DEFAULT_ROWS_PER_PARTITION)))
-        sliced = rows.withColumn("slice", F.lit(0))
-        if count > most_rows:
-            files = math.ceil(count / most_rows) * files_per_slice
-            ordered = rows.repartitionByRange(files, "arrived_at", F.xxhash64(*rows.columns))
-            sliced = ordered.withColumn("slice", floor_div(F.spark_partition_id(), files_per_slice))
+        reached = F.lit(0) if clock is None else F.coalesce(F.unix_micros(F.max(clock)), F.lit(passed_us))
+        count, latest_us, reached_us = rows.agg(F.count("*"), F.unix_micros(F.max("arrived_at")), reached).first()
         if not count:
-            return sliced, {}
-        latest_us = max(latest_us, marks.get("latest_us", 0))
-        return sliced, {"latest_us": latest_us, "closed_us": max(closed_us, latest_us - 1000 * disorder_ms)}
+            return rows.withColumn("slice", F.lit(0)), {}
+        latest_us = max(latest_us, passed_us)
+        closed_us = max(closed_us, latest_us - 1000 * disorder_ms)
+        cuts = _arrival_cuts(rows, math.ceil(count / batch_rows(rows)))
+        sliced = rows.withColumn("slice", _slice_number(rows, cuts))
+        if clock is not None:
+            starts = [max(start, passed_us) for start in (passed_us, *cuts)]
+            ends = [min(end, closed_us, reached_us) for end in (*cuts, closed_us)]
+            span = (F.lit(times).cast("array<bigint>")[F.col("slice")] for times in (starts, ends))
+            sliced = sliced.withColumns(dict(zip(SPAN, span)))
+        return sliced, {"latest_us": latest_us, "closed_us": closed_us}
 
     return arrange
 
 
+def _arrival_cuts(rows: DataFrame, slices: int) -> list[int]:
+    """The times that part the rows into slices of equal size, give or take two percent."""
+    if slices == 1:
+        return []
+    shares = [number / slices for number in range(1, slices)]
+    return rows.agg(F.percentile_approx(F.unix_micros("arrived_at"), shares, 100 * slices)).first()[0]
+
+
+def _slice_number(rows: DataFrame, cuts: Sequence[int]) -> Column:
+    """The slice of each row. Those that arrive right on a cut, however many, are shared among the slices around it."""
+
+    def cuts_below(micros: Column, low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        earlier, later = cuts_below(micros, low, middle), cuts_below(micros, middle + 1, high)
+        return F.when(micros <= cuts[middle], earlier).otherwise(later)
+
+    if not cuts:
+        return F.lit(0)
+    first, last = (cuts_below(F.unix_micros("arrived_at") + step, 0, len(cuts)) for step in (0, 1))
+    return first + F.pmod(F.xxhash64(*rows.columns), last - first + 1)
+
+
 def as_log(partition: Sequence[str], order: Sequence[str], shape: Callable[[DataFrame], DataFrame]) -> Arrange:
     """One slice, in which ``log_offset`` goes on numbering each partition's rows in ``order``, without gaps."""
 

@@ -17,19 +17,23 @@ _STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 @contextmanager
-def state_defaults(spark: SparkSession) -> Iterator[None]:
+def state_defaults(spark: SparkSession, short_lived: bool = False) -> Iterator[None]:
     """Fill in the settings of the state store that the session leaves open. A query copies them when it starts.
 
     Spark never merges state partitions, so a single machine gets one per core instead of the usual 200.
+
+    A ``short_lived`` query saves its state as a snapshot, which also frees its write buffers. A log of changes is
+    quicker to commit, but every later start would have to play it back, keys that are long forgotten included.
     """
+    store = _STORE | {_CHANGELOG: str(not short_lived).lower()}
     per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
-    unset = {key: value for key, value in (_STORE | per_core).items() if spark.conf.get(key, None) is None}
+    unset = {key: value for key, value in (store | per_core).items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

@@ -14,6 +14,7 @@ from tickloom.schemas import AGGREGATES_TOPIC
 from tickloom.settings import WINDOW_SECONDS, window_millis
 from tickloom.sources.streams import Source
 from tickloom.streaming.job import Locations, StreamJob
+from tickloom.streaming.relay import SPAN
 
 NOT_ADMITTED = "not_admitted"
 
@@ -68,7 +69,7 @@ def sliding_windows_job(
 
 
 def admitted_trades(job: StreamJob, max_delay_ms: int, max_lead_ms: int) -> DataFrame:
-    """The job's usable trades whose own time, as ``clock``, is close enough to their arrival.
+    """The job's usable trades whose own time, as ``clock``, is close enough to their arrival, with their ``SPAN``.
 
     The others go to ``not_admitted`` with a reason. Judging a trade by its own arrival, and not by the watermark,
     makes the outcome independent of batching and keeps one future-dated trade from closing every window. An
@@ -81,9 +82,11 @@ def admitted_trades(job: StreamJob, max_delay_ms: int, max_lead_ms: int) -> Data
         .when(F.col("trade_ms") < Clock.ARRIVAL.millis - max_delay_ms, "too_late")
         .when(F.col("trade_ms") > Clock.ARRIVAL.millis + max_lead_ms, "future_dated")
     )
-    trades = job.ordered_input()
-    job.write(NOT_ADMITTED, trades.withColumn("reason", reason).where(reason.isNotNull()), day=utc_day_of("arrived_at"))
-    return trades.where(reason.isNull()).withColumn("clock", F.timestamp_millis("trade_ms"))
+    clock = F.timestamp_millis("trade_ms")
+    trades = job.ordered_input(clock=F.when(reason.isNull(), clock))
+    set_aside = trades.drop(*SPAN).withColumn("reason", reason).where(reason.isNotNull())
+    job.write(NOT_ADMITTED, set_aside, day=utc_day_of("arrived_at"))
+    return trades.where(reason.isNull()).withColumn("clock", clock)
 
 
 def event_windows_job(
