@@ -1,14 +1,18 @@
 """What a backlog costs a streaming job: how many batches it takes, and what passes through the state store."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.comparing import assert_rows, rows_of
-from tests.support.tables import MIDNIGHT, Inbox, frame_of, grouped, trade
+from tests.support.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.support.tables import MIDNIGHT, Inbox, as_arrow, frame_of, grouped, stored_rows, trade
+from tests.test_streams import notifications
 from tickloom.functions.clock import HOUR, MINUTE
+from tickloom.plans import streams
 from tickloom.streaming import dedup
 from tickloom.streaming.job import Locations
 from tickloom.streaming.relay import BATCH_ROWS, by_arrival
@@ -22,6 +26,34 @@ def small_batches(spark):
     spark.conf.unset(BATCH_ROWS)
 
 
+@pytest.fixture(scope="module")
+def backlog_dir(odd_dir, tmp_path_factory):
+    """The odd market with 70,000 made-up trades, whose prices jump every 100 seconds and which pause for an hour."""
+    folder = tmp_path_factory.mktemp("backlog")
+    shutil.copytree(odd_dir, folder, ignore=shutil.ignore_patterns("trades.parquet"), dirs_exist_ok=True)
+    symbols = [row.symbol for row in stored_rows(odd_dir, "instruments")]
+    times = (MIDNIGHT + number * 20 + number // 35_000 * HOUR for number in range(70_000))
+    trades = [
+        trade(number, symbols[number % len(symbols)], 97.0 + number // 5000 % 2 * 16, millis)
+        for number, millis in enumerate(times)
+    ]
+    pq.write_table(as_arrow("trades", trades), folder / "trades.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def in_one_batch(spark, backlog_dir, tmp_path, monkeypatch):
+    """Run a job, none of whose queries may take more than one batch of rows and one that closes windows."""
+
+    def run(query):
+        monkeypatch.setattr(Locations, "fresh", lambda *_: Locations.under(str(tmp_path)))
+        result = query(spark, backlog_dir)
+        assert {batch.name for batch in tmp_path.glob("checkpoint/*/commits/[0-9]*")} == {"0", "1"}
+        return result
+
+    return run
+
+
 def test_dedup_saves_only_the_last_hour_and_leaves_no_changes_to_play_back(spark, tmp_path):
     inbox, locations = Inbox(tmp_path, "trades"), Locations.under(f"{tmp_path}/job")
     inbox.deliver([trade(number, "A", 1.0, MIDNIGHT + number // 2 * MINUTE) for number in range(2000)])
@@ -59,3 +91,8 @@ def test_slices_share_out_a_flood_and_hold_all_rows_of_their_span(spark, small_b
     for number, (first, *others) in grouped(rows, lambda row: row.slice).items():
         assert len(others) < 1500
         assert {row.slice for row in rows if first.whole_after_us < row.arrived_at < first.whole_before_us} <= {number}
+
+
+def test_notifications_of_a_modest_backlog_take_one_batch(in_one_batch, backlog_dir):
+    result = in_one_batch(streams.stream_alert_cooldown)
+    assert_rows(result, notifications(backlog_dir))
