@@ -96,3 +96,8 @@ def test_slices_share_out_a_flood_and_hold_all_rows_of_their_span(spark, small_b
 def test_notifications_of_a_modest_backlog_take_one_batch(in_one_batch, backlog_dir):
     result = in_one_batch(streams.stream_alert_cooldown)
     assert_rows(result, notifications(backlog_dir))
+
+
+def test_silences_of_a_modest_backlog_take_one_batch(in_one_batch, backlog_dir):
+    result = in_one_batch(streams.stream_silent_symbols)
+    assert_matches_sql(result, streams.STREAM_SILENT_SYMBOLS_SQL, backlog_dir)
