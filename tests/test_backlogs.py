@@ -101,3 +101,8 @@ def test_notifications_of_a_modest_backlog_take_one_batch(in_one_batch, backlog_
 def test_silences_of_a_modest_backlog_take_one_batch(in_one_batch, backlog_dir):
     result = in_one_batch(streams.stream_silent_symbols)
     assert_matches_sql(result, streams.STREAM_SILENT_SYMBOLS_SQL, backlog_dir)
+
+
+def test_warm_start_alerts_of_a_modest_backlog_take_one_batch(in_one_batch, backlog_dir):
+    result = in_one_batch(streams.stream_warm_start)
+    assert_matches_sql(result, streams.STREAM_WARM_START_SQL, backlog_dir)
