@@ -106,3 +106,8 @@ def test_silences_of_a_modest_backlog_take_one_batch(in_one_batch, backlog_dir):
 def test_warm_start_alerts_of_a_modest_backlog_take_one_batch(in_one_batch, backlog_dir):
     result = in_one_batch(streams.stream_warm_start)
     assert_matches_sql(result, streams.STREAM_WARM_START_SQL, backlog_dir)
+
+
+def test_event_windows_of_a_modest_backlog_take_one_batch(in_one_batch, backlog_dir):
+    result = in_one_batch(streams.stream_event_windows)
+    assert_matches_sql(result, streams.STREAM_EVENT_WINDOWS_SQL, backlog_dir)
