@@ -76,8 +76,10 @@ def _reactions(spans: DataFrame) -> DataFrame:
         "total_volume": F.sum("total_volume"),
         "avg_price": F.sum(F.col("avg_price") * F.col("trade_count")) / F.sum("trade_count"),
     }
+    # Closing ticks must pass this filter, or Spark drops them before the watermark and the last spans never close.
+    is_tick = F.col("bucket_ms").isNull()
     return (
-        spans.where(opens_span == F.col("alerting").isNotNull())
+        spans.where(is_tick | (opens_span == F.col("alerting").isNotNull()))
         .groupBy("window", F.col("symbol").alias("related_symbol"))
         .agg(F.collect_list("alerting").alias("alerting"), *(value.alias(name) for name, value in trading.items()))
         .where(F.col("trade_count") > 0)
