@@ -116,3 +116,8 @@ def test_event_windows_of_a_modest_backlog_take_one_batch(in_one_batch, backlog_
 def test_reactions_of_a_modest_backlog_take_one_batch(in_one_batch, backlog_dir):
     result = in_one_batch(streams.stream_alert_reaction)
     assert_matches_sql(result, streams.STREAM_ALERT_REACTION_SQL, backlog_dir)
+
+
+def test_sliding_windows_of_a_modest_backlog_take_one_batch(in_one_batch, backlog_dir):
+    result = in_one_batch(streams.stream_sliding_windows)
+    assert_matches_sql(result, streams.STREAM_SLIDING_WINDOWS_SQL, backlog_dir)
