@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_matches_sql, assert_rows, rows_of
@@ -13,8 +14,8 @@ from tests.support.tables import MIDNIGHT, Inbox, as_arrow, frame_of, grouped, s
 from tests.test_streams import notifications
 from tickloom.functions.clock import HOUR, MINUTE
 from tickloom.plans import streams
-from tickloom.streaming import dedup
-from tickloom.streaming.job import Locations
+from tickloom.streaming import dedup, windows
+from tickloom.streaming.job import Locations, StreamJob, stop_all
 from tickloom.streaming.relay import BATCH_ROWS, by_arrival
 from tickloom.streaming.state import state_defaults
 
@@ -54,6 +55,22 @@ def in_one_batch(spark, backlog_dir, tmp_path, monkeypatch):
     return run
 
 
+@pytest.fixture
+def in_three_batches(spark, backlog_dir, tmp_path, monkeypatch):
+    """Run a job over three slices, of which it must leave only the last for a further batch to list."""
+
+    def run(query):
+        monkeypatch.setattr(Locations, "fresh", lambda *_: Locations.under(str(tmp_path)))
+        result = query(spark, backlog_dir)
+        listed = spark.read.parquet(f"{tmp_path}/checkpoint/ordered-arrivals").inputFiles()
+        assert {Path(file).parent.name for file in listed} == {"slice=0000000000-00000002"}
+        return result
+
+    spark.conf.set(BATCH_ROWS, 25_000)
+    yield run
+    spark.conf.unset(BATCH_ROWS)
+
+
 def test_dedup_saves_only_the_last_hour_and_leaves_no_changes_to_play_back(spark, tmp_path):
     inbox, locations = Inbox(tmp_path, "trades"), Locations.under(f"{tmp_path}/job")
     inbox.deliver([trade(number, "A", 1.0, MIDNIGHT + number // 2 * MINUTE) for number in range(2000)])
@@ -121,3 +138,46 @@ def test_reactions_of_a_modest_backlog_take_one_batch(in_one_batch, backlog_dir)
 def test_sliding_windows_of_a_modest_backlog_take_one_batch(in_one_batch, backlog_dir):
     result = in_one_batch(streams.stream_sliding_windows)
     assert_matches_sql(result, streams.STREAM_SLIDING_WINDOWS_SQL, backlog_dir)
+
+
+def test_files_of_a_slice_do_not_multiply_with_those_of_the_input(spark, tmp_path, small_batches):
+    trades = frame_of(spark, "trades", [trade(number, "A", 1.0, MIDNIGHT + number) for number in range(4000)])
+    sliced, _ = by_arrival(0)(trades.repartition(10), {})
+    sliced.write.partitionBy("slice").parquet(f"{tmp_path}/slices")
+    assert [len(list(folder.glob("*.parquet"))) for folder in tmp_path.glob("slices/slice=*")] == [2] * 4
+    assert_rows(spark.read.parquet(f"{tmp_path}/slices").select("record_id"), [(number,) for number in range(4000)])
+
+
+def test_slices_stay_in_sight_of_a_query_that_keeps_being_stopped(spark, tmp_path, small_batches, monkeypatch):
+    inbox, locations, start = Inbox(tmp_path, "trades"), Locations.under(f"{tmp_path}/job"), StreamJob._start
+    inbox.deliver([trade(number, "A", 1.0, MIDNIGHT + number * 100) for number in range(5000)])
+
+    def start_and_stop(job, writers, short_lived):
+        queries = start(job, writers, short_lived)
+        if writers == job._stages[-1].writers:
+            stop_all(queries)
+        return queries
+
+    with monkeypatch.context() as patch:
+        patch.setattr(StreamJob, "_start", start_and_stop)
+        for _ in range(3):
+            with pytest.raises((RuntimeError, StreamingQueryException)):
+                windows.sliding_windows_job(spark, inbox.source, locations).catch_up()
+    windows.sliding_windows_job(spark, inbox.source, locations).catch_up()
+    inbox.deliver([trade(5000, "A", 1.0, MIDNIGHT + HOUR)])
+    job = windows.sliding_windows_job(spark, inbox.source, locations).finish()
+    assert job.read("price_aggregates").agg(F.sum("trade_count")).first()[0] == 3 * 5001
+    assert len(list(Path(locations.checkpoint).glob("ordered-arrivals/slice=*"))) == 1
+
+
+def test_notifications_list_no_read_slices_and_broadcast_nothing(in_three_batches, backlog_dir, monkeypatch, capsys):
+    def explain_and_stop(queries):
+        for query in queries:
+            query.explain()
+        stop_all(queries)
+
+    monkeypatch.setattr("tickloom.streaming.job.stop_all", explain_and_stop)
+    assert_rows(in_three_batches(streams.stream_alert_cooldown), notifications(backlog_dir))
+    plans = capsys.readouterr().out
+    assert "Join" in plans
+    assert "Broadcast" not in plans

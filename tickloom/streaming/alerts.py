@@ -121,7 +121,8 @@ def notification_job(
     """
     job = StreamJob(spark, source, locations)
     write_arrival_windows(job, job.ordered_input(), settings.window_seconds)
-    thresholds = instruments.select("symbol", "threshold_pct")
+    # A broadcast would collect all instruments anew for every batch.
+    thresholds = instruments.select("symbol", "threshold_pct").hint("shuffle_hash")
     compared = compare_stream(job.follow(AGGREGATES_TOPIC)).join(thresholds, "symbol", "left")
     _write_spikes(job, compared, F.coalesce(F.nanvl("threshold_pct", F.lit(None)), F.lit(settings.threshold_pct)))
 

@@ -169,7 +169,7 @@ class StreamJob:
 
     def catch_up(self) -> "StreamJob":
         """Process what has arrived, and stop. Open windows stay open for the next run."""
-        self._advance(self._stages, self._drain, closes=lambda stage: False)
+        self._work_off(closes=lambda stage: False)
         return self
 
     def finish(self) -> "StreamJob":
@@ -177,7 +177,7 @@ class StreamJob:
 
         The job can be started again. Rows that belong to the closed windows then count as arriving after them.
         """
-        self._advance(self._stages, self._drain, closes=lambda stage: True)
+        self._work_off(closes=lambda stage: True)
         return self
 
     @contextmanager
@@ -208,6 +208,16 @@ class StreamJob:
 
             yield lambda: self._advance(self._stages, settle, has_paused)
 
+    def _work_off(self, closes: Callable[[_Stage], bool]) -> None:
+        """Drain the stages in turn. After the last one no query is listing the slices, so they can be shelved."""
+
+        def settle(stage: _Stage) -> None:
+            self._drain(stage)
+            if self._arrivals and stage is self._stages[-1]:
+                self._arrivals.shelve()
+
+        self._advance(self._stages, settle, closes)
+
     def _advance(
         self, stages: list[_Stage], settle: Callable[[_Stage], None], closes: Callable[[_Stage], bool]
     ) -> None:
@@ -255,6 +265,8 @@ class StreamJob:
         try:
             for query in queries:
                 query.awaitTermination()
+                if query.lastProgress is None:
+                    raise RuntimeError("a query of the job has been stopped")
         finally:
             stop_all(queries)
 

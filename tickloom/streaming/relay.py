@@ -69,6 +69,20 @@ class Relay:
     def hand_on(self, slice_path: str) -> None:
         self._target.move(slice_path, slice_path.rpartition("/")[2])
 
+    def shelve(self) -> None:
+        """Move slices that have been read out of sight, or every later batch would list all their files again.
+
+        Call this when every reader has run and stopped. A reader's first batch may only repeat one that was cut short,
+        so a slice stays until the second call. The newest always stays, since a reader looks it up when it restarts.
+        """
+        slices, offered = self._target.find("slice=*"), self.marks.get("offered", "")
+        Folder(self._target.spark, f"{self._target.location}/_read").create()
+        for name in slices[:-1]:
+            if name <= offered:
+                self._target.move(name, f"_read/{name}")
+        if slices and slices[-1] != offered:
+            self.mark(offered=slices[-1])
+
     def mark(self, **marks: Any) -> None:
         """Change marks between two turns."""
         self._record({"files": [], "drafts": [], "marks": marks})
@@ -108,7 +122,7 @@ def by_arrival(disorder_ms: int, clock: Column | None = None) -> Arrange:
         latest_us = max(latest_us, passed_us)
         closed_us = max(closed_us, latest_us - 1000 * disorder_ms)
         cuts = _arrival_cuts(rows, math.ceil(count / batch_rows(rows)))
-        sliced = rows.withColumn("slice", _slice_number(rows, cuts))
+        sliced = _in_few_files(rows.withColumn("slice", _slice_number(rows, cuts)), len(cuts) + 1)
         if clock is not None:
             starts = [max(start, passed_us) for start in (passed_us, *cuts)]
             ends = [min(end, closed_us, reached_us) for end in (*cuts, closed_us)]
@@ -143,6 +157,19 @@ def _slice_number(rows: DataFrame, cuts: Sequence[int]) -> Column:
     return first + F.pmod(F.xxhash64(*rows.columns), last - first + 1)
 
 
+def _in_few_files(sliced: DataFrame, slices: int) -> DataFrame:
+    """Give each slice at most one writing task for each shuffle partition.
+
+    Where the input's files overlap in time, every task would otherwise leave a file in every slice, and the number of
+    files would grow with the square of the backlog.
+    """
+    if slices == 1:
+        return sliced
+    writers = shuffle_partitions(sliced)
+    writer = F.col("slice") * writers + F.spark_partition_id() % writers
+    return sliced.repartitionById(slices * writers, writer.cast("int"))
+
+
 def as_log(partition: Sequence[str], order: Sequence[str], shape: Callable[[DataFrame], DataFrame]) -> Arrange:
     """One slice, in which ``log_offset`` goes on numbering each partition's rows in ``order``, without gaps."""
 
