@@ -186,3 +186,8 @@ def test_notifications_list_no_read_slices_and_broadcast_nothing(in_three_batche
 def test_silences_list_no_read_slices(in_three_batches, backlog_dir):
     result = in_three_batches(streams.stream_silent_symbols)
     assert_matches_sql(result, streams.STREAM_SILENT_SYMBOLS_SQL, backlog_dir)
+
+
+def test_warm_start_alerts_list_no_read_slices(in_three_batches, backlog_dir):
+    result = in_three_batches(streams.stream_warm_start)
+    assert_matches_sql(result, streams.STREAM_WARM_START_SQL, backlog_dir)
