@@ -196,3 +196,8 @@ def test_warm_start_alerts_list_no_read_slices(in_three_batches, backlog_dir):
 def test_event_windows_list_no_read_slices(in_three_batches, backlog_dir):
     result = in_three_batches(streams.stream_event_windows)
     assert_matches_sql(result, streams.STREAM_EVENT_WINDOWS_SQL, backlog_dir)
+
+
+def test_sliding_windows_list_no_read_slices(in_three_batches, backlog_dir):
+    result = in_three_batches(streams.stream_sliding_windows)
+    assert_matches_sql(result, streams.STREAM_SLIDING_WINDOWS_SQL, backlog_dir)
