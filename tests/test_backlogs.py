@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tickloom.plans import streams
 from tickloom.streaming import dedup, windows
 from tickloom.streaming.job import Locations, StreamJob, stop_all
 from tickloom.streaming.relay import BATCH_ROWS, by_arrival
-from tickloom.streaming.state import state_defaults
+from tickloom.streaming.state import STATE_PARTITIONS, state_defaults
 
 
 @pytest.fixture
@@ -71,6 +72,32 @@ def in_three_batches(spark, backlog_dir, tmp_path, monkeypatch):
     spark.conf.unset(BATCH_ROWS)
 
 
+@pytest.fixture
+def wide_shuffles(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+    spark.conf.unset(STATE_PARTITIONS)
+
+
+@pytest.fixture
+def most_tasks(spark):
+    """Tell the greatest number of tasks, each of which sends back a result, in any stage since the test began."""
+    context = spark.sparkContext
+
+    def new_stage():
+        return context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()
+
+    def count():
+        stages = range(first, new_stage())
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return max(stage.numTasks for stage in map(context.statusTracker().getStageInfo, stages) if stage)
+
+    first = new_stage()
+    return count
+
+
 def test_dedup_saves_only_the_last_hour_and_leaves_no_changes_to_play_back(spark, tmp_path):
     inbox, locations = Inbox(tmp_path, "trades"), Locations.under(f"{tmp_path}/job")
     inbox.deliver([trade(number, "A", 1.0, MIDNIGHT + number // 2 * MINUTE) for number in range(2000)])
@@ -201,3 +228,20 @@ def test_event_windows_list_no_read_slices(in_three_batches, backlog_dir):
 def test_sliding_windows_list_no_read_slices(in_three_batches, backlog_dir):
     result = in_three_batches(streams.stream_sliding_windows)
     assert_matches_sql(result, streams.STREAM_SLIDING_WINDOWS_SQL, backlog_dir)
+
+
+def test_state_of_silences_does_not_widen_with_the_shuffles(spark, backlog_dir, wide_shuffles, most_tasks):
+    result = streams.stream_silent_symbols(spark, backlog_dir)
+    assert most_tasks() == 32
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    assert_matches_sql(result, streams.STREAM_SILENT_SYMBOLS_SQL, backlog_dir)
+
+
+def test_open_windows_outlast_a_change_of_state_partitions(spark, tmp_path, wide_shuffles):
+    inbox, locations = Inbox(tmp_path, "trades"), Locations.under(f"{tmp_path}/job")
+    for run, partitions in enumerate((3, 2)):
+        spark.conf.set(STATE_PARTITIONS, partitions)
+        inbox.deliver([trade(10 * run + number, f"S{number}", 1.0, MIDNIGHT + run) for number in range(10)])
+        job = windows.sliding_windows_job(spark, inbox.source, locations).catch_up()
+    assert_rows(job.finish().read("price_aggregates").select("trade_count"), [(2,)] * 30)
+    assert len(list(Path(locations.checkpoint).glob("price_aggregates/state/0/[0-9]*"))) == 3

@@ -12,6 +12,11 @@ from tickloom.session import is_local
 
 Step = Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]
 
+STATE_PARTITIONS = "spark.tickloom.statePartitions"
+# A query keeps its partitions for good, and executors may still be joining when it first starts.
+_FEWEST_CORES = 32
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State lives on disk, so a long backlog cannot fill the heap. Counting its rows would cost a lookup for every write.
 _STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,25 +27,44 @@ _STORE = {
 _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a new query divides its state: those of a shuffle, up to a limit set by the cores.
+
+    Spark never merges them. Every batch runs a task for each, and each task sends back a metric for all of them, so a
+    batch's results grow with the square of their number. That must not follow a setting that grows with the data.
+    """
+    if chosen := spark.conf.get(STATE_PARTITIONS, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), max(cores, _FEWEST_CORES))
+
+
 @contextmanager
 def state_defaults(spark: SparkSession, short_lived: bool = False) -> Iterator[None]:
     """Fill in the settings of the state store that the session leaves open. A query copies them when it starts.
 
-    Spark never merges state partitions, so a single machine gets one per core instead of the usual 200.
+    Meanwhile the session's shuffles have :func:`state_partitions` partitions, which is how a query learns that number.
 
     A ``short_lived`` query saves its state as a snapshot, which also frees its write buffers. A log of changes is
     quicker to commit, but every later start would have to play it back, keys that are long forgotten included.
     """
-    store = _STORE | {_CHANGELOG: str(not short_lived).lower()}
-    per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
-    unset = {key: value for key, value in (store | per_core).items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    partitions = str(state_partitions(spark))
+    wanted = _STORE | {_CHANGELOG: str(not short_lived).lower(), _SHUFFLE_PARTITIONS: partitions}
+    before = {key: None for key in wanted if spark.conf.get(key, None) is None}
+    if (own := spark.conf.get(_SHUFFLE_PARTITIONS, None)) != partitions:
+        before[_SHUFFLE_PARTITIONS] = own
     try:
+        for key in before:
+            spark.conf.set(key, wanted[key])
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def with_state(
