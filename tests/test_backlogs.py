@@ -245,3 +245,12 @@ def test_open_windows_outlast_a_change_of_state_partitions(spark, tmp_path, wide
         job = windows.sliding_windows_job(spark, inbox.source, locations).catch_up()
     assert_rows(job.finish().read("price_aggregates").select("trade_count"), [(2,)] * 30)
     assert len(list(Path(locations.checkpoint).glob("price_aggregates/state/0/[0-9]*"))) == 3
+
+
+def test_warm_start_looks_up_many_files_of_windows_in_few_tasks(spark, odd_dir, tmp_path, most_tasks):
+    shutil.copytree(odd_dir, tmp_path, ignore=shutil.ignore_patterns("trades.parquet"), dirs_exist_ok=True)
+    trades = [trade(day, "A", 97.0 + day % 2 * 16, MIDNIGHT + day * 24 * HOUR) for day in range(40)]
+    pq.write_table(as_arrow("trades", trades), tmp_path / "trades.parquet")
+    result = streams.stream_warm_start(spark, str(tmp_path))
+    assert most_tasks() <= 2 * spark.sparkContext.defaultParallelism
+    assert_matches_sql(result, streams.STREAM_WARM_START_SQL, str(tmp_path))

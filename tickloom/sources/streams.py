@@ -4,7 +4,8 @@ What a source holds may lie in any order. Rows that it gains later should be no
 ``disorder_ms``; windows stay open that much longer. Still older rows count as arriving when the job gets them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -18,6 +19,8 @@ from tickloom.sources.folders import Folder
 from tickloom.sources.lines import placed_lines
 from tickloom.sources.tables import table_path
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class FolderSource:
@@ -132,6 +135,22 @@ def _file_reader(spark: SparkSession, batch_limit: int | None) -> DataStreamRead
     return spark.readStream.options(maxFileAge="36500d", **_limit("maxFilesPerTrigger", batch_limit))
 
 
+@contextmanager
+def listing_per_core(spark: SparkSession) -> Iterator[None]:
+    """Look up files in one task per core instead of one per file, unless the session chooses otherwise.
+
+    A table gains a file for each partition and day of a batch. Its readers take this setting from the session itself,
+    not from their query's copy, so it must hold for as long as they run.
+    """
+    if is_unset := spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_LISTING_TASKS)
+
+
 def table_source(data_dir: str, name: str) -> FolderSource:
     """One of the standard tables as a stream, with all that it holds as the backlog."""
     return FolderSource(table_path(data_dir, name), INPUT_TABLES[name])

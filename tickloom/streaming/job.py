@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.sources.folders import Folder, work_folder
-from tickloom.sources.streams import FolderSource, KafkaTopic, Source
+from tickloom.sources.streams import FolderSource, KafkaTopic, Source, listing_per_core
 from tickloom.streaming.relay import SPAN, Arrange, Relay, as_log, by_arrival
 from tickloom.streaming.state import state_defaults
 
@@ -189,6 +189,7 @@ class StreamJob:
         """
         fed = next((number for number, stage in enumerate(self._stages) if stage.relay), 0)
         with ExitStack() as stack:
+            stack.enter_context(listing_per_core(self.spark))
             queries = {}
             for stage in self._stages[fed:]:
                 queries[stage] = self._start([writer.trigger(processingTime="1 second") for writer in stage.writers])
@@ -216,7 +217,8 @@ class StreamJob:
             if self._arrivals and stage is self._stages[-1]:
                 self._arrivals.shelve()
 
-        self._advance(self._stages, settle, closes)
+        with listing_per_core(self.spark):
+            self._advance(self._stages, settle, closes)
 
     def _advance(
         self, stages: list[_Stage], settle: Callable[[_Stage], None], closes: Callable[[_Stage], bool]
