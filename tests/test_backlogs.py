@@ -254,3 +254,12 @@ def test_warm_start_looks_up_many_files_of_windows_in_few_tasks(spark, odd_dir,
     result = streams.stream_warm_start(spark, str(tmp_path))
     assert most_tasks() <= 2 * spark.sparkContext.defaultParallelism
     assert_matches_sql(result, streams.STREAM_WARM_START_SQL, str(tmp_path))
+
+
+def test_slices_of_event_windows_are_written_by_few_tasks(
+    spark, backlog_dir, in_three_batches, wide_shuffles, most_tasks
+):
+    spark.conf.set(STATE_PARTITIONS, 2)
+    result = in_three_batches(streams.stream_event_windows)
+    assert most_tasks() <= 3 * 2
+    assert_matches_sql(result, streams.STREAM_EVENT_WINDOWS_SQL, backlog_dir)

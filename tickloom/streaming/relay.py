@@ -19,6 +19,7 @@ from tickloom.operators.reuse import shuffle_partitions
 from tickloom.operators.series import Series
 from tickloom.sources.folders import Folder
 from tickloom.sources.streams import FolderSource
+from tickloom.streaming.state import state_partitions
 
 BATCH_ROWS = "spark.tickloom.batchRows"
 # Every batch restarts each query and runs a task per state partition, so it must hold enough rows to be worth that.
@@ -158,14 +159,14 @@ def _slice_number(rows: DataFrame, cuts: Sequence[int]) -> Column:
 
 
 def _in_few_files(sliced: DataFrame, slices: int) -> DataFrame:
-    """Give each slice at most one writing task for each shuffle partition.
+    """Give each slice at most one writing task for each state partition.
 
     Where the input's files overlap in time, every task would otherwise leave a file in every slice, and the number of
     files would grow with the square of the backlog.
     """
     if slices == 1:
         return sliced
-    writers = shuffle_partitions(sliced)
+    writers = state_partitions(sliced.sparkSession)
     writer = F.col("slice") * writers + F.spark_partition_id() % writers
     return sliced.repartitionById(slices * writers, writer.cast("int"))
 
