@@ -263,3 +263,21 @@ def test_slices_of_event_windows_are_written_by_few_tasks(
     result = in_three_batches(streams.stream_event_windows)
     assert most_tasks() <= 3 * 2
     assert_matches_sql(result, streams.STREAM_EVENT_WINDOWS_SQL, backlog_dir)
+
+
+def test_batches_of_sliding_windows_fit_their_state_partitions(
+    spark, backlog_dir, in_three_batches, wide_shuffles, most_tasks, monkeypatch
+):
+    spark.conf.unset(BATCH_ROWS)
+    spark.conf.set(STATE_PARTITIONS, 2)
+    monkeypatch.setattr("tickloom.streaming.relay.TASK_ROWS", 12_500)
+    result = in_three_batches(streams.stream_sliding_windows)
+    assert most_tasks() <= 3 * 2
+    assert_matches_sql(result, streams.STREAM_SLIDING_WINDOWS_SQL, backlog_dir)
+
+
+def test_copies_within_a_batch_are_dropped_by_a_task_per_state_partition(spark, wide_shuffles):
+    spark.conf.set(STATE_PARTITIONS, 2)
+    distinct = dedup.drop_copies_in_batch(spark.range(3).union(spark.range(3)), ["id"])
+    assert distinct.rdd.getNumPartitions() == 2
+    assert_rows(distinct, [(0,), (1,), (2,)])

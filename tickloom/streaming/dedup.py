@@ -13,11 +13,10 @@ from pyspark.sql.streaming.state import GroupState
 
 from tickloom.functions.batches import in_chunks
 from tickloom.functions.clock import HOUR, MINUTE, floor_div, utc_day
-from tickloom.operators.reuse import shuffle_partitions
 from tickloom.sources.streams import Source
 from tickloom.streaming.job import Locations, StreamJob
 from tickloom.streaming.relay import SPAN, TASK_ROWS, batch_rows
-from tickloom.streaming.state import with_state
+from tickloom.streaming.state import state_partitions, with_state
 from tickloom.streaming.windows import admitted_trades
 
 CLEAN_TRADES = "clean_trades"
@@ -72,7 +71,7 @@ def drop_copies_in_batch(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         if share := list(batches):
             yield from _first_copies(pa.Table.from_batches(share), identity)
 
-    tasks = max(shuffle_partitions(rows), math.ceil(batch_rows(rows) / TASK_ROWS))
+    tasks = max(state_partitions(rows.sparkSession), math.ceil(batch_rows(rows) / TASK_ROWS))
     return drop_nearby_copies(rows, identity).repartition(tasks, *identity).mapInArrow(first_copies, rows.schema)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import instant
-from tickloom.operators.reuse import shuffle_partitions
 from tickloom.operators.series import Series
 from tickloom.sources.folders import Folder
 from tickloom.sources.streams import FolderSource
@@ -101,7 +100,7 @@ class Relay:
 
 def batch_rows(rows: DataFrame) -> int:
     """About how many of the rows make one slice."""
-    return int(rows.sparkSession.conf.get(BATCH_ROWS, str(shuffle_partitions(rows) * TASK_ROWS)))
+    return int(rows.sparkSession.conf.get(BATCH_ROWS, str(state_partitions(rows.sparkSession) * TASK_ROWS)))
 
 
 def by_arrival(disorder_ms: int, clock: Column | None = None) -> Arrange:
